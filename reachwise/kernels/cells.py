@@ -11,14 +11,18 @@ from reachwise.kernels.neighbours import nearest_gap, padded
 # A cell at a level has the side 2**level. The finest cells hold one position each, and the
 # coarsest grid has a single cell.
 FINEST_LEVEL = -1074
-COARSEST_LEVEL = 2100
+COARSEST_LEVEL = 1024
 
 
 def _corners(axes: np.ndarray, level: int) -> np.ndarray:
+    if level == COARSEST_LEVEL:
+        return np.zeros_like(axes)
     with np.errstate(over="ignore"):
-        scaled = np.ldexp(axes, -level)
+        numbers = np.floor(np.ldexp(axes, -level))
+        # Scaling can round a tiny negative coordinate to zero.
+        numbers[(numbers == 0) & (axes < 0)] = -1
         # Adding zero turns a negative zero into a positive one.
-        return np.where(np.isfinite(scaled), np.ldexp(np.floor(scaled), level), axes) + 0.0
+        return np.where(np.isfinite(numbers), np.ldexp(numbers, level), axes) + 0.0
 
 
 def _merge(axes: np.ndarray, rows: np.ndarray, weights: np.ndarray, level: int):
@@ -57,6 +61,8 @@ def cannot_cover(
 
     The proof is a set of cells so far apart that a ball touches at most one of them.
     """
+    if level == COARSEST_LEVEL:
+        return False
     lows = _corners(axes, level)
     highs = lows + np.ldexp(1.0, level)
     free, apart, missed = weights.copy(), 0, 0

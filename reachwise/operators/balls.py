@@ -38,7 +38,7 @@ def ball_totals(
         measures: The name of each total, with the whole number that one point adds to it.
     """
     require_at_least(0, radius=radius)
-    dimension = dimension_of(points)
+    dimension = dimension_of(candidates, points)
     candidates = candidates.select("point_id", "coords")
     amounts = [value.cast("long").alias(name) for name, value in measures.items()]
     points, names = points.select("point_id", "coords", *amounts), list(measures)
@@ -48,8 +48,8 @@ def ball_totals(
         parts = _sum_in_place(few, points, radius, names).unionByName(nothing)
         return parts.groupBy("point_id").agg(*(F.sum(name).alias(name) for name in names))
 
-    centers = tile_points(collapse_repeats(candidates, measures=()), candidates.count())
-    sources = tile_points(collapse_repeats(points, measures=names), points.count(), names)
+    centers = tile_points(collapse_repeats(candidates, measures=()), candidates.count(), dimension)
+    sources = tile_points(collapse_repeats(points, measures=names), points.count(), dimension, names)
     per_position = range_sums(centers, sources, radius).drop("point_id")
     located = candidates.select("point_id", *axis_columns(dimension))
     return located.join(per_position, axis_names(dimension)).select("point_id", *names)

@@ -153,7 +153,7 @@ class TableProblem:
 
     @cached_property
     def _tiles(self) -> Tiles:
-        return tile_points(self.positions, self.num_positions, ["weight"])
+        return tile_points(self.positions, self.num_positions, self.dimension, ["weight"])
 
     def cover(self, k: int, ball: float, reach: float) -> list[Choice]:
         """Choose several centers per pass, with the result of choosing them one at a time.

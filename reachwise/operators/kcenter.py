@@ -130,8 +130,10 @@ def two_round_in_place(points: DataFrame, k: int, z: int) -> tuple[Clustering, i
     """
     check_budgets(k, z)
     coreset = coreset_in_place(points, k + z + 1)
-    num_shards = coreset.where(F.col("center_rank") == 0).count()
-    return cluster_coreset(coreset, k, z, num_shards), num_shards
+    num_picks, num_shards = coreset.agg(F.count("*"), F.count_if(F.col("center_rank") == 0)).first()
+    # With so few positions the optimum may be 0, which the usual first guess would overshoot.
+    solved = search_coreset(coreset, num_picks, k=k, z=z, from_zero=num_picks <= k + z)
+    return Clustering.of(solved, z), num_shards
 
 
 def kcenter_per_group(

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachwise.errors import InputError
 from reachwise.frames import fetch_if_small, join_groups, lookup_table, schema_of, union_all
 from reachwise.functions.geometry import axes, distances_to, euclidean_distance
 from reachwise.kernels.blocks import axes_of, blocks_of, groups_of, with_columns
@@ -40,7 +39,7 @@ def nearest_center(
         runner_up: Also add ``runner_up``, the distance to the nearest of the other centers,
             which is infinite if there is no other.
     """
-    dimension = dimension_of(points)
+    dimension = dimension_of(points, centers)
     centers = centers.select(center_id, "coords")
     few = fetch_if_small(centers, limits(points.sparkSession, dimension).broadcast_rows)
     measures = ["distance", "runner_up"] if runner_up else ["distance"]
@@ -58,8 +57,6 @@ def nearest_center(
 
 def _match_inline(points: DataFrame, centers: pa.Table, center_id: str, dimension: int):
     names, positions = axis_names(dimension, "_x"), centers["coords"].to_pylist()
-    if any(len(position) != dimension for position in positions):
-        raise InputError(f"centers must have {dimension} coordinates, as the points do")
     # Coordinates are never null; saying so removes the null checks from the generated code.
     plain = [F.coalesce(axis, F.lit(0.0)) for axis in axes("coords", dimension)]
     distance = F.array_min("_distances")
@@ -116,7 +113,7 @@ def _match_broadcast(
 
 
 def _match_tiles(points: DataFrame, centers: DataFrame, center_id: str, runner_up: bool):
-    dimension = dimension_of(points)
+    dimension = dimension_of(points, centers)
     # At one position only the lowest id can win, and any second center there is the runner-up.
     ends = F.array(F.min(center_id), *([F.max(center_id)] if runner_up else []))
     contenders = (
@@ -128,7 +125,9 @@ def _match_tiles(points: DataFrame, centers: DataFrame, center_id: str, runner_u
         )
     )
     found = nearest_neighbours(
-        tile_points(points, points.count()), tile_points(contenders, centers.count()), runner_up
+        tile_points(points, points.count(), dimension),
+        tile_points(contenders, centers.count(), dimension),
+        runner_up,
     )
     return points.join(found.withColumnRenamed("center_id", center_id), "point_id")
 
@@ -150,7 +149,7 @@ def nearest_in_each_set(
         farthest: If given, the caller needs only this many of each set's largest distances, and
             rows that cannot be among them may be left out.
     """
-    limit = limits(points.sparkSession, dimension_of(points)).broadcast_rows
+    limit = limits(points.sparkSession, dimension_of(points, centers)).broadcast_rows
     pending, results = [centers.select(*sets, center_id, "coords")], []
     while pending:
         part = pending.pop()
@@ -173,7 +172,7 @@ def distance_to_own_centers(points: DataFrame, centers: DataFrame, by: Sequence[
     A group's centers travel as one array, so ``centers`` must hold a bounded number per group,
     as the result of a clustering does. Points of groups without centers are left out.
     """
-    dimension = dimension_of(points)
+    dimension = dimension_of(points, centers)
     packed = centers.groupBy(*by).agg(F.collect_list("coords").alias("_centers"))
     distances = F.transform("_centers", lambda at: euclidean_distance("coords", at, dimension))
     joined = join_groups(points, lookup_table(packed), by)
@@ -185,7 +184,7 @@ def distances_to_all(points: DataFrame, centers: DataFrame, center_id: str = "ce
 
     Centers are broadcast in bounded blocks, each of which takes one scan of the points.
     """
-    spark, dimension = points.sparkSession, dimension_of(points)
+    spark, dimension = points.sparkSession, dimension_of(points, centers)
     block_rows = max(1, limits(spark, dimension).broadcast_rows // 2)
     num_blocks = max(1, -(-centers.count() // block_rows))
     block = F.pmod(F.xxhash64(center_id), F.lit(num_blocks))

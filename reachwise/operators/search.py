@@ -56,8 +56,8 @@ def at_radius(problem: Problem, k: int, radius: float, alpha: float) -> Iterator
     yield Attempt(1, radius, radius, problem.cover(k, *_radii(radius, alpha)))
 
 
-def _guesses(problem: Problem, count: int) -> Iterator[float]:
-    radius = problem.closest_pair(count, distinct=False) / 2
+def _guesses(problem: Problem, count: int, from_zero: bool) -> Iterator[float]:
+    radius = 0.0 if from_zero else problem.closest_pair(count, distinct=False) / 2
     if radius == 0:
         # Repeated positions give 0, which doubling would never leave.
         yield radius
@@ -68,7 +68,13 @@ def _guesses(problem: Problem, count: int) -> Iterator[float]:
 
 
 def doubling(
-    problem: Problem, k: int, z: int, alpha: float, trace: bool = False, only: int | None = None
+    problem: Problem,
+    k: int,
+    z: int,
+    alpha: float,
+    from_zero: bool = False,
+    trace: bool = False,
+    only: int | None = None,
 ) -> Iterator[Attempt]:
     """Double the radius until at most weight z stays uncovered, and give the accepted attempt.
 
@@ -76,12 +82,13 @@ def doubling(
     fail are counted but not run. A problem of at most weight z gives nothing.
 
     Args:
+        from_zero: Make 0 the first guess.
         trace: Run and give every attempt up to the accepted one.
         only: Run and give just the attempt with this number.
     """
     if problem.total_weight <= z:
         return
-    guesses = _guesses(problem, k + z + 1)
+    guesses = _guesses(problem, k + z + 1, from_zero)
     initial = next(guesses)
     for guess_no, radius in enumerate(itertools.chain([initial], guesses), start=1):
         ball, reach = _radii(radius, alpha)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reachwise.functions.geometry import distance_between
 from reachwise.kernels.blocks import axes_of, blocks_of, pack, unpack, with_columns
 from reachwise.kernels.neighbours import Nearest, ball_sums, spatial_order
-from reachwise.points import axis_names, dimension_of
+from reachwise.points import axis_names
 from reachwise.scratch import checkpoint
 from reachwise.settings import limits, task_count
 
@@ -68,14 +68,16 @@ def _tile_row(block: pa.Table, measures: Sequence[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([row])
 
 
-def tile_points(points: DataFrame, num_points: int, measures: Sequence[str] = ()) -> Tiles:
+def tile_points(
+    points: DataFrame, num_points: int, dimension: int, measures: Sequence[str] = ()
+) -> Tiles:
     """Cut about ``num_points`` points into tiles.
 
     Range partitioning cuts the table into strips and, if there are many, the strips into patches.
     Each task then divides its patch further. The id is part of the sort key, so that even copies
     of one position are spread out.
     """
-    spark, dimension = points.sparkSession, dimension_of(points)
+    spark = points.sparkSession
     limit = limits(spark, dimension)
     worth_a_task = num_points // min(_MIN_PARTITION_ROWS, limit.tile_rows)
     partitions = max(1, -(-num_points // limit.task_rows), min(task_count(spark), worth_a_task))

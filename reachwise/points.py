@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachwise.errors import require_at_least
+from reachwise.errors import InputError, require_at_least
 from reachwise.functions.geometry import axes, is_point
 
 _DIMENSION = "dimension"
@@ -21,13 +21,21 @@ def as_coords(array: Column, dimension: int) -> Column:
     return array.alias("coords", metadata={_DIMENSION: dimension})
 
 
-def dimension_of(points: DataFrame) -> int:
-    """Return the number of coordinates, as recorded or else as found in the first row."""
-    recorded = points.schema["coords"].metadata.get(_DIMENSION)
-    if recorded:
-        return recorded
-    first = points.select(F.size("coords")).first()
-    return first[0] if first else 1
+def dimension_of(*tables: DataFrame) -> int:
+    """Return the number of coordinates, as recorded or else as found in a table's first row.
+
+    Raises:
+        InputError: If the tables differ in it.
+    """
+    found = set()
+    for points in tables:
+        if recorded := points.schema["coords"].metadata.get(_DIMENSION):
+            found.add(recorded)
+        else:
+            found.update(size for (size,) in points.select(F.size("coords")).take(1))
+    if len(found) > 1:
+        raise InputError(f"cannot compare points with {min(found)} and {max(found)} coordinates")
+    return max(found, default=1)
 
 
 def valid_points(rows: DataFrame, dimension: int) -> DataFrame:

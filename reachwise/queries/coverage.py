@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.operators import balls, nearest, refine, scoring
-from reachwise.points import axis_columns, valid_points, with_unit_weight
+from reachwise.points import as_coords, axis_columns, valid_points, with_unit_weight
 from reachwise.queries.inputs import MAP_DIMENSION, PLAN_IN_USE, depots, pickups, site_positions, sites
 from reachwise.sources.tables import read_table
 
+EMBEDDING_DIMENSION = 64
 OUTLIERS = 100
 DEPOT_RADIUS = 0.25
 BLOCK_RADIUS = 0.00625
@@ -19,12 +20,10 @@ PLANS = ["plan_no"]
 def euclidean_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Measure the distance from every embedding to the first embedding of each label."""
     table = read_table(spark, folder, "embeddings").withColumnRenamed("embedding", "coords")
-    vectors = valid_points(table, dimension=64)
-    centers = (
-        vectors.where(F.col("label").isNotNull())
-        .groupBy("label")
-        .agg(F.min("vec_id").alias("center_id"), F.min_by("coords", "vec_id").alias("coords"))
-    )
+    vectors = valid_points(table, EMBEDDING_DIMENSION)
+    labels = vectors.where(F.col("label").isNotNull()).groupBy("label")
+    first = as_coords(F.min_by("coords", "vec_id"), EMBEDDING_DIMENSION)
+    centers = labels.agg(F.min("vec_id").alias("center_id"), first)
     return nearest.distances_to_all(vectors, centers).select("vec_id", "center_id", "distance")
 
 

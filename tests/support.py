@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -10,6 +11,7 @@ import numpy as np
 from reachwise.frames import local_frame
 from reachwise.queries.coverage_sql import valid
 from reachwise.settings import PREFIX
+from reachwise.sources import files
 from reachwise.sources.tables import SCHEMAS
 from tests.brute_force import Points
 
@@ -61,6 +63,22 @@ def set_limits(spark, **limits):
     return set_options(spark, {PREFIX + name: value for name, value in limits.items()})
 
 
+class Crash(Exception):
+    """A failure made up for a test."""
+
+
+def crash_before_marking(part_of_path):
+    """Fail inside a block whenever a matching table is written but not yet marked as finished."""
+    write_text = files.write_text
+
+    def write_or_crash(spark, path, text):
+        if part_of_path in path:
+            raise Crash(path)
+        write_text(spark, path, text)
+
+    return mock.patch.object(files, "write_text", write_or_crash)
+
+
 def point_frame(spark, points, id_column="point_id"):
     """Return points as a DataFrame whose stored order differs from their order of id."""
     rows = [
