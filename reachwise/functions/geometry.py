@@ -6,7 +6,7 @@ break ties alike.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -51,15 +51,21 @@ def euclidean_distance(
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
+def norm_sql(gaps: Iterable[str]) -> str:
+    """Return SQL for the distance, given SQL for the difference along each axis.
+
+    A long expression is parsed in one call into the JVM, where the Column API would make hundreds.
+    """
+    return f"sqrt({' + '.join(f'({gap}) * ({gap})' for gap in gaps)})"
+
+
 def distances_to(axis_names: Sequence[str], positions: Sequence[Sequence[float]]) -> Column:
     """Return the array of distances from the named coordinate columns to fixed positions."""
 
     def distance(position: Sequence[float]) -> str:
         pairs = zip(axis_names, position, strict=True)
-        gaps = [f"(`{name}` - {float(value)!r}D)" for name, value in pairs]
-        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+        return norm_sql(f"`{name}` - {float(value)!r}D" for name, value in pairs)
 
-    # One parsed string costs one call into the JVM; the Column API would make hundreds.
     return F.expr(f"array({', '.join(map(distance, positions))})")
 
 

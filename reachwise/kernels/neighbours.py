@@ -5,13 +5,14 @@ compare points. Any order of the points gives the same result; :func:`spatial_or
 boxes small. Box bounds use the same rounded operations as distances, so they need no tolerance.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = 64
-_SLAB = 2048
+# The most distances that are computed at once, so that they stay in the processor's cache.
+_MATRIX_CELLS = 32_768
 
 
 def _norm(gaps: Iterable[np.ndarray]) -> np.ndarray:
@@ -50,17 +51,22 @@ def padded(distance: float) -> float:
     return distance * (1 + 1e-9) + 1e-150
 
 
-def spatial_order(axes: np.ndarray) -> np.ndarray:
-    """Order points so that each aligned run of 1, 2, 4, ... leaves fills a compact box."""
+def spatial_order(axes: np.ndarray, run: int = LEAF) -> np.ndarray:
+    """Order points so that each successive ``run`` of them fills a compact box.
+
+    Boxes are halved by width rather than by count, which parts strays from dense areas early.
+    """
     order, pending = np.arange(axes.shape[1]), [(0, axes.shape[1])]
     while pending:
         start, stop = pending.pop()
-        if stop - start > LEAF:
+        if (size := stop - start) > run:
             part = axes.take(order[start:stop], axis=1)
-            half = 1 << ((stop - start - 1).bit_length() - 1)
-            widest = (part.max(axis=1) - part.min(axis=1)).argmax()
-            order[start:stop] = order[start:stop][part[widest].argpartition(half)]
-            pending += [(start, start + half), (start + half, stop)]
+            low, high = part.min(axis=1) / 2, part.max(axis=1) / 2
+            widest = (high - low).argmax()
+            below = np.count_nonzero(part[widest] < low[widest] + high[widest]) or size // 2
+            cut = run * min(max(round(below / run), 1), (size - 1) // run)
+            order[start:stop] = order[start:stop][part[widest].argpartition(cut)]
+            pending += [(start, start + cut), (start + cut, stop)]
     return order
 
 
@@ -69,29 +75,42 @@ def _boxes(axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum.reduceat(axes, starts, axis=1), np.maximum.reduceat(axes, starts, axis=1)
 
 
-def _members(leaves: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Yield the points of some leaves, in slabs whose distance matrix stays in cache."""
+def _leaves(axes: np.ndarray) -> Iterable[tuple[slice, np.ndarray, np.ndarray]]:
+    lows, highs = _boxes(axes)
+    return zip(_runs(axes.shape[1], LEAF), lows.T, highs.T)
+
+
+def _runs(size: int, step: int) -> Iterable[slice]:
+    return (slice(start, start + step) for start in range(0, size, step))
+
+
+def _members(leaves: np.ndarray, size: int) -> np.ndarray:
     members = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
-    members = members[members < size]
-    return (members[start : start + _SLAB] for start in range(0, len(members), _SLAB))
+    return members[members < size]
 
 
 def ball_sums(centers: np.ndarray, axes: np.ndarray, weights: np.ndarray, radius: float):
     """Sum the ``weights`` (one value or one row per point) within ``radius`` of each center."""
-    if centers.shape[1] * axes.shape[1] <= LEAF * _SLAB:
+    if centers.shape[1] * axes.shape[1] <= _MATRIX_CELLS:
         return (distance_matrix(centers, axes) <= radius) @ weights
-    boxes = _boxes(axes)
+    lows, highs = _boxes(axes)
     totals = np.add.reduceat(weights, np.arange(0, len(weights), LEAF))
     sums = np.zeros((centers.shape[1], *weights.shape[1:]), weights.dtype)
-    for leaf, box in enumerate(zip(*(side.T for side in _boxes(centers)))):
-        near = np.flatnonzero(nearest_gap(*boxes, *box) <= radius)
-        if len(near):
-            rows = slice(leaf * LEAF, (leaf + 1) * LEAF)
-            inside = farthest_gap(*(side[:, near] for side in boxes), *box) <= radius
-            sums[rows] = totals[near[inside]].sum(axis=0)
-            for members in _members(near[~inside], len(weights)):
-                distances = distance_matrix(centers[:, rows], axes.take(members, axis=1))
-                sums[rows] += (distances <= radius) @ weights[members]
+    for rows, *box in _leaves(centers):
+        near = np.flatnonzero(nearest_gap(lows, highs, *box) <= radius)
+        if not len(near):
+            continue
+        inside = farthest_gap(lows.take(near, axis=1), highs.take(near, axis=1), *box) <= radius
+        sums[rows] = totals[near[inside]].sum(axis=0)
+        rim = _members(near[~inside], len(weights))
+        if len(rim) > 4 * LEAF:
+            spots = axes.take(rim, axis=1)
+            inside = farthest_gap(spots, spots, *box) <= radius
+            sums[rows] += weights[rim[inside]].sum(axis=0)
+            rim = rim[~inside & (nearest_gap(spots, spots, *box) <= radius)]
+        for run in _runs(len(rim), _MATRIX_CELLS // LEAF):
+            distances = distance_matrix(centers[:, rows], axes.take(rim[run], axis=1))
+            sums[rows] += (distances <= radius) @ weights[rim[run]]
     return sums
 
 
@@ -108,6 +127,10 @@ class Nearest(NamedTuple):
         no_center = np.full(size, np.iinfo(np.int64).max)
         return cls(no_center, np.full(size, np.inf), np.full(size, np.inf) if runner_up else None)
 
+    def columns(self) -> dict[str, np.ndarray]:
+        """Return the results by name, without the runner-up if none was asked for."""
+        return {name: values for name, values in self._asdict().items() if values is not None}
+
     def _meet(self, rows: slice, distances: np.ndarray, ids: np.ndarray) -> None:
         """Take in distances with one row per center, where centers are in order of id."""
         best = distances.argmin(axis=0)
@@ -122,24 +145,20 @@ class Nearest(NamedTuple):
 
     def scan(self, axes: np.ndarray, centers: np.ndarray, ids: np.ndarray) -> None:
         """Compare points in any order with every one of a few centers."""
-        by_id, step = np.argsort(ids), LEAF * _SLAB // len(ids) + 1
-        for start in range(0, axes.shape[1], step):
-            rows = slice(start, start + step)
-            self._meet(rows, distance_matrix(centers[:, by_id], axes[:, rows]), ids[by_id])
+        centers, ids = centers.take(np.argsort(ids), axis=1), np.sort(ids)
+        for rows in _runs(axes.shape[1], _MATRIX_CELLS // len(ids) + 1):
+            self._meet(rows, distance_matrix(centers, axes[:, rows]), ids)
 
     def search(self, axes: np.ndarray, centers: np.ndarray, ids: np.ndarray) -> None:
-        """Compare each leaf of points with the leaves of centers that could still matter."""
-        boxes = _boxes(centers)
+        """Compare each leaf of points with the closest leaves of centers, then any that matter."""
+        lows, highs = _boxes(centers)
         bound = self.distance if self.runner_up is None else self.runner_up
-        for leaf, box in enumerate(zip(*(side.T for side in _boxes(axes)))):
-            rows = slice(leaf * LEAF, (leaf + 1) * LEAF)
-            gaps = nearest_gap(*boxes, *box)
+        for rows, *box in _leaves(axes):
+            gaps = nearest_gap(lows, highs, *box)
             closest = gaps == gaps.min()
             for chosen in (closest, ~closest):
-                useful = np.flatnonzero(chosen & (gaps <= bound[rows].max()))
-                if not len(useful):
-                    break
-                for members in _members(useful, len(ids)):
-                    members = members[np.argsort(ids[members])]
-                    distances = distance_matrix(axes[:, rows], centers.take(members, axis=1))
-                    self._meet(rows, distances.T, ids[members])
+                members = _members(np.flatnonzero(chosen & (gaps <= bound[rows].max())), len(ids))
+                members = members[np.argsort(ids[members])]
+                for run in _runs(len(members), _MATRIX_CELLS // LEAF):
+                    distances = distance_matrix(axes[:, rows], centers.take(members[run], axis=1))
+                    self._meet(rows, distances.T, ids[members[run]])

@@ -4,6 +4,8 @@ import numpy as np
 
 from reachwise.kernels.neighbours import distances_from
 
+_PRUNING_ROWS = 8192
+
 
 class Traversal:
     """Picks among the points of a block, and each point's nearest pick.
@@ -22,19 +24,27 @@ class Traversal:
         self.picks: list[int] = []
         self.pick_distances: list[float] = []
         self.gaps = np.full(axes.shape[1], np.inf)
-        self.owners = np.zeros(axes.shape[1], np.int32)
-
-    def attract(self, position: np.ndarray, rank: int) -> None:
-        """Hand the points that are nearer to ``position`` than to their owner over to ``rank``."""
-        distances = distances_from(self.axes, position)
-        closer = np.flatnonzero(distances < self.gaps)
-        self.gaps[closer] = distances[closer]
-        self.owners[closer] = rank
+        self.owners = np.zeros(axes.shape[1], np.intp)
+        self._positions: list[np.ndarray] = []
+
+    def attract(self, position: np.ndarray) -> None:
+        """Make ``position`` the next owner, of all points nearer to it than to their present one."""
+        if self._positions and len(self.gaps) > _PRUNING_ROWS:
+            # A point can change hands only if it is at least half as far out as the new owner.
+            apart = np.minimum(distances_from(np.array(self._positions).T, position), 1e150)
+            rows = np.flatnonzero(self.gaps >= (0.499 * apart - 1e-150).take(self.owners))
+            distances = distances_from(self.axes.take(rows, axis=1), position)
+        else:
+            rows, distances = np.arange(len(self.gaps)), distances_from(self.axes, position)
+        closer = np.flatnonzero(distances < self.gaps[rows])
+        self.gaps[rows[closer]] = distances[closer]
+        self.owners[rows[closer]] = len(self._positions)
+        self._positions.append(position)
 
     def pick(self, index: int) -> None:
         """Make a given point the next pick."""
         self.pick_distances.append(self.gaps[index])
-        self.attract(self.axes[:, index], len(self.picks))
+        self.attract(self.axes[:, index])
         self.picks.append(index)
 
     def extend(self, size: int, beyond: float = 0.0) -> "Traversal":
@@ -46,8 +56,8 @@ class Traversal:
             self.pick(farthest)
         return self
 
-    def fold(self, combine: np.ufunc, values: np.ndarray, size: int | None = None) -> np.ndarray:
+    def fold(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Combine non-negative ``values`` of the points by their owner."""
-        result = np.zeros(size or len(self.picks), values.dtype)
+        result = np.zeros(len(self._positions), values.dtype)
         combine.at(result, self.owners, values)
         return result

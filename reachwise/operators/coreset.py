@@ -87,13 +87,14 @@ def _weights_of(block: pa.Table) -> np.ndarray:
     return np.ones(block.num_rows, np.int64)
 
 
-def _loads(traversal: Traversal, weights: np.ndarray, size: int, num_picks: int) -> dict:
+def _loads(traversal: Traversal, weights: np.ndarray, size: int) -> dict:
+    totals = traversal.fold(np.add, weights)
     return {
-        "size": np.full(num_picks, size, np.int32),
-        "center_rank": np.arange(num_picks, dtype=np.int32),
-        "weight": traversal.fold(np.add, weights, num_picks),
-        "reach": traversal.fold(np.maximum, traversal.gaps, num_picks),
-        "distance_sum": traversal.fold(np.add, traversal.gaps * weights, num_picks),
+        "size": np.full(len(totals), size, np.int32),
+        "center_rank": np.arange(len(totals), dtype=np.int32),
+        "weight": totals,
+        "reach": traversal.fold(np.maximum, traversal.gaps),
+        "distance_sum": traversal.fold(np.add, traversal.gaps * weights),
     }
 
 
@@ -103,7 +104,7 @@ def _picks_of(block: pa.Table, sizes: Sequence[int], columns: Sequence[str]) ->
     for size in sizes:
         picks = np.array(traversal.extend(size).picks)
         pick_distance = pa.array([None, *traversal.pick_distances[1:]], pa.float64())
-        loads = _loads(traversal, weights, size, len(picks))
+        loads = _loads(traversal, weights, size)
         results.append(with_columns(block.take(picks), pick_distance=pick_distance, **loads))
     return pa.concat_tables(results).select(columns)
 
@@ -232,10 +233,9 @@ class _Walk:
                     traversal, weights = Traversal(axes_of(block)), _weights_of(block)
                     for done, size in zip([0, *sizes], sizes):
                         for pick in draft[done:size]:
-                            traversal.attract(pick["coords"], pick["center_rank"])
-                        num_picks = min(size, len(draft))
-                        keys = block.select(by).take([0] * num_picks)
-                        loads = _loads(traversal, weights, size, num_picks)
+                            traversal.attract(pick["coords"])
+                        keys = block.select(by).take([0] * len(draft[:size]))
+                        loads = _loads(traversal, weights, size)
                         yield from with_columns(keys, **loads).to_batches()
 
         fields = _PICK_FIELDS.replace(" pick_distance double,", "")

@@ -5,7 +5,6 @@ Up to k times, while weight is uncovered, choose the point with the most uncover
 boundaries count, the first point wins a tie, and a weight always stays with its point.
 """
 
-import math
 from functools import cached_property
 from typing import NamedTuple, Protocol
 
@@ -14,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachwise.functions.geometry import cell_number, euclidean_distance
-from reachwise.kernels.blocks import axes_of
+from reachwise.functions.geometry import cell_number
+from reachwise.kernels.blocks import axes_of, with_columns
 from reachwise.kernels.cells import cannot_cover, finest_cells
 from reachwise.kernels.neighbours import (
     Nearest,
@@ -32,6 +31,7 @@ from reachwise.operators.summaries import cell_summary
 from reachwise.operators.tiles import Tiles, range_sums, tile_points
 from reachwise.points import axis_names, collapse_repeats, dimension_of
 from reachwise.scratch import checkpoint
+from reachwise.settings import limits
 
 # Cells in the outline that rules out small radii, and cells examined for centers in one pass.
 # Both only save work.
@@ -139,7 +139,9 @@ class TableProblem:
         if min(count, self.num_positions if distinct else self.num_points) < 2:
             return 0.0
         source = self.positions if distinct else self.points
-        first = first_rows(source.select("point_id", "coords"), count, "point_id")
+        first = first_rows(source, count, "point_id")
+        if count <= limits(first.sparkSession, self.dimension).solver_rows:
+            return BlockProblem(first.toArrow(), "point_id").closest_pair(count, distinct)
         centers = first.withColumnRenamed("point_id", "center_id")
         return nearest_center(first, centers, runner_up=True).agg(F.min("runner_up")).first()[0]
 
@@ -168,7 +170,7 @@ class TableProblem:
             chosen = sorted(chosen + new)
             if best_open is None or (len(chosen) >= k and chosen[k - 1] <= best_open):
                 break
-            uncovered = _beyond_reach(uncovered, [center.position for center in new], reach)
+            uncovered = _beyond_reach(uncovered, new, reach)
         return self._account(chosen[:k], reach)
 
     def _leaders(self, scores: DataFrame, ball: float) -> list[_Leader]:
@@ -190,16 +192,15 @@ class TableProblem:
 
     def _account(self, centers: list[_Leader], reach: float) -> list[Choice]:
         """Find the weight left after each center, in one pass."""
-        if not centers:
-            return []
-        covers = F.transform(
-            F.lit([list(center.position) for center in centers]),
-            lambda position: euclidean_distance("coords", position, self.dimension) <= reach,
-        )
-        first_cover = F.array_position(covers, True)
-        taken = dict(self.positions.groupBy(first_cover).agg(F.sum("weight")).collect())
+
+        def weigh(_: int, block: pa.Table) -> list[pa.RecordBatch]:
+            turns = with_columns(block, turn=_first_cover(block, centers, reach))
+            return turns.group_by("turn").aggregate([("weight", "sum")]).to_batches()
+
+        parts = self._tiles.flat_map(weigh, "turn bigint, weight_sum bigint")
+        taken = dict(parts.groupBy("turn").sum("weight_sum").collect())
         left, choices = self.total_weight, []
-        for turn, center in enumerate(centers, start=1):
+        for turn, center in enumerate(centers):
             left -= taken.get(turn, 0)
             choices.append(Choice(center.order, -center.negated_score, left))
         return choices
@@ -228,11 +229,13 @@ def _unrivalled(
     return winners, best_open
 
 
-def _beyond_reach(tiles: Tiles, positions: list[tuple[float, ...]], reach: float) -> Tiles:
-    def is_open(block: pa.Table) -> np.ndarray:
-        axes, nearest = axes_of(block), math.inf
-        for position in positions:
-            nearest = np.minimum(nearest, distances_from(axes, position))
-        return nearest > reach
+def _first_cover(block: pa.Table, centers: list[_Leader], reach: float) -> np.ndarray:
+    """Return the index of the first center that covers each point, or -1 if none does."""
+    axes, turns = axes_of(block), np.full(block.num_rows, -1)
+    for turn, center in reversed(list(enumerate(centers))):
+        turns[distances_from(axes, center.position) <= reach] = turn
+    return turns
+
 
-    return tiles.where(is_open)
+def _beyond_reach(tiles: Tiles, centers: list[_Leader], reach: float) -> Tiles:
+    return tiles.where(lambda block: _first_cover(block, centers, reach) < 0)

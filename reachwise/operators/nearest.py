@@ -61,9 +61,11 @@ def _match_inline(points: DataFrame, centers: pa.Table, center_id: str, dimensio
     plain = [F.coalesce(axis, F.lit(0.0)) for axis in axes("coords", dimension)]
     distance = F.array_min("_distances")
     winner = F.array_position("_distances", distance).cast("int")
+    # Exploding a one-element array keeps later filters from copying the distance expressions.
+    distances = F.explode(F.array(distances_to(names, positions)))
     return (
         points.withColumns(dict(zip(names, plain)))
-        .withColumn("_distances", distances_to(names, positions))
+        .withColumn("_distances", distances)
         .withColumns(
             {
                 center_id: F.element_at(F.lit(centers[center_id].to_numpy()), winner),
@@ -98,9 +100,7 @@ def _match_broadcast(
                 compare = found.search if part.num_rows >= _INDEXED_CENTERS else found.scan
                 compare(coordinates, axes_of(part), part[center_id].to_numpy())
                 added = {key: pa.repeat(part[key][0], block.num_rows) for key in keys}
-                added |= {center_id: found.center_id, "distance": found.distance}
-                if runner_up:
-                    added["runner_up"] = found.runner_up
+                added |= zip([center_id, "distance", "runner_up"], found.columns().values())
                 result = with_columns(block.drop_columns("coords") if keys else block, **added)
                 if farthest is not None and farthest < block.num_rows:
                     result = result.take(np.argpartition(-found.distance, farthest)[:farthest])

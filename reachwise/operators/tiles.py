@@ -7,15 +7,16 @@ only then brings the points of the remaining tile pairs together.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reachwise.functions.geometry import distance_between
+from reachwise.functions.geometry import norm_sql
 from reachwise.kernels.blocks import axes_of, blocks_of, pack, unpack, with_columns
 from reachwise.kernels.neighbours import Nearest, ball_sums, spatial_order
 from reachwise.points import axis_names
@@ -25,7 +26,7 @@ from reachwise.settings import limits, task_count
 # A tile id is its partition number followed by this many bits, so dropping low bits of the id
 # gives ever larger groups of neighbouring tiles.
 _PARTITION_SHIFT = 33
-_FAN_OUT_BITS = 5
+_FAN_OUT_BITS = 4
 _MIN_PARTITION_ROWS = 4096
 
 
@@ -36,25 +37,36 @@ class Tiles:
     Attributes:
         rows: ``tile``, its box ``lo1``.. and ``hi1``.., the total of each measure, and ``points``.
         measures: The whole-number columns of the points that range sums add up.
+        partitions_per_task: How many of the partitions one task can hold together.
     """
 
     rows: DataFrame
     dimension: int
     measures: tuple[str, ...]
     num_partitions: int
+    partitions_per_task: int
+
+    def flat_map(
+        self, kernel: Callable[[int, pa.Table], Iterable[pa.RecordBatch]], schema: StructType | str
+    ) -> DataFrame:
+        """Return the rows that ``kernel`` makes of each tile's id and points."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for tile, packed in zip(batch["tile"].to_pylist(), batch["points"]):
+                    yield from kernel(tile, unpack(packed))
+
+        return self.rows.mapInArrow(run, schema)
 
     def where(self, keep: Callable[[pa.Table], np.ndarray]) -> "Tiles":
         """Return the tiles of only those points that ``keep`` marks, without a shuffle."""
         measures = self.measures
 
-        def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for tile, block in zip(batch["tile"], map(unpack, batch["points"])):
-                    kept = block.filter(keep(block))
-                    if kept.num_rows:
-                        yield _tile_row(kept, measures).append_column("tile", pa.array([tile]))
+        def shrink(tile: int, block: pa.Table) -> Iterator[pa.RecordBatch]:
+            if kept := block.filter(keep(block)):
+                yield _tile_row(kept, measures).append_column("tile", pa.array([tile]))
 
-        return replace(self, rows=checkpoint(self.rows.mapInArrow(shrink, self.rows.schema)))
+        return replace(self, rows=checkpoint(self.flat_map(shrink, self.rows.schema)))
 
 
 def _tile_row(block: pa.Table, measures: Sequence[str]) -> pa.RecordBatch:
@@ -63,7 +75,7 @@ def _tile_row(block: pa.Table, measures: Sequence[str]) -> pa.RecordBatch:
         **dict(zip(axis_names(len(axes), "lo"), axes.min(axis=1))),
         **dict(zip(axis_names(len(axes), "hi"), axes.max(axis=1))),
         **{name: block[name].to_numpy().sum() for name in measures},
-        "points": pack(block),
+        "points": pack(block.take(spatial_order(axes))),
     }
     return pa.RecordBatch.from_pylist([row])
 
@@ -71,7 +83,7 @@ def _tile_row(block: pa.Table, measures: Sequence[str]) -> pa.RecordBatch:
 def tile_points(
     points: DataFrame, num_points: int, dimension: int, measures: Sequence[str] = ()
 ) -> Tiles:
-    """Cut about ``num_points`` points into tiles.
+    """Cut at most ``num_points`` points into tiles.
 
     Range partitioning cuts the table into strips and, if there are many, the strips into patches.
     Each task then divides its patch further. The id is part of the sort key, so that even copies
@@ -80,7 +92,8 @@ def tile_points(
     spark = points.sparkSession
     limit = limits(spark, dimension)
     worth_a_task = num_points // min(_MIN_PARTITION_ROWS, limit.tile_rows)
-    partitions = max(1, -(-num_points // limit.task_rows), min(task_count(spark), worth_a_task))
+    needed = max(1, -(-num_points // limit.task_rows))
+    partitions = max(needed, min(task_count(spark), worth_a_task))
 
     patches = points.select("point_id", "coords", *(F.col(name).cast("long") for name in measures))
     order = [F.get("coords", 0), "point_id"]
@@ -92,21 +105,21 @@ def tile_points(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, 2 * limit.task_rows):
-            ordered = spatial_order(axes_of(block))
+            ordered = spatial_order(axes_of(block), limit.tile_rows)
             for start in range(0, block.num_rows, limit.tile_rows):
                 yield _tile_row(block.take(ordered[start : start + limit.tile_rows]), measures)
 
     box = [f"{name} double" for name in axis_names(dimension, "lo") + axis_names(dimension, "hi")]
     schema = ", ".join([*box, *(f"{name} bigint" for name in measures), "points binary"])
     rows = patches.mapInArrow(cut, schema).withColumn("tile", F.monotonically_increasing_id())
-    return Tiles(checkpoint(rows), dimension, tuple(measures), partitions)
+    return Tiles(checkpoint(rows), dimension, tuple(measures), partitions, partitions // needed)
 
 
 def _levels(left: Tiles, right: Tiles) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield both sides' boxes from coarse to fine. The coarsest boxes all have the parent 0."""
+    """Yield both sides' boxes from coarse to fine. The few coarsest all have the parent 0."""
     partition_bits = (max(left.num_partitions, right.num_partitions) - 1).bit_length()
     shifts = [0]
-    if partition_bits > _FAN_OUT_BITS - 1:
+    if partition_bits > _FAN_OUT_BITS:
         shifts += range(_PARTITION_SHIFT, _PARTITION_SHIFT + partition_bits, _FAN_OUT_BITS)
     for shift, parent_shift in reversed(list(zip(shifts, [*shifts[1:], 63]))):
         yield _boxes(left, "left", shift, parent_shift), _boxes(right, "right", shift, parent_shift)
@@ -118,15 +131,12 @@ def _boxes(tiles: Tiles, side: str, shift: int, parent_shift: int) -> DataFrame:
         **dict.fromkeys(axis_names(tiles.dimension, "hi"), F.max),
         **dict.fromkeys(tiles.measures, F.sum),
     }
-    ids = [
-        F.shiftright("tile", shift).alias(side),
-        F.shiftright("tile", parent_shift).alias(f"{side}_parent"),
-    ]
+    ids = [F.shiftright("tile", shift), F.shiftright("tile", parent_shift)]
     if shift == 0:
-        return tiles.rows.select(*ids, *(F.col(name).alias(f"{side}_{name}") for name in merge))
-    return tiles.rows.groupBy(*ids).agg(
-        *(function(name).alias(f"{side}_{name}") for name, function in merge.items())
-    )
+        boxes = tiles.rows.select(*ids, *merge)
+    else:
+        boxes = tiles.rows.groupBy(*ids).agg(*(function(name) for name, function in merge.items()))
+    return boxes.toDF(side, *(f"{side}_{name}" for name in ("parent", *merge)))
 
 
 def _children(pairs: DataFrame | None, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -139,50 +149,46 @@ def _children(pairs: DataFrame | None, left: DataFrame, right: DataFrame) -> Dat
 
 def _gaps(dimension: int) -> tuple[Column, Column]:
     """Return the least and the greatest possible distance between the boxes of a pair."""
-    near, far = [], []
-    for low, high in zip(axis_names(dimension, "lo"), axis_names(dimension, "hi")):
-        near.append(F.expr(f"greatest(left_{low} - right_{high}, right_{low} - left_{high}, 0D)"))
-        far.append(F.expr(f"greatest(left_{high} - right_{low}, right_{high} - left_{low})"))
-    origin = [F.lit(0.0)] * dimension
-    return distance_between(near, origin), distance_between(far, origin)
+    sides = list(zip(axis_names(dimension, "lo"), axis_names(dimension, "hi")))
+    near = (f"greatest(left_{lo} - right_{hi}, right_{lo} - left_{hi}, 0D)" for lo, hi in sides)
+    far = (f"greatest(left_{hi} - right_{lo}, right_{hi} - left_{lo})" for lo, hi in sides)
+    return F.expr(norm_sql(near)), F.expr(norm_sql(far))
 
 
 def _visit(
     pairs: DataFrame,
     left: Tiles,
     right: Tiles,
-    kernel: Callable[[pa.Table, Iterator[pa.Table], dict], pa.Table],
+    kernel: Callable[[pa.Table, pa.Table | None, list[int]], pa.Table],
     schema: str,
-    totals: Sequence[str] = (),
 ) -> DataFrame:
-    """Call ``kernel`` with a left tile, a bounded share of its partners (nearest first) and sums.
+    """Call ``kernel`` with a left tile, the points of its partners, and its pairs' measures.
 
-    A tile with many partners is visited by several tasks, so callers merge the results by point.
+    A tile whose partners do not fit in one task is visited once for each *share* of them, and the
+    caller merges those results by point.
     """
-    spark = pairs.sparkSession
-    limit = limits(spark, left.dimension)
-    partners_per_visit = max(1, limit.task_rows // limit.tile_rows)
-    turn = F.row_number().over(Window.partitionBy("left").orderBy("near", "right")) - 1
-    shares = pairs.withColumn("share", F.floor(turn / partners_per_visit))
-    visit = ["left", "share"]
-    hosts = (
-        shares.groupBy(*visit)
-        .agg(F.count("*"), *(F.sum(name).alias(name) for name in totals))
-        .join(left.rows.select(F.col("tile").alias("left"), "points"), "left")
+    measures, visit = right.measures, ["left", "share"]
+    share = F.expr(f"coalesce(right >> {_PARTITION_SHIFT}, 0) div {right.partitions_per_task}")
+    needed = F.array_prepend(F.collect_list("right"), F.col("left"))
+    routes = (
+        pairs.groupBy("left", share.alias("share"))
+        .agg(needed.alias("needed"), *(F.sum(name).alias(name) for name in measures))
+        .select(*visit, *measures, F.posexplode("needed").alias("turn", "tile"))
+        .withColumn("is_left", F.col("turn") == 0)
     )
-    guests = shares.join(right.rows.select(F.col("tile").alias("right"), "points"), "right").select(
-        *(F.col(name).alias(name) for name in (*visit, "near", "points"))
+    tiles = left.rows.selectExpr("tile", "true AS is_left", "points").union(
+        right.rows.selectExpr("tile", "false AS is_left", "points")
     )
 
-    def call(host: pa.Table, partners: pa.Table) -> pa.Table:
-        nearest_first = np.argsort(partners["near"].to_numpy())
-        blocks = (unpack(partners["points"][int(index)]) for index in nearest_first)
-        sums = {name: host[name][0].as_py() for name in totals}
-        return kernel(unpack(host["points"][0]), blocks, sums)
+    def call(rows: pa.Table) -> pa.Table:
+        block, *partners = map(unpack, rows.sort_by("turn")["points"])
+        totals = [rows[name][0].as_py() for name in measures]
+        return kernel(block, pa.concat_tables(partners) if partners else None, totals)
 
-    tasks = max(task_count(spark), left.num_partitions, right.num_partitions)
-    hosts, guests = (side.repartition(tasks, *visit).groupBy(*visit) for side in (hosts, guests))
-    return hosts.cogroup(guests).applyInArrow(call, schema)
+    tasks = max(task_count(pairs.sparkSession), left.num_partitions, right.num_partitions)
+    in_turn = F.expr(f"int(((left >> {_PARTITION_SHIFT}) + (left & 65535) + share) % {tasks})")
+    loaded = routes.join(tiles, ["tile", "is_left"]).withColumn("task", in_turn)
+    return loaded.repartitionById(tasks, "task").groupBy("task", *visit).applyInArrow(call, schema)
 
 
 def range_sums(centers: Tiles, points: Tiles, radius: float) -> DataFrame:
@@ -193,35 +199,34 @@ def range_sums(centers: Tiles, points: Tiles, radius: float) -> DataFrame:
     """
     near, far = _gaps(centers.dimension)
     inside, measures, pairs = far <= radius, points.measures, None
+    sums = [F.sum(name).alias(name) for name in measures]
     for left, right in _levels(centers, points):
-        children = _children(pairs, left, right)
-        earlier = {name: F.lit(0) if pairs is None else F.col(name) for name in measures}
-        settled = {
-            name: F.when(inside, F.col(f"right_{name}")).otherwise(earlier[name])
-            for name in measures
-        }
-        # Everything already decided for a left box is gathered in a pair without a right box.
-        undecided = F.when((near <= radius) & ~inside, F.col("right")).alias("right")
-        pairs = children.groupBy("left", undecided).agg(
-            *(F.sum(value).alias(name) for name, value in settled.items())
+        if pairs is None:
+            children = _children(None, left, right).withColumns(dict.fromkeys(measures, F.lit(0)))
+        else:
+            children = _children(pairs.groupBy("left", "right").agg(*sums), left, right)
+        # A pair that is decided loses its right box and keeps only what that adds to the sums.
+        pairs = children.select(
+            "left",
+            F.when((near <= radius) & ~inside, F.col("right")).alias("right"),
+            *(F.when(inside, F.col(f"right_{m}")).otherwise(F.col(m)).alias(m) for m in measures),
         )
 
     position = axis_names(centers.dimension)
 
-    def add_up(block: pa.Table, partners: Iterator[pa.Table], sums: dict) -> pa.Table:
-        axes, others = axes_of(block), list(partners)
-        totals = np.tile(list(sums.values()), (block.num_rows, 1))
-        if others:
-            rim = pa.concat_tables(others)
+    def add_up(block: pa.Table, rim: pa.Table | None, decided: list[int]) -> pa.Table:
+        axes, totals = axes_of(block), np.tile(decided, (block.num_rows, 1))
+        if rim is not None:
             weights = np.column_stack([rim[name].to_numpy() for name in measures])
             totals += ball_sums(axes, axes_of(rim), weights, radius)
         columns = {**dict(zip(position, axes)), **dict(zip(measures, totals.T))}
         return with_columns(block.select(["point_id"]), **columns)
 
     fields = [f"{name} double" for name in position] + [f"{name} bigint" for name in measures]
-    schema = ", ".join(["point_id bigint", *fields])
-    parts = _visit(pairs.withColumn("near", F.lit(0.0)), centers, points, add_up, schema, measures)
-    return parts.groupBy("point_id", *position).agg(*(F.sum(name).alias(name) for name in measures))
+    parts = _visit(pairs, centers, points, add_up, ", ".join(["point_id bigint", *fields]))
+    if points.num_partitions <= points.partitions_per_task:
+        return parts
+    return parts.groupBy("point_id", *position).agg(*sums)
 
 
 def nearest_neighbours(points: Tiles, centers: Tiles, runner_up: bool) -> DataFrame:
@@ -235,21 +240,21 @@ def nearest_neighbours(points: Tiles, centers: Tiles, runner_up: bool) -> DataFr
     enough = F.coalesce(F.nth_value(far, 2 if runner_up else 1).over(whole), F.lit(math.inf))
     pairs = None
     for left, right in _levels(points, centers):
-        children = _children(pairs, left, right).withColumns({"near": near, "enough": enough})
-        pairs = children.where(F.col("near") <= F.col("enough")).select("left", "right", "near")
-
-    def match(block: pa.Table, partners: Iterator[pa.Table], _: dict) -> pa.Table:
-        axes, found = axes_of(block), Nearest.unknown(block.num_rows, runner_up)
-        for partner in partners:
-            found.search(axes, axes_of(partner), partner["point_id"].to_numpy())
-        columns = {name: values for name, values in found._asdict().items() if values is not None}
-        return with_columns(block.select(["point_id"]), **columns)
+        children = _children(pairs, left, right).withColumn("enough", enough)
+        pairs = children.where(near <= F.col("enough")).select("left", "right")
+
+    def match(block: pa.Table, partners: pa.Table, _: list[int]) -> pa.Table:
+        found = Nearest.unknown(block.num_rows, runner_up)
+        found.search(axes_of(block), axes_of(partners), partners["point_id"].to_numpy())
+        return with_columns(block.select(["point_id"]), **found.columns())
 
     schema = "point_id bigint, center_id bigint, distance double"
-    merged = [F.min(F.struct("distance", "center_id")).alias("best")]
+    parts = _visit(pairs, points, centers, match, schema + ", runner_up double" * runner_up)
+    if centers.num_partitions <= centers.partitions_per_task:
+        return parts
+    best = F.min(F.struct("distance", "center_id"))
+    merged = [best["center_id"].alias("center_id"), best["distance"].alias("distance")]
     if runner_up:
-        schema += ", runner_up double"
         distances = F.flatten(F.collect_list(F.array("distance", "runner_up")))
         merged.append(F.sort_array(distances)[1].alias("runner_up"))
-    best = _visit(pairs, points, centers, match, schema).groupBy("point_id").agg(*merged)
-    return best.select("point_id", "best.center_id", "best.distance", *best.columns[2:])
+    return parts.groupBy("point_id").agg(*merged)
