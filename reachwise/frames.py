@@ -37,16 +37,22 @@ def fetch_if_small(frame: DataFrame, limit: int) -> pa.Table | None:
     return None
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Compute a table with one row per key for joining to a large table that may have hot keys.
+def lookup_table(frame: DataFrame, max_rows: int | None = None, row_width: int = 1) -> DataFrame:
+    """Compute a table with few rows per key, for joining to a large one that may have hot keys.
 
     If it is small enough it is broadcast. Otherwise it is read back from storage, so that both
     sides of the join are plain shuffles, which adaptive execution needs to split a hot key.
+
+    Args:
+        max_rows: A known bound on its size, which saves counting it.
+        row_width: How many numbers a row holds, if it has arrays.
     """
-    stored = checkpoint(frame)
-    if stored.count() <= limits(frame.sparkSession).broadcast_rows:
-        return F.broadcast(stored)
-    return stage(stored, "lookup")
+    limit = limits(frame.sparkSession, row_width).broadcast_rows
+    if max_rows is None or max_rows <= limit:
+        frame = checkpoint(frame)
+        if max_rows is not None or frame.count() <= limit:
+            return F.broadcast(frame)
+    return stage(frame, "lookup")
 
 
 def schema_of(frame: DataFrame, columns: Sequence[str], added: str | None = None) -> StructType:

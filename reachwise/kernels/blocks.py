@@ -13,6 +13,13 @@ def axes_of(block: pa.Table) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(block.num_rows, -1).T)
 
 
+def weights_of(block: pa.Table) -> np.ndarray:
+    """Return the weights of a block's points, which are 1 if it has none."""
+    if "weight" in block.column_names:
+        return block["weight"].to_numpy().astype(np.int64)
+    return np.ones(block.num_rows, np.int64)
+
+
 def blocks_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Regroup a task's input into non-empty blocks of at most ``size`` rows."""
     held, room = [], size
@@ -27,13 +34,13 @@ def blocks_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def groups_of(block: pa.Table, keys: Sequence[str]) -> list[pa.Table]:
-    """Split a block by the values of ``keys``, keeping the order of rows in each part."""
+def group_rows(block: pa.Table, keys: Sequence[str]) -> list[np.ndarray]:
+    """Return the ascending row numbers of each group of a block."""
     if not keys:
-        return [block]
+        return [np.arange(block.num_rows)]
     numbered = with_columns(block.select(keys), _row=np.arange(block.num_rows))
-    rows = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
-    return [block.take(members.values) for members in rows["_row_list"]]
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+    return [members.values.to_numpy() for members in groups["_row_list"]]
 
 
 def with_columns(block: pa.Table, **columns) -> pa.Table:

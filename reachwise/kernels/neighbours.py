@@ -70,14 +70,19 @@ def spatial_order(axes: np.ndarray, run: int = LEAF) -> np.ndarray:
     return order
 
 
-def _boxes(axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts = np.arange(0, axes.shape[1], LEAF)
+def run_length(num_points: int, num_centers: int) -> int:
+    """Return how many points span about as much space as a leaf of centers."""
+    return LEAF * min(max(num_points // max(num_centers, 1), 1), 8)
+
+
+def _boxes(axes: np.ndarray, run: int = LEAF) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.arange(0, axes.shape[1], run)
     return np.minimum.reduceat(axes, starts, axis=1), np.maximum.reduceat(axes, starts, axis=1)
 
 
-def _leaves(axes: np.ndarray) -> Iterable[tuple[slice, np.ndarray, np.ndarray]]:
-    lows, highs = _boxes(axes)
-    return zip(_runs(axes.shape[1], LEAF), lows.T, highs.T)
+def _leaves(axes: np.ndarray, run: int = LEAF) -> Iterable[tuple[slice, np.ndarray, np.ndarray]]:
+    lows, highs = _boxes(axes, run)
+    return zip(_runs(axes.shape[1], run), lows.T, highs.T)
 
 
 def _runs(size: int, step: int) -> Iterable[slice]:
@@ -149,16 +154,16 @@ class Nearest(NamedTuple):
         for rows in _runs(axes.shape[1], _MATRIX_CELLS // len(ids) + 1):
             self._meet(rows, distance_matrix(centers, axes[:, rows]), ids)
 
-    def search(self, axes: np.ndarray, centers: np.ndarray, ids: np.ndarray) -> None:
-        """Compare each leaf of points with the closest leaves of centers, then any that matter."""
+    def search(self, axes: np.ndarray, centers: np.ndarray, ids: np.ndarray, run: int = LEAF):
+        """Compare each run of points with the closest leaves of centers, then any that matter."""
         lows, highs = _boxes(centers)
         bound = self.distance if self.runner_up is None else self.runner_up
-        for rows, *box in _leaves(axes):
+        for rows, *box in _leaves(axes, run):
             gaps = nearest_gap(lows, highs, *box)
             closest = gaps == gaps.min()
             for chosen in (closest, ~closest):
                 members = _members(np.flatnonzero(chosen & (gaps <= bound[rows].max())), len(ids))
                 members = members[np.argsort(ids[members])]
-                for run in _runs(len(members), _MATRIX_CELLS // LEAF):
-                    distances = distance_matrix(axes[:, rows], centers.take(members[run], axis=1))
-                    self._meet(rows, distances.T, ids[members[run]])
+                for part in _runs(len(members), _MATRIX_CELLS // run):
+                    distances = distance_matrix(axes[:, rows], centers.take(members[part], axis=1))
+                    self._meet(rows, distances.T, ids[members[part]])

@@ -1,7 +1,11 @@
 """Farthest-first traversal of one block of points (Gonzalez, 1985)."""
 
+from collections.abc import Sequence
+
 import numpy as np
+import pyarrow as pa
 
+from reachwise.kernels.blocks import axes_of, group_rows, weights_of, with_columns
 from reachwise.kernels.neighbours import distances_from
 
 _PRUNING_ROWS = 8192
@@ -28,7 +32,7 @@ class Traversal:
         self._positions: list[np.ndarray] = []
 
     def attract(self, position: np.ndarray) -> None:
-        """Make ``position`` the next owner, of all points nearer to it than to their present one."""
+        """Make ``position`` the next owner, of all points nearer to it than to their own."""
         if self._positions and len(self.gaps) > _PRUNING_ROWS:
             # A point can change hands only if it is at least half as far out as the new owner.
             apart = np.minimum(distances_from(np.array(self._positions).T, position), 1e150)
@@ -36,7 +40,7 @@ class Traversal:
             distances = distances_from(self.axes.take(rows, axis=1), position)
         else:
             rows, distances = np.arange(len(self.gaps)), distances_from(self.axes, position)
-        closer = np.flatnonzero(distances < self.gaps[rows])
+        closer = distances < self.gaps[rows]
         self.gaps[rows[closer]] = distances[closer]
         self.owners[rows[closer]] = len(self._positions)
         self._positions.append(position)
@@ -61,3 +65,27 @@ class Traversal:
         result = np.zeros(len(self._positions), values.dtype)
         combine.at(result, self.owners, values)
         return result
+
+    def loads(self, weights: np.ndarray, size: int) -> dict[str, np.ndarray]:
+        """Describe the points of each owner, as the columns of a coreset of ``size`` picks."""
+        return {
+            "size": np.full(len(self._positions), size, np.int32),
+            "center_rank": np.arange(len(self._positions), dtype=np.int32),
+            "weight": self.fold(np.add, weights),
+            "reach": self.fold(np.maximum, self.gaps),
+            "distance_sum": self.fold(np.add, self.gaps * weights),
+        }
+
+
+def picks_of(block: pa.Table, sizes: Sequence[int], by: Sequence[str] = ()) -> pa.Table:
+    """Traverse each group of a block in the order of its rows, stopping at ascending ``sizes``."""
+    axes, weights, parts = axes_of(block), weights_of(block), []
+    for rows in group_rows(block, by):
+        traversal = Traversal(axes.take(rows, axis=1))
+        for size in sizes:
+            traversal.extend(size)
+            picks = {"row": rows[traversal.picks], "pick_distance": traversal.pick_distances.copy()}
+            parts.append(picks | traversal.loads(weights[rows], size))
+    columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    columns["pick_distance"] = pa.array(columns["pick_distance"], mask=columns["center_rank"] == 0)
+    return with_columns(block.take(columns.pop("row")), **columns)

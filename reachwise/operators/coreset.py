@@ -10,28 +10,19 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachwise.errors import require_at_least
-from reachwise.frames import join_groups, lookup_table, schema_of, union_all, unique
-from reachwise.kernels.blocks import axes_of, blocks_of, pack, unpack, with_columns
-from reachwise.kernels.neighbours import distances_from
-from reachwise.kernels.traversal import Traversal
-from reachwise.operators.ranking import first_rows
+from reachwise.frames import join_groups, lookup_table, schema_of, unique
+from reachwise.kernels.blocks import blocks_of, with_columns
+from reachwise.kernels.traversal import picks_of
+from reachwise.operators.large_groups import LOAD_FIELDS, traverse_large_groups
 from reachwise.points import dimension_of
-from reachwise.scratch import cached, checkpoint
+from reachwise.scratch import checkpoint
 from reachwise.settings import limits, task_count
 
-_PICK_FIELDS = (
-    "size int, center_rank int, pick_distance double, weight bigint, reach double,"
-    " distance_sum double"
-)
-
-# Points nearly as far as a drafted pick are likely to win once an earlier pick is corrected.
-# Offering some of them saves passes; the result does not depend on either value.
-_NEAR_MISS = 0.9
-_OFFERS_PER_STEP = 128
+_PICK_FIELDS = f"{LOAD_FIELDS}, pick_distance double"
 
 
 def with_shard(points: DataFrame, num_shards: int) -> DataFrame:
@@ -70,186 +61,49 @@ def farthest_first(
     limit = min(limit, block_rows or limit)
     identity = unique(*by, order, "point_id", "coords")
     points = points.select(*identity, *{"weight"}.intersection(points.columns))
-    walk = _Walk(points, by, order, sizes)
-
-    large = points.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    if (max_group_rows is not None and max_group_rows <= limit) or large.isEmpty():
-        return walk.in_tasks(points)
-    large = lookup_table(large)
-    block = F.pmod(F.xxhash64(order), F.ceil(2 * F.col("_rows") / limit))
-    blocked = join_groups(points, large, by).select(*points.columns, block.alias("_block"))
-    return walk.across_tasks(blocked).unionByName(walk.in_tasks(join_groups(points, large, by, "anti")))
-
-
-def _weights_of(block: pa.Table) -> np.ndarray:
-    if "weight" in block.column_names:
-        return block["weight"].to_numpy().astype(np.int64)
-    return np.ones(block.num_rows, np.int64)
-
-
-def _loads(traversal: Traversal, weights: np.ndarray, size: int) -> dict:
-    totals = traversal.fold(np.add, weights)
-    return {
-        "size": np.full(len(totals), size, np.int32),
-        "center_rank": np.arange(len(totals), dtype=np.int32),
-        "weight": totals,
-        "reach": traversal.fold(np.maximum, traversal.gaps),
-        "distance_sum": traversal.fold(np.add, traversal.gaps * weights),
-    }
-
-
-def _picks_of(block: pa.Table, sizes: Sequence[int], columns: Sequence[str]) -> pa.Table:
-    """Traverse a block in the order of its rows."""
-    traversal, weights, results = Traversal(axes_of(block)), _weights_of(block), []
-    for size in sizes:
-        picks = np.array(traversal.extend(size).picks)
-        pick_distance = pa.array([None, *traversal.pick_distances[1:]], pa.float64())
-        loads = _loads(traversal, weights, size)
-        results.append(with_columns(block.take(picks), pick_distance=pick_distance, **loads))
-    return pa.concat_tables(results).select(columns)
-
-
-def _offers(block: pa.Table, draft: list[dict], size: int) -> pa.Table:
-    """Return, for each step of a drafted traversal, the block's best point and some near misses."""
-    axes = axes_of(block)
-    if not draft:
-        own = Traversal(axes).extend(size)
-        steps = np.arange(len(own.picks))
-        return with_columns(block.take(own.picks), _step=steps, _gap=own.pick_distances)
-
-    # A draft that ran out of positions is challenged by any point that it does not contain.
-    bars = [_NEAR_MISS * pick["pick_distance"] for pick in draft[1:]] + [0.0] * (len(draft) < size)
-    rows, gaps = np.arange(block.num_rows), np.full(block.num_rows, np.inf)
-    offered, found = np.zeros(block.num_rows, bool), [(rows[:0], rows[:0], gaps[:0])]
-    for step, (pick, bar) in enumerate(zip(draft, bars), start=1):
-        np.minimum(gaps, distances_from(axes, pick["coords"]), out=gaps)
-        close = np.flatnonzero(gaps >= bar)
-        if len(close):
-            fresh = close[~offered[rows[close]]]
-            if len(fresh) > _OFFERS_PER_STEP:
-                fresh = fresh[np.argpartition(-gaps[fresh], _OFFERS_PER_STEP)[:_OFFERS_PER_STEP]]
-            chosen = np.union1d(fresh, close[gaps[close].argmax()])
-            offered[rows[chosen]] = True
-            found.append((rows[chosen], np.full(len(chosen), step), gaps[chosen]))
-        in_race = gaps >= bars[-1]
-        if 4 * np.count_nonzero(in_race) < 3 * len(rows):
-            rows, gaps, axes = rows[in_race], gaps[in_race], axes.compress(in_race, axis=1)
-    chosen, steps, distances = map(np.concatenate, zip(*found))
-    return with_columns(block.take(chosen), _step=steps, _gap=distances)
-
-
-class _Walk:
-    """The two plans of :func:`farthest_first`."""
-
-    def __init__(self, points: DataFrame, by: Sequence[str], order: str, sizes: Sequence[int]):
-        self.by, self.order, self.sizes = list(by), order, sizes
-        self.identity = [name for name in points.columns if name != "weight"]
-        self.tasks = task_count(points.sparkSession)
-
-    def in_tasks(self, points: DataFrame) -> DataFrame:
-        order, sizes = self.order, self.sizes
-        schema = schema_of(points, self.identity, _PICK_FIELDS)
-
-        def traverse(group: pa.Table) -> pa.Table:
-            return _picks_of(group.sort_by(order), sizes, schema.names)
-
-        if self.by == ["shard"]:
-            # Hashing a few shard numbers would put several in one task and leave others idle.
-            spread = points.repartitionById(self.tasks, "shard")
-        else:
-            spread = points.repartition(self.tasks, *self.by)
-        return spread.groupBy(*self.by).applyInArrow(traverse, schema)
-
-    def across_tasks(self, points: DataFrame) -> DataFrame:
-        """Draft each traversal from a bounded pool, and correct it until no point objects.
-
-        In each pass every block offers its farthest point for each step of the draft. The best
-        offers join the draft in a new pool. If traversing that pool gives the same draft, every
-        pick is the farthest of the whole group. Otherwise at least one more pick is now right; in
-        practice a handful of passes settle hundreds of picks.
-        """
-        by, order = self.by, self.order
-
-        def gather(block: pa.Table) -> pa.Table:
-            packed = pack(block.drop_columns("_block").sort_by(order))
-            return with_columns(block.select(by).slice(0, 1), points=[packed])
-
-        grouped = points.repartition(self.tasks, *by, "_block").groupBy(*by, "_block")
-        with cached(grouped.applyInArrow(gather, schema_of(points, by, "points binary"))) as blocks:
-            draft = points.select(*self.identity).limit(0).withColumn("center_rank", F.lit(0))
-            challenged, settled = blocks.withColumn("draft", F.array().cast("array<int>")), []
-            while True:
-                draft = checkpoint(self._redraft(draft, challenged))
-                settled.append(draft.where("_settled"))
-                draft = draft.where(~F.col("_settled"))
-                open_picks = draft.count()
-                if open_picks == 0:
-                    break
-                challenged = self._with_draft(blocks, draft, open_picks)
-            picks = union_all(settled)
-            return checkpoint(self._weigh(picks, self._with_draft(blocks, picks, picks.count())))
-
-    def _with_draft(self, blocks: DataFrame, draft: DataFrame, num_picks: int) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("center_rank", "pick_distance", "coords")))
-        drafts = draft.groupBy(*self.by).agg(in_order.alias("draft"))
-        if num_picks <= limits(blocks.sparkSession).broadcast_rows:
-            return join_groups(blocks, F.broadcast(drafts), self.by)
-        # Salting keeps the blocks of one large group from meeting in one task.
-        salts = F.explode(F.sequence(F.lit(0), F.lit(self.tasks - 1)))
-        salted = blocks.withColumn("_salt", F.pmod(F.hash("points"), F.lit(self.tasks)))
-        return join_groups(salted, drafts.withColumn("_salt", salts), [*self.by, "_salt"])
-
-    def _redraft(self, draft: DataFrame, blocks: DataFrame) -> DataFrame:
-        by, order, identity, size = self.by, self.order, self.identity, self.sizes[-1]
-
-        def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for packed, picks in zip(batch["points"], batch["draft"]):
-                    offers = _offers(unpack(packed), picks.as_py(), size)
-                    yield from offers.select([*identity, "_step", "_gap"]).to_batches()
-
-        def traverse(pool: pa.Table) -> pa.Table:
-            # A drafted pick sorts before the copy of it that its block offered.
-            pool = pool.sort_by([(order, "ascending"), ("center_rank", "ascending")])
-            pool = pool.rename_columns({"center_rank": "_before"})
-            picks = _picks_of(pool, [size], [*identity, "center_rank", "pick_distance", "_before"])
-            same = picks["_before"].equals(picks["center_rank"])
-            return with_columns(picks.drop_columns("_before"), _settled=[same] * picks.num_rows)
+    if max_group_rows is not None and max_group_rows <= limit:
+        return _traverse_small_groups(points, sizes, by, order)
+
+    groups, rows = points.groupBy(*by).agg(F.count("*").alias("_rows")), F.col("_rows")
+    num_large, large_rows, small_rows = groups.agg(
+        F.count_if(rows > limit), F.sum(F.when(rows > limit, rows)), F.sum(F.when(rows <= limit, rows))
+    ).first()
+    num_buckets = 4 * (small_rows or 0) // limit
+    if not num_large:
+        return _traverse_small_groups(points, sizes, by, order, num_buckets)
+
+    large = lookup_table(groups.where(rows > limit), num_large)
+    block = F.pmod(F.xxhash64(order), F.ceil(2 * rows / limit)).alias("_block")
+    blocked = join_groups(points, large, by).select(*points.columns, block)
+    picks = traverse_large_groups(blocked, sizes, by, order, 2 * large_rows // limit)
+    if small_rows:
+        small = join_groups(points, large, by, "anti")
+        picks = picks.unionByName(_traverse_small_groups(small, sizes, by, order, num_buckets))
+    return picks
 
-        offers = blocks.mapInArrow(offer, schema_of(draft, identity, "_step bigint, _gap double"))
-        best = first_rows(offers, _OFFERS_PER_STEP, order, highest="_gap", by=[*by, "_step"])
-        pool = draft.select(*identity, "center_rank").unionByName(
-            best.select(*identity), allowMissingColumns=True
-        )
-        schema = schema_of(draft, identity, "center_rank int, pick_distance double, _settled boolean")
-        return pool.repartition(self.tasks, *by).groupBy(*by).applyInArrow(traverse, schema)
 
-    def _weigh(self, picks: DataFrame, blocks: DataFrame) -> DataFrame:
-        by, sizes = self.by, self.sizes
+def _traverse_small_groups(
+    points: DataFrame,
+    sizes: Sequence[int],
+    by: Sequence[str],
+    order: str,
+    num_buckets: int | None = None,
+) -> DataFrame:
+    """Traverse groups that fit in a task. Sharing buckets spares tiny groups a call each."""
+    schema = schema_of(points, points.drop("weight").columns, _PICK_FIELDS)
 
-        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, draft in zip(map(unpack, batch["points"]), batch["draft"].to_pylist()):
-                    traversal, weights = Traversal(axes_of(block)), _weights_of(block)
-                    for done, size in zip([0, *sizes], sizes):
-                        for pick in draft[done:size]:
-                            traversal.attract(pick["coords"])
-                        keys = block.select(by).take([0] * len(draft[:size]))
-                        loads = _loads(traversal, weights, size)
-                        yield from with_columns(keys, **loads).to_batches()
+    def traverse(bucket: pa.Table) -> pa.Table:
+        return picks_of(bucket.sort_by(order), sizes, by).select(schema.names)
 
-        fields = _PICK_FIELDS.replace(" pick_distance double,", "")
-        totals = (
-            blocks.mapInArrow(weigh, schema_of(picks, by, fields))
-            .groupBy(*by, "size", "center_rank")
-            .agg(
-                F.sum("weight").alias("weight"),
-                F.max("reach").alias("reach"),
-                F.sum("distance_sum").alias("distance_sum"),
-            )
-        )
-        columns = schema_of(picks, self.identity, _PICK_FIELDS).names
-        return join_groups(picks, totals, [*by, "center_rank"]).select(*columns)
+    tasks, bucket = task_count(points.sparkSession), F.hash(*by)
+    if num_buckets is not None:
+        tasks = max(tasks, num_buckets)
+        bucket = F.pmod(bucket, F.lit(tasks))
+    if list(by) == ["shard"]:
+        # Hashing a few shard numbers would put several in one task and leave other tasks idle.
+        bucket = F.col("shard")
+    spread = points.withColumn("_bucket", bucket).repartitionById(tasks, "_bucket")
+    return spread.groupBy("_bucket").applyInArrow(traverse, schema)
 
 
 def with_position(picks: DataFrame) -> DataFrame:
@@ -290,10 +144,10 @@ def coreset_in_place(points: DataFrame, size: int) -> DataFrame:
     def reduce_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position = TaskContext.get().partitionId() << 32
         for block in blocks_of(batches, block_rows):
-            picks = _picks_of(block, [size], schema.names[:-1])
+            picks = picks_of(block, [size])
             positions = position + np.arange(picks.num_rows)
             position += picks.num_rows
-            yield from with_columns(picks, position=positions).to_batches()
+            yield from with_columns(picks, position=positions).select(schema.names).to_batches()
 
     return checkpoint(points.mapInArrow(reduce_runs, schema))
 
@@ -304,12 +158,7 @@ def traversal_radii(points: DataFrame, k: int) -> DataFrame:
     spark = points.sparkSession
     # A single group should keep all cores busy long before it would outgrow one task.
     block_rows = max(1, limits(spark, dimension_of(points)).task_rows // 8)
-    picks = checkpoint(farthest_first(with_shard(points, 1), k + 1, block_rows=block_rows))
-    following = picks.select((F.col("center_rank") - 1).alias("center_rank"), "pick_distance")
-    return (
-        picks.where(F.col("center_rank") < k)
-        .select("center_rank", "point_id", "coords")
-        .join(following, "center_rank", "left")
-        .withColumn("radius", F.coalesce("pick_distance", F.lit(0.0)))
-        .drop("pick_distance")
-    )
+    picks = farthest_first(with_shard(points, 1), k + 1, block_rows=block_rows)
+    next_distance = F.lead("pick_distance", default=0.0)
+    radius = next_distance.over(Window.partitionBy("shard").orderBy("center_rank")).alias("radius")
+    return picks.select("center_rank", "point_id", "coords", radius).where(F.col("center_rank") < k)

@@ -5,16 +5,19 @@ Up to k times, while weight is uncovered, choose the point with the most uncover
 boundaries count, the first point wins a tie, and a weight always stays with its point.
 """
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.functions.geometry import cell_number
-from reachwise.kernels.blocks import axes_of, with_columns
+from reachwise.kernels.blocks import axes_of, weights_of, with_columns
 from reachwise.kernels.cells import cannot_cover, finest_cells
 from reachwise.kernels.neighbours import (
     Nearest,
@@ -31,12 +34,13 @@ from reachwise.operators.summaries import cell_summary
 from reachwise.operators.tiles import Tiles, range_sums, tile_points
 from reachwise.points import axis_names, collapse_repeats, dimension_of
 from reachwise.scratch import checkpoint
-from reachwise.settings import limits
+from reachwise.settings import limits, task_count
 
 # Cells in the outline that rules out small radii, and cells examined for centers in one pass.
 # Both only save work.
 _OUTLINE_CELLS = 1024
 _LEADING_CELLS = 2048
+_BUSY_ROWS_PER_CORE = 50_000
 
 
 class Choice(NamedTuple):
@@ -48,10 +52,15 @@ class Choice(NamedTuple):
 
 
 class Problem(Protocol):
-    """One ordered set of weighted points, as the radius searches see it."""
+    """One ordered set of weighted points, as the radius searches see it.
+
+    Attributes:
+        covers_at_once: How many covers take hardly longer together than one takes alone.
+    """
 
     num_points: int
     total_weight: int
+    covers_at_once: int
 
     def closest_pair(self, count: int, distinct: bool) -> float:
         """Return the least distance among the first ``count`` points or positions; 0 for one."""
@@ -62,15 +71,20 @@ class Problem(Protocol):
     def cover(self, k: int, ball: float, reach: float) -> list[Choice]:
         """Run the greedy cover."""
 
+    def covers(self, k: int, radii: Sequence[tuple[float, float]]) -> list[list[Choice]]:
+        """Run the greedy cover for several pairs of ball and reach."""
+
 
 class BlockProblem:
     """A problem small enough for the task that holds it, such as a coreset or one territory."""
 
+    covers_at_once = 1
+
     def __init__(self, block: pa.Table, order: str):
         axes = axes_of(block)
         arranged = spatial_order(axes)
         self.axes = axes.take(arranged, axis=1)
-        self.weights = block["weight"].to_numpy().astype(np.int64)[arranged]
+        self.weights = weights_of(block)[arranged]
         self.orders = block[order].to_numpy()[arranged]
         self.num_points, self.total_weight = block.num_rows, int(self.weights.sum())
 
@@ -113,6 +127,9 @@ class BlockProblem:
             stale = (distances <= padded(ball + reach)) & (scores > 0)
         return choices
 
+    def covers(self, k: int, radii: Sequence[tuple[float, float]]) -> list[list[Choice]]:
+        return [self.cover(k, *pair) for pair in radii]
+
 
 class _Leader(NamedTuple):
     """The best point of a cell, and the box of the cell's scoring points. Better ones sort first."""
@@ -134,6 +151,10 @@ class TableProblem:
         self.positions = checkpoint(collapse_repeats(counted, measures=["weight", "copies"]))
         totals = self.positions.agg(F.count("*"), F.sum("copies"), F.sum("weight")).first()
         self.num_positions, self.num_points, self.total_weight = totals
+        # While the points are too few to keep the cluster busy, a cover mostly waits for Spark.
+        spark = points.sparkSession
+        has_spare_cores = self.num_positions < _BUSY_ROWS_PER_CORE * task_count(spark)
+        self.covers_at_once = 4 if has_spare_cores else 1
 
     def closest_pair(self, count: int, distinct: bool) -> float:
         if min(count, self.num_positions if distinct else self.num_points) < 2:
@@ -173,6 +194,16 @@ class TableProblem:
             uncovered = _beyond_reach(uncovered, new, reach)
         return self._account(chosen[:k], reach)
 
+    def covers(self, k: int, radii: Sequence[tuple[float, float]]) -> list[list[Choice]]:
+        # Reading the tiles here builds them once, before the threads need them.
+        spark = self._tiles.rows.sparkSession
+        with ThreadPoolExecutor(len(radii)) as threads:
+            runs = [
+                threads.submit(inheritable_thread_target(spark)(self.cover), k, *pair)
+                for pair in radii
+            ]
+            return [run.result() for run in runs]
+
     def _leaders(self, scores: DataFrame, ball: float) -> list[_Leader]:
         names = axis_names(self.dimension)
         side = min(max(ball / 2, 1e-300), 1e300)

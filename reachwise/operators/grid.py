@@ -14,6 +14,7 @@ from reachwise.errors import InputError
 from reachwise.frames import union_all
 from reachwise.functions.geometry import (
     CELL_MARGIN,
+    MAX_CELL,
     axes,
     cell_number,
     distance_between,
@@ -22,7 +23,7 @@ from reachwise.functions.geometry import (
 )
 from reachwise.operators.nearest import nearest_center
 from reachwise.points import as_coords, axis_names, dimension_of
-from reachwise.scratch import cached, checkpoint
+from reachwise.scratch import checkpoint, stage
 from reachwise.settings import limits
 
 # Cells use at most this many axes, since a cell has 3**axes neighbours.
@@ -78,28 +79,29 @@ def fixed_radius_coreset(points: DataFrame, radius: float) -> DataFrame:
     period = math.isqrt(dimension) + 2
     cells = [cell_number(axis, side) for axis in axes("coords", dimension)]
     colour = sum(F.pmod(cell, F.lit(period)) * period**axis for axis, cell in enumerate(cells))
+    points = stage(points.select("point_id", "coords", colour.alias("colour")), "cells", "colour")
+    outermost = F.greatest(F.lit(0), *map(F.abs, cells)) == MAX_CELL
+    num_cells, has_wide_cells = points.agg(F.count_distinct(*cells), F.bool_or(outermost)).first()
     limit = limits(points.sparkSession).broadcast_rows
-
-    points = points.select("point_id", "coords")
-    chosen, num_chosen = [points.limit(0)], 0
-
-    def uncovered(frame: DataFrame) -> DataFrame:
-        taken = union_all(chosen).select(F.col("coords").alias("near_coords"))
-        return join_within(frame, F.broadcast(taken) if num_chosen <= limit else taken, radius, "anti")
-
-    with cached(points.withColumn("colour", colour)) as coloured:
-        for turn in itertools.count():
-            current = turn % period**dimension
-            # One sweep covers everything, unless coordinates are too large to number their cells.
-            if turn and current == 0 and uncovered(coloured).isEmpty():
-                break
-            open_points = uncovered(coloured.where(F.col("colour") == current))
-            elected = open_points.groupBy(*cells).agg(*first_point(dimension))
-            chosen.append(checkpoint(elected.select("point_id", "coords")))
-            num_chosen += chosen[-1].count()
+    first = first_point(dimension)
+
+    # One sweep over the colours covers everything, unless cells are too wide to be covered whole.
+    chosen = [points.select("point_id", "coords").limit(0)]
+    for sweeps in itertools.count(1):
+        is_small = sweeps * num_cells * 3**dimension <= limit
+        for current in range(period**dimension):
+            voters = _uncovered(points.where(F.col("colour") == current), chosen, radius, is_small)
+            chosen.append(checkpoint(voters.groupBy(*cells).agg(*first).select("point_id", "coords")))
+        if not has_wide_cells or _uncovered(points, chosen, radius, is_small).isEmpty():
+            break
 
     representatives = union_all(chosen).withColumnRenamed("point_id", "center_id")
-    weights = nearest_center(points, representatives).groupBy("center_id").count()
+    weights = nearest_center(points.drop("colour"), representatives).groupBy("center_id").count()
     return representatives.join(weights, "center_id").select(
         F.col("center_id").alias("point_id"), "coords", F.col("count").alias("weight")
     )
+
+
+def _uncovered(points: DataFrame, chosen: list[DataFrame], radius: float, is_small: bool):
+    taken = union_all(chosen).select(F.col("coords").alias("near_coords"))
+    return join_within(points, F.broadcast(taken) if is_small else taken, radius, "anti")

@@ -151,14 +151,14 @@ def two_round_per_group(
     """Cluster and score each group through its own coresets. Groups may differ widely in size."""
     coresets = shard_coresets(points, k, z, num_shards, by)
     centers = checkpoint(search_coreset(coresets, num_shards * (k + z + 1), by=by, k=k, z=z))
-    return with_group_objectives(_accepted(centers), points, by, z)
+    return with_group_objectives(_accepted(centers), points, by, k, z)
 
 
 def with_group_objectives(
-    centers: DataFrame, points: DataFrame, by: Sequence[str], z: int
+    centers: DataFrame, points: DataFrame, by: Sequence[str], k: int, z: int
 ) -> DataFrame:
     """Add to the centers of each group the exact ``objective`` over that group's points."""
-    assigned = distance_to_own_centers(points.select(*by, "point_id", "coords"), centers, by)
+    assigned = distance_to_own_centers(points.select(*by, "point_id", "coords"), centers, by, k)
     return join_groups(centers, scoring.group_objectives(assigned, z, by), by)
 
 

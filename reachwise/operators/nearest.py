@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reachwise.frames import fetch_if_small, join_groups, lookup_table, schema_of, union_all
-from reachwise.functions.geometry import axes, distances_to, euclidean_distance
-from reachwise.kernels.blocks import axes_of, blocks_of, groups_of, with_columns
-from reachwise.kernels.neighbours import Nearest, spatial_order
+from reachwise.functions.geometry import axes, distances_to, norm_sql
+from reachwise.kernels.blocks import axes_of, blocks_of, group_rows, with_columns
+from reachwise.kernels.neighbours import Nearest, distances_from, run_length, spatial_order
 from reachwise.operators.tiles import nearest_neighbours, tile_points
 from reachwise.points import as_coords, axis_columns, axis_names, dimension_of
 from reachwise.settings import limits
@@ -76,6 +76,17 @@ def _match_inline(points: DataFrame, centers: pa.Table, center_id: str, dimensio
     )
 
 
+def _arranged(centers: pa.Table, center_id: str) -> pa.Table:
+    """Order centers in space, keeping of each position the lowest id and one runner-up."""
+    centers = centers.sort_by(center_id)
+    by_position = np.lexsort(axes_of(centers))
+    positions = axes_of(centers)[:, by_position]
+    needed = np.ones(centers.num_rows, bool)
+    needed[2:] = (positions[:, 2:] != positions[:, :-2]).any(axis=0)
+    centers = centers.take(by_position[needed])
+    return centers.take(spatial_order(axes_of(centers)))
+
+
 def _match_broadcast(
     points: DataFrame,
     centers: pa.Table,
@@ -85,20 +96,23 @@ def _match_broadcast(
     farthest: int | None = None,
 ) -> DataFrame:
     spark, keys = points.sparkSession, set_keys.names
-    sets = [part.take(spatial_order(axes_of(part))) for part in groups_of(centers, keys)]
-    indexed = any(part.num_rows >= _INDEXED_CENTERS for part in sets)
+    sets = [_arranged(centers.take(rows), center_id) for rows in group_rows(centers, keys)]
+    largest = max((part.num_rows for part in sets), default=1)
     shared = spark.sparkContext.broadcast(sets)
     block_rows = min(_BLOCK_ROWS, limits(spark, dimension_of(points)).task_rows)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, block_rows):
-            if indexed:
-                block = block.take(spatial_order(axes_of(block)))
+            run = run_length(block.num_rows, largest)
+            if largest >= _INDEXED_CENTERS:
+                block = block.take(spatial_order(axes_of(block), run))
             coordinates = axes_of(block)
             for part in shared.value:
                 found = Nearest.unknown(block.num_rows, runner_up)
-                compare = found.search if part.num_rows >= _INDEXED_CENTERS else found.scan
-                compare(coordinates, axes_of(part), part[center_id].to_numpy())
+                if part.num_rows >= _INDEXED_CENTERS:
+                    found.search(coordinates, axes_of(part), part[center_id].to_numpy(), run)
+                else:
+                    found.scan(coordinates, axes_of(part), part[center_id].to_numpy())
                 added = {key: pa.repeat(part[key][0], block.num_rows) for key in keys}
                 added |= zip([center_id, "distance", "runner_up"], found.columns().values())
                 result = with_columns(block.drop_columns("coords") if keys else block, **added)
@@ -132,6 +146,20 @@ def _match_tiles(points: DataFrame, centers: DataFrame, center_id: str, runner_u
     return points.join(found.withColumnRenamed("center_id", center_id), "point_id")
 
 
+def _bounded_parts(
+    rows: DataFrame, keys: Sequence[str], limit: int, depth: int = 0
+) -> Iterator[pa.Table | DataFrame]:
+    """Fetch rows in parts of whole groups. A group above the limit is given as a DataFrame."""
+    if (few := fetch_if_small(rows, limit)) is not None:
+        yield few
+    elif len(rows.select(*keys).distinct().take(2)) == 1:
+        yield rows
+    else:
+        half = F.pmod(F.xxhash64(*keys, F.lit(depth)), F.lit(2))
+        for side in (0, 1):
+            yield from _bounded_parts(rows.where(half == side), keys, limit, depth + 1)
+
+
 def nearest_in_each_set(
     points: DataFrame,
     centers: DataFrame,
@@ -150,48 +178,68 @@ def nearest_in_each_set(
             rows that cannot be among them may be left out.
     """
     limit = limits(points.sparkSession, dimension_of(points, centers)).broadcast_rows
-    pending, results = [centers.select(*sets, center_id, "coords")], []
-    while pending:
-        part = pending.pop()
-        if (few := fetch_if_small(part, limit)) is not None:
-            keys = schema_of(centers, sets)
-            results.append(_match_broadcast(points, few, keys, center_id, farthest=farthest))
-        elif len(found := part.select(*sets).distinct().take(2)) == 1:
-            key = {name: F.lit(found[0][name]).cast(part.schema[name].dataType) for name in sets}
-            results.append(nearest_center(points, part, center_id).drop("coords").withColumns(key))
+    keys, results = schema_of(centers, sets), []
+    for part in _bounded_parts(centers.select(*sets, center_id, "coords"), sets, limit):
+        if isinstance(part, pa.Table):
+            results.append(_match_broadcast(points, part, keys, center_id, farthest=farthest))
         else:
-            half = F.pmod(F.xxhash64(*sets, F.lit(len(results)), F.lit(len(pending))), F.lit(2))
-            pending += [part.where(half == side) for side in (0, 1)]
+            first = part.first()
+            key = {field.name: F.lit(first[field.name]).cast(field.dataType) for field in keys}
+            results.append(nearest_center(points, part, center_id).drop("coords").withColumns(key))
     typed_id = F.col(center_id).cast(centers.schema[center_id].dataType)
     return union_all(results).withColumn(center_id, typed_id)
 
 
-def distance_to_own_centers(points: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the ``distance`` to the nearest of the few centers of each point's own group.
+def distance_to_own_centers(
+    points: DataFrame, centers: DataFrame, by: Sequence[str], max_centers: int
+) -> DataFrame:
+    """Add the ``distance`` to the nearest center of each point's own group.
 
-    A group's centers travel as one array, so ``centers`` must hold a bounded number per group,
-    as the result of a clustering does. Points of groups without centers are left out.
+    A group's at most ``max_centers`` centers travel as one array, so each point is joined with one
+    row. Points of groups without centers are left out.
     """
-    dimension = dimension_of(points, centers)
+    dimension = dimension_of(points)
     packed = centers.groupBy(*by).agg(F.collect_list("coords").alias("_centers"))
-    distances = F.transform("_centers", lambda at: euclidean_distance("coords", at, dimension))
-    joined = join_groups(points, lookup_table(packed), by)
+
+    def distance(center: str) -> str:
+        return norm_sql(f"get(coords, {axis}) - get({center}, {axis})" for axis in range(dimension))
+
+    # Reading a coordinate from an array takes about four times as much code as a constant.
+    if 4 * max_centers * dimension <= _INLINE_COORDINATES:
+        each = (distance(f"get(_centers, {index})") for index in range(max_centers))
+        distances = F.expr(f"array({', '.join(each)})")
+    else:
+        distances = F.expr(f"transform(_centers, center -> {distance('center')})")
+    joined = join_groups(points, lookup_table(packed, row_width=max_centers * dimension), by)
     return joined.withColumn("distance", F.array_min(distances)).drop("_centers")
 
 
-def distances_to_all(points: DataFrame, centers: DataFrame, center_id: str = "center_id"):
-    """Return one row per point and center, with the ``distance`` between them.
+def distances_to_all(
+    points: DataFrame, centers: DataFrame, center_id: str = "center_id"
+) -> DataFrame:
+    """Return one row per point and center, with ``distance`` in place of the point's ``coords``.
 
-    Centers are broadcast in bounded blocks, each of which takes one scan of the points.
+    Centers are broadcast in parts of bounded size, each of which takes one scan of the points.
     """
-    spark, dimension = points.sparkSession, dimension_of(points, centers)
-    block_rows = max(1, limits(spark, dimension).broadcast_rows // 2)
-    num_blocks = max(1, -(-centers.count() // block_rows))
-    block = F.pmod(F.xxhash64(center_id), F.lit(num_blocks))
-    listed = F.collect_list(F.struct(center_id, F.col("coords").alias("_center")))
-    pairs = union_all(
-        points.select("*", F.inline(centers.where(block == number).agg(listed).scalar()))
-        for number in range(num_blocks)
-    )
-    distance = euclidean_distance("coords", "_center", dimension)
-    return pairs.withColumn("distance", distance).drop("_center")
+    spark = points.sparkSession
+    limit = limits(spark, dimension_of(points, centers))
+    kept = schema_of(points, points.drop("coords").columns)
+    schema = StructType([*kept, *schema_of(centers, [center_id], "distance double")])
+
+    def measure(part: pa.Table) -> DataFrame:
+        shared = spark.sparkContext.broadcast(part)
+
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks_of(batches, limit.tile_rows):
+                coordinates, others = axes_of(block), block.drop_columns("coords")
+                for identifier, position in zip(*shared.value.columns):
+                    added = {
+                        center_id: pa.repeat(identifier, block.num_rows),
+                        "distance": distances_from(coordinates, position.as_py()),
+                    }
+                    yield from with_columns(others, **added).to_batches()
+
+        return points.mapInArrow(rows, schema)
+
+    parts = _bounded_parts(centers.select(center_id, "coords"), [center_id], limit.broadcast_rows)
+    return union_all(map(measure, parts))

@@ -15,16 +15,15 @@ from reachwise.errors import require_at_least
 from reachwise.frames import join_groups, local_frame
 from reachwise.operators.nearest import nearest_center, nearest_in_each_set
 from reachwise.operators.ranking import first_rows, values_at_places
-from reachwise.scratch import cached
+from reachwise.scratch import cached, checkpoint
 from reachwise.settings import limits
 
 
 def farthest_points(assigned: DataFrame, z: int, by: Sequence[str] = ()) -> DataFrame:
     """Rank each group's z outliers and the next point by ``distance``; lower ids go first."""
     require_at_least(0, z=z)
-    matched = assigned.where(F.col("distance").isNotNull())
-    ranked = first_rows(matched, z + 1, "point_id", highest="distance", by=by)
-    return ranked.withColumn("is_outlier", F.col("place") <= z)
+    ranked = first_rows(assigned, z + 1, "point_id", highest="distance", by=by)
+    return ranked.where(F.col("distance").isNotNull()).withColumn("is_outlier", F.col("place") <= z)
 
 
 def farthest_member(assigned: DataFrame, z: int) -> Row | None:
@@ -184,14 +183,15 @@ def removal_impact(points: DataFrame, centers: DataFrame, center_id: str, z: int
     """
     points, ids = points.select("point_id", "coords"), centers.select(center_id)
     assigned = nearest_center(points, centers, center_id, runner_up=True)
-    member = farthest_member(assigned.select("point_id", "distance"), z)
+    worst = checkpoint(farthest_points(assigned.select(center_id, "point_id", "distance"), z))
+    member = worst.where(~F.col("is_outlier")).first()
     current = F.lit(member and member.distance).cast("double")
 
     # Distances up to the current objective cannot raise it, and need not be ranked.
     moved = assigned.where(F.col("runner_up") > current).select(
         center_id, "point_id", F.col("runner_up").alias("distance")
     )
-    outliers = assigned.where(F.col("distance") > current)
+    outliers = worst.where(F.col("distance") > current)
     listed = F.collect_list(F.struct(F.col(center_id).alias("owner"), "point_id", "distance"))
     staying = ids.select(center_id, F.inline(outliers.agg(listed).scalar()))
     staying = staying.where(F.col("owner") != F.col(center_id)).drop("owner")

@@ -90,17 +90,21 @@ def doubling(
         return
     guesses = _guesses(problem, k + z + 1, from_zero)
     initial = next(guesses)
-    for guess_no, radius in enumerate(itertools.chain([initial], guesses), start=1):
-        ball, reach = _radii(radius, alpha)
-        wanted = trace or guess_no == only
-        if not wanted and (only or problem.is_hopeless(k, z, reach)):
-            continue
-        choices = problem.cover(k, ball, reach)
-        accepted = choices[-1].uncovered_weight <= z
-        if wanted or accepted:
-            yield Attempt(guess_no, radius, initial, choices)
-        if only or accepted:
-            return
+    numbered = enumerate(itertools.chain([initial], guesses), start=1)
+    if only:
+        numbered = itertools.islice(numbered, only - 1, only)
+    elif not trace:
+        numbered = itertools.dropwhile(
+            lambda guess: problem.is_hopeless(k, z, _radii(guess[1], alpha)[1]), numbered
+        )
+    for batch in itertools.batched(numbered, problem.covers_at_once):
+        covers = problem.covers(k, [_radii(radius, alpha) for _, radius in batch])
+        for (guess_no, radius), choices in zip(batch, covers):
+            accepted = choices[-1].uncovered_weight <= z
+            if accepted or trace or only:
+                yield Attempt(guess_no, radius, initial, choices)
+            if accepted:
+                return
 
 
 def tightest(problem: Problem, k: int, z: int, slack: float) -> Iterator[Attempt]:

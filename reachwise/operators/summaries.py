@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.errors import require_at_least
-from reachwise.kernels.blocks import axes_of, blocks_of, groups_of, with_columns
+from reachwise.kernels.blocks import axes_of, blocks_of, group_rows, with_columns
 from reachwise.kernels.cells import FINEST_LEVEL, finest_cells
 from reachwise.kernels.traversal import Traversal
 from reachwise.operators.coreset import coreset_in_place, farthest_first, with_shard
@@ -54,8 +54,8 @@ def cell_summary(
 
     def merge_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, block_rows):
-            for group in groups_of(block, by):
-                yield from merge(group).to_batches()
+            for rows in group_rows(block, by):
+                yield from merge(block.take(rows)).to_batches()
 
     def merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from reachwise.functions.geometry import norm_sql
 from reachwise.kernels.blocks import axes_of, blocks_of, pack, unpack, with_columns
-from reachwise.kernels.neighbours import Nearest, ball_sums, spatial_order
+from reachwise.kernels.neighbours import Nearest, ball_sums, run_length, spatial_order
 from reachwise.points import axis_names
 from reachwise.scratch import checkpoint
 from reachwise.settings import limits, task_count
@@ -41,6 +41,7 @@ class Tiles:
     """
 
     rows: DataFrame
+    max_points: int
     dimension: int
     measures: tuple[str, ...]
     num_partitions: int
@@ -112,7 +113,8 @@ def tile_points(
     box = [f"{name} double" for name in axis_names(dimension, "lo") + axis_names(dimension, "hi")]
     schema = ", ".join([*box, *(f"{name} bigint" for name in measures), "points binary"])
     rows = patches.mapInArrow(cut, schema).withColumn("tile", F.monotonically_increasing_id())
-    return Tiles(checkpoint(rows), dimension, tuple(measures), partitions, partitions // needed)
+    per_task = partitions // needed
+    return Tiles(checkpoint(rows), num_points, dimension, tuple(measures), partitions, per_task)
 
 
 def _levels(left: Tiles, right: Tiles) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -242,10 +244,11 @@ def nearest_neighbours(points: Tiles, centers: Tiles, runner_up: bool) -> DataFr
     for left, right in _levels(points, centers):
         children = _children(pairs, left, right).withColumn("enough", enough)
         pairs = children.where(near <= F.col("enough")).select("left", "right")
+    run = run_length(points.max_points, centers.max_points)
 
     def match(block: pa.Table, partners: pa.Table, _: list[int]) -> pa.Table:
         found = Nearest.unknown(block.num_rows, runner_up)
-        found.search(axes_of(block), axes_of(partners), partners["point_id"].to_numpy())
+        found.search(axes_of(block), axes_of(partners), partners["point_id"].to_numpy(), run)
         return with_columns(block.select(["point_id"]), **found.columns())
 
     schema = "point_id bigint, center_id bigint, distance double"

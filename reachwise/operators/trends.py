@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachwise.errors import require_at_least
+from reachwise.frames import lookup_table
 from reachwise.operators.popularity import PAIR, distinct_pairs, popularity, top_products
+from reachwise.scratch import checkpoint
 
 
 def in_periods(bought: DataFrame, period: str) -> DataFrame:
@@ -19,26 +21,23 @@ def monthly_top_products(bought: DataFrame, count: int) -> DataFrame:
     The earlier place is the number of products that did at least as well, so no month's full
     ranking is ever sorted.
     """
-    monthly = popularity(in_periods(bought, "month").where(F.col("month").isNotNull()), ["month"])
-    leaders = top_products(monthly, count, ["month"])
+    monthly = checkpoint(popularity(in_periods(bought, "month"), ["month"]))
     before = monthly.select(
         F.add_months("month", 1).alias("month"),
         F.col("product_id").alias("rival"),
         F.col("popularity").alias("rival_buyers"),
     )
     own = before.withColumnsRenamed({"rival": "product_id", "rival_buyers": "own_buyers"})
+    leaders = top_products(monthly, count, ["month"]).join(own, ["month", "product_id"], "left")
+    leaders, columns = lookup_table(leaders), ["month", "place", "product_id", "popularity"]
     rival_buyers, own_buyers = F.col("rival_buyers"), F.col("own_buyers")
     not_behind = (rival_buyers > own_buyers) | (
         (rival_buyers == own_buyers) & (F.col("rival") <= F.col("product_id"))
     )
-    previous = (
-        leaders.join(own, ["month", "product_id"])
-        .join(before, "month")
-        .groupBy("month", "product_id")
-        .agg(F.count_if(not_behind).alias("previous_place"))
-    )
-    return leaders.join(previous, ["month", "product_id"], "left").select(
-        "month", "place", "product_id", "popularity", "previous_place"
+    returning = before.join(leaders, "month").where(not_behind).groupBy(*columns)
+    newcomers = leaders.where(own_buyers.isNull()).select(*columns)
+    return returning.agg(F.count("*").alias("previous_place")).unionByName(
+        newcomers, allowMissingColumns=True
     )
 
 

@@ -58,7 +58,8 @@ class PopularityStore:
         if incomplete := set(self._pairs.started()) - {*applied, batch}:
             raise InputError(f"batch {min(incomplete)} was cut short and must be applied first")
 
-        known = self._pairs.rows(before=batch)
+        # Stored pairs compress so well that their file size would invite a broadcast.
+        known = self._pairs.rows(before=batch).hint("merge")
         new_pairs = distinct_pairs(purchases(transactions)).join(known, list(PAIR), "left_anti")
         gains = self._pairs.write(batch, new_pairs).groupBy("product_id").count()
         changed = gains.join(self.popularity(), "product_id", "left").select(

@@ -126,5 +126,5 @@ def stream_window_kcenter(spark: SparkSession, folder: str) -> DataFrame:
     output = new_folder(spark, "monthly-centers")
     job = StreamKCenter(spark, output, 10, 10, MAP_DIMENSION, factor=6, group="month date")
     centers = job.catch_up(_by_month(pickup_stream(spark, folder))).result()
-    scored = with_group_objectives(centers, _by_month(pickups(spark, folder)), job.by, job.z)
+    scored = with_group_objectives(centers, _by_month(pickups(spark, folder)), job.by, job.k, job.z)
     return scored.select("month", "point_id", "n", "objective")

@@ -48,11 +48,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, for results whose readers want different columns."""
+def stage(frame: DataFrame, label: str, *folders_by: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, for readers that want only a part of the result."""
     spark = frame.sparkSession
     path = new_folder(spark, label)
-    frame.write.parquet(path)
+    frame.write.partitionBy(*folders_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

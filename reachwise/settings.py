@@ -27,7 +27,7 @@ class Limits:
 
     task_rows: int = 1_000_000
     solver_rows: int = 20_000
-    broadcast_rows: int = 100_000
+    broadcast_rows: int = 1_000_000
     tile_rows: int = 16_384
     top_rows: int = 10_000
 
@@ -50,4 +50,8 @@ def task_count(spark: SparkSession) -> int:
     Adaptive execution sizes stages by bytes, and would merge a stage that reads little but
     computes much into one task. Such stages ask for this many partitions explicitly.
     """
-    return max(1, spark.sparkContext.defaultParallelism)
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    # A cluster that allocates executors on demand may have hardly any cores yet.
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
