@@ -1,4 +1,4 @@
-"""The command line: ``python -m reachwise <job> ...``, or this file given to ``spark-submit``."""
+"""The command line: ``python -m reachwise <job> ...``."""
 
 import argparse
 import sys
@@ -9,8 +9,51 @@ from pyspark.sql import SparkSession
 from reachwise.errors import InputError
 from reachwise.plans.kcenter_jobs import run_direct_job, run_two_round_job
 from reachwise.plans.popularity_jobs import run_popularity_job
+from reachwise.queries.catalog import QUERIES
 from reachwise.session import build_session
 from reachwise.sources import files
+from reachwise.sources.point_files import load_points
+from reachwise.sources.tables import write_table
+from reachwise.sources.transactions import load_transactions
+
+
+def _popularity(spark: SparkSession, output: str, num_products: int, **options) -> str:
+    """Count the distinct buyers of the products in transaction files."""
+    report = run_popularity_job(spark, output=output, num_products=num_products, **options)
+    lines = list(report.heading)
+    if num_products > 0:
+        lines.append("".join(row.entry for row in report.entries.orderBy("place").collect()))
+    elif num_products == 0:
+        lines.append(f"The listing is in {output}/report")
+    return "\n".join(lines) + "\n"
+
+
+def _direct(spark: SparkSession, output: str, **options) -> str:
+    """Choose k centers from all points of point files, ignoring z outliers."""
+    run_direct_job(spark, output=output, **options)
+    return files.read_text(spark, f"{output}/report.txt")
+
+
+def _two_round(spark: SparkSession, output: str, **options) -> str:
+    """Choose k centers for point files of any size, through the coresets of L shards."""
+    run_two_round_job(spark, output=output, **options)
+    return files.read_text(spark, f"{output}/report.txt")
+
+
+def _load_transactions(spark: SparkSession, **options) -> str:
+    """Load transaction files into a typed table."""
+    return f"Loaded {load_transactions(spark, **options).count()} rows\n"
+
+
+def _load_points(spark: SparkSession, **options) -> str:
+    """Load point files into a table of numbered points."""
+    return f"Loaded {load_points(spark, **options).count()} points\n"
+
+
+def _query(spark: SparkSession, name: str, path: str, output: str) -> str:
+    """Run a ready-made query on a folder of tables."""
+    stored = write_table(QUERIES[name](spark, path), f"{output}/{name}")
+    return f"Wrote {stored.count()} rows to {output}/{name}\n"
 
 
 def _at_least(minimum: int) -> Callable[[str], int]:
@@ -24,57 +67,40 @@ def _at_least(minimum: int) -> Callable[[str], int]:
 
 def build_parser() -> argparse.ArgumentParser:
     """Return the parser of all jobs. Argument names equal the parameters of the job functions."""
-    parser = argparse.ArgumentParser(prog="reachwise", description="Analyse text files on Spark.")
+    parser = argparse.ArgumentParser(prog="reachwise")
     jobs = parser.add_subparsers(title="jobs", required=True, metavar="JOB")
 
-    def add_job(name: str, run: Callable[..., str], purpose: str) -> argparse.ArgumentParser:
-        job = jobs.add_parser(name, help=purpose, description=purpose)
-        job.add_argument("--output", required=True, help="folder for the report and the tables")
-        job.add_argument("--strict", action="store_true", help="fail on an unreadable line")
+    def add_job(name: str, run: Callable[..., str], **layout) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, **layout)
+        job.add_argument("--output", required=True, help="folder for reports and tables")
         job.set_defaults(run=run)
         return job
 
-    popularity = add_job("popularity", _popularity, "count the distinct buyers of products")
-    popularity.add_argument(
-        "num_products",
-        metavar="H",
-        type=int,
-        help="top products to report; 0 lists all products, below 0 gives only the counts",
-    )
-    popularity.add_argument("country", metavar="COUNTRY", help="a country, or 'all'")
-    popularity.add_argument("path", metavar="PATH", help="transaction file, folder or pattern")
+    popularity = add_job("popularity", _popularity)
+    direct, two_round = add_job("direct", _direct), add_job("two-round", _two_round)
+    transactions = add_job("load-transactions", _load_transactions)
+    points = add_job("load-points", _load_points)
 
-    direct = add_job("direct", _direct, "choose k centers from all points")
-    two_round = add_job("two-round", _two_round, "choose k centers through coresets of L shards")
+    how_many = "top products to report; 0 lists all products, below 0 gives only the counts"
+    popularity.add_argument("num_products", metavar="H", type=int, help=how_many)
+    popularity.add_argument("country", metavar="COUNTRY", help="a country, or 'all'")
+    for job in (popularity, direct, two_round, transactions, points):
+        job.add_argument("path", metavar="PATH", help="a text file, a folder or a pattern")
+        job.add_argument("--strict", action="store_true", help="fail on an unreadable line")
+    for job in (direct, two_round, points):
+        width = "coordinates per point (default: the commonest)"
+        job.add_argument("--dimension", type=_at_least(1), help=width)
     for job in (direct, two_round):
-        job.add_argument("path", metavar="PATH", help="point file, folder or pattern")
         job.add_argument("k", metavar="K", type=_at_least(1), help="number of centers")
         job.add_argument("z", metavar="Z", type=_at_least(0), help="number of outliers")
-        job.add_argument(
-            "--dimension", type=_at_least(1), help="coordinates per point (default: the commonest)"
-        )
     two_round.add_argument("num_shards", metavar="L", type=_at_least(1), help="number of shards")
-    return parser
-
-
-def _popularity(spark: SparkSession, output: str, **options) -> str:
-    report = run_popularity_job(spark, output=output, **options)
-    lines = list(report.heading)
-    if options["num_products"] > 0:
-        lines.append("".join(row.entry for row in report.entries.orderBy("place").collect()))
-    elif options["num_products"] == 0:
-        lines.append(f"The listing is in {output}/report")
-    return "\n".join(lines) + "\n"
-
 
-def _direct(spark: SparkSession, output: str, **options) -> str:
-    run_direct_job(spark, output=output, **options)
-    return files.read_text(spark, f"{output}/report.txt")
-
-
-def _two_round(spark: SparkSession, output: str, **options) -> str:
-    run_two_round_job(spark, output=output, **options)
-    return files.read_text(spark, f"{output}/report.txt")
+    purposes = "".join(f"\n  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
+    layout = {"epilog": f"queries:{purposes}", "formatter_class": argparse.RawTextHelpFormatter}
+    query = add_job("query", _query, **layout)
+    query.add_argument("name", metavar="NAME", choices=QUERIES, help="one of the queries below")
+    query.add_argument("path", metavar="FOLDER", help="the folder that holds the tables")
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -92,7 +118,3 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"reachwise: {error}", file=sys.stderr)
         return 1
     return 0
-
-
-if __name__ == "__main__":
-    sys.exit(main())

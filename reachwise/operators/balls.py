@@ -106,6 +106,7 @@ def sparse_points(points: DataFrame, radius: float, max_count: int) -> DataFrame
         suspects = located.join(lookup_table(cells), list(cell), "left_semi").select(
             "point_id", F.col("coords").alias("near_coords")
         )
+        suspects = lookup_table(suspects, row_width=dimension * 3**dimension)
         neighbours = join_within(points.select("coords"), suspects, radius)
         counts = neighbours.groupBy("point_id").agg(F.count("*").alias("ball_count"))
     return counts.where(F.col("ball_count") <= max_count)
@@ -127,4 +128,5 @@ def approx_ball_counts(points: DataFrame, radius: float, tolerance: float) -> Da
     estimates = ball_totals(cells, cells, radius, {"ball_estimate": F.col("weight")})
     per_cell = cells.join(estimates, "point_id").select(*axis_columns(dimension), "ball_estimate")
     located = moved.select("point_id", *axis_columns(dimension))
-    return located.join(per_cell, axis_names(dimension)).select("point_id", "ball_estimate")
+    joined = located.join(lookup_table(per_cell), axis_names(dimension))
+    return joined.select("point_id", "ball_estimate")

@@ -1,37 +1,28 @@
-"""Radius joins on a grid, for when one side is known to be thinly spread.
-
-With few points of one side in any cell, each point of the other side meets a bounded number of
-partners, and the join stays linear however crowded the other side is.
-"""
-
-import itertools
-import math
+"""Grouping and joining points by the cells of a regular grid."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachwise.errors import InputError
-from reachwise.frames import union_all
 from reachwise.functions.geometry import (
     CELL_MARGIN,
-    MAX_CELL,
     axes,
     cell_number,
     distance_between,
     euclidean_distance,
     snap,
 )
-from reachwise.operators.nearest import nearest_center
 from reachwise.points import as_coords, axis_names, dimension_of
-from reachwise.scratch import checkpoint, stage
-from reachwise.settings import limits
 
 # Cells use at most this many axes, since a cell has 3**axes neighbours.
 GRID_AXES = 3
 
 
-def join_within(points: DataFrame, thin: DataFrame, radius: float, how: str = "inner") -> DataFrame:
-    """Join each point with the rows of ``thin`` whose ``near_coords`` lie within ``radius``."""
+def join_within(points: DataFrame, thin: DataFrame, radius: float) -> DataFrame:
+    """Join each point with the rows of ``thin`` whose ``near_coords`` lie within ``radius``.
+
+    ``thin`` must have few rows in any cell. Each point then meets a bounded number of partners,
+    and the join stays linear however crowded the points are.
+    """
     dimension = dimension_of(points)
     used = min(dimension, GRID_AXES)
     side = max(radius, 1e-150) * (1 + CELL_MARGIN)
@@ -43,7 +34,7 @@ def join_within(points: DataFrame, thin: DataFrame, radius: float, how: str = "i
         thin = thin.withColumn(name, F.explode(F.sequence(home - 1, home + 1)))
         same_cell.append(F.col(name) == cell_number(own, side))
     close = euclidean_distance("coords", "near_coords", dimension) <= radius
-    return points.join(thin, [*same_cell, close], how).drop(*axis_names(used, "_cell"))
+    return points.join(thin, [*same_cell, close]).drop(*axis_names(used, "_cell"))
 
 
 def snapped_axes(dimension: int, side: float) -> dict[str, Column]:
@@ -62,46 +53,3 @@ def first_point(dimension: int) -> list[Column]:
     """Return the aggregates for the ``point_id`` and ``coords`` of a group's first point."""
     position = [F.min_by(axis, "point_id") for axis in axes("coords", dimension)]
     return [F.min("point_id").alias("point_id"), as_coords(F.array(*position), dimension)]
-
-
-def fixed_radius_coreset(points: DataFrame, radius: float) -> DataFrame:
-    """Choose representatives more than ``radius`` apart that have every point within ``radius``.
-
-    Cells are small enough for one representative to cover its own, and are coloured so that cells
-    of one colour are more than ``radius`` apart. Colour by colour, every cell that still has an
-    uncovered point elects the first one. Each representative's ``weight`` counts the points
-    nearest to it.
-    """
-    dimension = dimension_of(points)
-    if not radius > 0 or dimension > GRID_AXES:
-        raise InputError(f"needs a positive radius and at most {GRID_AXES} coordinates")
-    side = radius / math.sqrt(dimension) * (1 - CELL_MARGIN)
-    period = math.isqrt(dimension) + 2
-    cells = [cell_number(axis, side) for axis in axes("coords", dimension)]
-    colour = sum(F.pmod(cell, F.lit(period)) * period**axis for axis, cell in enumerate(cells))
-    points = stage(points.select("point_id", "coords", colour.alias("colour")), "cells", "colour")
-    outermost = F.greatest(F.lit(0), *map(F.abs, cells)) == MAX_CELL
-    num_cells, has_wide_cells = points.agg(F.count_distinct(*cells), F.bool_or(outermost)).first()
-    limit = limits(points.sparkSession).broadcast_rows
-    first = first_point(dimension)
-
-    # One sweep over the colours covers everything, unless cells are too wide to be covered whole.
-    chosen = [points.select("point_id", "coords").limit(0)]
-    for sweeps in itertools.count(1):
-        is_small = sweeps * num_cells * 3**dimension <= limit
-        for current in range(period**dimension):
-            voters = _uncovered(points.where(F.col("colour") == current), chosen, radius, is_small)
-            chosen.append(checkpoint(voters.groupBy(*cells).agg(*first).select("point_id", "coords")))
-        if not has_wide_cells or _uncovered(points, chosen, radius, is_small).isEmpty():
-            break
-
-    representatives = union_all(chosen).withColumnRenamed("point_id", "center_id")
-    weights = nearest_center(points.drop("colour"), representatives).groupBy("center_id").count()
-    return representatives.join(weights, "center_id").select(
-        F.col("center_id").alias("point_id"), "coords", F.col("count").alias("weight")
-    )
-
-
-def _uncovered(points: DataFrame, chosen: list[DataFrame], radius: float, is_small: bool):
-    taken = union_all(chosen).select(F.col("coords").alias("near_coords"))
-    return join_within(points, F.broadcast(taken) if is_small else taken, radius, "anti")

@@ -23,11 +23,16 @@ from reachwise.kernels.blocks import with_columns
 from reachwise.operators.cover import BlockProblem, Choice, Problem, TableProblem
 from reachwise.operators.ranking import first_rows
 from reachwise.points import collapse_repeats, dimension_of
+from reachwise.scratch import stage
 from reachwise.settings import limits, task_count
 
 # The tight search stops when a failed and an accepted radius are within this factor.
 TIGHT_STEP = 1.05
 
+# Up to this many large groups get the whole cluster in turn. More of them finish sooner side by
+# side, each in its own task, as far as they fit in one.
+_FEW_GROUPS = 4
+
 _RESULT_FIELDS = (
     "center_rank int, ball_weight bigint, uncovered_after bigint, uncovered_weight bigint,"
     " guess_no int, radius double, initial_guess double, solver_points bigint, total_weight bigint"
@@ -211,18 +216,22 @@ def solve(
         spread = small.repartition(task_count(spark), *by) if by else small
         return spread.groupBy(*by).applyInArrow(solve_block, schema)
 
-    limit = limits(spark, dimension_of(points)).solver_rows
-    large = points.groupBy(*by).count().where(F.col("count") > limit)
-    if (max_group_rows is not None and max_group_rows <= limit) or large.isEmpty():
+    limit = limits(spark, dimension_of(points))
+    if max_group_rows is not None and max_group_rows <= limit.solver_rows:
+        return in_tasks(points)
+    sizes = points.groupBy(*by).count()
+    large = sizes.where(F.col("count") > limit.solver_rows)
+    if (num_large := len(large.take(_FEW_GROUPS + 1))) == 0:
         return in_tasks(points)
     if not by:
         return local_frame(spark, solve_table(points), schema)
-    large, solved = lookup_table(large.select(*by)), []
-    for key in large.toLocalIterator():
-        group = points
-        for name in by:
-            group = group.where(F.col(name).eqNullSafe(key[name]))
-        solved += solve_table(group)
+
+    if num_large > _FEW_GROUPS:
+        large = large.where(F.col("count") > limit.task_rows)
+    large = lookup_table(large.select(*by, F.monotonically_increasing_id().alias("group_no")))
+    stored, solved = stage(join_groups(points, large, by), "large-groups", "group_no"), []
+    for group in large.toLocalIterator():
+        solved += solve_table(stored.where(F.col("group_no") == group.group_no))
     small = join_groups(points, large, by, "anti")
     return in_tasks(small).unionByName(local_frame(spark, solved, schema))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.operators import affinity, coreset, grid, kcenter, refine, search
+from reachwise.operators import affinity, coreset, kcenter, nets, refine, search
 from reachwise.plans import studies
 from reachwise.plans.kcenter_jobs import (
     ClusteringRun,
@@ -69,7 +69,7 @@ def multilevel_coreset(spark: SparkSession, folder: str) -> DataFrame:
 
 def fixed_radius_coreset(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise the pickups by weighted representatives that cover all of them within 0.03125."""
-    return grid.fixed_radius_coreset(pickups(spark, folder), radius=0.03125).drop("coords")
+    return nets.fixed_radius_coreset(pickups(spark, folder), radius=0.03125).drop("coords")
 
 
 def coreset_quality(spark: SparkSession, folder: str) -> DataFrame:

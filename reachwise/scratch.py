@@ -9,6 +9,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import normpath
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +25,10 @@ def shared_folder(spark: SparkSession) -> str:
     Raises:
         RuntimeError: On a cluster that names no shared folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if current is None or (named and f"{normpath(urlsplit(named).path)}/" not in current):
+        context.setCheckpointDir(named or _local_folder(spark))
     return context.getCheckpointDir()
 
 

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "reachwise-tests",
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

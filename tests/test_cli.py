@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reachwise.cli import main
+from reachwise.queries.catalog import QUERIES
 
 TRANSACTIONS = """\
 1,9,CUP,1,2025-01-01 10:00:00,1.0,7,Velmora
@@ -83,6 +84,23 @@ def test_two_round_clustering_times_its_phases(run, tmp_path):
     assert len(re.findall(r"^Time .*: \d+ ms$", text, re.MULTILINE)) == 4
 
 
+def test_loading_files_into_tables(run):
+    assert run("load-transactions PATH", TRANSACTIONS) == (0, "Loaded 5 rows\n")
+    assert run("load-points PATH", POINTS) == (0, "Loaded 6 points\n")
+
+
+def test_a_ready_made_query_is_stored(spark, run, sample, tmp_path):
+    assert run(f"query top_products {sample.folder}", "")[0] == 0
+    assert spark.read.parquet(str(tmp_path / "out/top_products")).count() == 5
+
+
+def test_the_help_gives_the_purpose_of_every_query(run, capsys):
+    with pytest.raises(SystemExit):
+        run("query --help", "")
+    text = capsys.readouterr().out
+    assert all(name in text and query.__doc__ in text for name, query in QUERIES.items())
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

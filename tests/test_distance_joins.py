@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachwise.errors import InputError
-from reachwise.operators import balls, grid, nearest
+from reachwise.operators import balls, nearest, nets
 from tests import brute_force as slow
 from tests.brute_force import Points, lattice_points
 from tests.support import assert_same_rows, point_frame, rows_of, set_limits
@@ -140,7 +140,7 @@ def test_approximate_counts_lie_between_two_exact_ones(spark, any_plan):
     "points", [lattice_points(12, 300), Points.of([0, 1, 2, 1e18, 2e18, 3e18, -1e300])]
 )
 def test_fixed_radius_coreset(spark, any_plan, points):
-    rows = rows_of(grid.fixed_radius_coreset(point_frame(spark, points), 1.25).orderBy("point_id"))
+    rows = rows_of(nets.fixed_radius_coreset(point_frame(spark, points), 1.25).orderBy("point_id"))
     positions = np.array([row["coords"] for row in rows])
     owners, gaps = slow.nearest(points, positions)
     assert gaps.max() <= 1.25 < 2 * slow.half_least_distance(positions)
