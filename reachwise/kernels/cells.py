@@ -28,7 +28,8 @@ def _corners(axes: np.ndarray, level: int) -> np.ndarray:
 def _merge(axes: np.ndarray, rows: np.ndarray, weights: np.ndarray, level: int):
     cell = {str(axis): corner for axis, corner in enumerate(_corners(axes[:, rows], level))}
     table = pa.table({**cell, "row": rows, "weight": weights})
-    merged = table.group_by(list(cell), use_threads=False).aggregate([("row", "min"), ("weight", "sum")])
+    cells = table.group_by(list(cell), use_threads=False)
+    merged = cells.aggregate([("row", "min"), ("weight", "sum")])
     return merged["row_min"].to_numpy(), merged["weight_sum"].to_numpy()
 
 

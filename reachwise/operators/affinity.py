@@ -46,7 +46,8 @@ def basket_pair_popularity(
 
 def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
     """Return one row per basket and pair of its products."""
-    baskets = items.groupBy(*BASKET).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    products = F.sort_array(F.collect_set("product_id"))
+    baskets = items.groupBy(*BASKET).agg(products.alias("products"))
     earlier = F.slice("products", F.lit(1), F.col("position"))
     return baskets.select(
         "customer_id", "products", F.posexplode("products").alias("position", "product_b")
@@ -64,14 +65,14 @@ def _add_large_baskets(
     baskets are paired block by block, across tasks.
     """
     anchors = items.withColumnRenamed("product_id", "product_a")
+    partners = items.withColumnRenamed("product_id", "product_b")
     buyer = ["product_a", "customer_id"]
     costs = anchors.groupBy(*buyer).agg(F.sum("lines").alias("cost"))
     costliest = first_rows(costs, min_customers - 1, "customer_id", "cost", by=["product_a"])
 
     num_blocks = F.ceil(F.col("lines") / block_size)
-    blocks = items.groupBy(*BASKET, F.pmod(F.xxhash64("product_id"), num_blocks).alias("block")).agg(
-        F.collect_list("product_id").alias("products")
-    )
+    block = F.pmod(F.xxhash64("product_id"), num_blocks).alias("block")
+    blocks = items.groupBy(*BASKET, block).agg(F.collect_list("product_id").alias("products"))
     paired = (
         anchors.join(costliest, buyer, "left_anti")
         .withColumn("block", F.explode(F.sequence(F.lit(0), num_blocks - 1)))
@@ -85,7 +86,7 @@ def _add_large_baskets(
         proposed.select(*PRODUCT_PAIR)
         .distinct()
         .join(anchors.join(costliest, buyer, "left_semi"), "product_a")
-        .join(items.withColumnRenamed("product_id", "product_b"), [*BASKET, "product_b"], "left_semi")
+        .join(partners, [*BASKET, "product_b"], "left_semi")
     )
     return proposed.unionByName(confirmed.select(*proposed.columns))
 

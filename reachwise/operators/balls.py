@@ -49,7 +49,8 @@ def ball_totals(
         return parts.groupBy("point_id").agg(*(F.sum(name).alias(name) for name in names))
 
     centers = tile_points(collapse_repeats(candidates, measures=()), candidates.count(), dimension)
-    sources = tile_points(collapse_repeats(points, measures=names), points.count(), dimension, names)
+    positions = collapse_repeats(points, measures=names)
+    sources = tile_points(positions, points.count(), dimension, names)
     per_position = range_sums(centers, sources, radius).drop("point_id")
     located = candidates.select("point_id", *axis_columns(dimension))
     return located.join(per_position, axis_names(dimension)).select("point_id", *names)

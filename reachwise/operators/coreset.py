@@ -34,7 +34,7 @@ def with_shard(points: DataFrame, num_shards: int) -> DataFrame:
 def farthest_first(
     points: DataFrame,
     sizes: int | Sequence[int],
-    by: Sequence[str] = ("shard",),
+    by: Sequence[str] = (),
     order: str = "point_id",
     max_group_rows: int | None = None,
     block_rows: int | None = None,
@@ -55,6 +55,11 @@ def farthest_first(
         ``pick_distance`` to the earlier picks, and the total ``weight``, largest distance
         (``reach``) and ``distance_sum`` of the points nearest to it.
     """
+    if not by:
+        # A literal key would be folded away, which would leave the joins without a condition.
+        whole = points.withColumn("_all", F.pmod(order, F.lit(1)))
+        picks = farthest_first(whole, sizes, ["_all"], order, max_group_rows, block_rows)
+        return picks.drop("_all")
     sizes = [sizes] if isinstance(sizes, int) else sorted(set(sizes))
     require_at_least(1, size=sizes[0])
     limit = limits(points.sparkSession, dimension_of(points)).task_rows
@@ -65,14 +70,15 @@ def farthest_first(
         return _traverse_small_groups(points, sizes, by, order)
 
     groups, rows = points.groupBy(*by).agg(F.count("*").alias("_rows")), F.col("_rows")
+    is_large = rows > limit
     num_large, large_rows, small_rows = groups.agg(
-        F.count_if(rows > limit), F.sum(F.when(rows > limit, rows)), F.sum(F.when(rows <= limit, rows))
+        F.count_if(is_large), F.sum(F.when(is_large, rows)), F.sum(F.when(~is_large, rows))
     ).first()
     num_buckets = 4 * (small_rows or 0) // limit
     if not num_large:
         return _traverse_small_groups(points, sizes, by, order, num_buckets)
 
-    large = lookup_table(groups.where(rows > limit), num_large)
+    large = lookup_table(groups.where(is_large), num_large)
     block = F.pmod(F.xxhash64(order), F.ceil(2 * rows / limit)).alias("_block")
     blocked = join_groups(points, large, by).select(*points.columns, block)
     picks = traverse_large_groups(blocked, sizes, by, order, 2 * large_rows // limit)
@@ -99,7 +105,7 @@ def _traverse_small_groups(
     if num_buckets is not None:
         tasks = max(tasks, num_buckets)
         bucket = F.pmod(bucket, F.lit(tasks))
-    if list(by) == ["shard"]:
+    if points.select(*by).dtypes == [("shard", "int")]:
         # Hashing a few shard numbers would put several in one task and leave other tasks idle.
         bucket = F.col("shard")
     spread = points.withColumn("_bucket", bucket).repartitionById(tasks, "_bucket")
@@ -125,7 +131,7 @@ def multilevel_coreset(points: DataFrame, size: int, num_shards: int, fan_in: in
     picks = weighted_coreset(points, size, num_shards)
     while num_shards > 1:
         merged = picks.withColumn("shard", F.floor(F.col("shard") / fan_in).cast("int"))
-        picks = farthest_first(merged, size, order="position", max_group_rows=fan_in * size)
+        picks = farthest_first(merged, size, ["shard"], "position", max_group_rows=fan_in * size)
         picks, num_shards = with_position(picks), -(-num_shards // fan_in)
     return picks
 
@@ -158,7 +164,7 @@ def traversal_radii(points: DataFrame, k: int) -> DataFrame:
     spark = points.sparkSession
     # A single group should keep all cores busy long before it would outgrow one task.
     block_rows = max(1, limits(spark, dimension_of(points)).task_rows // 8)
-    picks = farthest_first(with_shard(points, 1), k + 1, block_rows=block_rows)
+    picks = farthest_first(with_shard(points, 1), k + 1, ["shard"], block_rows=block_rows)
     next_distance = F.lead("pick_distance", default=0.0)
     radius = next_distance.over(Window.partitionBy("shard").orderBy("center_rank")).alias("radius")
     return picks.select("center_rank", "point_id", "coords", radius).where(F.col("center_rank") < k)

@@ -1,14 +1,13 @@
-"""The greedy cover of Charikar, Khuller, Mount and Narasimhan (2001), in a task or across tasks.
+"""The greedy cover of a table of any size, as Spark jobs.
 
-Up to k times, while weight is uncovered, choose the point with the most uncovered weight in its
-*ball*, and cover everything within the larger *reach* of it. Covered points may be chosen too,
-boundaries count, the first point wins a tie, and a weight always stays with its point.
+It chooses exactly the centers of :mod:`reachwise.kernels.greedy`. Each pass scores all points by a
+tile join with those still uncovered, and only the best point of each grid cell is fetched.
 """
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.functions.geometry import cell_number
-from reachwise.kernels.blocks import axes_of, weights_of, with_columns
-from reachwise.kernels.cells import cannot_cover, finest_cells
-from reachwise.kernels.neighbours import (
-    Nearest,
-    ball_sums,
-    distances_from,
-    farthest_gap,
-    nearest_gap,
-    padded,
-    spatial_order,
-)
+from reachwise.kernels.blocks import axes_of, with_columns
+from reachwise.kernels.cells import cannot_cover
+from reachwise.kernels.greedy import OUTLINE_CELLS, BlockProblem, Choice
+from reachwise.kernels.neighbours import distances_from, farthest_gap, nearest_gap, padded
 from reachwise.operators.nearest import nearest_center
 from reachwise.operators.ranking import first_rows
 from reachwise.operators.summaries import cell_summary
@@ -36,103 +28,13 @@ from reachwise.points import axis_names, collapse_repeats, dimension_of
 from reachwise.scratch import checkpoint
 from reachwise.settings import limits, task_count
 
-# Cells in the outline that rules out small radii, and cells examined for centers in one pass.
-# Both only save work.
-_OUTLINE_CELLS = 1024
+# One pass looks for centers in this many of the best cells; the others wait for a later pass.
 _LEADING_CELLS = 2048
 _BUSY_ROWS_PER_CORE = 50_000
 
 
-class Choice(NamedTuple):
-    """A chosen center: its place in the input order, its score, and the weight left after it."""
-
-    order: int
-    ball_weight: int
-    uncovered_weight: int
-
-
-class Problem(Protocol):
-    """One ordered set of weighted points, as the radius searches see it.
-
-    Attributes:
-        covers_at_once: How many covers take hardly longer together than one takes alone.
-    """
-
-    num_points: int
-    total_weight: int
-    covers_at_once: int
-
-    def closest_pair(self, count: int, distinct: bool) -> float:
-        """Return the least distance among the first ``count`` points or positions; 0 for one."""
-
-    def is_hopeless(self, k: int, z: int, reach: float) -> bool:
-        """Return true only if no k centers with this reach can leave at most weight z."""
-
-    def cover(self, k: int, ball: float, reach: float) -> list[Choice]:
-        """Run the greedy cover."""
-
-    def covers(self, k: int, radii: Sequence[tuple[float, float]]) -> list[list[Choice]]:
-        """Run the greedy cover for several pairs of ball and reach."""
-
-
-class BlockProblem:
-    """A problem small enough for the task that holds it, such as a coreset or one territory."""
-
-    covers_at_once = 1
-
-    def __init__(self, block: pa.Table, order: str):
-        axes = axes_of(block)
-        arranged = spatial_order(axes)
-        self.axes = axes.take(arranged, axis=1)
-        self.weights = weights_of(block)[arranged]
-        self.orders = block[order].to_numpy()[arranged]
-        self.num_points, self.total_weight = block.num_rows, int(self.weights.sum())
-
-    def closest_pair(self, count: int, distinct: bool) -> float:
-        rows = np.argsort(self.orders)
-        if distinct:
-            rows = rows[np.sort(np.unique(self.axes[:, rows] + 0.0, axis=1, return_index=True)[1])]
-        rows = np.sort(rows[:count])
-        if len(rows) < 2:
-            return 0.0
-        found, first = Nearest.unknown(len(rows), runner_up=True), self.axes.take(rows, axis=1)
-        found.search(first, first, rows)
-        return float(found.runner_up.min())
-
-    @cached_property
-    def _outline(self) -> tuple[np.ndarray, np.ndarray, int]:
-        first, weights, level = finest_cells(self.axes, self.weights, _OUTLINE_CELLS)
-        return self.axes[:, first], weights, level
-
-    def is_hopeless(self, k: int, z: int, reach: float) -> bool:
-        return self.num_points > _OUTLINE_CELLS and cannot_cover(*self._outline, k, z, reach)
-
-    def cover(self, k: int, ball: float, reach: float) -> list[Choice]:
-        axes, open_weights, left = self.axes, self.weights.copy(), self.total_weight
-        scores, stale, choices = np.zeros_like(open_weights), np.ones(self.num_points, bool), []
-        while len(choices) < k and left > 0:
-            uncovered = open_weights > 0
-            scores[stale] = ball_sums(
-                axes.compress(stale, axis=1),
-                axes.compress(uncovered, axis=1),
-                open_weights[uncovered],
-                ball,
-            )
-            tied = np.flatnonzero(scores == scores.max())
-            best = tied[self.orders[tied].argmin()]
-            distances = distances_from(axes, axes[:, best])
-            open_weights[distances <= reach] = 0
-            left = int(open_weights.sum())
-            choices.append(Choice(int(self.orders[best]), int(scores[best]), left))
-            stale = (distances <= padded(ball + reach)) & (scores > 0)
-        return choices
-
-    def covers(self, k: int, radii: Sequence[tuple[float, float]]) -> list[list[Choice]]:
-        return [self.cover(k, *pair) for pair in radii]
-
-
 class _Leader(NamedTuple):
-    """The best point of a cell, and the box of the cell's scoring points. Better ones sort first."""
+    """A cell's best point, and the box of its scoring points. Better leaders sort first."""
 
     negated_score: int
     order: int
@@ -142,7 +44,7 @@ class _Leader(NamedTuple):
 
 
 class TableProblem:
-    """A problem of any size, solved by Spark jobs. Only centers and cell summaries are fetched."""
+    """A search problem whose points stay in a table, with repeated positions merged."""
 
     def __init__(self, points: DataFrame, order: str):
         self.points = points.select(F.col(order).alias("point_id"), "coords", "weight")
@@ -157,6 +59,7 @@ class TableProblem:
         self.covers_at_once = 4 if has_spare_cores else 1
 
     def closest_pair(self, count: int, distinct: bool) -> float:
+        """Return the least distance among the first ``count`` points or positions; 0 for one."""
         if min(count, self.num_positions if distinct else self.num_points) < 2:
             return 0.0
         source = self.positions if distinct else self.points
@@ -168,10 +71,11 @@ class TableProblem:
 
     @cached_property
     def _outline(self) -> tuple[np.ndarray, np.ndarray, int]:
-        cells = cell_summary(self.positions, _OUTLINE_CELLS).toArrow()
+        cells = cell_summary(self.positions, OUTLINE_CELLS).toArrow()
         return axes_of(cells), cells["weight"].to_numpy(), cells["level"][0].as_py()
 
     def is_hopeless(self, k: int, z: int, reach: float) -> bool:
+        """Rule a reach out by a grid summary, which one pass builds for all guesses."""
         return cannot_cover(*self._outline, k, z, reach)
 
     @cached_property
@@ -195,6 +99,7 @@ class TableProblem:
         return self._account(chosen[:k], reach)
 
     def covers(self, k: int, radii: Sequence[tuple[float, float]]) -> list[list[Choice]]:
+        """Submit the jobs of several covers side by side."""
         # Reading the tiles here builds them once, before the threads need them.
         spark = self._tiles.rows.sparkSession
         with ThreadPoolExecutor(len(radii)) as threads:

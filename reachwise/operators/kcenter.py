@@ -7,6 +7,7 @@ each shard to a weighted coreset and searches only on those, and is the one for
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from reachwise.operators import scoring
 from reachwise.operators.coreset import coreset_in_place, weighted_coreset
 from reachwise.operators.grid import cell_diameter, first_point, snapped_axes
 from reachwise.operators.nearest import distance_to_own_centers, nearest_center
-from reachwise.operators.search import TIGHT_STEP, doubling, solve, tightest
+from reachwise.operators.radii import TIGHT_STEP, doubling, tightest
+from reachwise.operators.search import solve
 from reachwise.points import dimension_of, with_unit_weight
 from reachwise.scratch import checkpoint
 
@@ -54,7 +56,7 @@ class Clustering:
         Raises:
             InputError: If there are none, because the input weighed at most z.
         """
-        rows = sorted((row.asDict() for row in solved.collect()), key=lambda row: row["center_rank"])
+        rows = sorted((row.asDict() for row in solved.collect()), key=itemgetter("center_rank"))
         if not rows:
             raise InputError(f"nothing to cluster: the input has at most z = {z} points")
         schema = schema_of(solved, ["center_rank", "point_id", "coords"])

@@ -40,13 +40,14 @@ def nearest_center(
             which is infinite if there is no other.
     """
     dimension = dimension_of(points, centers)
-    centers = centers.select(center_id, "coords")
+    points, centers = points.drop(center_id, "distance"), centers.select(center_id, "coords")
     few = fetch_if_small(centers, limits(points.sparkSession, dimension).broadcast_rows)
     measures = ["distance", "runner_up"] if runner_up else ["distance"]
     if few is None:
         matched = _match_tiles(points, centers, center_id, runner_up)
     elif few.num_rows == 0:
-        matched = points.withColumns(dict.fromkeys([center_id, *measures], F.lit(None).cast("double")))
+        unknown = F.lit(None).cast("double")
+        matched = points.withColumns(dict.fromkeys([center_id, *measures], unknown))
     elif few.num_rows * dimension <= _INLINE_COORDINATES:
         matched = _match_inline(points, few.sort_by(center_id), center_id, dimension)
     else:

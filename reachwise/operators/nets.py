@@ -7,6 +7,8 @@ interior once. Covered points drop out on the way, so only the first shuffle is
 """
 
 import itertools
+import operator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,8 +93,13 @@ def _elect(
         kept = np.concatenate(kept)
         return with_columns(bucket.take(kept), chosen=ranks[kept] < 2).select(schema.names)
 
-    at_border = F.array_min(F.array(*(F.pmod(cell + shift + 1, F.lit(width)) for cell in cells))) < 2
+    offsets = (F.pmod(cell + shift, F.lit(width)) for cell in cells)
+    at_border = reduce(operator.or_, (offset.isin(0, width - 1) for offset in offsets))
     rank = F.when(F.col("chosen"), 0).when(~at_border, 1).otherwise(2)
-    placed = rows.withColumns({**blocks, "rank": rank})
-    spread = placed.withColumn("bucket", F.pmod(F.hash(*keys), F.lit(num_buckets)))
-    return spread.repartitionById(num_buckets, "bucket").groupBy("bucket").applyInArrow(elect, schema)
+    return (
+        rows.withColumns({**blocks, "rank": rank})
+        .withColumn("bucket", F.pmod(F.hash(*keys), F.lit(num_buckets)))
+        .repartitionById(num_buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(elect, schema)
+    )

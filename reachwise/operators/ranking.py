@@ -27,8 +27,11 @@ def first_rows(
     """
     spark = rows.sparkSession
     order = [F.desc(highest), F.asc(tiebreak)] if highest else [F.asc(tiebreak)]
-    place = F.col("place")
-    if count > limits(spark).top_rows:
+    place, longest = F.col("place"), limits(spark).top_rows
+    if by:
+        # Spark applies a window's limit before the shuffle only up to this length.
+        longest = min(longest, int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")))
+    if count > longest:
         numbered = number_rows(rows, order, by).where(place <= count)
         return numbered.withColumn("place", place.cast("int" if count < 2**31 else "long"))
 

@@ -1,5 +1,6 @@
 """Improving given centers: adding more, exchanging them, or letting them move freely."""
 
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -11,9 +12,9 @@ from reachwise.errors import InputError, require_at_least
 from reachwise.frames import local_frame, schema_of
 from reachwise.functions.geometry import axes
 from reachwise.kernels.blocks import axes_of, with_columns
-from reachwise.kernels.neighbours import distance_matrix
+from reachwise.kernels.local_search import fit_centroids, swap_chain
 from reachwise.operators import scoring
-from reachwise.operators.coreset import farthest_first, with_shard
+from reachwise.operators.coreset import farthest_first
 from reachwise.operators.nearest import nearest_center
 from reachwise.points import dimension_of
 from reachwise.scratch import cached
@@ -37,7 +38,7 @@ def extend_centers(
             added.append({"center_id": len(added), "coords": member.coords})
             new = local_frame(spark, added, "center_id int, coords array<double>")
             both = nearest_center(given.withColumnRenamed("distance", "given"), new)
-            nearer = both.select("point_id", "coords", F.least("given", "distance").alias("distance"))
+            nearer = both.withColumn("distance", F.least("given", "distance"))
             before, member = member, scoring.farthest_member(nearer, z)
             steps.append(
                 {
@@ -53,7 +54,7 @@ def extend_centers(
 
 def _bounded(summary: DataFrame) -> DataFrame:
     """Reduce weighted points to as many as one task can plan on."""
-    return farthest_first(with_shard(summary, 1), _PLANNING_POINTS).select("point_id", "coords", "weight")
+    return farthest_first(summary, _PLANNING_POINTS).select("point_id", "coords", "weight")
 
 
 class Refinement(NamedTuple):
@@ -65,38 +66,6 @@ class Refinement(NamedTuple):
     num_swaps: int
 
 
-def _trimmed_radius(distances: np.ndarray, weights: np.ndarray, z: int) -> np.ndarray:
-    """Return, for each row of distances, the radius that leaves out at most weight z."""
-    outermost = np.argsort(-distances, axis=1)
-    first_member = (np.cumsum(weights[outermost], axis=1) > z).argmax(axis=1)
-    rows = np.arange(len(distances))
-    return distances[rows, outermost[rows, first_member]]
-
-
-def _swap_chain(axes: np.ndarray, weights: np.ndarray, start: list[int], k: int, z: int):
-    """Yield ever better sets of centers for a summary, each one exchange from the one before."""
-    apart = distance_matrix(axes, axes)
-    centers = start
-    radius = _trimmed_radius(apart[centers].min(axis=0, keepdims=True), weights, z)[0]
-    while True:
-        # While fewer than k centers are in use, an unused one is what gets exchanged.
-        rests = [centers[:slot] + centers[slot + 1 :] for slot in range(len(centers))]
-        rests = [centers] if len(centers) < k else rests
-        without = np.array([apart[rest].min(axis=0, initial=np.inf) for rest in rests])
-        proposals = []
-        for target in radius * np.array([0.999, 0.97, 0.9, 0.75, 0.5]):
-            missed = ((without > target) * weights).astype(np.float32)
-            rescuers = (missed @ (apart <= target).astype(np.float32)).argmax(axis=1)
-            proposals += enumerate(rescuers)
-        slots, newcomers = map(list, zip(*proposals))
-        radii = _trimmed_radius(np.minimum(without[slots], apart[newcomers]), weights, z)
-        if not radii.min() < radius:
-            return
-        slot, newcomer = proposals[radii.argmin()]
-        centers, radius = [*rests[slot], int(newcomer)], radii.min()
-        yield centers
-
-
 def swap_centers(
     points: DataFrame, centers: DataFrame, summary: DataFrame, k: int, z: int, max_swaps: int = 32
 ) -> Refinement:
@@ -115,8 +84,8 @@ def swap_centers(
     def plan(block: pa.Table) -> pa.Table:
         block = block.sort_by([("center_rank", "ascending"), ("point_id", "ascending")])
         start = list(range(block.num_rows - block["center_rank"].null_count))
-        chain = _swap_chain(axes_of(block), block["weight"].to_numpy(), start, k, z)
-        stages = [start, *(stage for _, stage in zip(range(max_swaps), chain))]
+        chain = swap_chain(axes_of(block), block["weight"].to_numpy(), start, k, z)
+        stages = [start, *islice(chain, max_swaps)]
         return pa.concat_tables(
             with_columns(
                 block.select(["point_id", "coords"]).take(stage),
@@ -162,28 +131,6 @@ def _cost(clusters: list[_Cluster]) -> float:
     return sum(cluster.cost for cluster in clusters)
 
 
-def _fit_summary(axes: np.ndarray, weights: np.ndarray, k: int, z: int, seed: int):
-    """Run trimmed Lloyd steps on weighted points from a k-means++ start; return cost, centroids."""
-    random = np.random.default_rng(seed)
-    centroids, best = axes[:, [random.choice(len(weights), p=weights / weights.sum())]], np.inf
-    while True:
-        distances = distance_matrix(centroids, axes)
-        owners, gaps = distances.argmin(axis=0), distances.min(axis=0)
-        outermost = np.argsort(-gaps)
-        kept = np.empty_like(weights)
-        kept[outermost] = np.clip(np.cumsum(weights[outermost]) - z, 0, weights[outermost])
-        costs = np.where(kept > 0, gaps, 0.0) ** 2 * kept
-        if centroids.shape[1] < k and 0 < costs.sum() < np.inf:
-            extra = random.choice(len(weights), p=costs / costs.sum())
-            centroids = np.column_stack([centroids, axes[:, extra]])
-        elif costs.sum() < best:
-            best = costs.sum()
-            for owner in np.unique(owners[kept > 0]):
-                centroids[:, owner] = np.average(axes, axis=1, weights=kept * (owners == owner))
-        else:
-            return best, centroids
-
-
 class TrimmedMeans(NamedTuple):
     """Fitted ``clusters`` and the trimmed cost of the centers that they were compared with."""
 
@@ -211,13 +158,13 @@ def trimmed_kmeans(
         summary: Weighted points that stand for all points, such as a coreset.
 
     Returns:
-        ``cluster_no`` (in coordinate order), ``coords``, and the exact ``num_members`` and ``cost``.
+        ``cluster_no`` (in coordinate order), ``coords``, ``num_members`` and ``cost``.
     """
 
     def best_start(block: pa.Table) -> pa.Table:
         block = block.sort_by("point_id")
         problem = (axes_of(block), block["weight"].to_numpy(), k, z)
-        fits = (_fit_summary(*problem, seed) for seed in range(num_starts))
+        fits = (fit_centroids(*problem, seed) for seed in range(num_starts))
         return pa.table({"coords": min(fits, key=lambda fit: fit[0])[1].T.tolist()})
 
     def positions(centers: DataFrame) -> list[tuple[float, ...]]:

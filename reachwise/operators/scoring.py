@@ -29,11 +29,12 @@ def farthest_points(assigned: DataFrame, z: int, by: Sequence[str] = ()) -> Data
 def farthest_member(assigned: DataFrame, z: int) -> Row | None:
     """Return the point that sets the objective, or ``None`` if there are at most z points."""
     require_at_least(0, z=z)
-    if z < limits(assigned.sparkSession).top_rows:
-        found = assigned.orderBy(F.desc("distance"), "point_id").offset(z).limit(1).collect()
-    else:
-        found = farthest_points(assigned, z).where(~F.col("is_outlier")).collect()
-    return found[0] if found else None
+    if z >= limits(assigned.sparkSession).top_rows:
+        # Only the points tied at the objective need ranking, not all the outliers.
+        radius = F.lit(objective(assigned, z))
+        z -= assigned.where(F.col("distance") > radius).count()
+        assigned = assigned.where(F.col("distance") == radius)
+    return farthest_points(assigned, z).where(~F.col("is_outlier")).first()
 
 
 def objective(assigned: DataFrame, z: int) -> float | None:

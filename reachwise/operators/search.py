@@ -1,13 +1,12 @@
-"""Radius searches for weighted k-center with outliers, for one table or many groups at once.
+"""Running a radius search on one table of weighted points, or on each of its groups.
 
-A *search* tries the greedy cover at one or more radii. :func:`solve` runs it inside a task for
-every group that is small enough, and as Spark jobs for every other group.
+Groups are counted first. One that is small enough is solved inside a task, side by side with the
+others. A larger one is solved by Spark jobs that use the whole cluster.
 """
 
-import itertools
-import math
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +18,14 @@ from pyspark.sql.types import StructType
 from reachwise.errors import require_at_least
 from reachwise.frames import join_groups, local_frame, lookup_table, schema_of, unique
 from reachwise.functions.geometry import euclidean_distance
-from reachwise.kernels.blocks import with_columns
-from reachwise.operators.cover import BlockProblem, Choice, Problem, TableProblem
+from reachwise.kernels.greedy import BlockProblem
+from reachwise.operators.cover import TableProblem
+from reachwise.operators.radii import Problem, Search, at_radius
 from reachwise.operators.ranking import first_rows
 from reachwise.points import collapse_repeats, dimension_of
 from reachwise.scratch import stage
 from reachwise.settings import limits, task_count
 
-# The tight search stops when a failed and an accepted radius are within this factor.
-TIGHT_STEP = 1.05
-
 # Up to this many large groups get the whole cluster in turn. More of them finish sooner side by
 # side, each in its own task, as far as they fit in one.
 _FEW_GROUPS = 4
@@ -39,138 +36,13 @@ _RESULT_FIELDS = (
 )
 
 
-class Attempt(NamedTuple):
-    """The greedy cover at one radius of a search."""
-
-    guess_no: int
-    radius: float
-    initial_guess: float
-    choices: list[Choice]
-
-
-Search = Callable[..., Iterator[Attempt]]
-
-
-def _radii(radius: float, alpha: float) -> tuple[float, float]:
-    """Return ball and reach. ``alpha`` allows for points that stand for others at a distance."""
-    return (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius
-
-
-def at_radius(problem: Problem, k: int, radius: float, alpha: float) -> Iterator[Attempt]:
-    """Cover once, at a given radius."""
-    yield Attempt(1, radius, radius, problem.cover(k, *_radii(radius, alpha)))
-
-
-def _guesses(problem: Problem, count: int, from_zero: bool) -> Iterator[float]:
-    radius = 0.0 if from_zero else problem.closest_pair(count, distinct=False) / 2
-    if radius == 0:
-        # Repeated positions give 0, which doubling would never leave.
-        yield radius
-        radius = max(problem.closest_pair(count, distinct=True) / 2, math.ulp(0.0))
-    while True:
-        yield radius
-        radius *= 2
-
-
-def doubling(
-    problem: Problem,
-    k: int,
-    z: int,
-    alpha: float,
-    from_zero: bool = False,
-    trace: bool = False,
-    only: int | None = None,
-) -> Iterator[Attempt]:
-    """Double the radius until at most weight z stays uncovered, and give the accepted attempt.
-
-    The first guess is half the least distance among the first k+z+1 points. Guesses that provably
-    fail are counted but not run. A problem of at most weight z gives nothing.
-
-    Args:
-        from_zero: Make 0 the first guess.
-        trace: Run and give every attempt up to the accepted one.
-        only: Run and give just the attempt with this number.
-    """
-    if problem.total_weight <= z:
-        return
-    guesses = _guesses(problem, k + z + 1, from_zero)
-    initial = next(guesses)
-    numbered = enumerate(itertools.chain([initial], guesses), start=1)
-    if only:
-        numbered = itertools.islice(numbered, only - 1, only)
-    elif not trace:
-        numbered = itertools.dropwhile(
-            lambda guess: problem.is_hopeless(k, z, _radii(guess[1], alpha)[1]), numbered
-        )
-    for batch in itertools.batched(numbered, problem.covers_at_once):
-        covers = problem.covers(k, [_radii(radius, alpha) for _, radius in batch])
-        for (guess_no, radius), choices in zip(batch, covers):
-            accepted = choices[-1].uncovered_weight <= z
-            if accepted or trace or only:
-                yield Attempt(guess_no, radius, initial, choices)
-            if accepted:
-                return
-
-
-def tightest(problem: Problem, k: int, z: int, slack: float) -> Iterator[Attempt]:
-    """Narrow the radius down on a summary whose rows stand for points at most ``slack`` away.
-
-    The cover succeeds at every radius from the optimum up (Ceccarello, Pietracaprina and Pucci,
-    2019), so a failed radius is a lower bound. The accepted one is at most ``TIGHT_STEP`` times
-    the optimum, and its centers have all but z points within ``3 * radius + 5 * slack``.
-    """
-    if problem.total_weight <= z:
-        return
-    tried = itertools.count(1)
-
-    def attempt(radius: float) -> Attempt | None:
-        guess_no, reach = next(tried), 3 * radius + 4 * slack
-        if problem.is_hopeless(k, z, reach):
-            return None
-        choices = problem.cover(k, radius + 2 * slack, reach)
-        return Attempt(guess_no, radius, 0.0, choices) if choices[-1].uncovered_weight <= z else None
-
-    failed, best = 0.0, attempt(0.0)
-    while best is None or best.radius > failed * TIGHT_STEP:
-        if best is not None:
-            radius = math.sqrt(failed) * math.sqrt(best.radius) or best.radius / 2
-            if not failed < radius < best.radius:
-                break
-        else:
-            radius = 2 * failed or max(slack, problem.closest_pair(k + 1, True), math.ulp(0.0))
-        if found := attempt(radius):
-            best = found
-        else:
-            failed = radius
-    yield best
-
-
-def _result_rows(problem: Problem, attempts: Iterator[Attempt]) -> list[dict]:
-    return [
-        {
-            "order": choice.order,
-            "center_rank": rank,
-            "ball_weight": choice.ball_weight,
-            "uncovered_after": choice.uncovered_weight,
-            "uncovered_weight": attempt.choices[-1].uncovered_weight,
-            "guess_no": attempt.guess_no,
-            "radius": attempt.radius,
-            "initial_guess": attempt.initial_guess,
-            "solver_points": problem.num_points,
-            "total_weight": problem.total_weight,
-        }
-        for attempt in attempts
-        for rank, choice in enumerate(attempt.choices)
-    ]
-
-
 def solve(
     points: DataFrame,
     search: Search,
     by: Sequence[str] = (),
     order: str = "point_id",
     max_group_rows: int | None = None,
-    **parameters,
+    **parameters: Any,
 ) -> DataFrame:
     """Run a search on each group of weighted points.
 
@@ -185,55 +57,87 @@ def solve(
         ``guess_no``, ``radius`` and final ``uncovered_weight``; and the group's
         ``initial_guess``, ``solver_points`` and ``total_weight``.
     """
-    spark, by = points.sparkSession, list(by)
     varying = {name: value for name, value in parameters.items() if isinstance(value, Column)}
     fixed = {name: value for name, value in parameters.items() if name not in varying}
-    varying_names, identity = list(varying), unique(*by, order, "point_id", "coords")
-    points = points.select(
-        *identity, "weight", *(value.alias(f"_{name}") for name, value in varying.items())
-    )
+    identity = unique(*by, order, "point_id", "coords")
+    own_values = (value.alias(f"_{name}") for name, value in varying.items())
+    points = points.select(*identity, "weight", *own_values)
     schema = schema_of(points, identity, _RESULT_FIELDS)
-    figures = to_arrow_schema(StructType.fromDDL(_RESULT_FIELDS))
-
-    def solve_block(block: pa.Table) -> pa.Table:
-        own = {name: block[f"_{name}"][0].as_py() for name in varying_names}
-        block = block.sort_by(order)
-        problem = BlockProblem(block, order)
-        rows = _result_rows(problem, search(problem, **fixed, **own))
-        centers = np.searchsorted(block[order].to_numpy(), [row["order"] for row in rows])
-        results = pa.Table.from_pylist(rows, figures)
-        return with_columns(block.select(identity).take(centers), **dict(zip(figures.names, results)))
-
-    def solve_table(group: DataFrame) -> list[dict]:
-        own = {name: group.first()[f"_{name}"] for name in varying_names}
-        problem = TableProblem(group, order)
-        rows = _result_rows(problem, search(problem, **fixed, **own))
-        chosen = group.where(F.col(order).isin([row["order"] for row in rows])).collect()
-        centers = {center[order]: center.asDict() for center in chosen}
-        return [centers[row["order"]] | row for row in rows]
-
-    def in_tasks(small: DataFrame) -> DataFrame:
-        spread = small.repartition(task_count(spark), *by) if by else small
-        return spread.groupBy(*by).applyInArrow(solve_block, schema)
+    solver = _Solver(search, fixed, tuple(varying), order, schema)
 
+    spark = points.sparkSession
     limit = limits(spark, dimension_of(points))
     if max_group_rows is not None and max_group_rows <= limit.solver_rows:
-        return in_tasks(points)
-    sizes = points.groupBy(*by).count()
-    large = sizes.where(F.col("count") > limit.solver_rows)
-    if (num_large := len(large.take(_FEW_GROUPS + 1))) == 0:
-        return in_tasks(points)
+        return solver.in_tasks(points, by)
+    large = points.groupBy(*by).count().where(F.col("count") > limit.solver_rows)
+    num_large = len(large.take(_FEW_GROUPS + 1))
+    if num_large == 0:
+        return solver.in_tasks(points, by)
     if not by:
-        return local_frame(spark, solve_table(points), schema)
+        return local_frame(spark, solver.across_tasks(points), schema)
 
     if num_large > _FEW_GROUPS:
         large = large.where(F.col("count") > limit.task_rows)
     large = lookup_table(large.select(*by, F.monotonically_increasing_id().alias("group_no")))
     stored, solved = stage(join_groups(points, large, by), "large-groups", "group_no"), []
     for group in large.toLocalIterator():
-        solved += solve_table(stored.where(F.col("group_no") == group.group_no))
+        solved += solver.across_tasks(stored.where(F.col("group_no") == group.group_no))
     small = join_groups(points, large, by, "anti")
-    return in_tasks(small).unionByName(local_frame(spark, solved, schema))
+    return solver.in_tasks(small, by).unionByName(local_frame(spark, solved, schema))
+
+
+@dataclass(frozen=True)
+class _Solver:
+    """A search with its arguments, and the two ways of running it."""
+
+    search: Search
+    fixed: Mapping[str, Any]
+    varying: Sequence[str]
+    order: str
+    schema: StructType
+
+    def in_tasks(self, points: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Solve every group in the task that receives it."""
+        arrow_schema = to_arrow_schema(self.schema)
+
+        def solve_group(block: pa.Table) -> pa.Table:
+            rows = self._results(BlockProblem(block, self.order), block.slice(0, 1).to_pylist()[0])
+            chosen = np.isin(block[self.order], [row[self.order] for row in rows])
+            completed = self._with_points(rows, block.filter(chosen).to_pylist())
+            return pa.Table.from_pylist(completed, arrow_schema)
+
+        spread = points.repartition(task_count(points.sparkSession), *by) if by else points
+        return spread.groupBy(*by).applyInArrow(solve_group, self.schema)
+
+    def across_tasks(self, group: DataFrame) -> list[dict]:
+        """Solve one group by Spark jobs."""
+        any_point = group.first().asDict() if self.varying else {}
+        rows = self._results(TableProblem(group, self.order), any_point)
+        chosen = group.where(F.col(self.order).isin([row[self.order] for row in rows]))
+        return self._with_points(rows, [center.asDict() for center in chosen.collect()])
+
+    def _results(self, problem: Problem, any_point: Mapping[str, Any]) -> list[dict]:
+        own = {name: any_point[f"_{name}"] for name in self.varying}
+        return [
+            {
+                self.order: choice.order,
+                "center_rank": rank,
+                "ball_weight": choice.ball_weight,
+                "uncovered_after": choice.uncovered_weight,
+                "uncovered_weight": attempt.choices[-1].uncovered_weight,
+                "guess_no": attempt.guess_no,
+                "radius": attempt.radius,
+                "initial_guess": attempt.initial_guess,
+                "solver_points": problem.num_points,
+                "total_weight": problem.total_weight,
+            }
+            for attempt in self.search(problem, **self.fixed, **own)
+            for rank, choice in enumerate(attempt.choices)
+        ]
+
+    def _with_points(self, rows: list[dict], centers: list[dict]) -> list[dict]:
+        by_order = {center[self.order]: center for center in centers}
+        return [by_order[row[self.order]] | row for row in rows]
 
 
 def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0) -> DataFrame:
@@ -257,11 +161,10 @@ def initial_radius(points: DataFrame, k: int, z: int, by: Sequence[str] = ()) ->
     both = points.withColumn("_distinct", F.lit(False)).unionByName(
         collapse_repeats(points, by, measures=()).withColumn("_distinct", F.lit(True))
     )
-    keys = [*by, "_distinct"]
-    first = first_rows(both, k + z + 1, "point_id", by=keys)
-    before = Window.partitionBy(*keys).orderBy("point_id").rowsBetween(Window.unboundedPreceding, -1)
+    first = first_rows(both, k + z + 1, "point_id", by=[*by, "_distinct"])
+    in_order = Window.partitionBy(*by, "_distinct").orderBy("point_id")
     distances = F.transform(
-        F.collect_list("coords").over(before),
+        F.collect_list("coords").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         lambda earlier: euclidean_distance("coords", earlier, dimension),
     )
 

@@ -13,13 +13,15 @@ from reachwise.errors import require_at_least
 from reachwise.kernels.blocks import axes_of, blocks_of, group_rows, with_columns
 from reachwise.kernels.cells import FINEST_LEVEL, finest_cells
 from reachwise.kernels.traversal import Traversal
-from reachwise.operators.coreset import coreset_in_place, farthest_first, with_shard
+from reachwise.operators.coreset import coreset_in_place, farthest_first
 from reachwise.points import dimension_of
 from reachwise.settings import limits, task_count
 
 CELL_FIELDS = "point_id bigint, coords array<double>, weight bigint, level int"
 NET_FIELDS = "point_id bigint, coords array<double>, weight bigint, reach double, spacing double"
 
+# With many tasks, their summaries are first merged about this many at a time.
+_MERGE_FAN_IN = 8
 # Covers the rounding of a sum of distances.
 _ROUND_UP = 1 + 1e-12
 
@@ -63,13 +65,14 @@ def cell_summary(
             held = [merge(pa.concat_tables([*held, with_columns(block.select(schema.names))]))]
         yield from held[0].to_batches()
 
+    def merge_parts(rows: DataFrame, num_parts: int) -> DataFrame:
+        parted = rows.withColumn("_part", F.pmod(F.xxhash64("point_id"), F.lit(num_parts)))
+        return parted.groupBy(*by, "_part").applyInArrow(merge_group, schema)
+
     merged = entries.mapInArrow(merge_in_place, schema)
-    if (num_parts := task_count(spark) // 8) > 1:
-        part = F.pmod(F.xxhash64("point_id"), F.lit(num_parts))
-        merged = merged.withColumn("_part", part).groupBy(*by, "_part").applyInArrow(merge_group, schema)
-    if earlier is not None:
-        merged = merged.unionByName(earlier)
-    return merged.withColumn("_part", F.lit(0)).groupBy(*by, "_part").applyInArrow(merge_group, schema)
+    if (num_parts := task_count(spark) // _MERGE_FAN_IN) > 1:
+        merged = merge_parts(merged, num_parts)
+    return merge_parts(merged if earlier is None else merged.unionByName(earlier), 1)
 
 
 def cell_reach(dimension: int) -> Column:
@@ -93,7 +96,7 @@ def extend_net(net: DataFrame, points: DataFrame, capacity: int) -> DataFrame:
     half = capacity // 2
     partial = coreset_in_place(points, half)
     num_partial, moved = partial.agg(F.count("*"), F.max("reach")).first()
-    picks = farthest_first(with_shard(partial, 1), half, max_group_rows=num_partial)
+    picks = farthest_first(partial, half, max_group_rows=num_partial)
     arrivals = picks.select(
         "point_id", "coords", "weight", (F.col("reach") + (moved or 0.0)).alias("reach")
     )
@@ -118,4 +121,5 @@ def extend_net(net: DataFrame, points: DataFrame, capacity: int) -> DataFrame:
             kept, spacing = absorb(kept, thinned), 2 * thinned.gaps.max()
         return with_columns(kept, spacing=np.full(kept.num_rows, spacing))
 
-    return net.unionByName(arrivals, allowMissingColumns=True).groupBy().applyInArrow(merge, NET_FIELDS)
+    entries = net.unionByName(arrivals, allowMissingColumns=True)
+    return entries.groupBy().applyInArrow(merge, NET_FIELDS)

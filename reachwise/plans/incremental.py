@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reachwise.errors import InputError, require_at_least
 from reachwise.operators.kcenter import check_budgets, search_coreset, shard_coresets
 from reachwise.operators.popularity import PAIR, distinct_pairs, purchases
-from reachwise.sources.stores import BatchTable, pin_parameters
+from reachwise.sources.stores import BatchTable, UpsertTable, pin_parameters
 
 
 def _batch_number(day: date) -> int:
@@ -36,10 +36,11 @@ class PopularityStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._pairs = BatchTable(spark, f"{folder}/pairs", "product_id string, customer_id bigint")
-        self._products = BatchTable(
+        self._products = UpsertTable(
             spark,
             f"{folder}/popularity",
             "product_id string, popularity bigint, first_batch date, last_changed date",
+            keys=["product_id"],
         )
 
     def apply(self, day: date, transactions: DataFrame) -> None:
@@ -68,7 +69,7 @@ class PopularityStore:
             F.coalesce("first_batch", F.lit(day)).alias("first_batch"),
             F.lit(day).alias("last_changed"),
         )
-        self._products.write(batch, changed)
+        self._products.upsert(batch, changed)
 
     def pairs(self) -> DataFrame:
         """Return every stored pair once."""
@@ -76,7 +77,7 @@ class PopularityStore:
 
     def popularity(self) -> DataFrame:
         """Return each product's popularity, and the first and last batch that raised it."""
-        return self._products.current(["product_id"])
+        return self._products.current()
 
 
 class CoresetStore:
@@ -88,12 +89,10 @@ class CoresetStore:
         pin_parameters(spark, folder, {"k": k, "z": z, "num_shards": num_shards})
         self.k, self.z, self.num_shards = k, z, num_shards
         point = "point_id bigint, coords array<double>"
-        self._picks = BatchTable(spark, f"{folder}/coreset", f"position bigint, {point}, weight bigint")
-        self._centers = BatchTable(
-            spark,
-            f"{folder}/centers",
-            f"center_rank int, {point}, final_guess double, total_weight bigint",
-        )
+        pick = f"position bigint, {point}, weight bigint"
+        center = f"center_rank int, {point}, final_guess double, total_weight bigint"
+        self._picks = BatchTable(spark, f"{folder}/coreset", pick)
+        self._centers = BatchTable(spark, f"{folder}/centers", center)
 
     def apply(self, day: date, points: DataFrame) -> None:
         """Store the batch's picks, replacing its earlier ones, and refresh the centers.

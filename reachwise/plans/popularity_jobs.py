@@ -16,6 +16,7 @@ from reachwise.operators.popularity import (
     report_entries,
 )
 from reachwise.scratch import cached, checkpoint
+from reachwise.settings import task_count
 from reachwise.sources import quarantine
 from reachwise.sources.tables import write_table
 from reachwise.sources.text import read_lines
@@ -115,4 +116,9 @@ def write_country_listings(bought: DataFrame, output: str) -> DataFrame:
     listings = product_listing(popularity(known, ["country"]), ["country"])
     letters = F.regexp_replace(F.substring("country", 1, 64), "[^A-Za-z0-9]", "_")
     folder = F.concat_ws("-", letters, F.hex(F.xxhash64("country")))
-    return write_table(listings.withColumn("listing", folder), output, "listing").drop("listing")
+    in_order = (
+        listings.withColumn("listing", folder)
+        .repartitionByRange(task_count(bought.sparkSession), "listing", "place")
+        .sortWithinPartitions("listing", "place")
+    )
+    return write_table(in_order, output, "listing").drop("listing")

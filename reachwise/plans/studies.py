@@ -47,7 +47,8 @@ def parameter_sweep(
     centers = checkpoint(search_coreset(problems, num_shards * max(sizes), by=["k", "z"], k=k, z=z))
 
     assigned = nearest_in_each_set(points, centers, ["k", "z"], "center_rank", max(zs) + 1)
-    objectives = scoring.farthest_points(assigned, max(zs), ["k", "z"]).where(F.col("place") == z + 1)
+    farthest = scoring.farthest_points(assigned, max(zs), ["k", "z"])
+    objectives = farthest.where(F.col("place") == z + 1)
     searches = centers.groupBy("k", "z").agg(
         F.count("*").cast("int").alias("num_centers"),
         F.max("initial_guess").alias("initial_guess"),
@@ -60,7 +61,7 @@ def parameter_sweep(
 def radius_search_trace(
     points: DataFrame, k: int, z: int, num_shards: int, alphas: Sequence[float]
 ) -> DataFrame:
-    """Show each guess of the search on the coresets, per alpha, with its objective on all points."""
+    """Show each guess on the coresets, for every alpha, with its objective on all points."""
     coreset = shard_coresets(points, k, z, num_shards)
     problems = coreset.withColumn("alpha", F.explode(F.lit(sorted(set(alphas)))))
     options = {"by": ["alpha"], "k": k, "z": z, "alpha": F.col("alpha"), "trace": True}
@@ -76,11 +77,12 @@ def radius_search_trace(
 
 def direct_vs_two_round(points: DataFrame, k: int, z: int, num_shards: int) -> DataFrame:
     """Cluster the same points by both methods; ``ratio`` is the objective over the direct one."""
-    runs = {"direct": run_direct(points, k, z), "two_round": run_two_round(points, k, z, num_shards)}
-    rows = [{"method": method, **run.figures} for method, run in runs.items()]
-    fields = figure_fields("solver_points", "num_centers", "final_guess", "num_guesses", "objective")
-    ratio = F.try_divide("objective", F.lit(runs["direct"].figures["objective"]))
-    return local_frame(points.sparkSession, rows, f"method string, {fields}").withColumn("ratio", ratio)
+    direct = run_direct(points, k, z).figures
+    two_round = run_two_round(points, k, z, num_shards).figures
+    rows = [{"method": "direct", **direct}, {"method": "two_round", **two_round}]
+    figures = ("solver_points", "num_centers", "final_guess", "num_guesses", "objective")
+    table = local_frame(points.sparkSession, rows, f"method string, {figure_fields(*figures)}")
+    return table.withColumn("ratio", F.try_divide("objective", F.lit(direct["objective"])))
 
 
 def coreset_quality(points: DataFrame, sizes: Sequence[int], num_shards: int) -> DataFrame:

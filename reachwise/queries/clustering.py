@@ -130,7 +130,7 @@ def kcenter_outlier_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kcenter_per_territory(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose 3 centers in every sales territory, leaving at most 3 units of its demand uncovered."""
+    """Choose 3 centers in every sales territory, leaving at most 3 units of demand uncovered."""
     known = sites(spark, folder).where(F.col("territory_id").isNotNull())
     centers = kcenter.kcenter_per_group(known, ["territory_id"], k=3, z=3)
     return centers.select("territory_id", "center_rank", "point_id", *_GUESSES, "uncovered_weight")
@@ -224,5 +224,5 @@ def trimmed_kmeans_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Fit 10 free centroids to all but 100 pickups, and compare with the two-round centers."""
     points = pickups(spark, folder)
     fit = refine.trimmed_kmeans(points, *_two_round_start(points), K, Z)
-    baseline = F.lit(fit.baseline_cost).alias("baseline_cost")
-    return fit.clusters.select("cluster_no", *axis_columns(MAP_DIMENSION), "num_members", "cost", baseline)
+    figures = ("num_members", "cost", F.lit(fit.baseline_cost).alias("baseline_cost"))
+    return fit.clusters.select("cluster_no", *axis_columns(MAP_DIMENSION), *figures)

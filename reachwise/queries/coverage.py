@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from reachwise.operators import balls, nearest, refine, scoring
 from reachwise.points import as_coords, axis_columns, valid_points, with_unit_weight
-from reachwise.queries.inputs import MAP_DIMENSION, PLAN_IN_USE, depots, pickups, site_positions, sites
+from reachwise.queries.inputs import (
+    MAP_DIMENSION,
+    PLAN_IN_USE,
+    depots,
+    pickups,
+    site_positions,
+    sites,
+)
 from reachwise.sources.tables import read_table
 
 EMBEDDING_DIMENSION = 64
@@ -30,7 +37,8 @@ def euclidean_distance(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_center(spark: SparkSession, folder: str) -> DataFrame:
     """Assign every pickup to the nearest depot in use."""
     points = pickups(spark, folder).select("point_id", "coords")
-    return nearest.nearest_center(points, depots(spark, folder, PLAN_IN_USE), "depot_id").drop("coords")
+    centers = depots(spark, folder, PLAN_IN_USE)
+    return nearest.nearest_center(points, centers, "depot_id").drop("coords")
 
 
 def nearest_site_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +94,7 @@ def uncovered_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uncovered_weight(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the demand that each plan leaves uncovered at doubling radii, and if it is within 100."""
+    """Show the demand that each plan leaves uncovered at doubling radii, against 100 units."""
     points, centers = sites(spark, folder), depots(spark, folder)
     radii = [0.125, 0.25, 0.5, 1, 2, 4, 8]
     return scoring.uncovered_weight(points, centers, PLANS, "depot_id", radii, OUTLIERS)

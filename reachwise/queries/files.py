@@ -39,7 +39,9 @@ def direct_kcenter_job(spark: SparkSession, folder: str) -> DataFrame:
 def two_round_kcenter_job(spark: SparkSession, folder: str) -> DataFrame:
     """Choose 9 centers for the sensor files through 16 coresets, ignoring 200 outliers."""
     path, output = text_files(spark, folder, "sensor_text"), new_folder(spark, "two-round")
-    run = run_two_round_job(spark, path, output, k=9, z=200, num_shards=16, dimension=SENSOR_DIMENSION)
+    run = run_two_round_job(
+        spark, path, output, k=9, z=200, num_shards=16, dimension=SENSOR_DIMENSION
+    )
     return run.table("n", "k", "z", "num_shards", *_SEARCH)
 
 

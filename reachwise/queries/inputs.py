@@ -14,7 +14,9 @@ SENSOR_DIMENSION = 7
 PLAN_IN_USE = 1
 
 
-def purchases(spark: SparkSession, folder: str, country: str = popularity.ALL_COUNTRIES) -> DataFrame:
+def purchases(
+    spark: SparkSession, folder: str, country: str = popularity.ALL_COUNTRIES
+) -> DataFrame:
     """Return the invoice lines that are purchases."""
     return popularity.purchases(read_table(spark, folder, "invoice_lines"), country)
 

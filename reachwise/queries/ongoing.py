@@ -89,7 +89,8 @@ def stream_center_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_uncovered_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert for every pickup farther than 0.25 from all depots in use."""
-    job = UncoveredAlerts(depots(spark, folder, PLAN_IN_USE), new_folder(spark, "alerts"), radius=0.25)
+    in_use = depots(spark, folder, PLAN_IN_USE)
+    job = UncoveredAlerts(in_use, new_folder(spark, "alerts"), radius=0.25)
     return job.catch_up(pickup_stream(spark, folder)).result()
 
 
@@ -102,14 +103,16 @@ def stream_objective(spark: SparkSession, folder: str) -> DataFrame:
 def stream_coreset(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise the stream of sensor readings by at most 1,000 weighted representatives."""
     points = valid_points(stream_table(spark, folder, "sensor_points"), SENSOR_DIMENSION)
-    net = StreamCoreset(spark, new_folder(spark, "coreset"), capacity=1000).catch_up(points).result()
+    job = StreamCoreset(spark, new_folder(spark, "coreset"), capacity=1000)
+    net = job.catch_up(points).result()
     size, reach = net.agg(F.sum("weight")).scalar(), net.agg(F.max("reach")).scalar()
     return net.select("point_id", "weight", size.alias("n"), reach.alias("reach"))
 
 
 def stream_kcenter_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Keep 10 centers with 100 outliers current over the pickups, and score the last ones."""
-    job = StreamKCenter(spark, new_folder(spark, "centers"), 10, 100, MAP_DIMENSION, factor=5)
+    output = new_folder(spark, "centers")
+    job = StreamKCenter(spark, output, k=10, z=100, dimension=MAP_DIMENSION, factor=5)
     centers = job.catch_up(pickup_stream(spark, folder)).result()
     assigned = nearest_center(pickups(spark, folder), centers, "center_rank")
     objective = F.lit(scoring.objective(assigned, job.z)).cast("double")
@@ -124,7 +127,9 @@ def _by_month(points: DataFrame) -> DataFrame:
 def stream_window_kcenter(spark: SparkSession, folder: str) -> DataFrame:
     """Keep 10 centers with 10 outliers current for each month of pickups, and score them."""
     output = new_folder(spark, "monthly-centers")
-    job = StreamKCenter(spark, output, 10, 10, MAP_DIMENSION, factor=6, group="month date")
+    job = StreamKCenter(
+        spark, output, k=10, z=10, dimension=MAP_DIMENSION, factor=6, group="month date"
+    )
     centers = job.catch_up(_by_month(pickup_stream(spark, folder))).result()
     scored = with_group_objectives(centers, _by_month(pickups(spark, folder)), job.by, job.k, job.z)
     return scored.select("month", "point_id", "n", "objective")

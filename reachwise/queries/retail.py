@@ -92,7 +92,8 @@ def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each nation's five most popular parts from the normalised order tables."""
-    tables = (read_table(spark, folder, name) for name in ("lineitem", "orders", "customer", "nation"))
+    names = ("lineitem", "orders", "customer", "nation")
+    tables = (read_table(spark, folder, name) for name in names)
     popular = buyers.popularity(buyers.order_purchases(*tables), ["country"])
     ranked = buyers.top_products(popular, TOP, ["country"])
     return ranked.select("country", "place", "product_id", "popularity")

@@ -20,6 +20,7 @@ from reachwise.sources import files
 
 # Spark's own success marker can be switched off by the cluster, so it is not relied on.
 FINISHED = "_FINISHED"
+WHOLE = "_WHOLE_TABLE"
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,7 @@ class StageTable(_Stored):
 class BatchTable(_Stored):
     """A table that grows by one folder per numbered batch.
 
-    Writing a batch again replaces its folder, so a replay never repeats rows. The rows are read
-    either as appended (:meth:`rows`) or as upserts (:meth:`current`); a batch never rewrites the
-    rest of the table.
+    Writing a batch again replaces its folder, so a replay never repeats rows.
     """
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
@@ -87,17 +86,49 @@ class BatchTable(_Stored):
 
     def rows(self, before: int | None = None) -> DataFrame:
         """Return the rows of the finished batches, each with its ``batch``."""
+        return self._read_batches(self.finished(before))
+
+    def _read_batches(self, batches: Sequence[int]) -> DataFrame:
         fields = f"{self.fields}, batch bigint"
-        folders = [f"{self.path}/batch={batch}" for batch in self.finished(before)]
-        if not folders:
+        if not batches:
             return local_frame(self.spark, [], fields)
+        folders = (f"{self.path}/batch={batch}" for batch in batches)
         return self.spark.read.schema(fields).option("basePath", self.path).parquet(*folders)
 
-    def current(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """Return the most recently written row of every key."""
+
+@dataclass(frozen=True)
+class UpsertTable(BatchTable):
+    """A keyed table in which each batch stores only the rows that it adds or changes.
+
+    Readers take the latest row of every key. To keep that cheap, a batch that follows
+    ``max_batches`` others stores the whole table instead, and readers start from there.
+    """
+
+    keys: Sequence[str]
+    max_batches: int = 32
+
+    def upsert(self, batch: int, changes: DataFrame) -> None:
+        """Apply one batch of changes, which has at most one row per key."""
+        earlier = self._needed(before=batch)
+        if len(earlier) < self.max_batches:
+            self.write(batch, changes)
+            return
+        numbered = changes.select(*self.columns, F.lit(batch).alias("batch"))
+        self.write(batch, self._latest(self._read_batches(earlier).unionByName(numbered)))
+        files.write_text(self.spark, f"{self.path}/batch={batch}/{WHOLE}", "")
+
+    def current(self) -> DataFrame:
+        """Return the table as of its last finished batch."""
+        return self._latest(self._read_batches(self._needed()))
+
+    def _needed(self, before: int | None = None) -> list[int]:
+        start = max(self._numbers(f"batch=*/{WHOLE}", before), default=0)
+        return [batch for batch in self.finished(before) if batch >= start]
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         columns = self.columns
-        newest = [F.max_by(name, "batch").alias(name) for name in columns if name not in keys]
-        return self.rows(before).groupBy(*keys).agg(*newest).select(*columns)
+        newest = [F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*newest).select(*columns)
 
 
 class SnapshotTable(_Stored):

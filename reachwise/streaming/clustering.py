@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from reachwise.errors import InputError
 from reachwise.frames import join_groups
 from reachwise.operators.kcenter import allowed_slack, check_budgets
-from reachwise.operators.search import solve, tightest
+from reachwise.operators.radii import tightest
+from reachwise.operators.search import solve
 from reachwise.operators.summaries import (
     CELL_FIELDS,
     NET_FIELDS,
@@ -96,7 +97,8 @@ class StreamKCenter(StreamJob):
     def add_batch(self, points: DataFrame, batch: int) -> None:
         """Take in one numbered batch of points. Repeating the last call changes nothing."""
         by, earlier = self.by, self._cells.latest(before=batch)
-        cells = self._cells.write(batch, cell_summary(with_unit_weight(points), self.capacity, by, earlier))
+        summary = cell_summary(with_unit_weight(points), self.capacity, by, earlier)
+        cells = self._cells.write(batch, summary)
 
         # Centers stay valid for as long as their group's number of points stays the same.
         sizes = cells.groupBy(*by).agg(F.sum("weight").alias("n"))

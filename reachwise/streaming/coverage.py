@@ -23,7 +23,8 @@ class _DepotJob(StreamJob):
     def __init__(self, depots: DataFrame, folder: str, **parameters: float):
         super().__init__(depots.sparkSession, folder)
         self.depots = depots.select("depot_id", "coords")
-        pin_parameters(self.spark, folder, {"set of depots": fingerprint(self.depots), **parameters})
+        pinned = {"set of depots": fingerprint(self.depots), **parameters}
+        pin_parameters(self.spark, folder, pinned)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"points": stream.writeStream.foreachBatch(self.add_batch)}
@@ -66,7 +67,8 @@ class UncoveredAlerts(_DepotJob):
 
     def add_batch(self, points: DataFrame, batch: int) -> None:
         points = points.select("point_id", "coords", "fleet_id")
-        self._alerts.write(batch, scoring.uncovered_points(points, self.depots, self.radius, "depot_id"))
+        alerts = scoring.uncovered_points(points, self.depots, self.radius, "depot_id")
+        self._alerts.write(batch, alerts)
 
     def result(self) -> DataFrame:
         return self._alerts.rows().drop("batch")
@@ -83,7 +85,8 @@ class FleetObjectives(_DepotJob):
 
     def add_batch(self, points: DataFrame, batch: int) -> None:
         known = points.where(F.col("fleet_id").isNotNull()).select("fleet_id", "point_id", "coords")
-        with cached(nearest_center(known, self.depots, "depot_id").drop("coords", "depot_id")) as assigned:
+        matched = nearest_center(known, self.depots, "depot_id")
+        with cached(matched.select("fleet_id", "point_id", "distance")) as assigned:
             counts = assigned.groupBy("fleet_id").agg(F.count("*").alias("n"))
             farthest = scoring.farthest_points(assigned, self.z, ["fleet_id"]).select(
                 "fleet_id", F.array("distance").alias("farthest")
@@ -99,4 +102,5 @@ class FleetObjectives(_DepotJob):
 
     def result(self) -> DataFrame:
         """Return each fleet's number of points and objective, which is null up to z points."""
-        return self._fleets.latest().select("fleet_id", "n", F.get("farthest", self.z).alias("objective"))
+        objective = F.get("farthest", self.z).alias("objective")
+        return self._fleets.latest().select("fleet_id", "n", objective)

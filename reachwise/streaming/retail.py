@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reachwise.operators.popularity import PAIR, purchases, top_products
-from reachwise.sources.stores import BatchTable, SnapshotTable, pin_parameters
+from reachwise.sources.stores import SnapshotTable, UpsertTable, pin_parameters
 from reachwise.sources.transactions import TRANSACTION_SCHEMA, parse_transactions, with_status
 from reachwise.streaming.job import StreamJob
 
 
-def _upserts(changes: DataFrame, table: BatchTable) -> DataStreamWriter:
+def _upserts(changes: DataFrame, table: UpsertTable) -> DataStreamWriter:
     writer = changes.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda rows, batch: table.write(batch, rows))
+    return writer.foreachBatch(lambda rows, batch: table.upsert(batch, rows))
 
 
 def _running_popularity(bought: DataFrame, *by: str) -> DataFrame:
@@ -56,15 +56,16 @@ class PairHistory(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        fields = "product_id string, customer_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
-        self._pairs = BatchTable(spark, f"{folder}/pairs", fields)
+        times = "first_ts timestamp_ntz, last_ts timestamp_ntz"
+        fields = f"product_id string, customer_id bigint, {times}"
+        self._pairs = UpsertTable(spark, f"{folder}/pairs", fields, PAIR)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         times = [F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts")]
         return {"pairs": _upserts(purchases(stream).groupBy(*PAIR).agg(*times), self._pairs)}
 
     def result(self) -> DataFrame:
-        return self._pairs.current(PAIR)
+        return self._pairs.current()
 
 
 class LiveTopProducts(StreamJob):
@@ -103,7 +104,7 @@ class DailyPopularity(StreamJob):
         pin_parameters(spark, folder, {"max_delay_days": max_delay_days})
         self.max_delay_days = max_delay_days
         fields = "day date, product_id string, popularity bigint"
-        self._days = BatchTable(spark, f"{folder}/days", fields)
+        self._days = UpsertTable(spark, f"{folder}/days", fields, ["day", "product_id"])
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         dated = purchases(stream).withColumn("day", F.col("invoice_ts").cast("date"))
@@ -119,4 +120,4 @@ class DailyPopularity(StreamJob):
         return self.spark.read.parquet(f"{self.folder}/late")
 
     def result(self) -> DataFrame:
-        return self._days.current(["day", "product_id"])
+        return self._days.current()

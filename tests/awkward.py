@@ -19,7 +19,8 @@ BAD_INTEGERS = ["", " 6", "6 ", "2.5", "n/a", "1e2", "99999999999", "9" * 20, "
 ODD_INTEGERS = ["+4", "007", "-0", "0" * 30 + "7", "2147483647", "-2147483648"]
 ODD_TIMES = ["2025-02-30 10:00:00", "2025-01-01 24:00:00", "2025-01-01", "2025-1-1 1:00:00", ""]
 ODD_TIMES += ["2025-01-01T10:00:00", "2025-09-28 02:30:00", "2025-01-01 10:00:60"]
-ODD_DECIMALS = ["1.", ".5", "+1e-2", "1E3", " 1.5", "1f", "0x1p3", "NaN", "-Infinity", "1e999", ".", ""]
+ODD_DECIMALS = ["1.", ".5", "+1e-2", "1E3", " 1.5", "1f", "0x1p3"]
+ODD_DECIMALS += ["NaN", "-Infinity", "1e999", ".", ""]
 BROKEN = [None, [], [1.0], [1.0] * 9]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
@@ -59,7 +60,8 @@ class _Maker(random.Random):
             "customer_id": self.skewed([2**40, *range(150)]),
             "country": self.choice(COUNTRIES),
         }
-        return {name: self.nullable(value) for name, value in row.items()} | {"received_on": received}
+        row = {name: self.nullable(value) for name, value in row.items()}
+        return row | {"received_on": received}
 
     def invoice_text(self):
         fields = ["" if value is None else str(value) for value in self.invoice_line().values()][:8]
@@ -83,10 +85,10 @@ class _Maker(random.Random):
         return self.rarely([*BROKEN, *([*position[1:], value] for value in NOT_FINITE)], position)
 
     def point_text(self, dimension):
-        tokens = [self.rarely(ODD_DECIMALS, repr(value), 0.02) for value in self.position(dimension)]
+        tokens = [self.rarely(ODD_DECIMALS, repr(x), 0.02) for x in self.position(dimension)]
         line = ",".join(tokens)
-        odd = ["", ",,", " ", line + ",,", line + ", ", " , ".join(tokens), line + ",1", "\t" + line]
-        return self.rarely([*odd, ",".join(["1.5"] * 3000)], line)
+        odd = ["", ",,", " ", line + ",,", line + ", ", " , ".join(tokens), line + ",1"]
+        return self.rarely([*odd, "\t" + line, ",".join(["1.5"] * 3000)], line)
 
     def lines(self, count, make):
         names = sorted(self.skewed(FILES) for _ in range(count))

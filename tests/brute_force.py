@@ -53,7 +53,8 @@ def distances(first, second):
 
 def ball_weights(centers, points, radius):
     chunks = np.array_split(centers, len(centers) // 500 + 1)
-    return np.concatenate([(distances(c, points.coords) <= radius) @ points.weights for c in chunks])
+    in_range = (distances(chunk, points.coords) <= radius for chunk in chunks)
+    return np.concatenate([mask @ points.weights for mask in in_range])
 
 
 def nearest(points, centers):
@@ -108,7 +109,7 @@ def cover(points, k, radius, alpha, apart=None):
     in_ball, weights = apart <= (1 + 2 * alpha) * radius, points.weights.copy()
     chosen, scores, uncovered = [], [], []
     while len(chosen) < k and weights.sum() > 0:
-        balls = in_ball[:, weights > 0] @ weights[weights > 0]
+        balls = np.einsum("ij,j->i", in_ball, weights)
         chosen.append(balls.argmax())
         weights[apart[chosen[-1]] <= (3 + 4 * alpha) * radius] = 0
         scores.append(balls.max())

@@ -85,7 +85,8 @@ def point_frame(spark, points, id_column="point_id"):
         {id_column: int(point_id), "coords": list(map(float, coords)), "weight": int(weight)}
         for point_id, coords, weight in zip(*points)
     ]
-    return local_frame(spark, rows[::-1], f"{id_column} bigint, coords array<double>, weight bigint")
+    schema = f"{id_column} bigint, coords array<double>, weight bigint"
+    return local_frame(spark, rows[::-1], schema)
 
 
 def rows_of(frame):
@@ -104,7 +105,7 @@ def _sort_key(row):
 
 
 def assert_same_rows(frame, expected, tolerance=0.0):
-    """Compare rows in any order. Doubles must be equal to the last bit unless a tolerance is given."""
+    """Compare rows in any order. Without a tolerance, doubles must be equal to the last bit."""
     if expected:
         assert sorted(frame.columns) == sorted(expected[0])
     columns = frame.columns

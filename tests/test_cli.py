@@ -22,8 +22,9 @@ def run(spark, tmp_path, capsys):
     """Run a job on given text, with PATH standing for its file; give the status and the output."""
 
     def run_job(command, content):
-        (tmp_path / "input.txt").write_text(content)
-        words = [str(tmp_path / "input.txt") if word == "PATH" else word for word in command.split()]
+        path = tmp_path / "input.txt"
+        path.write_text(content)
+        words = [str(path) if word == "PATH" else word for word in command.split()]
         status = main([*words, "--output", str(tmp_path / "out")])
         return status, "".join(capsys.readouterr())
 

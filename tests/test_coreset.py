@@ -41,15 +41,21 @@ def test_shards_of_weighted_points_at_several_sizes(spark, any_plan, dimension):
         for size in sizes
         for row in expected_picks(part, size, shard=shard)
     ]
-    assert_same_rows(figures(coreset.weighted_coreset(point_frame(spark, points), sizes, 3)), expected)
+    result = coreset.weighted_coreset(point_frame(spark, points), sizes, 3)
+    assert_same_rows(figures(result), expected)
 
 
 def test_huge_and_tiny_groups_side_by_side(spark, any_plan):
     points = lattice_points(2, 300)
     team = F.when(F.col("point_id") % 20 < 2, F.col("point_id") % 20)
-    result = coreset.farthest_first(point_frame(spark, points).withColumn("team", team), 8, ["team"])
+    teams = point_frame(spark, points).withColumn("team", team)
+    result = coreset.farthest_first(teams, 8, ["team"])
     members = {0: points.ids % 20 == 0, 1: points.ids % 20 == 1, None: points.ids % 20 >= 2}
-    expected = [r for key, rows in members.items() for r in expected_picks(points.take(rows), 8, team=key)]
+    expected = [
+        row
+        for key, rows in members.items()
+        for row in expected_picks(points.take(rows), 8, team=key)
+    ]
     assert_same_rows(figures(result), expected)
 
 
@@ -72,9 +78,11 @@ def test_levels_with_an_uneven_number_of_shards(spark):
     points = lattice_points(4, 300)
     level = [slow.traverse(part, 9) for part in slow.shards(points, 5).values()]
     while len(level) > 1:
-        level = [slow.traverse(Points.joined(level[at : at + 2]), 9) for at in range(0, len(level), 2)]
-    picks = rows_of(coreset.multilevel_coreset(point_frame(spark, points), 9, 5, 2).orderBy("position"))
-    assert [(row["point_id"], row["weight"]) for row in picks] == list(zip(level[0].ids, level[0].weights))
+        pairs = [level[at : at + 2] for at in range(0, len(level), 2)]
+        level = [slow.traverse(Points.joined(pair), 9) for pair in pairs]
+    result = coreset.multilevel_coreset(point_frame(spark, points), 9, num_shards=5, fan_in=2)
+    picks = result.orderBy("center_rank").select("point_id", "weight").collect()
+    assert picks == list(zip(level[0].ids, level[0].weights))
 
 
 def test_coreset_in_place_accounts_for_every_point(spark, any_plan):

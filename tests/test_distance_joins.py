@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachwise.errors import InputError
+from reachwise.functions.geometry import euclidean_distance
 from reachwise.operators import balls, nearest, nets
 from tests import brute_force as slow
 from tests.brute_force import Points, lattice_points
@@ -38,6 +39,14 @@ def check_balls(spark, candidates, points, radius):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("known_dimension", [7, None])
+def test_distance_adds_squares_in_coordinate_order(spark, known_dimension):
+    points = Points.of(np.random.default_rng(0).normal(size=(200, 7)))
+    distance = euclidean_distance("coords", F.lit(points.coords[0]), known_dimension)
+    found = point_frame(spark, points).orderBy("point_id").select(distance).collect()
+    assert [value for (value,) in found] == slow.nearest(points, points.coords[:1])[1].tolist()
+
+
 @pytest.mark.parametrize(("num_centers", "dimension"), [(1, 2), (9, 1), (60, 3), (700, 2), (5, 20)])
 def test_nearest_center(spark, any_plan, num_centers, dimension):
     points, centers = lattice_points(1, 300, dimension), lattice_points(1, num_centers, dimension)

@@ -57,7 +57,8 @@ def test_cell_summaries_merge_in_any_grouping(seed, dimension, scale, capacity):
 
     points = arranged(seed, 200, dimension, scale)
     parts, levels = zip(summary(points.take(slice(70))), summary(points.take(slice(70, None))))
-    (merged, level), (whole, whole_level) = summary(Points.joined(parts), max(levels)), summary(points)
+    merged, level = summary(Points.joined(parts), max(levels))
+    whole, whole_level = summary(points)
     assert level == whole_level and whole.size <= capacity
     assert dict(zip(merged.ids, merged.weights)) == dict(zip(whole.ids, whole.weights))
 

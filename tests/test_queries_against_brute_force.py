@@ -14,7 +14,8 @@ from tests.support import assert_same_rows
 def check(result, rows, tolerance=0.0):
     """Compare a result with rows that may hold more figures than it reports."""
     assert rows
-    assert_same_rows(result, [{name: row[name] for name in result.columns} for row in rows], tolerance)
+    columns = result.columns
+    assert_same_rows(result, [{name: row[name] for name in columns} for row in rows], tolerance)
 
 
 def text_points(tables, name, dimension):
@@ -121,10 +122,8 @@ def test_coreset_quality(spark, tables):
     for size in (16, 32, 64, 128, 256):
         picks = [slow.traverse(shard, size) for shard in shards]
         errors = np.concatenate([slow.nearest(s, p.coords)[1] for s, p in zip(shards, picks)])
-        total = sum(part.size for part in picks)
-        rows.append(
-            {"m": size, "coreset_size": total, "max_error": errors.max(), "mean_error": errors.mean()}
-        )
+        quality = {"max_error": errors.max(), "mean_error": errors.mean()}
+        rows.append({"m": size, "coreset_size": sum(part.size for part in picks), **quality})
     check(clustering.coreset_quality(spark, tables.folder), rows, tolerance=1e-12)
 
 
@@ -261,7 +260,8 @@ def test_coreset_incremental_merge(spark, tables):
         picks.append(slow.coreset(tables.points("pickups", f"{quarter} = '{batch}'"), 111, 4))
         so_far = Points.joined(picks)
         if (total := so_far.weights.sum()) > 100:
-            rows += slow.center_rows(slow.search(so_far, 10, 100, 2), batch=batch, total_weight=total)
+            guesses = slow.search(so_far, 10, 100, 2)
+            rows += slow.center_rows(guesses, batch=batch, total_weight=total)
     check(ongoing.coreset_incremental_merge(spark, tables.folder), rows)
 
 

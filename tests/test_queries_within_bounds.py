@@ -74,7 +74,8 @@ def test_approx_pair_count(spark, tables):
 
 
 def test_approx_objective(spark, tables):
-    points, rows = tables.points("pickups"), rows_of(coverage.approx_objective(spark, tables.folder))
+    points = tables.points("pickups")
+    rows = rows_of(coverage.approx_objective(spark, tables.folder))
     assert len(rows) == 3 * len(tables.sql("SELECT DISTINCT plan_no FROM depots"))
     error = 1 + math.ceil(points.size / 5000)
     for row in rows:
@@ -151,12 +152,14 @@ def test_trimmed_kmeans(spark, tables):
 
 
 def test_stream_coreset(spark, tables):
-    points, rows = tables.points("sensor_points"), rows_of(ongoing.stream_coreset(spark, tables.folder))
+    points = tables.points("sensor_points")
+    rows = rows_of(ongoing.stream_coreset(spark, tables.folder))
     weights = [row["weight"] for row in rows]
     assert len(rows) <= 1000 and min(weights) > 0 and sum(weights) == rows[0]["n"] == points.size
     # A traversal's radius is at most twice the smallest possible one.
     lower_bound = slow.objective(points, slow.traverse(points, 210).coords, 0) / 2
-    assert slow.objective(points, chosen(points, rows).coords, 0) <= rows[0]["reach"] <= 8 * lower_bound
+    assert slow.objective(points, chosen(points, rows).coords, 0) <= rows[0]["reach"]
+    assert rows[0]["reach"] <= 8 * lower_bound
 
 
 def test_stream_kcenter(spark, tables):

@@ -17,7 +17,8 @@ from tests.support import Crash, assert_same_rows, crash_before_marking, point_f
 
 @pytest.mark.parametrize("table", ["pairs", "popularity"])
 def test_a_batch_that_was_cut_short_is_completed(spark, awkward, tmp_path, table):
-    batches = list(quarterly_batches(read_table(spark, awkward.folder, "invoice_lines"), "received_on"))
+    transactions = read_table(spark, awkward.folder, "invoice_lines")
+    batches = list(quarterly_batches(transactions, "received_on"))
     store = PopularityStore(spark, str(tmp_path))
     store.apply(*batches[0])
     with crash_before_marking(f"/{table}/"), pytest.raises(Crash):
@@ -36,7 +37,8 @@ def test_a_batch_that_was_cut_short_is_completed(spark, awkward, tmp_path, table
 
 def test_a_replayed_batch_of_points_replaces_its_own_picks(spark, tmp_path):
     points = lattice_points(1, 100)
-    days, parts = [date(2025, month, 1) for month in (1, 2, 3)], (slice(3), slice(3, 60), slice(60, 100))
+    days = [date(2025, month, 1) for month in (1, 2, 3)]
+    parts = (slice(3), slice(3, 60), slice(60, 100))
     store = CoresetStore(spark, str(tmp_path), k=2, z=3, num_shards=2)
     for day, part in zip(days, parts):
         store.apply(day, point_frame(spark, points.take(part)))

@@ -22,7 +22,8 @@ def transactions(spark):
         ("9", 1, 1, "it"),
         ("C", 1, None, "IT"),
     ]
-    return spark.createDataFrame(rows, "product_id string, quantity int, customer_id long, country string")
+    schema = "product_id string, quantity int, customer_id long, country string"
+    return spark.createDataFrame(rows, schema)
 
 
 def entries(transactions, country, count):
@@ -50,11 +51,13 @@ def test_totals_exist_for_an_empty_table(transactions):
 
 
 def test_reach_stops_once_every_buyer_is_reached(transactions):
-    assert affinity.greedy_reach(popularity.purchases(transactions), 10).collect() == [(1, "A", 2, 2)]
+    chosen = affinity.greedy_reach(popularity.purchases(transactions), 10)
+    assert chosen.collect() == [(1, "A", 2, 2)]
 
 
 def test_the_listing_query_is_sorted(spark, awkward):
-    products = [row.product_id for row in retail.popularity_listing(spark, awkward.folder).collect()]
+    listing = retail.popularity_listing(spark, awkward.folder)
+    products = [row.product_id for row in listing.collect()]
     assert products == sorted(products)
 
 

@@ -8,13 +8,20 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reachwise import scratch
-from reachwise.operators import balls, coreset, kcenter, nearest, tiles
-from reachwise.points import valid_points
+from reachwise.operators import balls, coreset, kcenter, nearest, summaries, tiles
+from reachwise.points import valid_points, with_unit_weight
 from reachwise.queries import clustering, coverage, retail
 from reachwise.settings import Limits, limits
 from tests import brute_force as slow
 from tests.brute_force import lattice_points
-from tests.support import final_plan, point_frame, set_limits, set_options
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    point_frame,
+    rows_of,
+    set_limits,
+    set_options,
+)
 
 
 def shuffles(plan):
@@ -53,8 +60,8 @@ def crowded(spark):
     """90,000 points on a lattice, a third of them at the origin."""
     spot = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
     coords = F.array(spot % 300, F.floor(spot / 300)).alias("coords")
-    rows = spark.range(90_000).select(F.col("id").alias("point_id"), coords, F.lit(1).alias("weight"))
-    return valid_points(rows, 2)
+    rows = spark.range(90_000).select(F.col("id").alias("point_id"), coords)
+    return with_unit_weight(valid_points(rows, 2))
 
 
 def test_copies_of_one_position_are_spread_over_tiles_and_tasks(spark, crowded):
@@ -96,6 +103,14 @@ def test_no_task_traverses_more_points_than_the_limit(spark, crowded):
     assert picks.agg(F.sum("weight"), F.count("*")).first() == (90_000, 1500)
 
 
+def test_a_grid_summary_is_the_same_when_merged_in_stages(spark, crowded):
+    at_once = rows_of(summaries.cell_summary(crowded, 50))
+    with set_limits(spark, task_rows=2000), mock.patch.object(summaries, "task_count") as tasks:
+        tasks.return_value = 1000
+        assert_same_rows(summaries.cell_summary(crowded, 50), at_once)
+    assert len(at_once) <= 50 and sum(row["weight"] for row in at_once) == 90_000
+
+
 def test_results_survive_tasks_that_fail_halfway(spark, any_plan):
     def fail_first_attempt(batches):
         yield from batches

@@ -43,7 +43,9 @@ def test_worked_examples(spark, any_plan, points, k, z, expected):
     assert outcome(kcenter.weighted_kcenter(point_frame(spark, points), k, z)) == expected
 
 
-@pytest.mark.parametrize(("radius", "alpha", "k"), [(0, 0, 5), (0.25, 0, 25), (0.25, 1, 9), (3, 0, 99)])
+@pytest.mark.parametrize(
+    ("radius", "alpha", "k"), [(0, 0, 5), (0.25, 0, 25), (0.25, 1, 9), (3, 0, 99)]
+)
 def test_greedy_cover(spark, any_plan, radius, alpha, k):
     points = lattice_points(1, 250, max_weight=3)
     cover = slow.cover(points, k, radius, alpha)
@@ -64,21 +66,23 @@ def test_nothing_is_chosen_without_weight(spark, any_plan):
 def test_doubling_search(spark, any_plan, dimension, alpha):
     points = lattice_points(2, 200, dimension, max_weight=4)
     guesses = slow.search(points, 4, 12, alpha)
-    expected = (guesses[-1].centers.ids.tolist(), guesses[0].radius, guesses[-1].radius, len(guesses))
+    first, last = guesses[0], guesses[-1]
+    expected = (last.centers.ids.tolist(), first.radius, last.radius, len(guesses))
     assert outcome(kcenter.weighted_kcenter(point_frame(spark, points), 4, 12, alpha)) == expected
 
 
-def test_a_group_too_large_for_a_task_among_small_ones(spark):
+@pytest.mark.parametrize("solver_rows", [100, 2], ids=["one large group", "many large groups"])
+def test_a_group_too_large_for_a_task_among_smaller_ones(spark, solver_rows):
     points = lattice_points(3, 300, max_weight=2)
-    team = F.when(F.col("point_id") % 10 < 2, F.col("point_id") % 10)
-    members = {0: points.ids % 10 == 0, 1: points.ids % 10 == 1, None: points.ids % 10 >= 2}
+    team = F.when(F.col("point_id") % 20 < 6, F.col("point_id") % 20)
+    members = {key: points.ids % 20 == key for key in range(6)} | {None: points.ids % 20 >= 6}
     columns = ["team", "center_rank", "point_id", "final_guess", "num_guesses", "uncovered_weight"]
     expected = [
         {name: row[name] for name in columns}
         for key, rows in members.items()
         for row in slow.center_rows(slow.search(points.take(rows), 3, 5, 0), team=key)
     ]
-    with set_limits(spark, solver_rows=100):
+    with set_limits(spark, solver_rows=solver_rows, task_rows=100):
         teams = point_frame(spark, points).withColumn("team", team)
         assert_same_rows(kcenter.kcenter_per_group(teams, ["team"], 3, 5).select(columns), expected)
 

@@ -97,7 +97,8 @@ def test_each_arriving_file_is_ingested_once(spark, tmp_path):
     # Made-up lines, one of them cut short.
     line, inbox = "1,A,CUP,{},2025-01-01 10:00:00,1.0,7,Velmora\n", tmp_path / "inbox"
     inbox.mkdir()
-    for name, content in {"b.csv": 2 * line.format(3) + line.format(-1), "a 1.csv": line[:5]}.items():
+    arrivals = {"b.csv": 2 * line.format(3) + line.format(-1), "a 1.csv": line[:5]}
+    for name, content in arrivals.items():
         (inbox / name).write_text(content)
         for _ in range(2):
             job = TransactionIngest(spark, str(tmp_path / "job"))

@@ -61,7 +61,8 @@ def test_files_without_points_have_no_dimension(spark, tmp_path):
 def test_every_transaction_line_is_loaded_or_set_aside(spark, tmp_path):
     path = write(tmp_path / "t.csv", GOOD_LINE, "", GOOD_LINE.replace("+4", "2.5"))
     (row,) = load_transactions(spark, path, str(tmp_path / "out")).collect()
-    assert (row.product_id, row.description, row.quantity, row.customer_id) == ("A&B", '"MUG ', 4, 7)
+    assert (row.product_id, row.description) == ("A&B", '"MUG ')
+    assert (row.quantity, row.customer_id) == (4, 7)
     bad = spark.read.parquet(str(tmp_path / "out/transactions/status=quarantined"))
     assert dict(bad.select("reason", "line").collect()) == {
         "short_line": "",
