@@ -94,8 +94,8 @@ def weighted_kcenter_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kcenter_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the positions of all demand sites directly, ignoring 100 sites, and score them."""
-    return run_direct(site_positions(spark, folder), K, Z).table(*_GUESSES, "objective")
+    """Cluster the positions of all demand sites directly, ignoring 10 sites, and score them."""
+    return run_direct(site_positions(spark, folder), K, z=10).table(*_GUESSES, "objective")
 
 
 def mr_kcenter_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,7 +144,7 @@ def test_weighted_kcenter(spark, tables):
 
 def test_direct_kcenter(spark, tables):
     sites = tables.points("demand_sites")
-    rows = slow.center_rows(slow.search(sites, 10, 100, 0), sites, 100)
+    rows = slow.center_rows(slow.search(sites, 10, 10, 0), sites, 10)
     check(clustering.kcenter_outliers(spark, tables.folder), rows)
 
 
