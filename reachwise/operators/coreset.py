@@ -119,10 +119,15 @@ def with_position(picks: DataFrame) -> DataFrame:
 
 
 def weighted_coreset(
-    points: DataFrame, sizes: int | Sequence[int], num_shards: int, by: Sequence[str] = ()
+    points: DataFrame,
+    sizes: int | Sequence[int],
+    num_shards: int,
+    by: Sequence[str] = (),
+    num_points: int | None = None,
 ) -> DataFrame:
     """Reduce every shard of every group by :func:`farthest_first`, and add ``position``."""
-    return with_position(farthest_first(with_shard(points, num_shards), sizes, [*by, "shard"]))
+    sharded = with_shard(points, num_shards)
+    return with_position(farthest_first(sharded, sizes, [*by, "shard"], max_group_rows=num_points))
 
 
 def multilevel_coreset(points: DataFrame, size: int, num_shards: int, fan_in: int) -> DataFrame:

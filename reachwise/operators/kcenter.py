@@ -2,6 +2,8 @@
 
 The *direct* method searches for the radius on all points. The *two-round* method first reduces
 each shard to a weighted coreset and searches only on those, and is the one for large inputs.
+
+A caller that already knows ``num_points`` can pass it, which may save a job that counts them.
 """
 
 import math
@@ -23,9 +25,16 @@ from reachwise.operators.radii import TIGHT_STEP, doubling, tightest
 from reachwise.operators.search import solve
 from reachwise.points import dimension_of, with_unit_weight
 from reachwise.scratch import checkpoint
+from reachwise.settings import limits
 
 # A pick is at most twice the optimal radius from the points it stands for.
 CORESET_ALPHA = 2
+# The two-round objective is at most this many times the optimum.
+TWO_ROUND_FACTOR = 24
+# The coresets of very many shards are merged into one as large as this many of them.
+_MERGED_SHARDS = 16
+# Cells across the bulk of the points, in the first grid that is tried.
+_FIRST_GRID_CELLS = 256
 
 
 @dataclass(frozen=True)
@@ -86,30 +95,39 @@ def check_budgets(k: int, z: int) -> None:
     require_at_least(0, z=z)
 
 
-def weighted_kcenter(points: DataFrame, k: int, z: int, alpha: float = 0) -> Clustering:
+def weighted_kcenter(
+    points: DataFrame, k: int, z: int, alpha: float = 0, num_points: int | None = None
+) -> Clustering:
     """Cluster weighted points, leaving at most weight z uncovered."""
     check_budgets(k, z)
     require_at_least(0, alpha=alpha)
-    return Clustering.of(solve(points, doubling, k=k, z=z, alpha=alpha), z)
+    solved = solve(points, doubling, max_group_rows=num_points, k=k, z=z, alpha=alpha)
+    return Clustering.of(solved, z)
 
 
-def direct_kcenter(points: DataFrame, k: int, z: int) -> Clustering:
+def direct_kcenter(points: DataFrame, k: int, z: int, num_points: int | None = None) -> Clustering:
     """Cluster all points directly. The objective is at most three times the final guess."""
-    return weighted_kcenter(with_unit_weight(points), k, z)
+    return weighted_kcenter(with_unit_weight(points), k, z, num_points=num_points)
 
 
 def shard_coresets(
-    points: DataFrame, k: int, z: int, num_shards: int, by: Sequence[str] = ()
+    points: DataFrame,
+    k: int,
+    z: int,
+    num_shards: int,
+    by: Sequence[str] = (),
+    num_points: int | None = None,
 ) -> DataFrame:
     """Reduce every shard to k+z+1 picks, each weighted by the number of points nearest to it."""
     check_budgets(k, z)
-    return weighted_coreset(points.select(*by, "point_id", "coords"), k + z + 1, num_shards, by)
+    unweighted = points.select(*by, "point_id", "coords")
+    return weighted_coreset(unweighted, k + z + 1, num_shards, by, num_points)
 
 
 def search_coreset(coreset: DataFrame, max_picks: int | None, **options) -> DataFrame:
     """Run the doubling search on picks in coreset order. ``options`` go to :func:`solve`."""
-    options = {"alpha": CORESET_ALPHA, **options}
-    return solve(coreset, doubling, order="position", max_group_rows=max_picks, **options)
+    options = {"order": "position", "alpha": CORESET_ALPHA, **options}
+    return solve(coreset, doubling, max_group_rows=max_picks, **options)
 
 
 def cluster_coreset(coreset: DataFrame, k: int, z: int, num_shards: int) -> Clustering:
@@ -125,17 +143,47 @@ def two_round_kcenter(points: DataFrame, k: int, z: int, num_shards: int) -> Clu
 def two_round_in_place(points: DataFrame, k: int, z: int) -> tuple[Clustering, int]:
     """Cluster points through coresets of the table as it lies, with no shuffle of the data.
 
-    The guarantee is that of :func:`two_round_kcenter`, but the centers depend on the layout.
+    The guarantee is that of :func:`two_round_kcenter`, but the centers depend on the layout. The
+    number of shards grows with the table, so the picks of very many are first merged into a fixed
+    number. That result is kept if it provably meets the same guarantee, as it nearly always does.
 
     Returns:
         The clustering and the number of shards that it used.
     """
     check_budgets(k, z)
+
+    def cluster(picks: DataFrame, num_picks: int) -> Clustering:
+        # With so few positions the optimum may be 0, which the usual first guess would overshoot.
+        solved = search_coreset(picks, num_picks, k=k, z=z, from_zero=num_picks <= k + z)
+        return Clustering.of(solved, z)
+
     coreset = coreset_in_place(points, k + z + 1)
-    num_picks, num_shards = coreset.agg(F.count("*"), F.count_if(F.col("center_rank") == 0)).first()
-    # With so few positions the optimum may be 0, which the usual first guess would overshoot.
-    solved = search_coreset(coreset, num_picks, k=k, z=z, from_zero=num_picks <= k + z)
-    return Clustering.of(solved, z), num_shards
+    figures = [F.count("*"), F.max("reach"), F.count_if(F.col("center_rank") == 0)]
+    num_picks, moved, num_shards = coreset.agg(*figures).first()
+
+    limit = limits(points.sparkSession, dimension_of(points))
+    size = min(_MERGED_SHARDS * (k + z + 1), limit.solver_rows, limit.task_rows // 8)
+    merged, num_merged = coreset, num_picks
+    while size > k + z and num_merged > limit.solver_rows:
+        num_parts = -(-2 * num_merged // limit.task_rows)
+        merged = checkpoint(weighted_coreset(merged, size, num_parts))
+        num_merged, reach, _ = merged.agg(*figures).first()
+        moved += reach
+    clustering = cluster(merged, num_merged)
+    if merged is not coreset and not _keeps_guarantee(clustering, moved, points, z):
+        clustering = cluster(coreset, num_picks)
+    return clustering, num_shards
+
+
+def _keeps_guarantee(clustering: Clustering, moved: float, points: DataFrame, z: int) -> bool:
+    """Check a search on picks that lie up to ``moved`` away from the points they stand for.
+
+    The first guess is a lower bound on the optimum, as is a failed one of ``moved / 2`` or more.
+    """
+    if moved <= clustering.final_guess:
+        return True
+    allowed = TWO_ROUND_FACTOR * clustering.initial_guess
+    return clustering.num_guesses <= 2 and clustering.objective(points, z) <= allowed
 
 
 def kcenter_per_group(
@@ -175,9 +223,6 @@ def allowed_slack(factor: float) -> float:
     return (factor - 3 * TIGHT_STEP) / 5
 
 
-_FIRST_GRID_CELLS = 256
-
-
 def kcenter_on_grid(points: DataFrame, k: int, z: int, factor: float = 4.0) -> Clustering:
     """Cluster points with so many outliers that coresets of k+z+1 picks would be too large.
 

@@ -9,6 +9,7 @@ handful of passes settle all of them.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ from reachwise.settings import limits, task_count
 LOAD_FIELDS = "size int, center_rank int, weight bigint, reach double, distance_sum double"
 
 # Points nearly as far as a drafted pick are likely to win once an earlier pick is corrected.
-# Offering some of them saves passes; the result does not depend on either value.
-_NEAR_MISS = 0.9
+# Offering some of them saves passes; the result does not depend on these values.
+_NEAR_MISS = 0.95
 _OFFERS_PER_STEP = 128
+_POOL_PER_STEP = 1000
 
 
 def traverse_large_groups(
@@ -82,28 +84,32 @@ def _with_draft(
 
 
 def _offers(block: pa.Table, draft: list[dict], size: int) -> pa.Table:
-    """Return, for each step of a draft, the block's best point and some near misses."""
+    """Return, for each step of a draft, the point that contests it and some near misses."""
     axes = axes_of(block)
     if not draft:
         own = Traversal(axes).extend(size)
         steps = np.arange(len(own.picks))
         return with_columns(block.take(own.picks), _step=steps, _gap=own.pick_distances)
 
-    # A draft that ran out of positions is challenged by any point that it does not contain.
-    bars = [_NEAR_MISS * pick["pick_distance"] for pick in draft[1:]] + [0.0] * (len(draft) < size)
+    # A draft that ran out of positions goes on at distance 0, which any other point beats.
+    draft = draft + [{**draft[-1], "pick_distance": 0.0}] * (size - len(draft))
     rows, gaps = np.arange(block.num_rows), np.full(block.num_rows, np.inf)
     offered, found = np.zeros(block.num_rows, bool), [(rows[:0], rows[:0], gaps[:0])]
-    for step, (pick, bar) in enumerate(zip(draft, bars), start=1):
-        np.minimum(gaps, distances_from(axes, pick["coords"]), out=gaps)
-        close = np.flatnonzero(gaps >= bar)
+    for step, (previous, pick) in enumerate(pairwise(draft), start=1):
+        np.minimum(gaps, distances_from(axes, previous["coords"]), out=gaps)
+        close = np.flatnonzero((gaps >= _NEAR_MISS * pick["pick_distance"]) & (gaps > 0))
         if len(close):
-            fresh = close[~offered[rows[close]]]
-            if len(fresh) > _OFFERS_PER_STEP:
-                fresh = fresh[np.argpartition(-gaps[fresh], _OFFERS_PER_STEP)[:_OFFERS_PER_STEP]]
-            chosen = np.union1d(fresh, close[gaps[close].argmax()])
+            best, chosen = close[gaps[close].argmax()], close[~offered[rows[close]]]
+            if len(chosen) > _OFFERS_PER_STEP:
+                chosen = chosen[np.argpartition(-gaps[chosen], _OFFERS_PER_STEP)[:_OFFERS_PER_STEP]]
+            if gaps[best] >= pick["pick_distance"]:
+                chosen = np.union1d(chosen, best)
             offered[rows[chosen]] = True
             found.append((rows[chosen], np.full(len(chosen), step), gaps[chosen]))
-        in_race = gaps >= bars[-1]
+            if gaps[best] > pick["pick_distance"]:
+                # The draft is surely wrong. Going on as if this point had won reveals other flaws.
+                np.minimum(gaps, distances_from(axes, axes[:, best]), out=gaps)
+        in_race = gaps >= _NEAR_MISS * draft[-1]["pick_distance"]
         if 4 * np.count_nonzero(in_race) < 3 * len(rows):
             rows, gaps, axes = rows[in_race], gaps[in_race], axes.compress(in_race, axis=1)
     chosen, steps, distances = map(np.concatenate, zip(*found))
@@ -134,7 +140,8 @@ def _redraft(
         return with_columns(picks, _settled=[same] * picks.num_rows).select(schema.names)
 
     offers = blocks.mapInArrow(offer, schema_of(draft, identity, "_step bigint, _gap double"))
-    best = first_rows(offers, _OFFERS_PER_STEP, order, highest="_gap", by=[*by, "_step"])
+    per_step = min(_POOL_PER_STEP, max(1, limits(offers.sparkSession).task_rows // size))
+    best = first_rows(offers, per_step, order, highest="_gap", by=[*by, "_step"])
     pool = draft.select(*identity, F.col("center_rank").alias("_before")).unionByName(
         best.select(*identity), allowMissingColumns=True
     )

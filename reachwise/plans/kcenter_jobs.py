@@ -97,23 +97,23 @@ class ClusteringRun:
         return local_frame(self.centers.sparkSession, [self.figures], figure_fields(*names))
 
 
-def run_direct(points: DataFrame, k: int, z: int, watch: Stopwatch | None = None) -> ClusteringRun:
+def run_direct(points: DataFrame, k: int, z: int, num_points: int | None = None) -> ClusteringRun:
     """Cluster all points directly and score the centers, timing both phases."""
-    watch = watch or Stopwatch()
+    watch = Stopwatch()
     with watch.phase("search"):
-        clustering = direct_kcenter(points, k, z)
+        clustering = direct_kcenter(points, k, z, num_points)
     with watch.phase("scoring"):
         objective = clustering.objective(points, z)
     return ClusteringRun.of(clustering, k=k, z=z, objective=objective, **watch.milliseconds)
 
 
 def run_two_round(
-    points: DataFrame, k: int, z: int, num_shards: int, watch: Stopwatch | None = None
+    points: DataFrame, k: int, z: int, num_shards: int, num_points: int | None = None
 ) -> ClusteringRun:
     """Build coresets, search on them and score the centers on all points, timing each phase."""
-    watch = watch or Stopwatch()
+    watch = Stopwatch()
     with watch.phase("coreset"):
-        coreset = checkpoint(shard_coresets(points, k, z, num_shards))
+        coreset = checkpoint(shard_coresets(points, k, z, num_shards, num_points=num_points))
     with watch.phase("search"):
         clustering = cluster_coreset(coreset, k, z, num_shards)
     with watch.phase("scoring"):
@@ -141,8 +141,8 @@ def run_direct_job(
 ) -> ClusteringRun:
     """Cluster point files directly; write ``centers``, ``quarantine`` and ``report.txt``."""
     check_budgets(k, z)
-    points = read_points(spark, path, output, dimension, strict).points
-    return _publish(run_direct(points, k, z), DIRECT_REPORT, path, output)
+    read = read_points(spark, path, output, dimension, strict)
+    return _publish(run_direct(read.points, k, z, read.num_points), DIRECT_REPORT, path, output)
 
 
 def run_two_round_job(
@@ -160,8 +160,10 @@ def run_two_round_job(
     require_at_least(1, num_shards=num_shards)
     watch = Stopwatch()
     with watch.phase("reading"):
-        points = read_points(spark, path, output, dimension, strict).points
-    return _publish(run_two_round(points, k, z, num_shards, watch), TWO_ROUND_REPORT, path, output)
+        read = read_points(spark, path, output, dimension, strict)
+    run = run_two_round(read.points, k, z, num_shards, read.num_points)
+    run = ClusteringRun(run.centers, run.figures | watch.milliseconds)
+    return _publish(run, TWO_ROUND_REPORT, path, output)
 
 
 def write_shards(points: DataFrame, num_shards: int, output: str) -> DataFrame:

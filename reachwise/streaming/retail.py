@@ -4,11 +4,16 @@ None of them uses a watermark: it would drop rows by their order of arrival, and
 not depend on that.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reachwise.kernels.blocks import blocks_of
 from reachwise.operators.popularity import PAIR, purchases, top_products
+from reachwise.settings import limits
 from reachwise.sources.stores import SnapshotTable, UpsertTable, pin_parameters
 from reachwise.sources.transactions import TRANSACTION_SCHEMA, parse_transactions, with_status
 from reachwise.streaming.job import StreamJob
@@ -20,7 +25,16 @@ def _upserts(changes: DataFrame, table: UpsertTable) -> DataStreamWriter:
 
 
 def _running_popularity(bought: DataFrame, *by: str) -> DataFrame:
-    pairs = bought.select(*by, *PAIR).dropDuplicates()
+    keys, block_rows = [*by, *PAIR], limits(bought.sparkSession).task_rows
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, block_rows):
+            yield from block.group_by(keys, use_threads=False).aggregate([]).to_batches()
+
+    # On a stream, Spark removes duplicates only after the shuffle, so all copies of a hot pair
+    # would meet in one task.
+    rows = bought.select(*keys)
+    pairs = rows.mapInArrow(drop_copies, rows.schema).dropDuplicates()
     return pairs.groupBy(*by, "product_id").agg(F.count("*").alias("popularity"))
 
 

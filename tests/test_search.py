@@ -104,6 +104,17 @@ def test_objectives_are_within_their_factor_of_the_optimum(spark, seed):
     assert kcenter.two_round_in_place(frame, 3, 2)[0].objective(frame, 2) <= 24 * best
 
 
+def test_the_coresets_of_very_many_shards_are_merged(spark):
+    points = lattice_points(5, 2000)
+    frame = point_frame(spark, points)
+    with set_limits(spark, task_rows=100, solver_rows=20):
+        clustering, num_shards = kcenter.two_round_in_place(frame, 2, 1)
+    assert num_shards >= 20 and clustering.solver_points <= 20
+    assert clustering.total_weight == points.size
+    lower_bound = slow.half_least_distance(slow.traverse(points, 4).coords)
+    assert clustering.objective(frame, 1) <= 24 * lower_bound
+
+
 def test_an_optimum_of_zero_is_met_exactly(spark):
     frame = point_frame(spark, Points.of([0.0] * 30 + [0.001] * 30 + [0.0005, 90.0]))
     assert kcenter.kcenter_on_grid(frame, 2, 2).objective(frame, 2) == 0
