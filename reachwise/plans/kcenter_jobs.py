@@ -125,8 +125,8 @@ def run_two_round(
 
 def _publish(run: ClusteringRun, layout: str, path: str, output: str) -> ClusteringRun:
     write_table(run.centers.coalesce(1), f"{output}/centers")
-    report = layout.format(path=path, **run.figures)
-    files.write_text(run.centers.sparkSession, f"{output}/report.txt", report)
+    spark, report = run.centers.sparkSession, layout.format(path=path, **run.figures)
+    files.write_text(spark, files.claim(spark, f"{output}/report.txt"), report)
     return run
 
 
@@ -167,13 +167,13 @@ def run_two_round_job(
 
 
 def write_shards(points: DataFrame, num_shards: int, output: str) -> DataFrame:
-    """Store points in one folder per shard, and describe each shard as stored.
+    """Store points in ``<output>/shards``, one folder per shard, and describe each as stored.
 
     Rebalancing gives files of even size and lets many tasks write a large shard.
     """
     sharded = with_shard(points.select("point_id", "coords"), num_shards).hint("rebalance", "shard")
     return (
-        write_table(sharded, output, "shard")
+        write_table(sharded, f"{output}/shards", "shard")
         .groupBy("shard")
         .agg(
             F.count("*").alias("num_points"),

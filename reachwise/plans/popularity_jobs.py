@@ -17,7 +17,7 @@ from reachwise.operators.popularity import (
 )
 from reachwise.scratch import cached, checkpoint
 from reachwise.settings import task_count
-from reachwise.sources import quarantine
+from reachwise.sources import files, quarantine
 from reachwise.sources.tables import write_table
 from reachwise.sources.text import read_lines
 from reachwise.sources.transactions import parse_transactions
@@ -102,12 +102,13 @@ def run_popularity_job(
     text = local_frame(spark, before, "place bigint, entry string").unionByName(
         entries.select("place", "entry")
     )
-    text.orderBy("place").select("entry").write.mode("overwrite").text(f"{output}/report")
+    report = files.claim(spark, f"{output}/report")
+    text.orderBy("place").select("entry").write.mode("overwrite").text(report)
     return PopularityReport(entries, heading, num_rows, num_bad, num_pairs)
 
 
 def write_country_listings(bought: DataFrame, output: str) -> DataFrame:
-    """Store every country's full product listing in its own folder, and return the stored rows.
+    """Store every country's full product listing in its own folder of ``<output>/listings``.
 
     A folder is named by the plain letters of its country and a hash, so that countries which
     differ only in case, spaces or Unicode form stay apart on every file system.
@@ -121,4 +122,4 @@ def write_country_listings(bought: DataFrame, output: str) -> DataFrame:
         .repartitionByRange(task_count(bought.sparkSession), "listing", "place")
         .sortWithinPartitions("listing", "place")
     )
-    return write_table(in_order, output, "listing").drop("listing")
+    return write_table(in_order, f"{output}/listings", "listing").drop("listing")

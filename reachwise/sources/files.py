@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from reachwise.errors import InputError
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,3 +46,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Mark ``path`` as an output of this library, which a rerun may replace, and return it.
+
+    The mark lies beside the output, so that it also covers one that was only half written.
+
+    Raises:
+        InputError: If something else is already there, such as the job's own input.
+    """
+    _, location = _locate(spark, path)
+    mark = f"{location.getParent().toString() or '.'}/_{location.getName()}.reachwise"
+    if not exists(spark, mark):
+        if exists(spark, path):
+            raise InputError(f"will not replace {path}, which is not an earlier output")
+        write_text(spark, mark, "")
+    return path

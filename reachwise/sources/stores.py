@@ -34,6 +34,7 @@ class _Stored:
         return StructType.fromDDL(self.fields).names
 
     def _write(self, rows: DataFrame, folder: str, marker: str = FINISHED) -> DataFrame:
+        files.claim(self.spark, self.path)
         rows.select(*self.columns).write.mode("overwrite").parquet(folder)
         files.write_text(self.spark, f"{folder}/{marker}", "")
         return self._read(folder)

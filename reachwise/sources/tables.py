@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachwise.sources import files
+
 _LINES = "file_name string, line_no bigint, line string"
 
 # Only the columns that some query reads are declared for the order and embedding tables.
@@ -50,8 +52,8 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(frame: DataFrame, path: str, *folders_by: str) -> DataFrame:
-    """Store ``frame`` as the Parquet table at ``path`` and return the stored rows."""
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        *folders_by
-    ).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    """Store ``frame`` as Parquet, in place of an earlier run's table, and return it as stored."""
+    spark = frame.sparkSession
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*folders_by).parquet(files.claim(spark, path))
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)

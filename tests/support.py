@@ -12,6 +12,7 @@ from reachwise.frames import local_frame
 from reachwise.queries.coverage_sql import valid
 from reachwise.settings import PREFIX
 from reachwise.sources import files
+from reachwise.sources.stores import FINISHED
 from reachwise.sources.tables import SCHEMAS
 from tests.brute_force import Points
 
@@ -72,7 +73,7 @@ def crash_before_marking(part_of_path):
     write_text = files.write_text
 
     def write_or_crash(spark, path, text):
-        if part_of_path in path:
+        if part_of_path in path and FINISHED in path:
             raise Crash(path)
         write_text(spark, path, text)
 

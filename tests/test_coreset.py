@@ -74,6 +74,14 @@ def test_a_draft_is_corrected_over_several_passes(spark):
     assert_same_rows(figures(result), expected_picks(points, 60, shard=0))
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_ties_between_blocks_go_to_the_lowest_id(spark, seed):
+    points = Points.of(np.random.default_rng(seed).integers(0, 6, (400, 3)))
+    with set_limits(spark, task_rows=80):
+        result = coreset.farthest_first(point_frame(spark, points), 30)
+    assert_same_rows(figures(result), expected_picks(points, 30))
+
+
 def test_levels_with_an_uneven_number_of_shards(spark):
     points = lattice_points(4, 300)
     level = [slow.traverse(part, 9) for part in slow.shards(points, 5).values()]

@@ -63,7 +63,7 @@ def test_the_listing_query_is_sorted(spark, awkward):
 
 def test_look_alike_countries_get_folders_of_their_own(spark, awkward, tmp_path):
     stored = write_country_listings(inputs.purchases(spark, awkward.folder), str(tmp_path))
-    folders = {folder.name.lower() for folder in tmp_path.iterdir() if folder.is_dir()}
+    folders = {folder.name.lower() for folder in tmp_path.glob("listings/*/")}
     assert len(folders) == stored.select("country").distinct().count() == 7
 
 

@@ -14,7 +14,7 @@ def rows(spark, **values):
 
 
 def test_upserts_stay_cheap_to_read(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), FIELDS, ["key"], max_batches=3), {}
+    table, expected = UpsertTable(spark, f"{tmp_path}/t", FIELDS, ["key"], max_batches=3), {}
     for batch, key in enumerate("abcabdab"):
         expected[key] = None if batch == 4 else batch
         for _ in range(2):
@@ -24,7 +24,7 @@ def test_upserts_stay_cheap_to_read(spark, tmp_path):
 
 
 def test_a_half_written_snapshot_is_never_read(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), FIELDS)
+    table = SnapshotTable(spark, f"{tmp_path}/t", FIELDS)
     assert table.latest().isEmpty()
     for batch in range(5):
         table.write(batch, rows(spark, a=batch))

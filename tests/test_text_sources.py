@@ -78,3 +78,10 @@ def test_a_rerun_replaces_the_table_unless_it_fails_strictly(spark, tmp_path, lo
     with pytest.raises(BadLineError, match="dirty.*oops"):
         load(spark, dirty, output, strict=True)
     assert table.count() == 1
+
+
+def test_an_output_never_replaces_files_that_it_did_not_write(spark, tmp_path):
+    write(tmp_path / "points" / "p.txt", "1,2")
+    with pytest.raises(InputError, match="will not replace"):
+        load_points(spark, str(tmp_path / "points"), str(tmp_path))
+    assert (tmp_path / "points" / "p.txt").exists()
