@@ -43,6 +43,15 @@ def group_rows(block: pa.Table, keys: Sequence[str]) -> list[np.ndarray]:
     return [members.values.to_numpy() for members in groups["_row_list"]]
 
 
+def sum_by_position(block: pa.Table, measures: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Return the axes of a block's distinct positions, and a row of summed measures for each."""
+    position = {f"_axis{number}": axis for number, axis in enumerate(axes_of(block))}
+    groups = with_columns(block, **position).group_by(list(position), use_threads=False)
+    merged = groups.aggregate([(name, "sum") for name in measures])
+    sums = np.column_stack([merged[f"{name}_sum"].to_numpy() for name in measures])
+    return np.array([merged[name].to_numpy() for name in position]), sums
+
+
 def with_columns(block: pa.Table, **columns) -> pa.Table:
     """Return the block with columns replaced or appended."""
     return pa.table({**dict(zip(block.column_names, block.columns)), **columns})

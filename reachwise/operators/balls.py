@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reachwise.errors import InputError, require_at_least
 from reachwise.frames import fetch_if_small, lookup_table
-from reachwise.kernels.blocks import axes_of, blocks_of
+from reachwise.kernels.blocks import axes_of, blocks_of, sum_by_position
 from reachwise.kernels.neighbours import ball_sums, spatial_order
 from reachwise.operators.grid import GRID_AXES, cell_diameter, join_within, snapped_axes
 from reachwise.operators.tiles import range_sums, tile_points
@@ -56,7 +56,9 @@ def ball_totals(
     return located.join(per_position, axis_names(dimension)).select("point_id", *names)
 
 
-def _sum_in_place(candidates: pa.Table, points: DataFrame, radius: float, names: list[str]):
+def _sum_in_place(
+    candidates: pa.Table, points: DataFrame, radius: float, names: list[str]
+) -> DataFrame:
     """Return partial totals of broadcast candidates, one set for each block of points."""
     spark = points.sparkSession
     if candidates.num_rows == 0:
@@ -68,9 +70,9 @@ def _sum_in_place(candidates: pa.Table, points: DataFrame, radius: float, names:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, centers = shared.value
         for block in blocks_of(batches, block_rows):
-            block = block.take(spatial_order(axes_of(block)))
-            weights = np.column_stack([block[name].to_numpy() for name in names])
-            sums = ball_sums(centers, axes_of(block), weights, radius)
+            axes, weights = sum_by_position(block, names)
+            order = spatial_order(axes)
+            sums = ball_sums(centers, axes.take(order, axis=1), weights[order], radius)
             hit = sums.any(axis=1)
             yield pa.record_batch([ids[hit].astype(np.int64), *sums[hit].T], ["point_id", *names])
 

@@ -64,8 +64,8 @@ def farthest_first(
     require_at_least(1, size=sizes[0])
     limit = limits(points.sparkSession, dimension_of(points)).task_rows
     limit = min(limit, block_rows or limit)
-    identity = unique(*by, order, "point_id", "coords")
-    points = points.select(*identity, *{"weight"}.intersection(points.columns))
+    weight = ["weight"] if "weight" in points.columns else []
+    points = points.select(*unique(*by, order, "point_id", "coords"), *weight)
     if max_group_rows is not None and max_group_rows <= limit:
         return _traverse_small_groups(points, sizes, by, order)
 

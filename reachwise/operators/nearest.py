@@ -49,15 +49,18 @@ def nearest_center(
         unknown = F.lit(None).cast("double")
         matched = points.withColumns(dict.fromkeys([center_id, *measures], unknown))
     elif few.num_rows * dimension <= _INLINE_COORDINATES:
-        matched = _match_inline(points, few.sort_by(center_id), center_id, dimension)
+        matched = _match_inline(points, few.sort_by(center_id), center_id)
     else:
         matched = _match_broadcast(points, few, StructType(), center_id, runner_up)
     typed_id = F.col(center_id).cast(centers.schema[center_id].dataType)
     return matched.select(*points.columns, typed_id, *measures)
 
 
-def _match_inline(points: DataFrame, centers: pa.Table, center_id: str, dimension: int):
-    names, positions = axis_names(dimension, "_x"), centers["coords"].to_pylist()
+def _match_inline(points: DataFrame, centers: pa.Table, center_id: str) -> DataFrame:
+    """Match centers, given in order of id, by an expression that holds them as constants."""
+    positions = centers["coords"].to_pylist()
+    dimension = len(positions[0])
+    names = axis_names(dimension, "_x")
     # Coordinates are never null; saying so removes the null checks from the generated code.
     plain = [F.coalesce(axis, F.lit(0.0)) for axis in axes("coords", dimension)]
     distance = F.array_min("_distances")
@@ -96,6 +99,7 @@ def _match_broadcast(
     runner_up: bool = False,
     farthest: int | None = None,
 ) -> DataFrame:
+    """Match broadcast centers. With ``set_keys``, give a row per set, without ``coords``."""
     spark, keys = points.sparkSession, set_keys.names
     sets = [_arranged(centers.take(rows), center_id) for rows in group_rows(centers, keys)]
     largest = max((part.num_rows for part in sets), default=1)
@@ -127,7 +131,10 @@ def _match_broadcast(
     return points.mapInArrow(match, schema.toNullable())
 
 
-def _match_tiles(points: DataFrame, centers: DataFrame, center_id: str, runner_up: bool):
+def _match_tiles(
+    points: DataFrame, centers: DataFrame, center_id: str, runner_up: bool
+) -> DataFrame:
+    """Match any number of centers by a tile join."""
     dimension = dimension_of(points, centers)
     # At one position only the lowest id can win, and any second center there is the runner-up.
     ends = F.array(F.min(center_id), *([F.max(center_id)] if runner_up else []))

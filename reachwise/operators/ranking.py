@@ -22,8 +22,8 @@ def first_rows(
     """Keep each group's first ``count`` rows and add their ``place``, from 1.
 
     Rows are ordered by ``highest`` descending, if given, then by ``tiebreak``, which must be
-    unique within a group. A group is ranked in salted parts first, so the task that finishes it
-    sees only the leaders of each part.
+    unique within a group. Each partition sends on only its own leaders, and those are merged in
+    two stages, so no task receives a whole group or the leaders of all partitions.
     """
     spark = rows.sparkSession
     order = [F.desc(highest), F.asc(tiebreak)] if highest else [F.asc(tiebreak)]
@@ -35,14 +35,14 @@ def first_rows(
         numbered = number_rows(rows, order, by).where(place <= count)
         return numbered.withColumn("place", place.cast("int" if count < 2**31 else "long"))
 
-    def leaders(frame: DataFrame, *groups: Column | str) -> DataFrame:
+    def leaders(frame: DataFrame, *groups: str) -> DataFrame:
         window = Window.partitionBy(*groups).orderBy(*order)
         return frame.withColumn("place", F.row_number().over(window)).where(place <= count)
 
     if not by:
         return leaders(rows.orderBy(*order).limit(count))
-    salt = F.pmod(F.xxhash64(tiebreak), F.lit(math.isqrt(task_count(spark)) + 1))
-    return leaders(leaders(rows, *by, salt), *by)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % (math.isqrt(task_count(spark)) + 1))
+    return leaders(leaders(salted, *by, "_salt").drop("_salt"), *by)
 
 
 def number_rows(
