@@ -1,0 +1,73 @@
+"""Connected components of a graph with integer nodes, given as edges ``(a, b)``."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reachwise.scratch import stage
+from reachwise.settings import limits
+
+EDGES = "a bigint, b bigint"
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Return every ``node`` with an edge to another, and one node of its ``component``.
+
+    Each round merges every node into the neighbour that ranks first in a fresh random order, which
+    shrinks any graph by a constant factor. The choice is a partial aggregation, so nodes of any
+    degree are safe. Once at most ``task_rows`` edges are left, a task finishes them.
+    """
+    task_rows = limits(edges.sparkSession).task_rows
+    edges, merges = _distinct_edges(edges), []
+    while edges.count() > task_rows:
+        merges.append(stage(_first_neighbours(edges, seed=len(merges)), "merges"))
+        for end, other in ("ab", "ba"):
+            moved = edges.join(merges[-1].withColumnRenamed("node", end), end)
+            edges = moved.select(F.col("target").alias(end), other)
+        edges = _distinct_edges(edges)
+    finished = edges.repartition(1).mapInArrow(_finish, "node bigint, component bigint")
+    labels = stage(finished, "components")
+    for merge in reversed(merges):
+        known = merge.join(labels.withColumnRenamed("node", "target"), "target", "left")
+        component = F.coalesce("component", "target").alias("component")
+        labels = stage(known.select("node", component), "components")
+    return labels
+
+
+def spanning_edges(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """Return at most one edge per node, connecting the same nodes as the edges given."""
+    nodes, roots = _smallest_reachable(a, b)
+    return pa.table({"a": roots[nodes != roots], "b": nodes[nodes != roots]})
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return stage(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"]
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
+    return ends.groupBy("node").agg(F.min("first")["id"].alias("target"))
+
+
+def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        edges = pa.Table.from_batches(held)
+        nodes, roots = _smallest_reachable(edges["a"].to_numpy(), edges["b"].to_numpy())
+        yield pa.record_batch({"node": nodes, "component": roots})
+
+
+def _smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[parent]
