@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from reachwise.errors import require_at_least
 from reachwise.kernels.blocks import blocks_of, pack, unpack, with_columns
 from reachwise.llm.batches import binary_array, bytes_of, list_array
-from reachwise.llm.components import EDGES, spanning_edges
 from reachwise.llm.words import HashSets, extend
+from reachwise.operators.components import EDGES, spanning_edges
 from reachwise.scratch import stage
 
 DIGITS = 8

@@ -16,7 +16,7 @@ def remove_repeated_lines(
 
     A window is ``window_lines`` consecutive lines, compared by a 128-bit hash without the spaces,
     tabs and returns at their ends. Blank lines are skipped when forming windows, and go only if
-    they lie inside a removed span. Earlier means a lower ``doc_id``, then a lower line number, so
+    they lie between removed lines. Earlier means a lower ``doc_id``, then a lower line number, so
     repeats within a text go too.
 
     Returns every row with ``text`` replaced. ``spans_column``, which replaces a column of that

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reachwise.errors import InputError
 from reachwise.frames import lookup_table
-from reachwise.llm.components import EDGES, connected_components, spanning_edges
+from reachwise.operators.components import EDGES, connected_components, spanning_edges
 from reachwise.scratch import stage
 
 BLOCK_SETS = 512

@@ -13,10 +13,10 @@ from reachwise.errors import require_at_least
 from reachwise.frames import lookup_table
 from reachwise.llm import linking
 from reachwise.llm.batches import map_texts
-from reachwise.llm.components import connected_components
 from reachwise.llm.expressions import document_key, has_key, spare_name
 from reachwise.llm.forest import Forest
 from reachwise.llm.words import HashSets, hash_strings, shingle_sets, split_words
+from reachwise.operators.components import connected_components
 from reachwise.scratch import stage
 
 

@@ -18,9 +18,9 @@ from reachwise.errors import require_at_least
 from reachwise.frames import lookup_table
 from reachwise.llm import linking
 from reachwise.llm.batches import map_texts, offsets_of, owners_of
-from reachwise.llm.components import connected_components
-from reachwise.llm.expressions import document_key
+from reachwise.llm.expressions import bind, document_key
 from reachwise.llm.words import HashSets, distinct_hashes, extend, hash_strings, split_words
+from reachwise.operators.components import connected_components
 from reachwise.scratch import stage
 
 # Articles and forms of "to be" in English, German, French and Spanish.
@@ -109,12 +109,15 @@ def likeness(first: Column, second: Column, at_least: float = 0.0) -> Column:
     Equal fingerprints give 1, even empty ones. Pairs whose sizes alone rule them out are not
     intersected.
     """
+
+    def jaccard(counts: Column) -> Column:
+        value = counts[0] / (counts[1] - counts[0])
+        return F.when(value >= at_least, value).otherwise(0.0)
+
     sizes = F.size(first), F.size(second)
     in_reach = F.least(*sizes) / F.greatest(*sizes, F.lit(1)) >= max(at_least, math.ulp(0))
-    shared = F.array(F.size(F.array_intersect(first, second)))
-    jaccard = F.transform(shared, lambda count: count / (sizes[0] + sizes[1] - count))
-    enough = F.get(F.filter(jaccard, lambda value: value >= at_least), 0)
-    return F.coalesce(F.when(first == second, 1.0).when(in_reach, enough), F.lit(0.0))
+    shared_and_total = F.array(F.size(F.array_intersect(first, second)), sum(sizes))
+    return F.when(first == second, 1.0).when(in_reach, bind(shared_and_total, jaccard)).otherwise(0)
 
 
 def similar_groups(
