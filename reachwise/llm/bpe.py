@@ -48,7 +48,7 @@ class ByteLevelBpe:
         self._codec = batches.per_worker(spark, source, lambda shipped: Codec(*shipped))
 
     def encode(self, text: Column) -> Column:
-        """Return the ids of each whole text. Null has none, and a special token's text has its id."""
+        """Return the ids of each whole text. Null has none. Special tokens are recognised."""
         codec = self._codec
         return batches.map_texts(lambda texts: codec().encode(texts), "binary", text)
 

@@ -51,7 +51,7 @@ class OpenSequences:
         self.count = 0
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put a piece where it leaves the smallest residual norm. Return its sequence and offset."""
+        """Put a piece where the residual norm is least. Return its sequence and offset."""
         need = np.array([length, 1, length**2], float)
         roomy = np.flatnonzero(self._left[0, : self.count] >= length)
         after = self._left[:, roomy] - need[:, None]

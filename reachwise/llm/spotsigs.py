@@ -128,11 +128,12 @@ def similar_groups(
     Two documents are similar if their fingerprints have a :func:`likeness` of ``threshold``. Such
     documents lie in adjacent length partitions and share one of their rarest signatures, so only
     those are compared and the result is exact. Documents without words are each a group. Null ids
-    sort last, rows under a repeated id are grouped by their own text, and other columns are ignored.
+    sort last, rows under a repeated id are grouped by their own text, and other columns are
+    ignored.
     """
     exact = linking.exact_threshold(threshold)
     elements = spots.fingerprint(F.col("text")).alias("elements")
-    digest = F.struct(*(F.xxhash64(F.lit(half), "elements").alias(half) for half in ("high", "low")))
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "elements") for seed in (0, 1)))
     signed = documents.select(document_key().alias("key"), elements)
     rows = stage(signed.withColumns({"size": F.size("elements"), "digest": digest}), "spotsigs")
     sets = linking.distinct_sets(rows, "elements")

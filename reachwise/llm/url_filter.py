@@ -25,7 +25,7 @@ class Listing(NamedTuple):
 
 
 def host_of(url: Column) -> Column:
-    """Return what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased."""
+    """Return what follows the first ``://`` up to ``/``, ``?`` or ``#``, lower-casing A to Z."""
     return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 

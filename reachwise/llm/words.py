@@ -70,7 +70,8 @@ def shingle_sets(word_hashes: np.ndarray, offsets: np.ndarray, width: int) -> Ha
     counts, owner = np.diff(offsets), owners_of(offsets)
     index = np.arange(len(word_hashes))
     # Zeros between the texts keep a run from reaching into the next text.
-    spaced, slot = np.zeros(len(index) + (len(counts) + 1) * width, np.uint64), index + owner * width
+    spaced = np.zeros(len(index) + (len(counts) + 1) * width, np.uint64)
+    slot = index + owner * width
     spaced[slot] = word_hashes
     runs = spaced[:-width]
     for step in range(1, width):

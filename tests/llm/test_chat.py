@@ -24,7 +24,7 @@ def read_back(formatted):
 
 def expected(rows):
     turns = defaultdict(list)
-    plain = [(turn is None, turn or 0, role or "", text or "", id_) for id_, turn, role, text in rows]
+    plain = [(no is None, no or 0, role or "", text or "", id_) for id_, no, role, text in rows]
     for *_, role, text, conv_id in sorted(plain, key=lambda row: row[:4]):
         turns[conv_id].append((role, text))
     return {
@@ -48,7 +48,7 @@ def test_a_hand_worked_conversation(spark):
 @pytest.mark.parametrize("turns_per_part", [512, 7])
 def test_hostile_and_odd_turns_are_read_back(spark, turns_per_part):
     draw = random.Random(0)
-    parts = [chat.START, chat.END, chat.SEPARATOR, "<|im_break|>", "<", "|", "\\", "\n", "é", "$1%s"]
+    parts = [chat.START, chat.END, chat.SEPARATOR, "<|im_break|>", *"<|\\\né", "$1%s"]
     roles = ["user", "assistant", "assistant", "system", None, "a\nb<", chat.END]
     rows = [
         (
@@ -59,10 +59,12 @@ def test_hostile_and_odd_turns_are_read_back(spark, turns_per_part):
         )
         for _ in range(600)
     ]
-    rows += [*rows[:30], (99, 0, "user", "long " * 200_000), (99, 1, "assistant", "<" + "\\" * 99_999)]
-    formatted = chat.format_conversations(support.table(spark, TURNS, rows), "assistant", False, turns_per_part)
+    rows += [*rows[:30], (99, 0, "user", "long " * 200_000)]
+    rows += [(99, 1, "assistant", "<" + "\\" * 99_999)]
+    turns = support.table(spark, TURNS, rows)
+    formatted = chat.format_conversations(turns, turns_per_part=turns_per_part)
     assert read_back(formatted) == expected(rows)
-    assert formatted.agg(F.max(F.size(chat.parse_turns(F.col("text"))))).first()[0] <= turns_per_part
+    assert formatted.where(F.size(chat.parse_turns(F.col("text"))) > turns_per_part).isEmpty()
 
 
 def test_the_sample_conversations(spark, sample):

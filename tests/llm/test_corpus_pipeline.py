@@ -51,7 +51,7 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, sample):
     assert tuples(cleaned) == tuples(docs)
     assert tuples(distinct) == tuples(docs.distinct())
     assert packed.where("piece = 0").count() == len(odd_rows())
-    assert [frame.count() for frame in stage_results(spark, docs.limit(0), sample.folder)] == [0] * 4
+    assert all(frame.isEmpty() for frame in stage_results(spark, docs.limit(0), sample.folder))
 
 
 def test_the_sample_corpus_keeps_clean_originals_and_loses_junk(spark, sample):

@@ -57,7 +57,8 @@ def test_no_link_is_lost_in_a_crowd_of_many_blocks(spark):
     rows = list(enumerate(texts))
     expected = brute_force(rows, 3, 0.85)
     assert 50 < len({group for _, _, group in expected}) < 200
-    assert groups_of(near_duplicate_groups(documents(spark, rows), 3, 0.85, block_sets=12)) == expected
+    found = near_duplicate_groups(documents(spark, rows), 3, 0.85, block_sets=12)
+    assert groups_of(found) == expected
 
 
 def test_neighbours_meet_even_if_every_row_has_its_own_range(spark):

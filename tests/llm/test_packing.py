@@ -34,8 +34,8 @@ def expected_pieces(rows, tokenizer_file, limit):
 
 def checked_sequences(packed, capacity):
     """Return the piece lengths of each sequence, after checking offsets and capacities."""
-    sequences = defaultdict(list)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    sequences, places = defaultdict(list), packed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(places.collect()):
         assert offset == sum(sequences[sequence])
         sequences[sequence].append(length)
     for lengths in sequences.values():

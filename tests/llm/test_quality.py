@@ -49,11 +49,12 @@ def test_held_out_texts_get_their_grade(spark, five_grades):
 
 
 def test_held_out_sample_documents_are_sorted_from_junk(spark, sample):
-    corpus, ratings = queries.table(spark, sample.folder, "documents"), queries.ratings(spark, sample.folder)
-    held_out = F.col("doc_id") % 4 == 0
+    corpus = queries.table(spark, sample.folder, "documents")
+    ratings, held_out = queries.ratings(spark, sample.folder), F.col("doc_id") % 4 == 0
     model = quality.train_quality_model(corpus, ratings.where(~held_out), queries.CLEAN)
     graded = quality.grade_documents(corpus, model, queries.CLEAN).join(ratings, "doc_id")
-    kept = dict(graded.where(held_out).groupBy("grade").agg(F.avg(F.col("kept").cast("int"))).collect())
+    by_grade = graded.where(held_out).groupBy("grade")
+    kept = dict(by_grade.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[queries.CLEAN] >= 0.95 and kept[queries.JUNK] <= 0.1
 
 

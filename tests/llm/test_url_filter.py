@@ -37,7 +37,7 @@ def test_hosts_paths_and_the_longest_listing(spark):
         ("http://example.net?x/y", "example.net", "", None, "allow"),
         ("http://internet/", "internet", "/", None, "allow"),
         ("http://example.net:80/", "example.net:80", "/", None, "allow"),
-        ("x://m.example.com/de/#a://b.org/fr/", "m.example.com", "/de/", "example.com/de/", "block"),
+        ("x://m.example.com/de/#://org/fr/", "m.example.com", "/de/", "example.com/de/", "block"),
         ("://É.org/fr/a\nb", "É.org", "/fr/a\nb", "org/fr/", "allow"),
         ("http://a.org/" + "x/" * 100_000, "a.org", "/" + "x/" * 100_000, None, "allow"),
         *[(url, "", "", None, "allow") for url in (None, None, "", "example.net/", "http://")],
