@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reachwise.scratch import checkpoint, stage
-from reachwise.settings import limits
+from reachwise.settings import limits, task_count
 
 # Tables of up to this many rows are recognised as small without counting them first.
 _PEEK_ROWS = 512
@@ -55,6 +55,30 @@ def lookup_table(frame: DataFrame, max_rows: int | None = None, row_width: int =
     return stage(frame, "lookup")
 
 
+def maybe_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``keys`` are not in ``others``, and none that is.
+
+    ``others`` becomes a blocked Bloom filter of at most ``broadcast_rows`` words, whatever its
+    size.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 18), limits(rows.sparkSession).broadcast_rows)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
+def spread_out(points: DataFrame, num_points: int) -> DataFrame:
+    """Deal points over all tasks for heavy work, unless they are so many that they already are."""
+    spark = points.sparkSession
+    tasks = task_count(spark)
+    is_large = num_points > tasks * limits(spark).task_rows
+    return points if is_large else points.repartition(tasks, "point_id")
+
+
 def schema_of(frame: DataFrame, columns: Sequence[str], added: str | None = None) -> StructType:
     """Return the schema of some of ``frame``'s columns, followed by ``added`` (DDL)."""
     kept = [frame.schema[name] for name in columns]

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachwise.frames import join_groups
@@ -22,8 +22,8 @@ def first_rows(
     """Keep each group's first ``count`` rows and add their ``place``, from 1.
 
     Rows are ordered by ``highest`` descending, if given, then by ``tiebreak``, which must be
-    unique within a group. Each partition sends on only its own leaders, and those are merged in
-    two stages, so no task receives a whole group or the leaders of all partitions.
+    unique within a group. Each partition sends on only its own leaders. Those are merged in two
+    stages, unless there are no groups and all leaders together fit in one task.
     """
     spark = rows.sparkSession
     order = [F.desc(highest), F.asc(tiebreak)] if highest else [F.asc(tiebreak)]
@@ -39,12 +39,18 @@ def first_rows(
         window = Window.partitionBy(*groups).orderBy(*order)
         return frame.withColumn("place", F.row_number().over(window)).where(place <= count)
 
-    if not by:
-        return leaders(rows.orderBy(*order).limit(count))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % (math.isqrt(task_count(spark)) + 1))
+    most_partitions = limits(spark).task_rows // max(count, 1)
+    if not by and most_partitions >= task_count(spark):
+        return leaders(rows.coalesce(most_partitions).orderBy(*order).limit(count))
+    salted = rows.withColumn("_salt", merge_salt(spark))
     return leaders(leaders(salted, *by, "_salt").drop("_salt"), *by)
 
 
+def merge_salt(spark: SparkSession) -> Column:
+    """Return the key by which the results of partitions meet in the first of two merge stages."""
+    return F.spark_partition_id() % (math.isqrt(task_count(spark)) + 1)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -64,7 +70,8 @@ def number_rows(
         .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
         .select(*by, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    if not by:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not by and partitions <= limits(rows.sparkSession).broadcast_rows:
         # Without groups there is exactly one row per partition.
         shifts = F.broadcast(shifts)
     place = F.col("_position") + F.col("_shift")
