@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.errors import InputError, require_at_least
-from reachwise.frames import fetch_if_small, lookup_table
+from reachwise.frames import fetch_if_small, lookup_table, spread_out
 from reachwise.kernels.blocks import axes_of, blocks_of, sum_by_position
 from reachwise.kernels.neighbours import ball_sums, spatial_order
 from reachwise.operators.grid import GRID_AXES, cell_diameter, join_within, snapped_axes
@@ -25,14 +25,18 @@ from reachwise.points import (
 from reachwise.scratch import checkpoint
 from reachwise.settings import limits
 
+# With this many points for each candidate, a broadcast costs less than shuffling the points.
+_POINTS_PER_CANDIDATE = 8
+
 
 def ball_totals(
     candidates: DataFrame, points: DataFrame, radius: float, measures: Mapping[str, Column]
 ) -> DataFrame:
     """Return each candidate's ``point_id`` with exact totals over the points within ``radius``.
 
-    A bounded number of candidates is broadcast and the points are summed where they lie. Any
-    larger table is joined tile by tile. Neither plan produces the pairs that are in range.
+    Candidates that fill at most one tile are broadcast, and the points are summed where they lie.
+    So is a bounded number that is small beside the points. Tables of similar size are joined tile
+    by tile. Neither plan produces the pairs that are in range.
 
     Args:
         measures: The name of each total, with the whole number that one point adds to it.
@@ -42,15 +46,20 @@ def ball_totals(
     candidates = candidates.select("point_id", "coords")
     amounts = [value.cast("long").alias(name) for name, value in measures.items()]
     points, names = points.select("point_id", "coords", *amounts), list(measures)
-    few = fetch_if_small(candidates, limits(points.sparkSession, dimension).broadcast_rows)
+    limit = limits(points.sparkSession, dimension)
+    few = fetch_if_small(candidates, min(limit.tile_rows, limit.broadcast_rows))
+    if few is None:
+        num_candidates, num_points = candidates.count(), points.count()
+        if num_candidates <= min(limit.broadcast_rows, num_points // _POINTS_PER_CANDIDATE):
+            few, points = candidates.toArrow(), spread_out(points, num_points)
     if few is not None:
         nothing = candidates.select("point_id", *(F.lit(0).alias(name) for name in names))
         parts = _sum_in_place(few, points, radius, names).unionByName(nothing)
         return parts.groupBy("point_id").agg(*(F.sum(name).alias(name) for name in names))
 
-    centers = tile_points(collapse_repeats(candidates, measures=()), candidates.count(), dimension)
+    centers = tile_points(collapse_repeats(candidates, measures=()), num_candidates, dimension)
     positions = collapse_repeats(points, measures=names)
-    sources = tile_points(positions, points.count(), dimension, names)
+    sources = tile_points(positions, num_points, dimension, names)
     per_position = range_sums(centers, sources, radius).drop("point_id")
     located = candidates.select("point_id", *axis_columns(dimension))
     return located.join(per_position, axis_names(dimension)).select("point_id", *names)

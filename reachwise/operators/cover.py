@@ -129,7 +129,7 @@ class TableProblem:
     def _account(self, centers: list[_Leader], reach: float) -> list[Choice]:
         """Find the weight left after each center, in one pass."""
 
-        def weigh(_: int, block: pa.Table) -> list[pa.RecordBatch]:
+        def weigh(block: pa.Table) -> list[pa.RecordBatch]:
             turns = with_columns(block, turn=_first_cover(block, centers, reach))
             return turns.group_by("turn").aggregate([("weight", "sum")]).to_batches()
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachwise.frames import fetch_if_small, join_groups, lookup_table, schema_of, union_all
-from reachwise.functions.geometry import axes, distances_to, norm_sql
+from reachwise.frames import fetch_if_small, join_groups, lookup_table, schema_of
+from reachwise.functions.geometry import axes, distances_to, euclidean_distance, norm_sql
 from reachwise.kernels.blocks import axes_of, blocks_of, group_rows, with_columns
 from reachwise.kernels.neighbours import Nearest, distances_from, run_length, spatial_order
+from reachwise.operators.ranking import number_rows
 from reachwise.operators.tiles import nearest_neighbours, tile_points
 from reachwise.points import as_coords, axis_columns, axis_names, dimension_of
-from reachwise.settings import limits
+from reachwise.settings import limits, task_count
 
 # Beyond this many coordinates in all, the generated method is too long for the JVM to compile.
 _INLINE_COORDINATES = 80
@@ -132,40 +133,24 @@ def _match_broadcast(
 
 
 def _match_tiles(
-    points: DataFrame, centers: DataFrame, center_id: str, runner_up: bool
+    points: DataFrame, centers: DataFrame, center_id: str, runner_up: bool, grouped: bool = False
 ) -> DataFrame:
-    """Match any number of centers by a tile join."""
-    dimension = dimension_of(points, centers)
+    """Match any number of centers by a tile join, within each ``group`` if ``grouped``."""
+    dimension, keys = dimension_of(points, centers), ["group"] if grouped else []
     # At one position only the lowest id can win, and any second center there is the runner-up.
     ends = F.array(F.min(center_id), *([F.max(center_id)] if runner_up else []))
     contenders = (
-        centers.groupBy(*axis_columns(dimension))
+        centers.groupBy(*keys, *axis_columns(dimension))
         .agg(F.array_distinct(ends).cast("array<bigint>").alias("ids"))
         .select(
+            *keys,
             F.explode("ids").alias("point_id"),
             as_coords(F.array(*axis_names(dimension)), dimension),
         )
     )
-    found = nearest_neighbours(
-        tile_points(points, points.count(), dimension),
-        tile_points(contenders, centers.count(), dimension),
-        runner_up,
-    )
-    return points.join(found.withColumnRenamed("center_id", center_id), "point_id")
-
-
-def _bounded_parts(
-    rows: DataFrame, keys: Sequence[str], limit: int, depth: int = 0
-) -> Iterator[pa.Table | DataFrame]:
-    """Fetch rows in parts of whole groups. A group above the limit is given as a DataFrame."""
-    if (few := fetch_if_small(rows, limit)) is not None:
-        yield few
-    elif len(rows.select(*keys).distinct().take(2)) == 1:
-        yield rows
-    else:
-        half = F.pmod(F.xxhash64(*keys, F.lit(depth)), F.lit(2))
-        for side in (0, 1):
-            yield from _bounded_parts(rows.where(half == side), keys, limit, depth + 1)
+    sides = (tile_points(s, s.count(), dimension, grouped=grouped) for s in (points, contenders))
+    found = nearest_neighbours(*sides, runner_up).withColumnRenamed("center_id", center_id)
+    return points.join(found, [*keys, "point_id"])
 
 
 def nearest_in_each_set(
@@ -177,8 +162,9 @@ def nearest_in_each_set(
 ) -> DataFrame:
     """Match every point with its nearest center in each of several alternative sets of centers.
 
-    All sets that fit in one broadcast share one scan of the points. The result has the points'
-    columns except ``coords``, the set's keys, the center's id and ``distance``.
+    If all sets fit in one broadcast, this is one scan of the points, and otherwise one tile join.
+    The result has the points' columns except ``coords``, the set's keys, the center's id and
+    ``distance``.
 
     Args:
         sets: The columns of ``centers`` that tell the sets apart.
@@ -186,16 +172,18 @@ def nearest_in_each_set(
             rows that cannot be among them may be left out.
     """
     limit = limits(points.sparkSession, dimension_of(points, centers)).broadcast_rows
-    keys, results = schema_of(centers, sets), []
-    for part in _bounded_parts(centers.select(*sets, center_id, "coords"), sets, limit):
-        if isinstance(part, pa.Table):
-            results.append(_match_broadcast(points, part, keys, center_id, farthest=farthest))
-        else:
-            first = part.first()
-            key = {field.name: F.lit(first[field.name]).cast(field.dataType) for field in keys}
-            results.append(nearest_center(points, part, center_id).drop("coords").withColumns(key))
-    typed_id = F.col(center_id).cast(centers.schema[center_id].dataType)
-    return union_all(results).withColumn(center_id, typed_id)
+    centers = centers.select(*sets, center_id, "coords")
+    if (few := fetch_if_small(centers, limit)) is not None:
+        keys = schema_of(centers, sets)
+        matched = _match_broadcast(points, few, keys, center_id, farthest=farthest)
+    else:
+        numbered = number_rows(centers.select(*sets).distinct(), sets)
+        numbered = lookup_table(numbered.withColumnRenamed("place", "group"))
+        every_set = F.explode(F.sequence(F.lit(1), F.lit(numbered.count())))
+        copies, own = points.withColumn("group", every_set), join_groups(centers, numbered, sets)
+        matched = _match_tiles(copies, own, center_id, runner_up=False, grouped=True)
+        matched = matched.join(numbered, "group").drop("group", "coords")
+    return matched.withColumn(center_id, F.col(center_id).cast(centers.schema[center_id].dataType))
 
 
 def distance_to_own_centers(
@@ -227,27 +215,31 @@ def distances_to_all(
 ) -> DataFrame:
     """Return one row per point and center, with ``distance`` in place of the point's ``coords``.
 
-    Centers are broadcast in parts of bounded size, each of which takes one scan of the points.
+    A bounded number of centers is broadcast. With more, blocks of both tables meet in a join.
     """
-    spark = points.sparkSession
-    limit = limits(spark, dimension_of(points, centers))
-    kept = schema_of(points, points.drop("coords").columns)
-    schema = StructType([*kept, *schema_of(centers, [center_id], "distance double")])
-
-    def measure(part: pa.Table) -> DataFrame:
-        shared = spark.sparkContext.broadcast(part)
-
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks_of(batches, limit.tile_rows):
-                coordinates, others = axes_of(block), block.drop_columns("coords")
-                for identifier, position in zip(*shared.value.columns):
-                    added = {
-                        center_id: pa.repeat(identifier, block.num_rows),
-                        "distance": distances_from(coordinates, position.as_py()),
-                    }
-                    yield from with_columns(others, **added).to_batches()
-
-        return points.mapInArrow(rows, schema)
-
-    parts = _bounded_parts(centers.select(center_id, "coords"), [center_id], limit.broadcast_rows)
-    return union_all(map(measure, parts))
+    spark, dimension = points.sparkSession, dimension_of(points, centers)
+    limit, kept = limits(spark, dimension), points.drop("coords").columns
+    few = fetch_if_small(centers.select(center_id, "coords"), limit.broadcast_rows)
+    if few is None:
+        blocks = task_count(spark)
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        own_block = F.pmod(F.hash(*kept), blocks), F.pmod(F.hash(center_id), blocks)
+        left = points.select("*", own_block[0].alias("_row"), every_block.alias("_column"))
+        right = centers.select(center_id, "coords", every_block, own_block[1])
+        pairs = left.join(right.toDF(center_id, "_at", "_row", "_column"), ["_row", "_column"])
+        distance = euclidean_distance("coords", "_at", dimension).alias("distance")
+        return pairs.select(*kept, center_id, distance)
+    shared = spark.sparkContext.broadcast(few)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, limit.tile_rows):
+            coordinates, others = axes_of(block), block.drop_columns("coords")
+            for identifier, position in zip(*shared.value.columns):
+                added = {
+                    center_id: pa.repeat(identifier, block.num_rows),
+                    "distance": distances_from(coordinates, position.as_py()),
+                }
+                yield from with_columns(others, **added).to_batches()
+
+    added_fields = schema_of(centers, [center_id], "distance double")
+    return points.mapInArrow(rows, StructType([*schema_of(points, kept), *added_fields]))

@@ -4,6 +4,9 @@ Each table is cut into *tiles*: a bounded number of nearby points in one row, wi
 box. Tiles follow the data rather than a fixed grid, so a crowded area becomes many tiles instead
 of one hot key. A join first matches boxes, from coarse groups of tiles down to single tiles, and
 only then brings the points of the remaining tile pairs together.
+
+Points can be tiled by a numbered ``group``. They then meet only points of the same group, so one
+join serves many separate problems.
 """
 
 import math
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reachwise.functions.geometry import norm_sql
-from reachwise.kernels.blocks import axes_of, blocks_of, pack, unpack, with_columns
+from reachwise.kernels.blocks import axes_of, blocks_of, group_rows, pack, unpack, with_columns
 from reachwise.kernels.neighbours import Nearest, ball_sums, run_length, spatial_order
 from reachwise.points import axis_names
 from reachwise.scratch import checkpoint
@@ -35,9 +38,11 @@ class Tiles:
     """A tiled point table.
 
     Attributes:
-        rows: ``tile``, its box ``lo1``.. and ``hi1``.., the total of each measure, and ``points``.
+        rows: ``tile``, its ``group`` (0 without groups), its box ``lo1``.. and ``hi1``.., the
+            total of each measure, and ``points``.
         measures: The whole-number columns of the points that range sums add up.
         partitions_per_task: How many of the partitions one task can hold together.
+        identity: The columns that tell the points apart.
     """
 
     rows: DataFrame
@@ -46,33 +51,45 @@ class Tiles:
     measures: tuple[str, ...]
     num_partitions: int
     partitions_per_task: int
+    identity: tuple[str, ...]
 
     def flat_map(
-        self, kernel: Callable[[int, pa.Table], Iterable[pa.RecordBatch]], schema: StructType | str
+        self,
+        kernel: Callable[..., Iterable[pa.RecordBatch]],
+        schema: StructType | str,
+        *columns: str,
     ) -> DataFrame:
-        """Return the rows that ``kernel`` makes of each tile's id and points."""
+        """Return the rows that ``kernel`` makes of each tile's points and values of ``columns``."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for tile, packed in zip(batch["tile"].to_pylist(), batch["points"]):
-                    yield from kernel(tile, unpack(packed))
+                for packed, *values in zip(*batch.columns):
+                    yield from kernel(unpack(packed), *(value.as_py() for value in values))
 
-        return self.rows.mapInArrow(run, schema)
+        return self.rows.select("points", *columns).mapInArrow(run, schema)
 
-    def where(self, keep: Callable[[pa.Table], np.ndarray]) -> "Tiles":
+    def where(self, keep: Callable[..., np.ndarray], *columns: str) -> "Tiles":
         """Return the tiles of only those points that ``keep`` marks, without a shuffle."""
         measures = self.measures
 
-        def shrink(tile: int, block: pa.Table) -> Iterator[pa.RecordBatch]:
-            if kept := block.filter(keep(block)):
+        def shrink(block: pa.Table, tile: int, *values) -> Iterator[pa.RecordBatch]:
+            if kept := block.filter(keep(block, *values)):
                 yield _tile_row(kept, measures).append_column("tile", pa.array([tile]))
 
-        return replace(self, rows=checkpoint(self.flat_map(shrink, self.rows.schema)))
+        schema = f"{_tile_fields(self.dimension, measures)}, tile bigint"
+        return replace(self, rows=checkpoint(self.flat_map(shrink, schema, "tile", *columns)))
+
+
+def _tile_fields(dimension: int, measures: Sequence[str]) -> str:
+    box = [f"{name} double" for name in axis_names(dimension, "lo") + axis_names(dimension, "hi")]
+    totals = [f"{name} bigint" for name in measures]
+    return ", ".join(["group bigint", *box, *totals, "points binary"])
 
 
 def _tile_row(block: pa.Table, measures: Sequence[str]) -> pa.RecordBatch:
     axes = axes_of(block)
     row = {
+        "group": block["group"][0].as_py() if "group" in block.column_names else 0,
         **dict(zip(axis_names(len(axes), "lo"), axes.min(axis=1))),
         **dict(zip(axis_names(len(axes), "hi"), axes.max(axis=1))),
         **{name: block[name].to_numpy().sum() for name in measures},
@@ -82,9 +99,13 @@ def _tile_row(block: pa.Table, measures: Sequence[str]) -> pa.RecordBatch:
 
 
 def tile_points(
-    points: DataFrame, num_points: int, dimension: int, measures: Sequence[str] = ()
+    points: DataFrame,
+    num_points: int,
+    dimension: int,
+    measures: Sequence[str] = (),
+    grouped: bool = False,
 ) -> Tiles:
-    """Cut at most ``num_points`` points into tiles.
+    """Cut at most ``num_points`` points into tiles, each of one ``group`` if they are ``grouped``.
 
     Range partitioning cuts the table into strips and, if there are many, the strips into patches.
     Each task then divides its patch further. The id is part of the sort key, so that even copies
@@ -96,25 +117,28 @@ def tile_points(
     needed = max(1, -(-num_points // limit.task_rows))
     partitions = max(needed, min(task_count(spark), worth_a_task))
 
-    patches = points.select("point_id", "coords", *(F.col(name).cast("long") for name in measures))
-    order = [F.get("coords", 0), "point_id"]
+    keys = ["group"] if grouped else []
+    numbers = (F.col(name).cast("long") for name in (*keys, *measures))
+    patches = points.select("point_id", "coords", *numbers)
+    order = [*keys, F.get("coords", 0), "point_id"]
     if dimension > 1 and partitions > 2**_FAN_OUT_BITS:
         strips = patches.repartitionByRange(math.isqrt(partitions), *order)
         patches = strips.withColumn("strip", F.spark_partition_id())
-        order = ["strip", F.get("coords", 1), "point_id"]
+        order = ["strip", *keys, F.get("coords", 1), "point_id"]
     patches = patches.repartitionByRange(partitions, *order).drop("strip")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, 2 * limit.task_rows):
-            ordered = spatial_order(axes_of(block), limit.tile_rows)
-            for start in range(0, block.num_rows, limit.tile_rows):
-                yield _tile_row(block.take(ordered[start : start + limit.tile_rows]), measures)
+            block, coordinates = block.combine_chunks(), axes_of(block)
+            for members in group_rows(block, keys):
+                ordered = members[spatial_order(coordinates.take(members, axis=1), limit.tile_rows)]
+                for start in range(0, len(ordered), limit.tile_rows):
+                    yield _tile_row(block.take(ordered[start : start + limit.tile_rows]), measures)
 
-    box = [f"{name} double" for name in axis_names(dimension, "lo") + axis_names(dimension, "hi")]
-    schema = ", ".join([*box, *(f"{name} bigint" for name in measures), "points binary"])
-    rows = patches.mapInArrow(cut, schema).withColumn("tile", F.monotonically_increasing_id())
-    per_task = partitions // needed
-    return Tiles(checkpoint(rows), num_points, dimension, tuple(measures), partitions, per_task)
+    rows = patches.mapInArrow(cut, _tile_fields(dimension, measures))
+    rows = checkpoint(rows.withColumn("tile", F.monotonically_increasing_id()))
+    layout = partitions, partitions // needed
+    return Tiles(rows, num_points, dimension, tuple(measures), *layout, (*keys, "point_id"))
 
 
 def _levels(left: Tiles, right: Tiles) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -128,54 +152,69 @@ def _levels(left: Tiles, right: Tiles) -> Iterator[tuple[DataFrame, DataFrame]]:
 
 
 def _boxes(tiles: Tiles, side: str, shift: int, parent_shift: int) -> DataFrame:
+    """Return boxes with their ``first`` and ``last`` group. Single tiles also have a ``group``."""
     merge = {
+        "first": F.min,
+        "last": F.max,
         **dict.fromkeys(axis_names(tiles.dimension, "lo"), F.min),
         **dict.fromkeys(axis_names(tiles.dimension, "hi"), F.max),
         **dict.fromkeys(tiles.measures, F.sum),
+        **dict.fromkeys({"radius"} & {*tiles.rows.columns}, F.max),
     }
-    ids = [F.shiftright("tile", shift), F.shiftright("tile", parent_shift)]
+    rows = tiles.rows.withColumns(dict.fromkeys(["first", "last"], F.col("group")))
+    ids = [F.shiftright("tile", shift), F.shiftright("tile", parent_shift).alias("parent")]
     if shift == 0:
-        boxes = tiles.rows.select(*ids, *merge)
+        boxes = rows.select(*ids, *merge, "group")
     else:
-        boxes = tiles.rows.groupBy(*ids).agg(*(function(name) for name, function in merge.items()))
-    return boxes.toDF(side, *(f"{side}_{name}" for name in ("parent", *merge)))
+        boxes = rows.groupBy(*ids).agg(*(how(name).alias(name) for name, how in merge.items()))
+    return boxes.toDF(side, *(f"{side}_{name}" for name in boxes.columns[1:]))
 
 
 def _children(pairs: DataFrame | None, left: DataFrame, right: DataFrame) -> DataFrame:
     """Replace each pair of boxes by the pairs of their children. A missing right box stays so."""
+    if "left_group" in left.columns:
+        related = F.expr("left_group = right_group")
+    else:
+        related = F.expr("left_first <= right_last AND right_first <= left_last")
     if pairs is None:
-        return left.join(right, F.col("left_parent") == F.col("right_parent"), "left")
-    parents = pairs.withColumnsRenamed({"left": "left_parent", "right": "right_parent"})
-    return parents.join(left, "left_parent").join(right, "right_parent", "left")
+        return left.join(right, related & (F.col("left_parent") == F.col("right_parent")), "left")
+    parents = pairs.withColumnsRenamed({"left": "left_parent", "right": "partner"})
+    below_partner = related & (F.col("partner") == F.col("right_parent"))
+    return parents.join(left, "left_parent").join(right, below_partner, "left")
 
 
 def _gaps(dimension: int) -> tuple[Column, Column]:
-    """Return the least and the greatest possible distance between the boxes of a pair."""
+    """Return the least and the greatest possible distance between the boxes of a pair.
+
+    The greatest is null if the boxes hold more than one group.
+    """
     sides = list(zip(axis_names(dimension, "lo"), axis_names(dimension, "hi")))
     near = (f"greatest(left_{lo} - right_{hi}, right_{lo} - left_{hi}, 0D)" for lo, hi in sides)
     far = (f"greatest(left_{hi} - right_{lo}, right_{hi} - left_{lo})" for lo, hi in sides)
-    return F.expr(norm_sql(near)), F.expr(norm_sql(far))
+    one_group = F.expr("left_first = right_last AND right_first = left_last")
+    return F.expr(norm_sql(near)), F.when(one_group, F.expr(norm_sql(far)))
 
 
 def _visit(
     pairs: DataFrame,
     left: Tiles,
     right: Tiles,
-    kernel: Callable[[pa.Table, pa.Table | None, list[int]], pa.Table],
+    kernel: Callable[..., pa.Table],
     schema: str,
+    *figures: Column,
 ) -> DataFrame:
-    """Call ``kernel`` with a left tile, the points of its partners, and its pairs' measures.
+    """Call ``kernel`` with a left tile, the points of its partners, and aggregates of its pairs.
 
     A tile whose partners do not fit in one task is visited once for each *share* of them, and the
     caller merges those results by point.
     """
-    measures, visit = right.measures, ["left", "share"]
+    names, visit = [f"figure{number}" for number in range(len(figures))], ["left", "share"]
     share = F.expr(f"coalesce(right >> {_PARTITION_SHIFT}, 0) div {right.partitions_per_task}")
     needed = F.array_prepend(F.collect_list("right"), F.col("left"))
     routes = (
         pairs.groupBy("left", share.alias("share"))
-        .agg(needed.alias("needed"), *(F.sum(name).alias(name) for name in measures))
-        .select(*visit, *measures, F.posexplode("needed").alias("turn", "tile"))
+        .agg(needed.alias("needed"), *(figure.alias(n) for n, figure in zip(names, figures)))
+        .select(*visit, *names, F.posexplode("needed").alias("turn", "tile"))
         .withColumn("is_left", F.col("turn") == 0)
     )
     tiles = left.rows.selectExpr("tile", "true AS is_left", "points").union(
@@ -184,8 +223,8 @@ def _visit(
 
     def call(rows: pa.Table) -> pa.Table:
         block, *partners = map(unpack, rows.sort_by("turn")["points"])
-        totals = [rows[name][0].as_py() for name in measures]
-        return kernel(block, pa.concat_tables(partners) if partners else None, totals)
+        values = (rows[name][0].as_py() for name in names)
+        return kernel(block, pa.concat_tables(partners) if partners else None, *values)
 
     tasks = max(task_count(pairs.sparkSession), left.num_partitions, right.num_partitions)
     in_turn = F.expr(f"int(((left >> {_PARTITION_SHIFT}) + (left & 65535) + share) % {tasks})")
@@ -193,14 +232,18 @@ def _visit(
     return loaded.repartitionById(tasks, "task").groupBy("task", *visit).applyInArrow(call, schema)
 
 
-def range_sums(centers: Tiles, points: Tiles, radius: float) -> DataFrame:
-    """Return each center's ``point_id``, ``x1``.. and the measures of the points within ``radius``.
+def range_sums(centers: Tiles, points: Tiles, radius: float | Column) -> DataFrame:
+    """Return each center's identity, ``x1``.. and the measures of the points within ``radius``.
 
     A box that lies wholly in range counts by its total, so points are compared only along the rim
     of a ball and the work grows far more slowly than the number of pairs in range.
+
+    Args:
+        radius: A number, or a column of the centers' tiles that gives each group its own.
     """
-    near, far = _gaps(centers.dimension)
-    inside, measures, pairs = far <= radius, points.measures, None
+    centers = replace(centers, rows=centers.rows.withColumn("radius", F.lit(radius).cast("double")))
+    (near, far), radius = _gaps(centers.dimension), F.col("left_radius")
+    inside, measures, pairs = F.coalesce(far <= radius, F.lit(False)), points.measures, None
     sums = [F.sum(name).alias(name) for name in measures]
     for left, right in _levels(centers, points):
         if pairs is None:
@@ -210,48 +253,50 @@ def range_sums(centers: Tiles, points: Tiles, radius: float) -> DataFrame:
         # A pair that is decided loses its right box and keeps only what that adds to the sums.
         pairs = children.select(
             "left",
+            radius,
             F.when((near <= radius) & ~inside, F.col("right")).alias("right"),
             *(F.when(inside, F.col(f"right_{m}")).otherwise(F.col(m)).alias(m) for m in measures),
         )
 
-    position = axis_names(centers.dimension)
+    identity, position = list(centers.identity), axis_names(centers.dimension)
 
-    def add_up(block: pa.Table, rim: pa.Table | None, decided: list[int]) -> pa.Table:
+    def add_up(block: pa.Table, rim: pa.Table | None, own_radius: float, *decided: int) -> pa.Table:
         axes, totals = axes_of(block), np.tile(decided, (block.num_rows, 1))
         if rim is not None:
             weights = np.column_stack([rim[name].to_numpy() for name in measures])
-            totals += ball_sums(axes, axes_of(rim), weights, radius)
+            totals += ball_sums(axes, axes_of(rim), weights, own_radius)
         columns = {**dict(zip(position, axes)), **dict(zip(measures, totals.T))}
-        return with_columns(block.select(["point_id"]), **columns)
+        return with_columns(block.select(identity), **columns)
 
-    fields = [f"{name} double" for name in position] + [f"{name} bigint" for name in measures]
-    parts = _visit(pairs, centers, points, add_up, ", ".join(["point_id bigint", *fields]))
+    fields = (*identity, *position, *measures)
+    schema = ", ".join(f"{name} {'double' if name in position else 'bigint'}" for name in fields)
+    parts = _visit(pairs, centers, points, add_up, schema, F.max(radius), *sums)
     if points.num_partitions <= points.partitions_per_task:
         return parts
-    return parts.groupBy("point_id", *position).agg(*sums)
+    return parts.groupBy(*identity, *position).agg(*sums)
 
 
 def nearest_neighbours(points: Tiles, centers: Tiles, runner_up: bool) -> DataFrame:
-    """Return each ``point_id`` with the ``center_id`` and ``distance`` of its nearest center.
+    """Return each point's identity with the ``center_id`` and ``distance`` of its nearest center.
 
     A box of centers is skipped when enough other boxes are wholly nearer than any of it.
     """
     near, far = _gaps(points.dimension)
-    by_reach = Window.partitionBy("left").orderBy(far)
+    by_reach = Window.partitionBy("left").orderBy(far.asc_nulls_last())
     whole = by_reach.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     enough = F.coalesce(F.nth_value(far, 2 if runner_up else 1).over(whole), F.lit(math.inf))
     pairs = None
     for left, right in _levels(points, centers):
         children = _children(pairs, left, right).withColumn("enough", enough)
         pairs = children.where(near <= F.col("enough")).select("left", "right")
-    run = run_length(points.max_points, centers.max_points)
+    identity, run = list(points.identity), run_length(points.max_points, centers.max_points)
 
-    def match(block: pa.Table, partners: pa.Table, _: list[int]) -> pa.Table:
+    def match(block: pa.Table, partners: pa.Table) -> pa.Table:
         found = Nearest.unknown(block.num_rows, runner_up)
         found.search(axes_of(block), axes_of(partners), partners["point_id"].to_numpy(), run)
-        return with_columns(block.select(["point_id"]), **found.columns())
+        return with_columns(block.select(identity), **found.columns())
 
-    schema = "point_id bigint, center_id bigint, distance double"
+    schema = "".join(f"{name} bigint, " for name in identity) + "center_id bigint, distance double"
     parts = _visit(pairs, points, centers, match, schema + ", runner_up double" * runner_up)
     if centers.num_partitions <= centers.partitions_per_task:
         return parts
@@ -260,4 +305,4 @@ def nearest_neighbours(points: Tiles, centers: Tiles, runner_up: bool) -> DataFr
     if runner_up:
         distances = F.flatten(F.collect_list(F.array("distance", "runner_up")))
         merged.append(F.sort_array(distances)[1].alias("runner_up"))
-    return parts.groupBy("point_id").agg(*merged)
+    return parts.groupBy(*identity).agg(*merged)
