@@ -52,6 +52,23 @@ def sum_by_position(block: pa.Table, measures: Sequence[str]) -> tuple[np.ndarra
     return np.array([merged[name].to_numpy() for name in position]), sums
 
 
+def first_points_and_positions(block: pa.Table, keys: Sequence[str], count: int) -> pa.Table:
+    """Keep each group's first ``count`` points, and the first point at as many first positions."""
+    block = block.sort_by("point_id")
+    # Adding zero turns a negative zero into a positive one.
+    axes = axes_of(block) + 0.0
+    position = {f"_axis{number}": axis for number, axis in enumerate(axes)}
+    numbered = with_columns(block, **position, _row=np.arange(block.num_rows))
+    firsts = numbered.group_by([*keys, *position], use_threads=False).aggregate([("_row", "min")])
+    is_new = np.zeros(block.num_rows, bool)
+    is_new[firsts["_row_min"].to_numpy()] = True
+    kept = np.zeros(block.num_rows, bool)
+    for rows in group_rows(block, keys):
+        kept[rows[:count]] = kept[rows[is_new[rows]][:count]] = True
+    coords = pa.FixedSizeListArray.from_arrays(axes.T[kept].ravel(), len(axes))
+    return with_columns(block.filter(kept), coords=coords.cast(block["coords"].type))
+
+
 def with_columns(block: pa.Table, **columns) -> pa.Table:
     """Return the block with columns replaced or appended."""
     return pa.table({**dict(zip(block.column_names, block.columns)), **columns})

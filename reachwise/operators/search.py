@@ -1,16 +1,16 @@
 """Running a radius search on one table of weighted points, or on each of its groups.
 
 Groups are counted first. One that is small enough is solved inside a task, side by side with the
-others. A larger one is solved by Spark jobs that use the whole cluster.
+others. All larger ones are solved together, by Spark jobs that use the whole cluster.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,18 +18,16 @@ from pyspark.sql.types import StructType
 from reachwise.errors import require_at_least
 from reachwise.frames import join_groups, local_frame, lookup_table, schema_of, unique
 from reachwise.functions.geometry import euclidean_distance
+from reachwise.kernels.blocks import blocks_of, first_points_and_positions
 from reachwise.kernels.greedy import BlockProblem
 from reachwise.operators.cover import TableProblem
+from reachwise.operators.grouped_search import search_together
 from reachwise.operators.radii import Problem, Search, at_radius
-from reachwise.operators.ranking import first_rows
-from reachwise.points import collapse_repeats, dimension_of
+from reachwise.operators.ranking import merge_salt
+from reachwise.points import dimension_of
 from reachwise.scratch import stage
 from reachwise.settings import limits, task_count
 
-# Up to this many large groups get the whole cluster in turn. More of them finish sooner side by
-# side, each in its own task, as far as they fit in one.
-_FEW_GROUPS = 4
-
 _RESULT_FIELDS = (
     "center_rank int, ball_weight bigint, uncovered_after bigint, uncovered_weight bigint,"
     " guess_no int, radius double, initial_guess double, solver_points bigint, total_weight bigint"
@@ -70,20 +68,13 @@ def solve(
     if max_group_rows is not None and max_group_rows <= limit.solver_rows:
         return solver.in_tasks(points, by)
     large = points.groupBy(*by).count().where(F.col("count") > limit.solver_rows)
-    num_large = len(large.take(_FEW_GROUPS + 1))
-    if num_large == 0:
+    if large.isEmpty():
         return solver.in_tasks(points, by)
     if not by:
         return local_frame(spark, solver.across_tasks(points), schema)
-
-    if num_large > _FEW_GROUPS:
-        large = large.where(F.col("count") > limit.task_rows)
-    large = lookup_table(large.select(*by, F.monotonically_increasing_id().alias("group_no")))
-    stored, solved = stage(join_groups(points, large, by), "large-groups", "group_no"), []
-    for group in large.toLocalIterator():
-        solved += solver.across_tasks(stored.where(F.col("group_no") == group.group_no))
+    large = lookup_table(large.select(*by, F.monotonically_increasing_id().alias("_group")))
     small = join_groups(points, large, by, "anti")
-    return solver.in_tasks(small, by).unionByName(local_frame(spark, solved, schema))
+    return solver.in_tasks(small, by).unionByName(solver.together(join_groups(points, large, by)))
 
 
 @dataclass(frozen=True)
@@ -116,6 +107,16 @@ class _Solver:
         chosen = group.where(F.col(self.order).isin([row[self.order] for row in rows]))
         return self._with_points(rows, [center.asDict() for center in chosen.collect()])
 
+    def together(self, points: DataFrame) -> DataFrame:
+        """Solve all groups, numbered in ``_group``, by the same Spark jobs."""
+        points, settings = stage(points, "large-groups"), [f"_{name}" for name in self.varying]
+        identity = F.col("_group").alias("group"), F.col(self.order).cast("long").alias("point_id")
+        problems = points.select(*identity, "coords", "weight", *settings)
+        result = schema_of(points, [self.order], _RESULT_FIELDS)
+        found = search_together(problems, settings, self._results, result)
+        found = lookup_table(found.withColumnRenamed("group", "_group"))
+        return points.join(found, ["_group", self.order]).select(self.schema.names)
+
     def _results(self, problem: Problem, any_point: Mapping[str, Any]) -> list[dict]:
         own = {name: any_point[f"_{name}"] for name in self.varying}
         return [
@@ -154,26 +155,48 @@ def initial_radius(points: DataFrame, k: int, z: int, by: Sequence[str] = ()) ->
 
     ``initial_guess`` is half the least distance among the group's first k+z+1 points.
     ``distinct_guess`` is the same over its first distinct positions, and follows a failed 0.
+
+    One scan keeps each block's first points and positions of every group, and those are merged in
+    two stages, so the shuffle does not grow with the size of a group.
     """
     require_at_least(1, k=k)
     require_at_least(0, z=z)
-    dimension, points = dimension_of(points), points.select(*by, "point_id", "coords")
-    both = points.withColumn("_distinct", F.lit(False)).unionByName(
-        collapse_repeats(points, by, measures=()).withColumn("_distinct", F.lit(True))
-    )
-    first = first_rows(both, k + z + 1, "point_id", by=[*by, "_distinct"])
-    in_order = Window.partitionBy(*by, "_distinct").orderBy("point_id")
-    distances = F.transform(
-        F.collect_list("coords").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-        lambda earlier: euclidean_distance("coords", earlier, dimension),
-    )
-
-    def guess(distinct: bool) -> Column:
-        least = F.min(F.when(F.col("_distinct") == distinct, F.col("_gap")))
-        return F.coalesce(least / 2, F.lit(0.0))
-
+    spark, dimension, count = points.sparkSession, dimension_of(points), k + z + 1
+    points = points.select(*by, "point_id", "coords")
+    block_rows = limits(spark, dimension).task_rows
+
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, block_rows):
+            yield from first_points_and_positions(block, by, count).to_batches()
+
+    def head(values: Column) -> Column:
+        return F.slice(values, 1, count)
+
+    def half_least_distance(coords: str) -> Column:
+        def to_earlier(point: Column, index: Column) -> Column:
+            earlier = F.slice(coords, F.lit(1), index)
+            gaps = F.transform(earlier, lambda other: euclidean_distance(point, other, dimension))
+            return F.array_min(gaps)
+
+        return F.coalesce(F.array_min(F.transform(coords, to_earlier)) / 2, F.lit(0.0))
+
+    first, coords = F.col("first"), F.col("first.coords")
+    positions = head(F.array_distinct(coords))
+    first_at = F.transform(positions, lambda at: first[F.array_position(coords, at) - 1])
+    # Exploding a one-element array keeps the heads from being computed again for every pair.
+    heads = F.struct(head(coords).alias("points"), positions.alias("positions"))
     return (
-        first.withColumn("_gap", F.array_min(distances))
+        points.mapInArrow(keep_first, points.schema)
+        .withColumn("_salt", merge_salt(spark))
+        .groupBy(*by, "_salt")
+        .agg(F.sort_array(F.collect_list(F.struct("point_id", "coords"))).alias("first"))
         .groupBy(*by)
-        .agg(guess(False).alias("initial_guess"), guess(True).alias("distinct_guess"))
+        .agg(F.flatten(F.collect_list(F.array_union(head(first), first_at))).alias("first"))
+        .withColumn("first", F.sort_array(first))
+        .select(*by, F.inline(F.array(heads)))
+        .select(
+            *by,
+            half_least_distance("points").alias("initial_guess"),
+            half_least_distance("positions").alias("distinct_guess"),
+        )
     )
