@@ -25,14 +25,9 @@ from reachwise.operators.radii import TIGHT_STEP, doubling, tightest
 from reachwise.operators.search import solve
 from reachwise.points import dimension_of, with_unit_weight
 from reachwise.scratch import checkpoint
-from reachwise.settings import limits
 
 # A pick is at most twice the optimal radius from the points it stands for.
 CORESET_ALPHA = 2
-# The two-round objective is at most this many times the optimum.
-TWO_ROUND_FACTOR = 24
-# The coresets of very many shards are merged into one as large as this many of them.
-_MERGED_SHARDS = 16
 # Cells across the bulk of the points, in the first grid that is tried.
 _FIRST_GRID_CELLS = 256
 
@@ -144,46 +139,17 @@ def two_round_in_place(points: DataFrame, k: int, z: int) -> tuple[Clustering, i
     """Cluster points through coresets of the table as it lies, with no shuffle of the data.
 
     The guarantee is that of :func:`two_round_kcenter`, but the centers depend on the layout. The
-    number of shards grows with the table, so the picks of very many are first merged into a fixed
-    number. That result is kept if it provably meets the same guarantee, as it nearly always does.
+    search runs on the picks of all shards, however many there are. It starts from radius 0, since
+    the optimum may be 0.
 
     Returns:
         The clustering and the number of shards that it used.
     """
     check_budgets(k, z)
-
-    def cluster(picks: DataFrame, num_picks: int) -> Clustering:
-        # With so few positions the optimum may be 0, which the usual first guess would overshoot.
-        solved = search_coreset(picks, num_picks, k=k, z=z, from_zero=num_picks <= k + z)
-        return Clustering.of(solved, z)
-
     coreset = coreset_in_place(points, k + z + 1)
-    figures = [F.count("*"), F.max("reach"), F.count_if(F.col("center_rank") == 0)]
-    num_picks, moved, num_shards = coreset.agg(*figures).first()
-
-    limit = limits(points.sparkSession, dimension_of(points))
-    size = min(_MERGED_SHARDS * (k + z + 1), limit.solver_rows, limit.task_rows // 8)
-    merged, num_merged = coreset, num_picks
-    while size > k + z and num_merged > limit.solver_rows:
-        num_parts = -(-2 * num_merged // limit.task_rows)
-        merged = checkpoint(weighted_coreset(merged, size, num_parts))
-        num_merged, reach, _ = merged.agg(*figures).first()
-        moved += reach
-    clustering = cluster(merged, num_merged)
-    if merged is not coreset and not _keeps_guarantee(clustering, moved, points, z):
-        clustering = cluster(coreset, num_picks)
-    return clustering, num_shards
-
-
-def _keeps_guarantee(clustering: Clustering, moved: float, points: DataFrame, z: int) -> bool:
-    """Check a search on picks that lie up to ``moved`` away from the points they stand for.
-
-    The first guess is a lower bound on the optimum, as is a failed one of ``moved / 2`` or more.
-    """
-    if moved <= clustering.final_guess:
-        return True
-    allowed = TWO_ROUND_FACTOR * clustering.initial_guess
-    return clustering.num_guesses <= 2 and clustering.objective(points, z) <= allowed
+    num_picks, num_shards = coreset.agg(F.count("*"), F.count_if(F.col("center_rank") == 0)).first()
+    solved = search_coreset(coreset, num_picks, k=k, z=z, from_zero=True)
+    return Clustering.of(solved, z), num_shards
 
 
 def kcenter_per_group(

@@ -3,10 +3,9 @@
 Space is divided into square blocks, and each block greedily elects representatives among its
 points that are more than the radius from its border. Such a choice cannot conflict with any made
 elsewhere. The blocks are then shifted and the election repeated, until every point has been in the
-interior once. Covered points drop out on the way, so only the first shuffle is a large one.
+interior once. Covered points drop out on the way. The result depends on the points alone.
 """
 
-import itertools
 import operator
 from functools import reduce
 
@@ -19,7 +18,7 @@ from reachwise.errors import InputError
 from reachwise.functions.geometry import CELL_MARGIN, axes, cell_number
 from reachwise.kernels.blocks import axes_of, group_rows, with_columns
 from reachwise.kernels.neighbours import distances_from
-from reachwise.operators.grid import GRID_AXES
+from reachwise.operators.grid import GRID_AXES, first_point, snapped_axes
 from reachwise.operators.scoring import center_weights, uncovered_points
 from reachwise.points import axis_names, dimension_of
 from reachwise.scratch import checkpoint
@@ -28,40 +27,38 @@ from reachwise.settings import limits, task_count
 # Blocks are shifted by this many cells, each as wide as the radius, between elections.
 _SHIFT_CELLS = 3
 
+# Small cells per radius, by dimension. A block then has about 100,000 of them.
+_WARDS_PER_RADIUS = {1: 16_384, 2: 32, 3: 4}
+
 
 def fixed_radius_coreset(points: DataFrame, radius: float) -> DataFrame:
     """Choose representatives more than ``radius`` apart that have every point within ``radius``.
 
-    If a block has too many points for a task, only a share of the points stands for election, and
-    those that it leaves uncovered stand in the next sweep. Each representative's ``weight`` counts
-    the points nearest to it.
+    Only the first uncovered point of each small grid cell stands for election, which bounds a block
+    however dense the data. Points that this leaves uncovered stand in the next sweep. Each
+    representative's ``weight`` counts the points nearest to it.
     """
     spark, dimension = points.sparkSession, dimension_of(points)
     if not radius > 0 or dimension > GRID_AXES:
         raise InputError(f"needs a positive radius and at most {GRID_AXES} coordinates")
-    # A shifted block overlaps 2**dimension of the first ones.
-    block_rows = max(1, limits(spark).task_rows >> dimension)
     points = points.select("point_id", "coords")
     cells = [cell_number(axis, radius * (1 + CELL_MARGIN)) for axis in axes("coords", dimension)]
+    wards = snapped_axes(dimension, radius / _WARDS_PER_RADIUS[dimension])
 
     uncovered, chosen = points, points.limit(0)
-    for sweep in itertools.count():
-        sizes = uncovered.groupBy(*_blocks(cells, 0).values()).count()
-        total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
-        num_shares = max(1, -(-largest // block_rows))
-        standing = uncovered.where(F.xxhash64("point_id", F.lit(sweep)) % num_shares == 0)
-        rows = standing.withColumn("chosen", F.lit(False)).unionByName(
-            chosen.withColumn("chosen", F.lit(True))
-        )
-        num_buckets = max(task_count(spark), total // num_shares // block_rows)
+    while True:
+        firsts = uncovered.groupBy(*wards.values()).agg(*first_point(dimension))
+        standing = firsts.select(*points.columns, F.lit(False).alias("chosen"))
+        rows = checkpoint(standing.unionByName(chosen.withColumn("chosen", F.lit(True))))
+        num_buckets = max(task_count(spark), 4 * rows.count() // limits(spark).task_rows)
         for turn in range(dimension + 1):
             rows = _elect(rows, radius, cells, turn * _SHIFT_CELLS, num_buckets)
         chosen = checkpoint(rows.drop("chosen"))
         centers = chosen.withColumnRenamed("point_id", "center_id")
-        if num_shares == 1:
+        uncovered = checkpoint(uncovered_points(uncovered, centers, radius).select(points.columns))
+        if uncovered.isEmpty():
             weighted = centers.join(center_weights(points, centers), "center_id")
             return weighted.withColumnRenamed("center_id", "point_id")
-        uncovered = checkpoint(uncovered_points(uncovered, centers, radius).select(points.columns))
 
 
 def _block_cells(cells: list[Column]) -> int:

@@ -1,6 +1,8 @@
 """Size limits that decide between a plan for small inputs and a plan for any input.
 
-A limit never changes a result. Set one on the session as ``spark.reachwise.<field name>``.
+Set one on the session as ``spark.reachwise.<field name>``. A limit changes no result, except that
+``task_rows`` is also the size of a shard for the operators that take a table as it lies
+(``coreset_in_place``, ``two_round_in_place`` and ``extend_net``), whose picks follow the layout.
 """
 
 from dataclasses import dataclass, fields

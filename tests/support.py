@@ -1,6 +1,7 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -127,3 +128,14 @@ def final_plan(frame):
     frame.collect()
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+def count_jobs(spark, action):
+    """Return how many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -154,3 +154,10 @@ def test_fixed_radius_coreset(spark, any_plan, points):
     owners, gaps = slow.nearest(points, positions)
     assert gaps.max() <= 1.25 < 2 * slow.half_least_distance(positions)
     assert [row["weight"] for row in rows] == np.bincount(owners).tolist()
+
+
+def test_fixed_radius_representatives_depend_on_neither_limits_nor_layout(spark):
+    points = point_frame(spark, Points.of(np.random.default_rng(1).normal(size=(20_000, 2))))
+    expected = rows_of(nets.fixed_radius_coreset(points, 1))
+    with set_limits(spark, task_rows=2000):
+        assert_same_rows(nets.fixed_radius_coreset(points.repartition(3), 1), expected)

@@ -1,16 +1,17 @@
 """The greedy cover and the radius searches, in one task and across tasks."""
 
 import itertools
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reachwise.errors import InputError
-from reachwise.operators import kcenter, search
+from reachwise.operators import kcenter, radii, search
 from tests import brute_force as slow
 from tests.brute_force import Points, lattice_points
-from tests.support import assert_same_rows, point_frame, set_limits
+from tests.support import assert_same_rows, count_jobs, point_frame, rows_of, set_limits
 
 
 def outcome(clustering):
@@ -82,11 +83,39 @@ def test_a_group_too_large_for_a_task_among_smaller_ones(spark, solver_rows):
         for key, rows in members.items()
         for row in slow.center_rows(slow.search(points.take(rows), 3, 5, 0), team=key)
     ]
-    with set_limits(spark, solver_rows=solver_rows, task_rows=100):
+    block_problem = search.BlockProblem
+
+    def bounded(block, order):
+        if block.num_rows > solver_rows:
+            raise MemoryError(block.num_rows)
+        return block_problem(block, order)
+
+    no_large_problem = mock.patch.object(search, "BlockProblem", bounded)
+    with set_limits(spark, solver_rows=solver_rows, task_rows=100), no_large_problem:
         teams = point_frame(spark, points).withColumn("team", team)
         assert_same_rows(kcenter.kcenter_per_group(teams, ["team"], 3, 5).select(columns), expected)
 
 
+def test_large_groups_advance_together(spark):
+    points = point_frame(spark, Points.of([0, 0, 1, 10, 11, 50]))
+
+    def jobs(num_teams):
+        teams = points.withColumn("team", F.explode(F.sequence(F.lit(1), F.lit(num_teams))))
+        return count_jobs(spark, lambda: kcenter.kcenter_per_group(teams, ["team"], 2, 1).count())
+
+    with set_limits(spark, solver_rows=2):
+        assert jobs(24) < 1.2 * jobs(2)
+
+
+def test_large_groups_keep_their_own_parameters_through_several_levels_of_tiles(spark):
+    points = point_frame(spark, lattice_points(6, 200, max_weight=2))
+    teams = points.withColumn("team", F.col("point_id") % 5)
+    own = {"k": F.col("team") % 2 + 1, "z": F.col("team") + 8, "alpha": F.col("team"), "only": 2}
+    expected = rows_of(search.solve(teams, radii.doubling, ["team"], **own))
+    with set_limits(spark, solver_rows=2, task_rows=10, tile_rows=6, broadcast_rows=1):
+        assert_same_rows(search.solve(teams, radii.doubling, ["team"], **own), expected)
+
+
 def test_two_round_result_depends_on_neither_plan_nor_layout(spark, any_plan):
     points = lattice_points(4, 400)
     guesses = slow.two_round(points, 3, 6, 4)
@@ -104,12 +133,15 @@ def test_objectives_are_within_their_factor_of_the_optimum(spark, seed):
     assert kcenter.two_round_in_place(frame, 3, 2)[0].objective(frame, 2) <= 24 * best
 
 
-def test_the_coresets_of_very_many_shards_are_merged(spark):
+def test_the_picks_of_very_many_shards_are_all_searched(spark):
     points = lattice_points(5, 2000)
     frame = point_frame(spark, points)
+    with set_limits(spark, task_rows=100):
+        in_one_task, _ = kcenter.two_round_in_place(frame, 2, 1)
     with set_limits(spark, task_rows=100, solver_rows=20):
         clustering, num_shards = kcenter.two_round_in_place(frame, 2, 1)
-    assert num_shards >= 20 and clustering.solver_points <= 20
+    assert outcome(clustering) == outcome(in_one_task) and clustering.initial_guess == 0
+    assert num_shards >= 20 and clustering.solver_points == 4 * num_shards
     assert clustering.total_weight == points.size
     lower_bound = slow.half_least_distance(slow.traverse(points, 4).coords)
     assert clustering.objective(frame, 1) <= 24 * lower_bound
