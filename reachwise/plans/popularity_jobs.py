@@ -15,7 +15,7 @@ from reachwise.operators.popularity import (
     product_listing,
     report_entries,
 )
-from reachwise.scratch import cached, checkpoint
+from reachwise.scratch import checkpoint
 from reachwise.settings import task_count
 from reachwise.sources import files, quarantine
 from reachwise.sources.tables import write_table
@@ -69,6 +69,23 @@ def _screen(parsed: DataFrame, country: str) -> DataFrame:
     return quarantine.without_good_text(screened).withColumn("file_name", origin)
 
 
+def _tally(screened: DataFrame) -> DataFrame:
+    """Count the ``lines`` and the ``popularity`` of each product, and the copies of each bad line.
+
+    Bad lines are counted in runs of the input, so that no row stands for more than a task can
+    repeat.
+    """
+    run = F.when(quarantine.is_bad(), F.shiftright(F.monotonically_increasing_id(), 16))
+    keys = ["product_id", "file_name", "line", "reason", "run"]
+    return (
+        screened.withColumn("run", run)
+        .groupBy(*keys, "customer_id")
+        .count()
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("lines"), F.count("customer_id").alias("popularity"))
+    )
+
+
 def run_popularity_job(
     spark: SparkSession,
     path: str,
@@ -88,11 +105,12 @@ def run_popularity_job(
         country: Count only purchases of this country, or ``all``.
         strict: Fail on an unreadable line instead of setting it aside.
     """
-    with cached(_screen(parse_transactions(read_lines(spark, path)), country)) as lines:
-        quarantine.set_aside(lines, output, strict)
-        num_rows, num_bad = lines.agg(F.count("*"), F.count("reason")).first()
-        popular = checkpoint(popularity(lines.where(F.col("customer_id").isNotNull())))
-    num_pairs = popular.agg(F.sum("popularity")).first()[0] or 0
+    tally = checkpoint(_tally(_screen(parse_transactions(read_lines(spark, path)), country)))
+    each_time = F.explode(F.sequence(F.lit(1), F.col("lines")))
+    quarantine.set_aside(tally.where(quarantine.is_bad()).select("*", each_time), output, strict)
+    counts = ("lines", F.when(quarantine.is_bad(), F.col("lines")), "popularity")
+    num_rows, num_bad, num_pairs = (total or 0 for total in tally.agg(*map(F.sum, counts)).first())
+    popular = tally.where(F.col("popularity") > 0).select("product_id", "popularity")
     entries = report_entries(popular, num_products)
 
     heading = [ROWS_LINE.format(num_rows), PAIRS_LINE.format(num_pairs)]

@@ -6,28 +6,34 @@ writer may also be stored in pieces, as ``file=<name>/piece=<n>/<part>``, and re
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachwise.frames import local_frame
-from reachwise.scratch import stage
+from reachwise.scratch import checkpoint, stage
 from reachwise.settings import limits, task_count
 from reachwise.sources import files
 from reachwise.sources.tables import batch_bytes
 
 LINES_PER_PIECE = 500_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Write an archive of ``file_name``, ``line_no`` and ``line`` rows to a new folder of text.
 
-    Files are written in pieces, so a huge one is spread over many tasks.
+    Files are written in pieces, so a huge one is spread over many tasks. A reader drops one byte
+    order mark at the start of a piece, so a line that begins with one there gets a second.
     """
+    line, in_piece = F.col("line"), Window.partitionBy("file", "piece").orderBy("line_no")
+    at_risk = line.startswith(_BYTE_ORDER_MARK) & (F.row_number().over(in_piece) == 1)
+    protected = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
     pieces = lines.withColumns(
         {"file": F.url_encode("file_name"), "piece": F.floor(F.col("line_no") / lines_per_piece)}
     )
     (
         pieces.repartition(task_count(lines.sparkSession), "file", "piece")
+        .withColumn("line", protected)
         .sortWithinPartitions("file", "piece", "line_no")
         .select("file", "piece", "line")
         .write.partitionBy("file", "piece")
@@ -91,7 +97,6 @@ def number_lines(located: DataFrame, flagged: Column | None = None) -> NumberedL
         located: All rows of :func:`read_located_lines`; ``line`` may be replaced by its parse.
         flagged: A condition whose lines are counted on the way.
     """
-    spark = located.sparkSession
     stored = stage(located, "lines")
     # Spark itself lists every split when it plans the scan, so one row for each is small.
     splits = stored.groupBy(*_SPLIT).agg(
@@ -99,21 +104,21 @@ def number_lines(located: DataFrame, flagged: Column | None = None) -> NumberedL
         F.count("*").alias("lines"),
         F.count_if(F.lit(False) if flagged is None else flagged).alias("flagged"),
     )
-    offsets, file_starts, num_lines, num_flagged = [], {}, 0, 0
-    for split in sorted(splits.collect()):
-        file_start = file_starts.setdefault(split.file_name, num_lines)
-        offsets.append({**split.asDict(), "_shift": num_lines - split.first, "_file": file_start})
-        num_lines += split.lines
-        num_flagged += split.flagged
-
-    shifts = local_frame(spark, offsets, "_path string, _start bigint, _shift bigint, _file bigint")
-    if len(offsets) <= limits(spark).task_rows:
+    in_order = Window.orderBy(*_SPLIT)
+    so_far = F.sum("lines").over(in_order)
+    in_file = F.sum("lines").over(in_order.partitionBy("file_name"))
+    shift = (so_far - F.col("lines") - F.col("first")).alias("_shift")
+    shifts = checkpoint(splits.select("*", shift, (so_far - in_file).alias("_file")))
+    totals = shifts.agg(F.count("*"), F.sum("lines"), F.sum("flagged")).first()
+    num_splits, num_lines, num_flagged = (total or 0 for total in totals)
+    if num_splits <= limits(located.sparkSession).broadcast_rows:
         shifts = F.broadcast(shifts)
+
     line_id = F.col("_position") + F.col("_shift")
     rows = (
-        stored.join(shifts, ["_path", "_start"])
+        stored.join(shifts.select("_path", "_start", "_shift", "_file"), ["_path", "_start"])
         .withColumns({"line_id": line_id, "line_no": line_id - F.col("_file")})
-        .drop("_piece", "_position", *shifts.columns)
+        .drop("_piece", "_position", "_path", "_start", "_shift", "_file")
     )
     return NumberedLines(rows, num_lines, num_flagged)
 

@@ -26,6 +26,15 @@ def test_archived_lines_survive_a_round_trip_through_pieces(spark, awkward, tmp_
     assert_same_rows(text.read_numbered_lines(spark, folder), awkward.sql("FROM invoice_text"))
 
 
+def test_a_byte_order_mark_stays_part_of_any_archived_line(spark, tmp_path):
+    lines = {0: "\ufeff1,2", 1: "\ufeff", 2: "a", 3: "\ufeff\ufeffb", 7: "\ufeff", 8: "\ufeffc"}
+    rows = [("f.txt", number, line) for number, line in lines.items()]
+    archive = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    folder = text.restore_files(archive, str(tmp_path / "files"), lines_per_piece=3)
+    restored = text.read_numbered_lines(spark, folder).orderBy("line_no").collect()
+    assert [row.line for row in restored] == list(lines.values())
+
+
 @pytest.mark.parametrize("split_bytes", [50, 2**20])
 def test_point_ids_follow_file_order_however_files_are_split(spark, tmp_path, split_bytes):
     lines = ["" if number % 7 == 0 else f"{number},0" for number in range(120)]
