@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.errors import InputError, require_at_least
+from reachwise.frames import maybe_among
 from reachwise.operators.kcenter import check_budgets, search_coreset, shard_coresets
 from reachwise.operators.popularity import PAIR, distinct_pairs, purchases
+from reachwise.scratch import checkpoint, stage
 from reachwise.sources.stores import BatchTable, UpsertTable, pin_parameters
 
+# A delivery is numbered by its turn, followed by the eight digits of its batch's date.
+_DELIVERY = 10**8
+
 
 def _batch_number(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
@@ -23,12 +28,13 @@ def _batch_day(number: Column) -> Column:
 def quarterly_batches(rows: DataFrame, arrival: str) -> Iterator[tuple[date, DataFrame]]:
     """Split a table by the calendar quarter of a date column, oldest first.
 
-    Each batch is a range filter, which Parquet statistics and date partitions can skip files by.
+    The table is read once and stored with a folder per quarter, so a batch reads only its own
+    files. Select the needed columns first.
     """
-    day = F.col(arrival)
-    starts = rows.where(day.isNotNull()).select(F.trunc(day, "quarter").alias("start")).distinct()
-    for start, end in sorted(starts.withColumn("end", F.add_months("start", 3)).collect()):
-        yield start, rows.where((day >= start) & (day < end))
+    dated = rows.where(F.col(arrival).isNotNull())
+    stored = stage(dated.withColumn("_quarter", F.trunc(arrival, "quarter")), "batches", "_quarter")
+    for (start,) in sorted(stored.select("_quarter").distinct().collect()):
+        yield start, stored.where(F.col("_quarter") == start).drop("_quarter")
 
 
 class PopularityStore:
@@ -46,30 +52,38 @@ class PopularityStore:
     def apply(self, day: date, transactions: DataFrame) -> None:
         """Insert the batch's new pairs and upsert the products that gained buyers.
 
-        A batch that was already applied changes nothing, and one that was cut short is completed.
+        A batch may be sent again, and then adds whatever is new in it. One that was cut short is
+        completed. The stored pairs are scanned, but only those that may be in the batch are
+        shuffled.
 
         Raises:
             InputError: If a later batch was applied first, or another one is still incomplete.
         """
         batch, applied = _batch_number(day), self._products.finished()
-        if batch in applied:
-            return
-        if applied and batch < applied[-1]:
-            raise InputError(f"batch {batch} is older than batch {applied[-1]}")
-        if incomplete := set(self._pairs.started()) - {*applied, batch}:
-            raise InputError(f"batch {min(incomplete)} was cut short and must be applied first")
+        batches = {delivery % _DELIVERY for delivery in applied}
+        if batch not in batches and batch < max(batches, default=0):
+            raise InputError(f"batch {batch} is older than batch {max(batches)}")
+        turn = (max(applied, default=0) // _DELIVERY + 1) * _DELIVERY
 
+        stored = self._pairs.rows(before=turn).select(*PAIR)
+        offered = checkpoint(distinct_pairs(purchases(transactions)).to(stored.schema))
         # Stored pairs compress so well that their file size would invite a broadcast.
-        known = self._pairs.rows(before=batch).hint("merge")
-        new_pairs = distinct_pairs(purchases(transactions)).join(known, list(PAIR), "left_anti")
-        gains = self._pairs.write(batch, new_pairs).groupBy("product_id").count()
+        known = maybe_among(stored, offered, PAIR).hint("merge")
+        new_pairs = offered.join(known, list(PAIR), "left_anti")
+        if batch in batches and new_pairs.isEmpty():
+            return
+        if incomplete := set(self._pairs.started()) - {*applied, turn + batch}:
+            cut_short = min(incomplete) % _DELIVERY
+            raise InputError(f"batch {cut_short} was cut short and must be applied first")
+
+        gains = self._pairs.write(turn + batch, new_pairs).groupBy("product_id").count()
         changed = gains.join(self.popularity(), "product_id", "left").select(
             "product_id",
             (F.col("count") + F.coalesce("popularity", F.lit(0))).alias("popularity"),
-            F.coalesce("first_batch", F.lit(day)).alias("first_batch"),
-            F.lit(day).alias("last_changed"),
+            F.least("first_batch", F.lit(day)).alias("first_batch"),
+            F.greatest("last_changed", F.lit(day)).alias("last_changed"),
         )
-        self._products.upsert(batch, changed)
+        self._products.upsert(turn + batch, changed)
 
     def pairs(self) -> DataFrame:
         """Return every stored pair once."""

@@ -12,7 +12,14 @@ from reachwise.queries import ongoing_sql, retail_sql
 from reachwise.sources.tables import read_table
 from tests import brute_force as slow
 from tests.brute_force import Points, lattice_points
-from tests.support import Crash, assert_same_rows, crash_before_marking, point_frame, rows_of
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    crash_before_marking,
+    final_plan,
+    point_frame,
+    rows_of,
+)
 
 
 @pytest.mark.parametrize("table", ["pairs", "popularity"])
@@ -35,6 +42,31 @@ def test_a_batch_that_was_cut_short_is_completed(spark, awkward, tmp_path, table
         store.apply(date(2020, 1, 1), batches[0][1])
 
 
+def test_a_batch_that_is_sent_again_adds_what_is_new_in_it(spark, tmp_path):
+    def purchases(*pairs):
+        rows = [(*pair, 1) for pair in pairs]
+        return spark.createDataFrame(rows, "product_id string, customer_id int, quantity int")
+
+    store = PopularityStore(spark, str(tmp_path))
+    winter, spring = date(2025, 1, 1), date(2025, 4, 1)
+    store.apply(winter, purchases(("A", 1)))
+    store.apply(winter, purchases(("A", 1), ("A", 2), ("B", 3)))
+    store.apply(spring, purchases(("A", 2), ("C", 1)))
+    store.apply(winter, purchases(("A", 1), ("C", 4)))
+    expected = [("A", 2, winter, winter), ("B", 1, winter, winter), ("C", 2, winter, spring)]
+    assert sorted(store.popularity().collect()) == expected and store.pairs().count() == 5
+
+
+def test_each_batch_reads_only_its_own_files(spark, awkward):
+    transactions, seen, rows = read_table(spark, awkward.folder, "invoice_lines"), set(), 0
+    for _, batch in quarterly_batches(transactions, "received_on"):
+        assert "PartitionFilters: [isnotnull(_quarter" in final_plan(batch)
+        files = {name for (name,) in batch.select(F.input_file_name()).collect()}
+        assert files and seen.isdisjoint(files)
+        seen, rows = seen | files, rows + spark.read.parquet(*files).count()
+    assert rows == transactions.count()
+
+
 def test_a_replayed_batch_of_points_replaces_its_own_picks(spark, tmp_path):
     points = lattice_points(1, 100)
     days = [date(2025, month, 1) for month in (1, 2, 3)]
