@@ -8,7 +8,7 @@ from reachwise.frames import local_frame, lookup_table
 from reachwise.operators.popularity import distinct_pairs, popularity, top_products
 from reachwise.operators.ranking import first_rows
 from reachwise.points import as_coords
-from reachwise.scratch import checkpoint
+from reachwise.scratch import checkpoint, stage
 from reachwise.settings import limits, task_count
 
 BASKET = ["customer_id", "transaction_id"]
@@ -129,21 +129,28 @@ def customer_points(bought: DataFrame) -> DataFrame:
 def greedy_reach(bought: DataFrame, count: int) -> DataFrame:
     """Choose up to ``count`` products, each bought by the most customers not reached so far.
 
-    Reached customers leave the working table, so each step reads less than the one before.
+    The pairs are stored once. Each step subtracts its newly reached customers from the gains of the
+    products they bought, so only a table of products is written again.
     """
     require_at_least(0, count=count)
-    unreached, choices, reached = distinct_pairs(bought), [], 0
+    pairs, product = stage(distinct_pairs(bought), "pairs"), F.col("product_id")
+    changes, choices, reached = pairs.select(product, F.lit(1).alias("new_buyers")), [], 0
     for place in range(1, count + 1):
-        unreached = checkpoint(unreached)
-        gains = unreached.groupBy("product_id").agg(F.count("*").alias("new_buyers"))
-        best = gains.orderBy(F.desc("new_buyers"), "product_id").first()
+        totals = changes.groupBy(product).agg(F.sum("new_buyers").alias("new_buyers"))
+        gains = checkpoint(totals.where(F.col("new_buyers") > 0))
+        best = gains.orderBy(F.desc("new_buyers"), product).first()
         if best is None:
             break
         reached += best.new_buyers
         choices.append({"place": place, **best.asDict(), "reached_buyers": reached})
-        buyers = unreached.where(F.col("product_id") == best.product_id).select("customer_id")
+        buyers = (
+            pairs.where(product.isin([choice["product_id"] for choice in choices]))
+            .groupBy("customer_id")
+            .agg(F.every(product == best.product_id).alias("is_new"))
+            .where("is_new")
+        )
         if best.new_buyers <= limits(bought.sparkSession).broadcast_rows:
             buyers = F.broadcast(buyers)
-        unreached = unreached.join(buyers, "customer_id", "left_anti")
+        changes = gains.union(pairs.join(buyers, "customer_id", "semi").select(product, F.lit(-1)))
     schema = "place int, product_id string, new_buyers bigint, reached_buyers bigint"
     return local_frame(bought.sparkSession, choices, schema)
