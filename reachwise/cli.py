@@ -1,6 +1,7 @@
 """The command line: ``python -m reachwise <job> ...``."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
@@ -52,8 +53,12 @@ def _load_points(spark: SparkSession, **options) -> str:
 
 def _query(spark: SparkSession, name: str, path: str, output: str) -> str:
     """Run a ready-made query on a folder of tables."""
-    stored = write_table(QUERIES[name](spark, path), f"{output}/{name}")
-    return f"Wrote {stored.count()} rows to {output}/{name}\n"
+    query, options = QUERIES[name], {}
+    if "output" in inspect.signature(query).parameters:
+        options["output"] = f"{output}/{name}-stored"
+    result = write_table(query(spark, path, **options), f"{output}/{name}")
+    also = "".join(f"; whatever else it stores is in {folder}" for folder in options.values())
+    return f"Wrote {result.count()} rows to {output}/{name}{also}\n"
 
 
 def _at_least(minimum: int) -> Callable[[str], int]:

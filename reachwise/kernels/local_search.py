@@ -1,46 +1,51 @@
-"""Planning improvements on a small weighted summary, before they are checked on all points."""
+"""Finding promising improvements cheaply, before they are checked on all points."""
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from reachwise.kernels.neighbours import distance_matrix
+from reachwise.kernels.neighbours import ball_sums, distance_matrix, spatial_order
 
-# Exchanges are proposed for reaching each of these shares of the present radius.
-_TARGET_SHARES = (0.999, 0.97, 0.9, 0.75, 0.5)
+# Each round tries this many of the exchanges that are left, and so rules out most of the others.
+_TRIALS = 32
 
 
-def _trimmed_radius(distances: np.ndarray, weights: np.ndarray, z: int) -> np.ndarray:
-    """Return, for each row of distances, the radius that leaves out at most weight z."""
-    outermost = np.argsort(-distances, axis=1)
-    first_member = (np.cumsum(weights[outermost], axis=1) > z).argmax(axis=1)
-    rows = np.arange(len(distances))
-    return distances[rows, outermost[rows, first_member]]
+class Exchange(NamedTuple):
+    """A newcomer's row and slot, the objective on the witnesses, and how many lie beyond that."""
 
+    row: int
+    bound: float
+    missed: int
+    slot: int
 
-def swap_chain(
-    axes: np.ndarray, weights: np.ndarray, centers: list[int], k: int, z: int
-) -> Iterator[list[int]]:
-    """Yield ever better sets of centers, each one exchange away from the one before."""
-    apart = distance_matrix(axes, axes)
-    radius = _trimmed_radius(apart[centers].min(axis=0, keepdims=True), weights, z)[0]
-    while True:
-        if len(centers) < k:
-            rests = [centers]
-        else:
-            rests = [centers[:slot] + centers[slot + 1 :] for slot in range(len(centers))]
-        without = np.array([apart[rest].min(axis=0, initial=np.inf) for rest in rests])
-        proposals = []
-        for share in _TARGET_SHARES:
-            missed = ((without > share * radius) * weights).astype(np.float32)
-            proposals += enumerate((missed @ (apart <= share * radius)).argmax(axis=1))
-        slots, newcomers = map(list, zip(*proposals))
-        radii = _trimmed_radius(np.minimum(without[slots], apart[newcomers]), weights, z)
-        if not radii.min() < radius:
-            return
-        slot, newcomer = proposals[radii.argmin()]
-        centers, radius = [*rests[slot], int(newcomer)], radii.min()
-        yield centers
+
+def best_exchange(
+    axes: np.ndarray, ids: np.ndarray, witnesses: np.ndarray, gaps: np.ndarray, z: int, below: float
+) -> Exchange | None:
+    """Return the point and slot with the lowest objective on the witnesses, if it is ``below``.
+
+    Ties go to the fewest missed witnesses, then to the lowest id and slot.
+
+    Args:
+        gaps: For each witness and slot, the distance to the centers that stay.
+    """
+
+    def missed(rows: np.ndarray, radius: float) -> np.ndarray:
+        exposed = (gaps > radius).astype(float)
+        return exposed.sum(axis=0) - ball_sums(axes.take(rows, axis=1), witnesses, exposed, radius)
+
+    rows, bound = spatial_order(axes), below
+    while bound > 0 and (better := missed(rows, np.nextafter(bound, 0)) <= z).any():
+        tried, slots = (part[:: len(part) // _TRIALS + 1] for part in np.nonzero(better))
+        reached = distance_matrix(witnesses, axes.take(rows[tried], axis=1))
+        bound = np.sort(np.minimum(gaps[:, slots], reached), axis=0)[-z - 1].min()
+        rows = rows[better.any(axis=1)]
+    if bound == below:
+        return None
+    counts = missed(rows, bound)
+    tied, slots = np.nonzero(counts == counts.min())
+    first = ids[rows[tied]].argmin()
+    return Exchange(int(rows[tied[first]]), float(bound), int(counts.min()), int(slots[first]))
 
 
 def fit_centroids(

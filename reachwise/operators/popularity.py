@@ -4,13 +4,18 @@ Text is compared exactly and sorted by code point. Counting always removes repea
 customer first, so a best seller is spread over all tasks until only partial counts are left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.errors import require_at_least
+from reachwise.frames import schema_of
+from reachwise.kernels.blocks import blocks_of
 from reachwise.operators.ranking import first_rows, number_rows
+from reachwise.settings import limits
 
 ALL_COUNTRIES = "all"
 PAIR = ("product_id", "customer_id")
@@ -52,15 +57,21 @@ def popularity(bought: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pairs.groupBy(*by, "product_id").agg(F.count("*").alias("popularity"))
 
 
-def popularity_in_two_phases(bought: DataFrame, num_parts: int) -> DataFrame:
-    """Count buyers inside disjoint parts of the customer base, then add the partial counts.
+def popularity_in_two_phases(bought: DataFrame) -> DataFrame:
+    """Count each product's pairs in the partitions where they lie, then add the partial counts.
 
-    The result equals :func:`popularity`. Parts come from a hash of the customer rather than from
-    physical partitions, so a retried task counts the same rows again.
+    The result equals :func:`popularity`, and takes as many shuffles.
     """
-    require_at_least(1, num_parts=num_parts)
-    part = F.pmod(F.xxhash64("customer_id"), F.lit(num_parts))
-    partial = popularity(bought.withColumn("part", part), by=["part"])
+    products = distinct_pairs(bought).select("product_id")
+    block_rows = limits(bought.sparkSession).task_rows
+
+    def count_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, block_rows):
+            counted = pc.value_counts(block["product_id"]).flatten()
+            yield pa.record_batch(counted, ["product_id", "popularity"])
+
+    schema = schema_of(products, products.columns, "popularity bigint")
+    partial = products.mapInArrow(count_in_place, schema)
     return partial.groupBy("product_id").agg(F.sum("popularity").alias("popularity"))
 
 

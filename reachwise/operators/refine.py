@@ -1,9 +1,7 @@
-"""Improving given centers: adding more, exchanging them, or letting them move freely."""
+"""Improving given centers: adding more, or letting them move freely."""
 
-from itertools import islice
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +9,13 @@ from pyspark.sql import functions as F
 from reachwise.errors import InputError, require_at_least
 from reachwise.frames import local_frame, schema_of
 from reachwise.functions.geometry import axes
-from reachwise.kernels.blocks import axes_of, with_columns
-from reachwise.kernels.local_search import fit_centroids, swap_chain
+from reachwise.kernels.blocks import axes_of
+from reachwise.kernels.local_search import fit_centroids
 from reachwise.operators import scoring
-from reachwise.operators.coreset import farthest_first
 from reachwise.operators.nearest import nearest_center
 from reachwise.points import dimension_of
 from reachwise.scratch import cached
-
-_PLANNING_POINTS = 1024
+from reachwise.settings import task_count
 
 
 def extend_centers(
@@ -52,60 +48,6 @@ def extend_centers(
     return local_frame(spark, steps, schema_of(points, ["point_id", "coords"], figures))
 
 
-def _bounded(summary: DataFrame) -> DataFrame:
-    """Reduce weighted points to as many as one task can plan on."""
-    return farthest_first(summary, _PLANNING_POINTS).select("point_id", "coords", "weight")
-
-
-class Refinement(NamedTuple):
-    """Centers after exchanges, with the exact objective before and after."""
-
-    centers: DataFrame
-    initial_objective: float
-    objective: float
-    num_swaps: int
-
-
-def swap_centers(
-    points: DataFrame, centers: DataFrame, summary: DataFrame, k: int, z: int, max_swaps: int = 32
-) -> Refinement:
-    """Lower the objective by exchanging one center at a time for another input point.
-
-    A chain of exchanges is planned on a weighted summary. All its stages are then scored exactly
-    in one scan of the points and the best is kept, so the result is never worse than the start.
-
-    Args:
-        centers: At most k rows of ``center_rank``, ``point_id`` and ``coords``.
-        summary: Weighted input points that stand for all points, such as a coreset.
-    """
-    require_at_least(0, max_swaps=max_swaps)
-    schema = schema_of(points, ["point_id", "coords"], "num_swaps int, center_rank int")
-
-    def plan(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("center_rank", "ascending"), ("point_id", "ascending")])
-        start = list(range(block.num_rows - block["center_rank"].null_count))
-        chain = swap_chain(axes_of(block), block["weight"].to_numpy(), start, k, z)
-        stages = [start, *islice(chain, max_swaps)]
-        return pa.concat_tables(
-            with_columns(
-                block.select(["point_id", "coords"]).take(stage),
-                num_swaps=np.full(len(stage), num_swaps, np.int32),
-                center_rank=np.arange(len(stage), dtype=np.int32),
-            )
-            for num_swaps, stage in enumerate(stages)
-        )
-
-    start = centers.select("point_id", "coords", F.lit(0).alias("weight"), "center_rank")
-    pool = start.unionByName(_bounded(summary), allowMissingColumns=True)
-    stages = pool.groupBy().applyInArrow(plan, schema).collect()
-    stages = local_frame(points.sparkSession, (row.asDict() for row in stages), schema)
-    scored = scoring.set_objectives(points, stages, ["num_swaps"], "center_rank", z).collect()
-    objectives = {row.num_swaps: row.objective for row in sorted(scored)}
-    best = min(objectives, key=objectives.get)
-    chosen = stages.where(F.col("num_swaps") == best).select("center_rank", "point_id", "coords")
-    return Refinement(chosen, objectives[0], objectives[best], best)
-
-
 class _Cluster(NamedTuple):
     centroid: tuple[float, ...]
     num_members: int
@@ -149,28 +91,36 @@ def trimmed_kmeans(
 ) -> TrimmedMeans:
     """Fit at most k free centroids that lower the squared distances of all but z points.
 
-    Several starts are tried on a weighted summary. The best one, or the baseline if that is
-    better, is then improved by Lloyd steps over all points until a step would gain no more than
-    ``tolerance`` of the cost.
+    Several starts are tried side by side on the whole of a weighted summary. The best one, or the
+    baseline if that is better, is then improved by Lloyd steps over all points until a step would
+    gain no more than ``tolerance`` of the cost.
 
     Args:
         baseline: The ``coords`` of at most k centers, whose cost the result never exceeds.
-        summary: Weighted points that stand for all points, such as a coreset.
+        summary: Weighted points that stand for all points and fit in a task, such as a coreset.
 
     Returns:
         ``cluster_no`` (in coordinate order), ``coords``, ``num_members`` and ``cost``.
     """
 
-    def best_start(block: pa.Table) -> pa.Table:
-        block = block.sort_by("point_id")
-        problem = (axes_of(block), block["weight"].to_numpy(), k, z)
-        fits = (fit_centroids(*problem, seed) for seed in range(num_starts))
-        return pa.table({"coords": min(fits, key=lambda fit: fit[0])[1].T.tolist()})
+    def try_start(block: pa.Table) -> pa.Table:
+        block, seed = block.sort_by("point_id"), block["seed"][0].as_py()
+        cost, centroids = fit_centroids(axes_of(block), block["weight"].to_numpy(), k, z, seed)
+        return pa.table({"cost": [cost], "seed": [seed], "centroids": [centroids.T.tolist()]})
 
     def positions(centers: DataFrame) -> list[tuple[float, ...]]:
         return [tuple(row.coords) for row in centers.collect()]
 
-    start = _bounded(summary).groupBy().applyInArrow(best_start, "coords array<double>")
+    seed = F.explode(F.sequence(F.lit(0), F.lit(num_starts - 1))).alias("seed")
+    start = (
+        summary.select("point_id", "coords", "weight", seed)
+        .repartitionById(min(num_starts, task_count(points.sparkSession)), "seed")
+        .groupBy("seed")
+        .applyInArrow(try_start, "cost double, seed bigint, centroids array<array<double>>")
+        .orderBy("cost", "seed")
+        .limit(1)
+        .select(F.explode("centroids").alias("coords"))
+    )
     with cached(points.select("point_id", "coords")) as points:
         given = _measure(points, positions(baseline), z)
         if not given:

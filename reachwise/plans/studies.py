@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from reachwise.frames import local_frame
 from reachwise.operators import scoring
 from reachwise.operators.coreset import weighted_coreset
-from reachwise.operators.kcenter import check_budgets, search_coreset, shard_coresets
+from reachwise.operators.kcenter import (
+    check_budgets,
+    kcenter_on_grid,
+    search_coreset,
+    shard_coresets,
+)
 from reachwise.operators.nearest import nearest_in_each_set
+from reachwise.operators.radii import TIGHT_STEP
 from reachwise.plans.kcenter_jobs import figure_fields, run_direct, run_two_round
 from reachwise.scratch import checkpoint
 
@@ -93,3 +99,24 @@ def coreset_quality(points: DataFrame, sizes: Sequence[int], num_shards: int) ->
         F.max("reach").alias("max_error"),
         (F.sum("distance_sum") / F.sum("weight")).alias("mean_error"),
     )
+
+
+def optimality_gap(points: DataFrame, k: int, z: int, num_shards: int, factor: float) -> DataFrame:
+    """Enclose the best objective of any k input points, and compare the two-round one with it.
+
+    ``lower_bound`` is a radius at which the cover of a grid summary fails, which it cannot from the
+    optimum up. ``upper_bound``, at most ``factor`` times that, is the objective of the centers
+    returned. ``gap`` bounds how many times worse than the optimum the two-round centers are. With
+    at most z points there are no rows.
+    """
+    bounds = ("two_round_objective", "upper_bound", "lower_bound", "gap")
+    schema = ", ".join(["point_id bigint", "n bigint", *(f"{name} double" for name in bounds)])
+    if (n := points.count()) <= z:
+        return local_frame(points.sparkSession, [], schema)
+    run, on_grid = run_two_round(points, k, z, num_shards, n), kcenter_on_grid(points, k, z, factor)
+    two_round, lower = run.figures["objective"], on_grid.final_guess / TIGHT_STEP
+    upper = min(two_round, on_grid.objective(points, z))
+    figures = dict(zip(bounds, (two_round, upper, lower, two_round / lower if lower else None)))
+    centers = (run if upper == two_round else on_grid).centers.collect()
+    rows = ({"point_id": center.point_id, "n": n, **figures} for center in centers)
+    return local_frame(points.sparkSession, rows, schema)

@@ -1,6 +1,8 @@
 """Ready-made queries over a folder of tables.
 
 Each is a function of ``(spark, folder)`` that fixes the inputs and parameters of an operator or a
-job. Whatever a query stores goes to a new place in the shared folder. Where a result can be stated
-in SQL, a ``*_sql`` module beside the query does so in DuckDB's dialect, as a cross-check.
+job. A query that stores tables, models, reports or stream state also takes an ``output`` folder,
+and a second call with the same folder continues from what is there. Without one, it uses a new
+place in the shared folder. Where a result can be stated in SQL, a ``*_sql`` module beside the query
+does so in DuckDB's dialect, as a cross-check.
 """

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.operators import affinity, coreset, kcenter, nets, refine, search
+from reachwise.operators import (
+    affinity,
+    coreset,
+    density,
+    exchange,
+    kcenter,
+    nets,
+    refine,
+    search,
+    silhouette,
+)
 from reachwise.plans import studies
 from reachwise.plans.kcenter_jobs import (
     ClusteringRun,
@@ -33,9 +43,10 @@ TRAINING_END = "2025-07-01"
 _GUESSES = ("initial_guess", "final_guess", "num_guesses")
 
 
-def shard_points(spark: SparkSession, folder: str) -> DataFrame:
+def shard_points(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the sensor readings in 16 shards and describe each."""
-    return write_shards(readings(spark, folder), SHARDS, new_folder(spark, "shards"))
+    output = output or new_folder(spark, "shards")
+    return write_shards(readings(spark, folder), SHARDS, output)
 
 
 def collapse_repeated_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,11 +156,12 @@ def kcenter_per_fleet(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cluster_assignments(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_assignments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Cluster the sensor readings and store each with its center, distance and outlier flag."""
+    output = output or new_folder(spark, "assignments")
     points, z = readings(spark, folder), 300
     clustering = kcenter.two_round_kcenter(points, SENSOR_K, z, SHARDS)
-    stored = write_assignments(clustering, points, z, new_folder(spark, "assignments"))
+    stored = write_assignments(clustering, points, z, output)
     return stored.select("point_id", "center_rank", "center_id", "distance", "is_outlier")
 
 
@@ -174,19 +186,23 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def kcenter_holdout_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def kcenter_holdout_scoring(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Learn a model from pickups before July 2025, save it, and flag later ones outside it."""
-    points, path = pickups(spark, folder), new_folder(spark, "model")
+    output = output or new_folder(spark, "holdout")
+    points, path = pickups(spark, folder), f"{output}/model"
     earlier = F.col("picked_ts") < F.lit(TRAINING_END).cast("timestamp_ntz")
     CoverModel.fit(points.where(earlier), K, Z, SHARDS).save(path)
     later = points.where(~earlier).select("point_id", "coords")
     return CoverModel.load(spark, path).score(later).drop("coords")
 
 
-def shard_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def shard_count_sweep(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Cluster the pickups with 8 to 64 shards; the stored report also has the phase times."""
+    output = output or new_folder(spark, "shard-count-sweep")
     runs = studies.shard_count_sweep(pickups(spark, folder), K, Z, [8, 16, 32, 64])
-    report = write_table(runs.coalesce(1), new_folder(spark, "shard-count-sweep"))
+    report = write_table(runs.coalesce(1), f"{output}/report")
     return report.drop("coreset_ms", "search_ms", "scoring_ms")
 
 
@@ -200,16 +216,11 @@ def radius_search_trace(spark: SparkSession, folder: str) -> DataFrame:
     return studies.radius_search_trace(pickups(spark, folder), K, Z, SHARDS, alphas=[0, 1, 2])
 
 
-def _two_round_start(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the two-round centers and the coreset that they came from."""
-    picks = checkpoint(kcenter.shard_coresets(points, K, Z, SHARDS))
-    return kcenter.cluster_coreset(picks, K, Z, SHARDS).centers, picks
-
-
 def center_swap_refinement(spark: SparkSession, folder: str) -> DataFrame:
-    """Lower the objective of the pickups' two-round centers by exchanging them one at a time."""
+    """Exchange the pickups' two-round centers for other pickups until no exchange helps."""
     points = pickups(spark, folder)
-    refined = refine.swap_centers(points, *_two_round_start(points), K, Z)
+    start = kcenter.two_round_kcenter(points, K, Z, SHARDS)
+    refined = exchange.swap_centers(points, start.centers, K, Z)
     return refined.centers.select(
         "center_rank",
         "point_id",
@@ -223,6 +234,28 @@ def center_swap_refinement(spark: SparkSession, folder: str) -> DataFrame:
 def trimmed_kmeans_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Fit 10 free centroids to all but 100 pickups, and compare with the two-round centers."""
     points = pickups(spark, folder)
-    fit = refine.trimmed_kmeans(points, *_two_round_start(points), K, Z)
+    picks = checkpoint(kcenter.shard_coresets(points, K, Z, SHARDS))
+    start = kcenter.cluster_coreset(picks, K, Z, SHARDS)
+    fit = refine.trimmed_kmeans(points, start.centers, picks, K, Z)
     figures = ("num_members", "cost", F.lit(fit.baseline_cost).alias("baseline_cost"))
     return fit.clusters.select("cluster_no", *axis_columns(MAP_DIMENSION), *figures)
+
+
+def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the pickups into noise and connected groups with 6 or more within 0.01875."""
+    return density.density_clusters(pickups(spark, folder), radius=0.01875, min_points=6)
+
+
+def kcenter_optimality_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Bound the best objective for the pickups on both sides, and compare the two-round one."""
+    return studies.optimality_gap(pickups(spark, folder), K, Z, SHARDS, factor=4)
+
+
+def cluster_silhouette(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rate how well each pickup fits its two-round cluster; the stored report has the means."""
+    output = output or new_folder(spark, "silhouette")
+    points = pickups(spark, folder)
+    labelled = kcenter.label_points(kcenter.two_round_kcenter(points, K, Z, SHARDS), points, Z)
+    rated = silhouette.silhouettes(labelled.where(~F.col("is_outlier")), tolerance=0.05)
+    write_table(silhouette.mean_silhouettes(rated), f"{output}/report")
+    return rated

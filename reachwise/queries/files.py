@@ -17,51 +17,60 @@ from reachwise.sources.transactions import audit_transactions, load_transactions
 _SEARCH = ("initial_guess", "final_guess", "num_guesses", "objective")
 
 
-def popularity_top_job(spark: SparkSession, folder: str) -> DataFrame:
+def popularity_top_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Report the five products with the most distinct buyers in the transaction files."""
+    output = output or new_folder(spark, "top")
     path = text_files(spark, folder, "invoice_text")
-    return run_popularity_job(spark, path, new_folder(spark, "top"), num_products=5).table()
+    return run_popularity_job(spark, path, output, num_products=5).table()
 
 
-def popularity_listing_job(spark: SparkSession, folder: str) -> DataFrame:
+def popularity_listing_job(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """List every product bought in Velmora, from the transaction files, in product order."""
-    path, output = text_files(spark, folder, "invoice_text"), new_folder(spark, "listing")
+    output = output or new_folder(spark, "listing")
+    path = text_files(spark, folder, "invoice_text")
     return run_popularity_job(spark, path, output, num_products=0, country="Velmora").table()
 
 
-def direct_kcenter_job(spark: SparkSession, folder: str) -> DataFrame:
+def direct_kcenter_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Choose 10 centers among all points of the location files, ignoring 100 outliers."""
-    path, output = text_files(spark, folder, "location_text"), new_folder(spark, "direct")
+    output = output or new_folder(spark, "direct")
+    path = text_files(spark, folder, "location_text")
     run = run_direct_job(spark, path, output, k=10, z=100, dimension=MAP_DIMENSION)
     return run.table("n", "k", "z", *_SEARCH)
 
 
-def two_round_kcenter_job(spark: SparkSession, folder: str) -> DataFrame:
+def two_round_kcenter_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Choose 9 centers for the sensor files through 16 coresets, ignoring 200 outliers."""
-    path, output = text_files(spark, folder, "sensor_text"), new_folder(spark, "two-round")
+    output = output or new_folder(spark, "two-round")
+    path = text_files(spark, folder, "sensor_text")
     run = run_two_round_job(
         spark, path, output, k=9, z=200, num_shards=16, dimension=SENSOR_DIMENSION
     )
     return run.table("n", "k", "z", "num_shards", *_SEARCH)
 
 
-def direct_vs_two_round(spark: SparkSession, folder: str) -> DataFrame:
+def direct_vs_two_round(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Compare clustering all points of the location files with clustering their coresets."""
-    path, output = text_files(spark, folder, "location_text"), new_folder(spark, "comparison")
+    output = output or new_folder(spark, "comparison")
+    path = text_files(spark, folder, "location_text")
     points = read_points(spark, path, output, MAP_DIMENSION).points
     return studies.direct_vs_two_round(points, k=10, z=100, num_shards=16)
 
 
-def transactions_scan(spark: SparkSession, folder: str) -> DataFrame:
+def transactions_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the transaction files into a typed table, setting unreadable lines aside."""
+    output = output or new_folder(spark, "transactions")
     path = text_files(spark, folder, "invoice_text")
-    return load_transactions(spark, path, new_folder(spark, "transactions"))
+    return load_transactions(spark, path, output)
 
 
-def points_scan(spark: SparkSession, folder: str) -> DataFrame:
+def points_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the sensor files into a table of numbered points, setting other lines aside."""
+    output = output or new_folder(spark, "points")
     path = text_files(spark, folder, "sensor_text")
-    points = load_points(spark, path, new_folder(spark, "points"), SENSOR_DIMENSION)
+    points = load_points(spark, path, output, SENSOR_DIMENSION)
     return points.select("point_id", *axis_columns(SENSOR_DIMENSION))
 
 

@@ -1,11 +1,15 @@
 """The tables of a data folder, in the shapes that the operators take."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.operators import popularity
 from reachwise.points import valid_points, valid_weighted_points
 from reachwise.scratch import new_folder
+from reachwise.sources import files
+from reachwise.sources.stores import FINISHED
 from reachwise.sources.tables import read_table, stream_table
 from reachwise.sources.text import restore_files
 
@@ -60,3 +64,13 @@ def depots(spark: SparkSession, folder: str, plan_no: int | None = None) -> Data
 def text_files(spark: SparkSession, folder: str, name: str) -> str:
     """Restore an archived table of lines as text files, and return their folder."""
     return restore_files(read_table(spark, folder, name), new_folder(spark, name))
+
+
+def lasting_text_files(spark: SparkSession, folder: str, name: str, output: str) -> str:
+    """Like :func:`text_files`, but only once per ``output``, as a stream knows files by path."""
+    marks = files.matching(spark, f"{output}/{name}-*/{FINISHED}")
+    if not marks:
+        path = restore_files(read_table(spark, folder, name), f"{output}/{name}-{uuid.uuid4().hex}")
+        files.write_text(spark, f"{path}/{FINISHED}", "")
+        marks = files.matching(spark, f"{path}/{FINISHED}")
+    return marks[0].removesuffix(f"/{FINISHED}")

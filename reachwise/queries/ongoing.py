@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reachwise.operators import scoring
 from reachwise.operators.kcenter import with_group_objectives
 from reachwise.operators.nearest import nearest_center
+from reachwise.operators.popularity import PAIR
 from reachwise.plans.incremental import CoresetStore, PopularityStore, quarterly_batches
 from reachwise.plans.resume import resume_two_round
 from reachwise.points import valid_points
@@ -14,10 +15,10 @@ from reachwise.queries.inputs import (
     PLAN_IN_USE,
     SENSOR_DIMENSION,
     depots,
+    lasting_text_files,
     pickup_stream,
     pickups,
     readings,
-    text_files,
 )
 from reachwise.scratch import new_folder
 from reachwise.sources.tables import read_table, stream_table
@@ -32,86 +33,111 @@ from reachwise.streaming.retail import (
 )
 
 
-def popularity_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+def popularity_incremental_merge(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Merge the invoice lines into stored tables quarter by quarter, the last quarter twice."""
-    store = PopularityStore(spark, new_folder(spark, "popularity-store"))
-    batches = list(quarterly_batches(read_table(spark, folder, "invoice_lines"), "received_on"))
+    output = output or new_folder(spark, "popularity-store")
+    store = PopularityStore(spark, output)
+    lines = read_table(spark, folder, "invoice_lines").select(*PAIR, "quantity", "received_on")
+    batches = list(quarterly_batches(lines, "received_on"))
     for day, transactions in batches + batches[-1:]:
         store.apply(day, transactions)
     return store.popularity()
 
 
-def coreset_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+def coreset_incremental_merge(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Add each quarter's pickups to a stored coreset and give the centers after each."""
-    store = CoresetStore(spark, new_folder(spark, "coreset-store"), k=10, z=100, num_shards=4)
-    for day, points in quarterly_batches(pickups(spark, folder), "received_on"):
+    output = output or new_folder(spark, "coreset-store")
+    store = CoresetStore(spark, output, k=10, z=100, num_shards=4)
+    arrivals = pickups(spark, folder).select("point_id", "coords", "received_on")
+    for day, points in quarterly_batches(arrivals, "received_on"):
         store.apply(day, points)
     return store.history().select("batch", "center_rank", "point_id", "final_guess", "total_weight")
 
 
-def two_round_resume(spark: SparkSession, folder: str) -> DataFrame:
+def two_round_resume(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Cluster the sensor readings in three sittings: the coresets, the first guess, the rest."""
-    points, run_folder = readings(spark, folder), new_folder(spark, "run")
+    output = output or new_folder(spark, "run")
+    points = readings(spark, folder)
     for max_stages in (1, 1, None):
-        run = resume_two_round(points, run_folder, k=9, z=200, num_shards=16, max_stages=max_stages)
+        run = resume_two_round(points, output, k=9, z=200, num_shards=16, max_stages=max_stages)
     return run.table("initial_guess", "final_guess", "num_guesses", "objective")
 
 
-def stream_transactions_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_transactions_ingest(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Load the transaction files as a stream and describe what was stored for each."""
-    lines = stream_lines(spark, text_files(spark, folder, "invoice_text"))
-    return TransactionIngest(spark, new_folder(spark, "ingest")).catch_up(lines).result()
+    output = output or new_folder(spark, "ingest")
+    lines = stream_lines(spark, lasting_text_files(spark, folder, "invoice_text", output))
+    return TransactionIngest(spark, output).catch_up(lines).result()
 
 
-def stream_distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def stream_distinct_pairs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Maintain every product-customer pair with its first and last purchase time."""
-    job = PairHistory(spark, new_folder(spark, "pairs"))
+    output = output or new_folder(spark, "pairs")
+    job = PairHistory(spark, output)
     return job.catch_up(stream_table(spark, folder, "invoice_lines")).result()
 
 
-def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_products(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep a live ranking of the five products with the most distinct buyers."""
-    job = LiveTopProducts(spark, new_folder(spark, "ranking"), count=5)
+    output = output or new_folder(spark, "ranking")
+    job = LiveTopProducts(spark, output, count=5)
     return job.catch_up(stream_table(spark, folder, "invoice_lines")).result()
 
 
-def stream_daily_popularity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_popularity(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Count each product's buyers per day, setting aside purchases over a week late."""
-    job = DailyPopularity(spark, new_folder(spark, "days"), max_delay_days=7)
+    output = output or new_folder(spark, "days")
+    job = DailyPopularity(spark, output, max_delay_days=7)
     return job.catch_up(stream_table(spark, folder, "invoice_lines")).result()
 
 
-def stream_center_weights(spark: SparkSession, folder: str) -> DataFrame:
+def stream_center_weights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Track the daily load and reach of each depot in use."""
-    job = DailyDepotLoad(depots(spark, folder, PLAN_IN_USE), new_folder(spark, "loads"))
+    output = output or new_folder(spark, "loads")
+    job = DailyDepotLoad(depots(spark, folder, PLAN_IN_USE), output)
     return job.catch_up(pickup_stream(spark, folder)).result()
 
 
-def stream_uncovered_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_uncovered_alerts(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Raise an alert for every pickup farther than 0.25 from all depots in use."""
+    output = output or new_folder(spark, "alerts")
     in_use = depots(spark, folder, PLAN_IN_USE)
-    job = UncoveredAlerts(in_use, new_folder(spark, "alerts"), radius=0.25)
+    job = UncoveredAlerts(in_use, output, radius=0.25)
     return job.catch_up(pickup_stream(spark, folder)).result()
 
 
-def stream_objective(spark: SparkSession, folder: str) -> DataFrame:
+def stream_objective(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each fleet's exact covering radius current, ignoring 100 of its pickups."""
-    job = FleetObjectives(depots(spark, folder, PLAN_IN_USE), new_folder(spark, "fleets"), z=100)
+    output = output or new_folder(spark, "fleets")
+    job = FleetObjectives(depots(spark, folder, PLAN_IN_USE), output, z=100)
     return job.catch_up(pickup_stream(spark, folder)).result()
 
 
-def stream_coreset(spark: SparkSession, folder: str) -> DataFrame:
+def stream_coreset(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Summarise the stream of sensor readings by at most 1,000 weighted representatives."""
+    output = output or new_folder(spark, "coreset")
     points = valid_points(stream_table(spark, folder, "sensor_points"), SENSOR_DIMENSION)
-    job = StreamCoreset(spark, new_folder(spark, "coreset"), capacity=1000)
+    job = StreamCoreset(spark, output, capacity=1000)
     net = job.catch_up(points).result()
     size, reach = net.agg(F.sum("weight")).scalar(), net.agg(F.max("reach")).scalar()
     return net.select("point_id", "weight", size.alias("n"), reach.alias("reach"))
 
 
-def stream_kcenter_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_kcenter_outliers(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Keep 10 centers with 100 outliers current over the pickups, and score the last ones."""
-    output = new_folder(spark, "centers")
+    output = output or new_folder(spark, "centers")
     job = StreamKCenter(spark, output, k=10, z=100, dimension=MAP_DIMENSION, factor=5)
     centers = job.catch_up(pickup_stream(spark, folder)).result()
     assigned = nearest_center(pickups(spark, folder), centers, "center_rank")
@@ -124,9 +150,9 @@ def _by_month(points: DataFrame) -> DataFrame:
     return dated.withColumn("month", F.trunc(F.col("picked_ts").cast("date"), "month"))
 
 
-def stream_window_kcenter(spark: SparkSession, folder: str) -> DataFrame:
+def stream_window_kcenter(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep 10 centers with 10 outliers current for each month of pickups, and score them."""
-    output = new_folder(spark, "monthly-centers")
+    output = output or new_folder(spark, "monthly-centers")
     job = StreamKCenter(
         spark, output, k=10, z=10, dimension=MAP_DIMENSION, factor=6, group="month date"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.operators import affinity, sketches, trends
+from reachwise.operators import affinity, recommendations, sketches, trends
 from reachwise.operators import popularity as buyers
 from reachwise.plans.popularity_jobs import write_country_listings
 from reachwise.queries.inputs import purchases
@@ -60,8 +60,8 @@ def popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def popularity_two_phase(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the distinct buyers of every product by adding up 16 parts of the customer base."""
-    return buyers.popularity_in_two_phases(purchases(spark, folder), num_parts=16)
+    """Count the distinct buyers of every product inside each partition, then add the counts."""
+    return buyers.popularity_in_two_phases(purchases(spark, folder))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +80,10 @@ def popularity_report(spark: SparkSession, folder: str) -> DataFrame:
     return buyers.report_entries(popularity(spark, folder), TOP).select("product_id", "entry")
 
 
-def popularity_by_country(spark: SparkSession, folder: str) -> DataFrame:
+def popularity_by_country(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the full product listing of every country, each in its own folder."""
-    return write_country_listings(purchases(spark, folder), new_folder(spark, "listings"))
+    output = output or new_folder(spark, "listings")
+    return write_country_listings(purchases(spark, folder), output)
 
 
 def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +135,11 @@ def greedy_reach_products(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.greedy_reach(purchases(spark, folder), count=10)
 
 
+def popularity_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer every customer the five most popular products of their country that they lack."""
+    return recommendations.recommend_popular(purchases(spark, folder), TOP, by="country")
+
+
 def approx_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate every product's distinct buyers without building the set of pairs."""
     return sketches.approx_popularity(purchases(spark, folder))
@@ -144,7 +150,8 @@ def approx_pair_count(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_pair_count(purchases(spark, folder), by="country")
 
 
-def buyer_summary_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def buyer_summary_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store monthly sketches of each product's buyers, and estimate quarters from them alone."""
+    output = output or new_folder(spark, "buyers")
     summaries = sketches.monthly_buyer_summaries(purchases(spark, folder))
-    return sketches.roll_up_summaries(write_table(summaries, new_folder(spark, "buyer-summaries")))
+    return sketches.roll_up_summaries(write_table(summaries, f"{output}/summaries"))

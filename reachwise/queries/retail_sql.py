@@ -157,3 +157,17 @@ SELECT product_id, row_number() OVER by_overlap::INT AS place, other_product_id,
 FROM compared
 WINDOW by_overlap AS (PARTITION BY product_id ORDER BY jaccard DESC, other_product_id)
 QUALIFY place <= 10"""
+
+POPULARITY_RECOMMENDATIONS = f"""
+WITH {PURCHASES},
+popular AS (
+    SELECT country, product_id, count(DISTINCT customer_id) AS popularity
+    FROM purchases GROUP BY ALL
+)
+SELECT country, customer_id, product_id, popularity, row_number() OVER (
+    PARTITION BY country, customer_id ORDER BY popularity DESC, product_id
+)::INT AS place
+FROM (SELECT DISTINCT country, customer_id FROM purchases)
+JOIN popular USING (country)
+ANTI JOIN purchases USING (customer_id, product_id)
+QUALIFY place <= 5"""
