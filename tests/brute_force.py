@@ -132,6 +132,40 @@ def two_round(points, k, z, num_shards):
     return search(coreset(points, k + z + 1, num_shards), k, z, alpha=2)
 
 
+def best_exchange(points, centers, k, z):
+    """Return the lowest objective after adding any point, in place of a center if there are k."""
+    apart, best = distances(points.coords, centers), np.inf
+    rests = [np.delete(apart, slot, axis=1) for slot in range(k)] if len(centers) == k else [apart]
+    gaps = [rest.min(axis=1, initial=np.inf) for rest in rests]
+    for newcomers in np.array_split(points.coords, points.size // 200 + 1):
+        reached = distances(newcomers, points.coords)
+        objectives = (np.partition(np.minimum(reached, own), -z - 1)[:, -z - 1] for own in gaps)
+        best = min(best, *map(np.min, objectives))
+    return best
+
+
+def density_clusters(points, radius, min_points):
+    """Return the role and cluster of every point, by flooding from each core point in turn."""
+    apart = (distances(position[None], points.coords)[0] for position in points.coords)
+    near = [(np.flatnonzero(own <= radius), own[own <= radius]) for own in apart]
+    is_core = np.array([len(rows) >= min_points for rows, _ in near])
+    cluster = np.full(points.size, -1)
+    for start in np.flatnonzero(is_core):
+        waiting = [start] if cluster[start] < 0 else []
+        while waiting:
+            rows, _ = near[waiting.pop()]
+            new = rows[is_core[rows] & (cluster[rows] < 0)]
+            cluster[new] = points.ids[start]
+            waiting += new.tolist()
+    result = []
+    for point_id, core, (rows, gaps) in zip(points.ids, is_core, near):
+        rows, gaps = rows[is_core[rows]], gaps[is_core[rows]]
+        role = "core" if core else "border" if len(rows) else "noise"
+        cluster_id = cluster[rows[gaps.argmin()]] if len(rows) else None
+        result.append({"point_id": point_id, "role": role, "cluster_id": cluster_id})
+    return result
+
+
 def figures(guesses):
     return {
         "num_centers": guesses[-1].centers.size,

@@ -95,6 +95,32 @@ def test_a_ready_made_query_is_stored(spark, run, sample, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/top_products")).count() == 5
 
 
+@pytest.mark.parametrize(
+    ("name", "stored", "columns"),
+    [
+        ("shard_points", "shards", {"shard", "coords"}),
+        ("cluster_assignments", "centers", {"center_rank", "coords"}),
+        ("kcenter_holdout_scoring", "model", {"coords", "threshold"}),
+        ("shard_count_sweep", "report", {"coreset_ms", "search_ms", "scoring_ms"}),
+    ],
+)
+def test_a_query_leaves_its_tables_in_the_output(spark, awkward, tmp_path, name, stored, columns):
+    assert main(["query", name, awkward.folder, "--output", str(tmp_path)]) == 0
+    table = spark.read.parquet(f"{tmp_path}/{name}-stored/{stored}")
+    assert table.select(*columns).dropna().count() == table.count() > 0
+
+
+@pytest.mark.parametrize("name", ["stream_transactions_ingest", "two_round_resume"])
+def test_a_second_call_resumes_and_stores_nothing_again(spark, awkward, tmp_path, name):
+    def call():
+        assert main(["query", name, awkward.folder, "--output", str(tmp_path)]) == 0
+        result = sorted(spark.read.parquet(f"{tmp_path}/{name}").collect())
+        return result, sorted((tmp_path / f"{name}-stored").rglob("part-*"))
+
+    first = call()
+    assert all(first) and call() == first
+
+
 def test_the_help_gives_the_purpose_of_every_query(run, capsys):
     with pytest.raises(SystemExit):
         run("query --help", "")

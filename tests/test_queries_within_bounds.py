@@ -127,6 +127,7 @@ def test_swap_refinement(spark, tables):
     assert rows[0]["initial_objective"] == slow.objective(points, start.coords, 100)
     assert rows[0]["objective"] == slow.objective(points, chosen(points, rows).coords, 100)
     assert rows[0]["objective"] < rows[0]["initial_objective"]
+    assert slow.best_exchange(points, chosen(points, rows).coords, 10, 100) >= rows[0]["objective"]
 
 
 def trimmed(points, centroids):

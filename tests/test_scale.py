@@ -8,10 +8,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reachwise import scratch
+from reachwise.frames import maybe_among
+from reachwise.kernels.blocks import first_points_and_positions
 from reachwise.operators import balls, coreset, kcenter, nearest, summaries, tiles
 from reachwise.points import valid_points, with_unit_weight
 from reachwise.queries import clustering, coverage, retail
-from reachwise.settings import Limits, limits
+from reachwise.settings import Limits, limits, task_count
 from tests import brute_force as slow
 from tests.brute_force import lattice_points
 from tests.support import (
@@ -55,6 +57,32 @@ def test_coresets_take_one_shuffle(spark, sample):
     assert shuffles(final_plan(clustering.weighted_coreset(spark, sample.folder))) == 1
 
 
+def test_counting_in_two_phases_takes_two_shuffles(spark, sample):
+    assert shuffles(final_plan(retail.popularity_two_phase(spark, sample.folder))) == 2
+
+
+def test_starting_radii_take_one_scan_that_keeps_few_rows(spark, sample, crowded):
+    assert final_plan(clustering.initial_radius(spark, sample.folder)).count("FileScan") == 1
+    kept = first_points_and_positions(crowded.toArrow(), [], 14)["point_id"].to_pylist()
+    assert kept == [*range(15), 16, 17, 19]
+
+
+def test_a_self_join_of_one_partition_is_spread_over_all_tasks(spark, crowded):
+    with mock.patch.object(balls, "range_sums", wraps=balls.range_sums) as tile_join:
+        balls.ball_weights(crowded.coalesce(1), crowded.coalesce(1), 1)
+    sums = tiles.range_sums(*tile_join.call_args.args)
+    sizes = [size for _, size in sums.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= min(task_count(spark), 8) and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+def test_a_small_batch_filters_stored_rows_without_losing_a_match(spark):
+    stored, batch = spark.range(200_000), spark.range(0, 400_000, 100)
+    passed = maybe_among(stored, batch, ["id"])
+    assert passed.where("id % 100 = 0").count() == 2000 and passed.count() < 2100
+    with set_limits(spark, broadcast_rows=3):
+        assert maybe_among(stored, batch, ["id"]).where("id % 100 = 0").count() == 2000
+
+
 @pytest.fixture
 def crowded(spark):
     """90,000 points on a lattice, a third of them at the origin."""
