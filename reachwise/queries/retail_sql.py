@@ -160,7 +160,7 @@ QUALIFY place <= 10"""
 
 POPULARITY_RECOMMENDATIONS = f"""
 WITH {PURCHASES},
-popular AS (
+by_country AS (
     SELECT country, product_id, count(DISTINCT customer_id) AS popularity
     FROM purchases GROUP BY ALL
 )
@@ -168,6 +168,6 @@ SELECT country, customer_id, product_id, popularity, row_number() OVER (
     PARTITION BY country, customer_id ORDER BY popularity DESC, product_id
 )::INT AS place
 FROM (SELECT DISTINCT country, customer_id FROM purchases)
-JOIN popular USING (country)
+JOIN by_country USING (country)
 ANTI JOIN purchases USING (customer_id, product_id)
 QUALIFY place <= 5"""
