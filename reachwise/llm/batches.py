@@ -18,8 +18,9 @@ _SLICE_BYTES = 4 * 2**20
 def map_values(kernel: Kernel, result_type: str, values: Column) -> Column:
     """Apply a kernel to a column of strings or binaries that has no nulls."""
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in _slices(batch)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(kernel, _slices(batch))
 
     return F.arrow_udf(apply, result_type)(values)
 
