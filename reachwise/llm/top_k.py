@@ -1,6 +1,7 @@
 """Exact top-k inner-product search over quantised vectors, on a bit-sliced index."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ _INDEX = "ids array<bigint>, floors array<bigint>, slices binary"
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _LONGEST = 2**63 - 1
 
+# Cells differ in size, so every task takes several in turn.
+_CELLS_PER_TASK = 4
+
 
 def quantise(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """Return ``vec_id`` and ``vector``, with each ``x`` of ``embedding`` as ``floor(scale * x)``.
@@ -41,7 +45,7 @@ def build_index(vectors: DataFrame, block_values: int = 2**20) -> DataFrame:
     """
     require_at_least(1, block_values=block_values)
 
-    def index(batches):
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, room = [], block_values
         for batch in batches:
             width = max(1, pc.max(pc.list_value_length(batch["vector"])).as_py() or 0)
@@ -64,23 +68,29 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = 40
     Rows with the query's own id are skipped. Shorter vectors count as padded with zeros. Repeated
     rows of the index are separate hits; of queries with the same id, the smallest vector is used.
 
-    Every block of queries meets every block of the index in a task of its own, which returns at
-    most ``k`` rows per query. Nothing is broadcast, so both sides can have any size.
+    Every block of queries meets every block of the index in one cell of a grid, which gives
+    ``k`` rows per query. Nothing is broadcast, so both sides can have any size.
     """
     require_at_least(1, k=k, block_queries=block_queries)
     tasks = task_count(index.sparkSession)
     index = stage(index, "bit-slices")
     queries = stage(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
     columns = max(1, index.count())
-    rows = max(-(-queries.count() // block_queries), -(-tasks // columns))
+    rows = max(-(-queries.count() // block_queries), -(-_CELLS_PER_TASK * tasks // columns))
 
-    def spread(frame: DataFrame, first: Column, count: int, step: int):
+    def in_cells(frame: DataFrame, first: Column, count: int, step: int) -> DataFrame:
         cells = F.sequence(first, first + (count - 1) * step, F.lit(step))
-        return frame.withColumn("cell", F.explode(cells)).repartition(tasks, "cell").groupBy("cell")
-
-    blocks = spread(index, F.pmod(F.xxhash64("ids"), columns), rows, columns)
-    asked = spread(queries, F.pmod(F.xxhash64("vec_id"), rows) * columns, columns, 1)
-    hits = blocks.cogroup(asked).applyInArrow(lambda left, right: _search(left, right, k), _HITS)
+        return frame.withColumn("cell", F.explode(cells))
+
+    blocks = in_cells(index, F.pmod(F.xxhash64("ids"), columns) * rows, rows, 1)
+    asked = in_cells(queries, F.pmod(F.xxhash64("vec_id"), rows), columns, rows)
+    hits = (
+        blocks.unionByName(asked, allowMissingColumns=True)
+        .withColumn("task", (F.col("cell") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "cell")
+        .applyInArrow(lambda cell: _search(cell, k), _HITS)
+    )
     best = first_rows(hits, k, tiebreak="vec_id", highest="score", by=["query_id"])
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
@@ -99,7 +109,8 @@ def _index_row(block: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"ids": [ids], "floors": [floors], "slices": [slices.tobytes()]})
 
 
-def _search(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+def _search(cell: pa.Table, k: int) -> pa.Table:
+    blocks, queries = (cell.filter(cell[name].is_valid()) for name in ("ids", "vec_id"))
     asked, hits = list(zip(queries["vec_id"].to_pylist(), _matrix(queries["vector"]))), []
     for ids, floors, packed in zip(blocks["ids"], blocks["floors"], blocks["slices"]):
         ids, floors = ids.values.to_numpy(), floors.values.to_numpy()
