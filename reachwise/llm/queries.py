@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.frames import lookup_table
 from reachwise.llm import line_dedup, near_dedup, packing, quality, top_k
 from reachwise.llm.bpe import ByteLevelBpe
 from reachwise.llm.license_notices import common_notices
@@ -12,6 +11,7 @@ from reachwise.llm.merges import ID_TYPE
 from reachwise.llm.tokens import tokenizer_path
 from reachwise.llm.url_filter import ALLOW, BLOCK, Listing, filter_urls, tokens_of
 from reachwise.llm.url_rules import mine_rules
+from reachwise.scratch import stage
 
 # The grades of a document: junk, sound but toxic, and clean.
 JUNK, TOXIC, CLEAN = range(3)
@@ -93,7 +93,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """
     pages = table(spark, folder, "pages").select("page_id", "url")
     by_page = ratings(spark, folder).groupBy(F.col("doc_id").alias("page_id"))
-    labels = lookup_table(by_page.agg((F.min("grade") < CLEAN).alias("unwanted")))
+    labels = stage(by_page.agg((F.min("grade") < CLEAN).alias("unwanted")), "page-labels")
     examples = pages.join(labels, "page_id").withColumn("tokens", tokens_of(F.col("url")))
     judged = filter_urls(pages, mine_rules(examples), SITE_LISTINGS)
     mined = F.array_join("mined_rule.tokens", " ").alias("mined_rule"), "mined_rule.confidence"
