@@ -60,6 +60,19 @@ class ByteLevelBpe:
         codec, ids = self._codec, F.coalesce(ids, F.lit(b""))
         return batches.map_values(lambda values: codec().decode(values), "string", ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Return the ``ids`` of each text and the ``text`` that they decode to.
+
+        This takes one Python worker per task, where :meth:`encode` and :meth:`decode` take two.
+        """
+        codec = self._codec
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = codec().encode(texts)
+            return pa.StructArray.from_arrays([ids, codec().decode(ids)], ["ids", "text"])
+
+        return batches.map_texts(there_and_back, "ids binary, text string", text)
+
 
 class Codec:
     """The tables of a byte-level tokenizer, applied to Arrow arrays inside a task."""

@@ -104,11 +104,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and its decoded text."""
     codec = ByteLevelBpe(spark, tokenizer_path(BYTE_LEVEL_TOKENIZER))
     documents = table(spark, folder, "documents")
-    return documents.select("doc_id", codec.encode(F.col("text")).alias("ids")).select(
+    return documents.select("doc_id", codec.round_trip(F.col("text")).alias("trip")).select(
         "doc_id",
-        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.length("trip.ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.text", 256).alias("decoded_sha256"),
     )
 
 
