@@ -1,5 +1,6 @@
 """Cumulative-link regression: ``P(grade >= g) = sigmoid(score - thresholds[g - 1])``."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -8,9 +9,12 @@ _STEPS = 300
 _STEP_SIZE = 0.3
 _L1_PENALTY = 1.0
 _L2_PENALTY = 0.002
+_ENTRIES_AT_ONCE = 2**18
 
-# A feature gets a weight only if its correlation with the grade is this many standard errors.
+# A feature gets a weight only if its correlation with the grade is this many standard errors:
+# among all examples, or among those of two adjacent grades.
 _MIN_SIGNIFICANCE = 3.5
+_MIN_ADJACENT_SIGNIFICANCE = 4.8
 
 
 class SparseRows(NamedTuple):
@@ -26,8 +30,12 @@ class SparseRows(NamedTuple):
         return np.bincount(self.row, weights[self.column] * self.value, self.count)
 
     def transposed_times(self, factors: np.ndarray, columns: int) -> np.ndarray:
-        """Return the weighted sum of each column."""
-        return np.bincount(self.column, factors[self.row] * self.value, columns)
+        """Return the weighted sum of each column, without large temporary arrays."""
+        sums = np.zeros(columns)
+        for start in range(0, len(self.row), _ENTRIES_AT_ONCE):
+            row, column, value = (part[start : start + _ENTRIES_AT_ONCE] for part in self[1:])
+            sums += np.bincount(column, factors[row] * value, columns)
+        return sums
 
 
 def fit(
@@ -82,7 +90,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _significant(features: SparseRows, grades: np.ndarray, num_features: int) -> np.ndarray:
-    total = np.bincount(features.column, features.value, num_features)
-    spread = np.bincount(features.column, features.value**2, num_features) - total**2 / len(grades)
-    covariance = features.transposed_times(grades - grades.mean(), num_features)
-    return covariance**2 > _MIN_SIGNIFICANCE**2 * spread * grades.var() + 1e-9
+    squares = features._replace(value=features.value**2)
+
+    def correlated(rows: np.ndarray, standard_errors: float) -> np.ndarray:
+        total = features.transposed_times(rows, num_features)
+        spread = squares.transposed_times(rows, num_features) - total**2 / rows.sum()
+        covariance = features.transposed_times(rows * (grades - grades[rows].mean()), num_features)
+        return covariance**2 > standard_errors**2 * spread * grades[rows].var() + 1e-9
+
+    chosen = correlated(np.ones(len(grades), bool), _MIN_SIGNIFICANCE)
+    for adjacent in pairwise(np.unique(grades)):
+        chosen |= correlated(np.isin(grades, adjacent), _MIN_ADJACENT_SIGNIFICANCE)
+    return chosen

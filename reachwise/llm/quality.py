@@ -6,12 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachwise.errors import InputError, require_at_least
 from reachwise.llm import ordinal
-from reachwise.llm.batches import bytes_of, list_array, map_texts, offsets_of, owners_of
+from reachwise.llm.batches import bytes_of, list_array, map_texts, owners_of
 from reachwise.llm.words import extend, hash_strings, shingle_sets, split_words
 from reachwise.scratch import checkpoint
 
@@ -20,6 +20,7 @@ NUM_FEATURES = 2**20
 # The first features describe a text's form, and hashed words share the rest.
 _FORM_FEATURES = 2**12
 _REPETITION_WIDTHS = (1, 3)
+_STEM_LETTERS = 5
 
 # Shares lie between 0 and 1. This lets one outweigh a few words at the same penalty.
 _SHARE_SCALE = 4.0
@@ -53,7 +54,11 @@ class QualityModel:
 
 
 def train_quality_model(
-    documents: DataFrame, ratings: DataFrame, top_grade: int, max_examples: int = 10_000
+    documents: DataFrame,
+    ratings: DataFrame,
+    top_grade: int,
+    max_examples: int = 10_000,
+    max_entries: int = 8_000_000,
 ) -> QualityModel:
     """Fit a model to a sample of the rated documents.
 
@@ -62,35 +67,38 @@ def train_quality_model(
             ratings of unknown documents are ignored. Of several ratings, the lowest counts.
         max_examples: The bound on the sample, which is drawn by a hash of the id and is the only
             data held in one place. Documents without words are left out of it.
+        max_entries: The bound on the features of all examples together. If documents are very
+            long, the sample ends earlier; no text is cut.
 
     Without any example, the model gives every text with words the top grade.
     """
-    require_at_least(1, top_grade=top_grade, max_examples=max_examples)
-    draw = F.xxhash64("doc_id")
+    require_at_least(1, top_grade=top_grade, max_examples=max_examples, max_entries=max_entries)
+    draw = F.xxhash64("doc_id"), "doc_id"
     sample = (
         ratings.where(F.col("grade").between(0, top_grade))
         .groupBy("doc_id")
         .agg(F.min("grade").cast("int").alias("grade"))
         .join(documents.select("doc_id").distinct(), "doc_id")
-        .orderBy(draw, "doc_id")
+        .orderBy(*draw)
         .limit(max_examples)
     )
     features = map_texts(_feature_lists, "columns array<int>, values array<float>", F.col("text"))
-    examples = (
+    described = checkpoint(
         documents.select("doc_id", "text")
         .join(F.broadcast(checkpoint(sample)), "doc_id")
         .groupBy("doc_id", "grade")
         .agg(F.max("text").alias("text"))
         .select("doc_id", "grade", features.alias("features"))
         .select("doc_id", "grade", "features.*")
-        .toArrow()
-        .filter(pc.list_value_length(pc.field("columns")) > 0)
-        .sort_by("doc_id")
     )
+    sizes = described.select("doc_id", F.size("columns").alias("size")).where(F.col("size") > 0)
+    so_far = sizes.withColumn("entries", F.sum("size").over(Window.orderBy(*draw)))
+    fitting = F.broadcast(so_far.where(F.col("entries") <= max_entries))
+    examples = described.join(fitting, "doc_id", "semi").toArrow().sort_by("doc_id")
     if not examples.num_rows:
         certain = tuple(float(grade - top_grade - 20) for grade in range(top_grade))
         return QualityModel(np.zeros(NUM_FEATURES, np.float32), certain)
-    rows = owners_of(offsets_of(pc.list_value_length(examples["columns"]).to_numpy()))
+    rows = np.arange(len(examples), dtype=np.int32).repeat(pc.list_value_length(examples["values"]))
     entries = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
     matrix = ordinal.SparseRows(examples.num_rows, rows, *entries)
     weights, thresholds = ordinal.fit(matrix, examples["grade"].to_numpy(), NUM_FEATURES, top_grade)
@@ -127,22 +135,25 @@ def select_documents(
 
 
 def text_features(texts: pa.Array) -> ordinal.SparseRows:
-    """Describe texts by the words they hold, the share of each word shape, and their repetition."""
-    words = split_words(texts)
-    counts, owner = np.diff(words.offsets), owners_of(words.offsets)
-    stems = hash_strings(pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation)))
-    reserved = len(_REPETITION_WIDTHS)
-    stem_columns = _FORM_FEATURES + stems % (NUM_FEATURES - _FORM_FEATURES)
-    shape_columns = reserved + _shapes(words.vocabulary) % (_FORM_FEATURES - reserved)
-    by_word = (columns.view(np.int64)[words.codes] for columns in (stem_columns, shape_columns))
-    cells = [owner * NUM_FEATURES + columns for columns in by_word]
+    """Describe texts by the words they hold, the share of each word shape, and their repetition.
+
+    The beginnings of words count as well, so what is learned carries over to other endings.
+    """
+    words, reserved = split_words(texts), len(_REPETITION_WIDTHS)
+    counts, row_starts = np.diff(words.offsets), owners_of(words.offsets) * NUM_FEATURES
+    plain = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation))
+    stems = pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS).dictionary_encode()
+    hashes, stem_hashes = hash_strings(plain), hash_strings(stems.dictionary)[stems.indices]
+    by_word = [reserved + _shapes(words.vocabulary) % (_FORM_FEATURES - reserved)]
+    by_word += [_FORM_FEATURES + h % (NUM_FEATURES - _FORM_FEATURES) for h in (hashes, stem_hashes)]
+    cells = [row_starts + columns.view(np.int64)[words.codes] for columns in by_word]
     cells += [np.flatnonzero(counts) * NUM_FEATURES + column for column in range(reserved)]
     cells, occurrences = np.unique(np.concatenate(cells), return_counts=True)
     row, column = np.divmod(cells, NUM_FEATURES)
 
     share = occurrences / counts[row]
     for number, width in enumerate(_REPETITION_WIDTHS):
-        distinct = np.diff(shingle_sets(stems[words.codes], words.offsets, width).offsets)
+        distinct = np.diff(shingle_sets(hashes[words.codes], words.offsets, width).offsets)
         share[column == number] = (1 - distinct / np.maximum(counts - width + 1, 1))[counts > 0]
     value = np.where(column < _FORM_FEATURES, _SHARE_SCALE * share, 1).astype(np.float32)
     return ordinal.SparseRows(len(texts), row, column.astype(np.int32), value)

@@ -1,6 +1,7 @@
 """The quality classifier: its likelihood, its held-out accuracy and its odd cases."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,12 @@ def test_the_model_does_not_depend_on_the_layout(spark):
         for parts in (1, 7)
     )
     assert first.thresholds == second.thresholds and np.array_equal(first.weights, second.weights)
+
+
+def test_the_sample_ends_where_its_features_reach_their_bound(spark):
+    corpus = documents(spark, [(n, "good one" if n % 2 else "poor one") for n in range(200)])
+    ratings = table(spark, RATINGS, [(number, number % 2) for number in range(200)])
+    per_text = len(quality.text_features(pa.array(["good one"])).row)
+    by_entries = quality.train_quality_model(corpus, ratings, 1, max_entries=50 * per_text)
+    by_examples = quality.train_quality_model(corpus, ratings, 1, max_examples=50)
+    assert by_entries.weights.any() and np.array_equal(by_entries.weights, by_examples.weights)
