@@ -49,7 +49,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, listings: Sequence[Listing]
 
     The longest listing that fits decides. Otherwise a URL is blocked if it matches any of the
     ``rules`` that ``url_rules.mine_rules`` found on :func:`tokens_of`, and allowed if not. A null
-    URL or one without ``://`` has an empty host and path, and is allowed.
+    URL or one without ``://`` has an empty host and path, and is allowed. Listings become part of
+    the plan, which suits a hand-kept list; the rules may be a table of any size.
 
     Returns:
         Every row, repeated or not, with these columns added or replaced: ``host``, ``path``,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.errors import InputError, require_at_least
-from reachwise.frames import local_frame, lookup_table
+from reachwise.frames import local_frame, lookup_table, union_all
 from reachwise.scratch import stage
 
 RULES = "tokens array<string>, support bigint, confidence double"
@@ -22,7 +22,7 @@ def mine_rules(
     min_count: int = 5,
     min_confidence: float = 0.8,
     max_tokens: int = 3,
-    basket_tokens: int = 8,
+    basket_tokens: int = 10,
 ) -> DataFrame:
     """Return the rules "a URL with all these ``tokens`` is unwanted", with their figures.
 
@@ -32,11 +32,12 @@ def mine_rules(
         min_count: The same as a number, which matters when there are few examples.
         min_confidence: The share of the examples with the tokens that must be unwanted.
         max_tokens: The longest combination.
-        basket_tokens: FP-growth lists every subset of a frequent basket, so a URL offers it only
-            this many of its most telling tokens. Each rule found is then counted on all tokens of
-            all examples.
+        basket_tokens: FP-growth lists every subset of a frequent basket, so a URL with more
+            frequent tokens than this proposes its short combinations directly. All proposals are
+            then counted on all examples, so this changes no result.
 
-    A rule is left out if a shorter one already covers it. Its tokens are listed rarest first.
+    A rule is left out if a shorter one already covers it. Of tokens that occur in exactly the same
+    examples, only the first is used. A rule lists its tokens rarest first.
     """
     require_at_least(1, min_count=min_count, max_tokens=max_tokens, basket_tokens=basket_tokens)
     if not (0 < min_support <= 1 and 0 < min_confidence <= 1):
@@ -49,21 +50,31 @@ def mine_rules(
         return local_frame(examples.sparkSession, [], RULES)
 
     held = examples.select("row", "unwanted", F.explode("tokens").alias("token"))
-    frequent = lookup_table(_figures(held, "token").where(F.col("support") >= needed))
-    baskets = stage(_baskets(held.join(frequent, "token"), basket_tokens), "url-baskets")
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed))
-    found = miner.setMinConfidence(min_confidence).fit(baskets).associationRules
-    predicts = (F.col("consequent")[0] == _UNWANTED) & (F.size("antecedent") <= max_tokens)
-    proposed = (
-        found.where(predicts)
-        .select("antecedent", F.explode("antecedent").alias("token"))
+    frequent = lookup_table(_frequent_tokens(held, needed))
+    rarest_first = F.sort_array(F.collect_list(F.struct("seen", "token")))["token"].alias("tokens")
+    baskets = held.join(frequent, "token").groupBy("row", "unwanted").agg(rarest_first)
+    baskets, is_small = stage(baskets, "url-baskets"), F.size("tokens") <= basket_tokens
+    proposed = _grow(baskets.where(is_small), needed, min_confidence).union(
+        _combinations(baskets.where(~is_small & F.col("unwanted")), max_tokens)
+    )
+    candidates = (
+        proposed.where(F.size("items") <= max_tokens)
+        .select(F.sort_array("items").alias("items"))
+        .distinct()
+        .select("items", F.explode("items").alias("token"))
         .join(frequent, "token")
-        .groupBy("antecedent")
-        .agg(F.sort_array(F.collect_list(F.struct("seen", "token")))["token"].alias("tokens"))
+        .groupBy("items")
+        .agg(rarest_first)
+        .drop("items")
+    )
+    support = F.sum(F.when(F.col("unwanted"), F.col("count")))
+    counted = (
+        matching_rules(baskets.groupBy("tokens", "unwanted").count(), candidates)
+        .groupBy("rule.tokens")
+        .agg(support.alias("support"), (support / F.sum("count")).alias("confidence"))
+        .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
     )
-    fitting = matching_rules(examples, proposed.select("tokens"))
-    counted = _figures(fitting.select("rule.tokens", "unwanted"), "tokens").drop("seen")
-    rules = stage(counted.where(F.col("confidence") >= min_confidence), "url-rules")
+    rules = stage(counted, "url-rules")
     covered = matching_rules(rules, rules).where(F.size("rule.tokens") < F.size("tokens"))
     return rules.join(covered.select("tokens"), "tokens", "anti")
 
@@ -79,14 +90,32 @@ def matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return probes.where(F.size(F.array_except("rule.tokens", "tokens")) == 0).drop("token")
 
 
-def _figures(rows: DataFrame, key: str) -> DataFrame:
-    support, seen = F.count_if("unwanted"), F.count("*")
-    figures = support.alias("support"), (support / seen).alias("confidence"), seen.alias("seen")
-    return rows.groupBy(key).agg(*figures)
+def _frequent_tokens(held: DataFrame, needed: int) -> DataFrame:
+    """Return each ``token`` with enough support, and in how many examples it is ``seen``."""
+    figures = F.count("*").alias("seen"), F.bit_xor(F.xxhash64("row")).alias("rows_digest")
+    tokens = held.groupBy("token").agg(F.count_if("unwanted").alias("support"), *figures)
+    twins = tokens.where(F.col("support") >= needed).groupBy("seen", "rows_digest")
+    return twins.agg(F.min("token").alias("token")).drop("rows_digest")
 
 
-def _baskets(held: DataFrame, size: int) -> DataFrame:
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
+def _grow(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """Return the ``items`` from which FP-growth concludes that a basket is unwanted."""
     label = F.when(F.col("unwanted"), F.lit([_UNWANTED])).otherwise(F.array())
-    items = F.concat(F.slice(ranked["token"], 1, size), label)
-    return held.groupBy("row", "unwanted").agg(items.alias("items")).select("items")
+    share = (needed - 0.5) / max(baskets.count(), needed)
+    model = FPGrowth(minSupport=share, minConfidence=min_confidence).fit(
+        baskets.select(F.concat("tokens", label).alias("items"))
+    )
+    rules = model.associationRules.where(F.col("consequent")[0] == _UNWANTED)
+    return rules.select(F.col("antecedent").alias("items"))
+
+
+def _combinations(baskets: DataFrame, longest: int) -> DataFrame:
+    """Return every choice of up to ``longest`` ``items`` from each distinct basket."""
+    no_items = F.array().cast("array<string>").alias("items")
+    levels = [baskets.select("tokens", no_items).distinct()]
+    for _ in range(longest):
+        extended = levels[-1].select("*", F.posexplode("tokens").alias("index", "token"))
+        earlier = F.slice("tokens", F.lit(1), F.col("index")).alias("tokens")
+        items = F.array_append("items", F.col("token")).alias("items")
+        levels.append(extended.select(earlier, items))
+    return union_all(levels[1:]).select("items")

@@ -57,9 +57,10 @@ def test_mined_rules_judge_held_out_urls(spark, any_plan):
     assert tuples(judged, "url", F.col("verdict") == "block") == in_order(unseen)
 
 
-def test_rules_are_the_shortest_that_are_frequent_and_confident(spark):
+@pytest.mark.parametrize("basket_tokens", [10, 3])
+def test_rules_are_the_shortest_that_are_frequent_and_confident(spark, basket_tokens):
     draw = random.Random(2)
-    baskets = [frozenset(draw.sample("abcdefg", 4)) for _ in range(300)]
+    baskets = [frozenset(draw.sample("abcdefg", draw.randint(2, 5))) for _ in range(300)]
     rows = [(basket, draw.random() < len(basket & {*"abc"}) / 3) for basket in baskets]
     good = {}
     for tokens in (frozenset(c) for size in (1, 2, 3) for c in combinations("abcdefg", size)):
@@ -69,7 +70,7 @@ def test_rules_are_the_shortest_that_are_frequent_and_confident(spark):
     shortest = {tokens: good[tokens] for tokens in good if not any(t < tokens for t in good)}
     listed = [(sorted(basket), unwanted) for basket, unwanted in rows]
     labelled = table(spark, "tokens array<string>, unwanted boolean", listed)
-    rules = mine_rules(labelled, min_support=0.04, min_confidence=0.7).collect()
+    rules = mine_rules(labelled, 0.04, min_confidence=0.7, basket_tokens=basket_tokens).collect()
     assert {frozenset(row.tokens): (row.support, row.confidence) for row in rules} == shortest != {}
 
 
