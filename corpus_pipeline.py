@@ -5,12 +5,15 @@ but the last return the columns of ``docs``, whatever further columns it has. An
 empty, and rows with null or repeated ids pass through like any others.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachwise.llm import line_dedup, near_dedup, quality, queries
+from reachwise.llm import line_dedup, near_dedup, packing, quality, queries
 from reachwise.llm.expressions import spare_name
 from reachwise.scratch import stage
+from reachwise.session import build_session
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds the documents and their labels")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    pieces = run(build_session("corpus-pipeline"), options.tables)
+    packing.assemble_sequences(pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
