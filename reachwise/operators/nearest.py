@@ -5,7 +5,7 @@ centers become part of a JVM expression, a bounded number are broadcast, and any
 joined tile by tile. Only the last plan shuffles the points.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ _INLINE_COORDINATES = 80
 _INDEXED_CENTERS = 256
 _BLOCK_ROWS = 262_144
 
+Condense = Callable[[pa.Table], pa.Table]
+
 
 def nearest_center(
     points: DataFrame, centers: DataFrame, center_id: str = "center_id", runner_up: bool = False
@@ -98,7 +100,7 @@ def _match_broadcast(
     set_keys: StructType,
     center_id: str,
     runner_up: bool = False,
-    farthest: int | None = None,
+    condense: Condense | None = None,
 ) -> DataFrame:
     """Match broadcast centers. With ``set_keys``, give a row per set, without ``coords``."""
     spark, keys = points.sparkSession, set_keys.names
@@ -122,9 +124,7 @@ def _match_broadcast(
                 added = {key: pa.repeat(part[key][0], block.num_rows) for key in keys}
                 added |= zip([center_id, "distance", "runner_up"], found.columns().values())
                 result = with_columns(block.drop_columns("coords") if keys else block, **added)
-                if farthest is not None and farthest < block.num_rows:
-                    result = result.take(np.argpartition(-found.distance, farthest)[:farthest])
-                yield from result.to_batches()
+                yield from (condense(result) if condense else result).to_batches()
 
     kept = [field for field in points.schema if field.name != "coords" or not keys]
     results = f"`{center_id}` bigint, distance double" + ", runner_up double" * runner_up
@@ -158,7 +158,7 @@ def nearest_in_each_set(
     centers: DataFrame,
     sets: Sequence[str],
     center_id: str = "center_id",
-    farthest: int | None = None,
+    condense: Condense | None = None,
 ) -> DataFrame:
     """Match every point with its nearest center in each of several alternative sets of centers.
 
@@ -168,14 +168,14 @@ def nearest_in_each_set(
 
     Args:
         sets: The columns of ``centers`` that tell the sets apart.
-        farthest: If given, the caller needs only this many of each set's largest distances, and
-            rows that cannot be among them may be left out.
+        condense: Shrinks a block of one set's matches to what the caller needs, such as
+            :func:`only_farthest` or :func:`only_totals`. A plan may or may not apply it.
     """
     limit = limits(points.sparkSession, dimension_of(points, centers)).broadcast_rows
     centers = centers.select(*sets, center_id, "coords")
     if (few := fetch_if_small(centers, limit)) is not None:
         keys = schema_of(centers, sets)
-        matched = _match_broadcast(points, few, keys, center_id, farthest=farthest)
+        matched = _match_broadcast(points, few, keys, center_id, condense=condense)
     else:
         numbered = number_rows(centers.select(*sets).distinct(), sets)
         numbered = lookup_table(numbered.withColumnRenamed("place", "group"))
@@ -186,6 +186,29 @@ def nearest_in_each_set(
     return matched.withColumn(center_id, F.col(center_id).cast(centers.schema[center_id].dataType))
 
 
+def only_farthest(count: int) -> Condense:
+    """Keep the ``count`` matches with the largest distances."""
+
+    def condense(matches: pa.Table) -> pa.Table:
+        kept = min(count, matches.num_rows)
+        return matches.take(np.argpartition(-matches["distance"].to_numpy(), kept - 1)[:kept])
+
+    return condense
+
+
+def only_totals(center_id: str, radii: Sequence[float] = ()) -> Condense:
+    """Give the whole ``weight`` of a center's matches between the same ``radii`` to one of them."""
+
+    def condense(matches: pa.Table) -> pa.Table:
+        band = np.searchsorted(sorted(radii), matches["distance"].to_numpy())
+        numbered = with_columns(matches, band=band, row=np.arange(matches.num_rows))
+        groups = numbered.group_by([center_id, "band"], use_threads=False)
+        totals = groups.aggregate([("row", "min"), ("weight", "sum")])
+        return with_columns(matches.take(totals["row_min"]), weight=totals["weight_sum"])
+
+    return condense
+
+
 def distance_to_own_centers(
     points: DataFrame, centers: DataFrame, by: Sequence[str], max_centers: int
 ) -> DataFrame:

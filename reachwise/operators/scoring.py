@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from reachwise.errors import require_at_least
 from reachwise.frames import join_groups, local_frame
-from reachwise.operators.nearest import nearest_center, nearest_in_each_set
+from reachwise.operators.nearest import (
+    nearest_center,
+    nearest_in_each_set,
+    only_farthest,
+    only_totals,
+)
 from reachwise.operators.ranking import first_rows, values_at_places
+from reachwise.points import with_unit_weight
 from reachwise.scratch import cached, checkpoint
 from reachwise.settings import limits
 
@@ -71,7 +77,7 @@ def set_objectives(
 ) -> DataFrame:
     """Return ``num_centers`` and ``objective`` (null up to z points) for each set of centers."""
     points = points.select("point_id", "coords")
-    assigned = nearest_in_each_set(points, centers, sets, center_id, farthest=z + 1)
+    assigned = nearest_in_each_set(points, centers, sets, center_id, only_farthest(z + 1))
     sizes = centers.groupBy(*sets).agg(F.count("*").cast("int").alias("num_centers"))
     return join_groups(sizes, group_objectives(assigned, z, sets), sets, "left")
 
@@ -84,7 +90,7 @@ def weighted_objectives(
     Every point that matters weighs at least 1, so the answer is among the z+1 farthest.
     """
     weighty = points.where(F.col("weight") > 0).select("point_id", "coords", "weight")
-    assigned = nearest_in_each_set(weighty, centers, sets, center_id, farthest=z + 1)
+    assigned = nearest_in_each_set(weighty, centers, sets, center_id, only_farthest(z + 1))
     from_outside = Window.partitionBy(*sets).orderBy(F.desc("distance"))
     found = (
         farthest_points(assigned, z, sets)
@@ -137,13 +143,13 @@ def center_weights(
     points: DataFrame, centers: DataFrame, center_id: str = "center_id", sets: Sequence[str] = ()
 ) -> DataFrame:
     """Count the points nearest to each center of each set; a center that attracts none gets 0."""
-    points, keys = points.select("point_id", "coords"), [center_id, *sets]
+    points, keys = with_unit_weight(points.select("point_id", "coords")), [center_id, *sets]
     if sets:
-        assigned = nearest_in_each_set(points, centers, sets, center_id)
+        assigned = nearest_in_each_set(points, centers, sets, center_id, only_totals(center_id))
     else:
         assigned = nearest_center(points, centers, center_id)
-    counted = join_groups(centers.select(*keys), assigned.groupBy(*keys).count(), keys, "left")
-    return counted.select(*keys, F.coalesce("count", F.lit(0)).alias("weight"))
+    totals = assigned.groupBy(*keys).agg(F.sum("weight").alias("weight"))
+    return join_groups(centers.select(*keys), totals, keys, "left").fillna(0, ["weight"])
 
 
 def uncovered_points(
@@ -163,9 +169,9 @@ def uncovered_weight(
     z: int,
 ) -> DataFrame:
     """Return the weight that each set leaves uncovered at each radius, and whether it fits z."""
-    points = points.select("point_id", "coords", "weight")
+    points = points.select("point_id", "coords", F.col("weight").cast("long"))
     outside = [F.sum(F.when(F.col("distance") > radius, F.col("weight"))) for radius in radii]
-    assigned = nearest_in_each_set(points, centers, sets, center_id)
+    assigned = nearest_in_each_set(points, centers, sets, center_id, only_totals(center_id, radii))
     totals = assigned.groupBy(*sets).agg(F.array(*outside).alias("outside"))
     weight = F.coalesce(F.get("outside", F.col("position")), F.lit(0))
     return (
