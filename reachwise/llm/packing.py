@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.errors import require_at_least
@@ -117,7 +117,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _shuffle_tasks(spark) -> int:
+def _shuffle_tasks(spark: SparkSession) -> int:
     return max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
