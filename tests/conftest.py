@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
+            # Checksum files and TCP to the Python workers only slow tiny jobs down.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.python.unix.domain.socket.enabled": "true",
             # Local times must come out the same in any time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
