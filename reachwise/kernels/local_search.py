@@ -6,7 +6,7 @@ import numpy as np
 
 from reachwise.kernels.neighbours import ball_sums, distance_matrix, spatial_order
 
-# Each round tries this many of the exchanges that are left, and so rules out most of the others.
+# Each step tries this many of the exchanges that are left, and so rules out most of the others.
 _TRIALS = 32
 
 

@@ -16,7 +16,7 @@ EDGES = "a bigint, b bigint"
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return every ``node`` with an edge to another, and one node of its ``component``.
 
-    Each round merges every node into the neighbour that ranks first in a fresh random order, which
+    Each pass merges every node into the neighbour that ranks first in a fresh random order, which
     shrinks any graph by a constant factor. The choice is a partial aggregation, so nodes of any
     degree are safe. Once at most ``task_rows`` edges are left, a task finishes them.
     """

@@ -14,7 +14,7 @@ from reachwise.operators.kcenter import (
     search_coreset,
     shard_coresets,
 )
-from reachwise.operators.nearest import nearest_in_each_set
+from reachwise.operators.nearest import nearest_in_each_set, only_farthest
 from reachwise.operators.radii import TIGHT_STEP
 from reachwise.plans.kcenter_jobs import figure_fields, run_direct, run_two_round
 from reachwise.scratch import checkpoint
@@ -52,7 +52,8 @@ def parameter_sweep(
     problems = problems.where(F.col("size") == k + z + 1)
     centers = checkpoint(search_coreset(problems, num_shards * max(sizes), by=["k", "z"], k=k, z=z))
 
-    assigned = nearest_in_each_set(points, centers, ["k", "z"], "center_rank", max(zs) + 1)
+    needed = only_farthest(max(zs) + 1)
+    assigned = nearest_in_each_set(points, centers, ["k", "z"], "center_rank", needed)
     farthest = scoring.farthest_points(assigned, max(zs), ["k", "z"])
     objectives = farthest.where(F.col("place") == z + 1)
     searches = centers.groupBy("k", "z").agg(
