@@ -55,8 +55,8 @@ class Merges:
     def encode(self, fragments: pa.Array) -> pa.Array:
         """Return the ids of each fragment.
 
-        Every round applies each fragment's best merge wherever it fits, from left to right.
-        Fragments without any merge left are set aside, so rounds get cheaper.
+        Every step applies each fragment's best merge wherever it fits, from left to right.
+        Fragments without any merge left are set aside, so later steps are cheaper.
         """
         data, offsets = bytes_of(fragments)
         last = offsets[1:][np.diff(offsets) > 0] - 1

@@ -2,18 +2,21 @@
 
 import string
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachwise.errors import InputError, require_at_least
+from reachwise.frames import local_frame
 from reachwise.llm import ordinal
 from reachwise.llm.batches import bytes_of, list_array, map_texts, owners_of
 from reachwise.llm.words import extend, hash_strings, shingle_sets, split_words
 from reachwise.scratch import checkpoint
+from reachwise.sources.tables import write_table
 
 NUM_FEATURES = 2**20
 
@@ -25,6 +28,8 @@ _STEM_LETTERS = 5
 # Shares lie between 0 and 1. This lets one outweigh a few words at the same penalty.
 _SHARE_SCALE = 4.0
 
+_MODEL_FIELDS = "columns array<bigint>, values array<float>, thresholds array<double>"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -33,6 +38,20 @@ class QualityModel:
     weights: np.ndarray
     thresholds: tuple[float, ...]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model written by :meth:`save`."""
+        columns, values, thresholds = spark.read.schema(_MODEL_FIELDS).parquet(path).first()
+        weights = np.zeros(NUM_FEATURES, np.float32)
+        weights[columns] = values
+        return cls(weights, tuple(thresholds))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a Parquet table of one row."""
+        columns = np.flatnonzero(self.weights)
+        row = {"columns": columns, "values": self.weights[columns], "thresholds": self.thresholds}
+        write_table(local_frame(spark, [row], _MODEL_FIELDS), path)
+
     def score(self, text: Column) -> Column:
         """Return the score of each whole text. It is minus infinity for null or without words."""
         columns = np.flatnonzero(self.weights)

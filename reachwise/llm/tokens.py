@@ -30,6 +30,9 @@ _WORD_SPLITTERS = [
 # whose lower case is one character.
 PLAIN_CHARACTERS = "!-~¡-įı-ʯΈ-ҁҊ-ԯ‐-‧"
 
+# The library merges one very long word faster than NumPy does.
+_LONGEST_PLAIN_WORD = 256
+
 _TEXTS_PER_CALL = 256
 
 
@@ -76,6 +79,7 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         unusual = pc.match_substring_regex(words, f"[^{PLAIN_CHARACTERS}]")
+        unusual = pc.or_(unusual, pc.greater(pc.binary_length(words), _LONGEST_PLAIN_WORD))
         for token in self._added:
             unusual = pc.or_(unusual, pc.match_substring(words, token, ignore_case=True))
         plain = pc.utf8_lower(pc.if_else(unusual, "", words))

@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, one after the other."""
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -54,6 +55,22 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, sample):
     assert all(frame.isEmpty() for frame in stage_results(spark, docs.limit(0), sample.folder))
 
 
+def test_stages_survive_tasks_that_fail_halfway(spark, sample):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a loss made up for the test")
+
+    base = support.prose("base", 200, line_words=20)
+    rows = [(n, support.with_changed_words(base, n % 9, 1)) for n in range(20)] + [(20, "other")]
+    docs = documents(spark, rows, clashing=False).withColumn("n_chars", F.lit(0)).coalesce(2)
+    flaky = docs.mapInArrow(fail_first_attempt, docs.schema)
+    for apply in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.pack_sequences):
+        retried, undisturbed = (apply(spark, frame, sample.folder) for frame in (flaky, docs))
+        assert tuples(retried) == tuples(undisturbed)
+    assert ids(corpus_pipeline.drop_near_duplicates(spark, flaky, sample.folder)) == {0, 20}
+
+
 def test_the_sample_corpus_keeps_clean_originals_and_loses_junk(spark, sample):
     packed = ids(corpus_pipeline.run(spark, sample.folder))
     grades = dict(queries.ratings(spark, sample.folder).collect())

@@ -97,3 +97,10 @@ def test_the_sample_ends_where_its_features_reach_their_bound(spark):
     by_entries = quality.train_quality_model(corpus, ratings, 1, max_entries=50 * per_text)
     by_examples = quality.train_quality_model(corpus, ratings, 1, max_examples=50)
     assert by_entries.weights.any() and np.array_equal(by_entries.weights, by_examples.weights)
+
+
+def test_a_saved_model_is_read_back_unchanged(spark, five_grades, tmp_path):
+    five_grades.save(spark, f"{tmp_path}/model")
+    loaded = quality.QualityModel.load(spark, f"{tmp_path}/model")
+    assert loaded.thresholds == five_grades.thresholds
+    assert np.array_equal(loaded.weights, five_grades.weights)

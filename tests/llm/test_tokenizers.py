@@ -86,7 +86,7 @@ def test_the_word_shortcut_changes_no_id(any_encoder, texts):
 def test_every_plain_character_is_safe_for_the_shortcut(any_encoder):
     encoder, tokenizer = any_encoder
     plain = re.findall(f"[{PLAIN_CHARACTERS}]", "".join(map(chr, range(0x2100))))
-    texts = [f"{c} a{c} {c}a 1{c}1 .{c}. {c}{c} '{c}" for c in plain]
+    texts = [f"{c} a{c} {c}a 1{c}1 .{c}. {c}{c} '{c}" for c in plain] + ["Long" * 50_000]
     assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(tokenizer, texts)
 
 
