@@ -7,8 +7,8 @@ import numpy as np
 
 _STEPS = 300
 _STEP_SIZE = 0.3
-_L1_PENALTY = 1.0
-_L2_PENALTY = 0.002
+_L1_PENALTY = 0.3
+_L2_PENALTY = 0.1
 _ENTRIES_AT_ONCE = 2**18
 
 # A feature gets a weight only if its correlation with the grade is this many standard errors:

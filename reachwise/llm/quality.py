@@ -23,7 +23,13 @@ NUM_FEATURES = 2**20
 # The first features describe a text's form, and hashed words share the rest.
 _FORM_FEATURES = 2**12
 _REPETITION_WIDTHS = (1, 3)
-_STEM_LETTERS = 5
+_STEM_LETTERS = (3, 5, 7)
+
+# A word counts by the root of its occurrences, up to this many, and slightly less in longer texts.
+_MAX_OCCURRENCES = 4
+_TYPICAL_WORDS = 250
+_SMOOTHING_WORDS = 50
+_LENGTH_EXPONENT = 0.2
 
 # Shares lie between 0 and 1. This lets one outweigh a few words at the same penalty.
 _SHARE_SCALE = 4.0
@@ -156,16 +162,18 @@ def select_documents(
 def text_features(texts: pa.Array) -> ordinal.SparseRows:
     """Describe texts by the words they hold, the share of each word shape, and their repetition.
 
-    The beginnings of words count as well, so what is learned carries over to other endings.
+    Word beginnings of several lengths count as well, so what is learned carries over to other
+    endings. A long text meets more words by chance, so each of them counts for less.
     """
     words, reserved = split_words(texts), len(_REPETITION_WIDTHS)
     counts, row_starts = np.diff(words.offsets), owners_of(words.offsets) * NUM_FEATURES
     plain = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation))
-    stems = pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS).dictionary_encode()
-    hashes, stem_hashes = hash_strings(plain), hash_strings(stems.dictionary)[stems.indices]
-    by_word = [reserved + _shapes(words.vocabulary) % (_FORM_FEATURES - reserved)]
-    by_word += [_FORM_FEATURES + h % (NUM_FEATURES - _FORM_FEATURES) for h in (hashes, stem_hashes)]
-    cells = [row_starts + columns.view(np.int64)[words.codes] for columns in by_word]
+    hashes, letters = hash_strings(plain), pc.utf8_length(plain).to_numpy()[words.codes]
+    shapes = (reserved + _shapes(words.vocabulary) % (_FORM_FEATURES - reserved)).view(np.int64)
+    cells = [row_starts + columns[words.codes] for columns in (shapes, _word_columns(hashes))]
+    for length in _STEM_LETTERS:
+        stems = _word_columns(_stems(plain, length))
+        cells.append((row_starts + stems[words.codes])[letters >= length])
     cells += [np.flatnonzero(counts) * NUM_FEATURES + column for column in range(reserved)]
     cells, occurrences = np.unique(np.concatenate(cells), return_counts=True)
     row, column = np.divmod(cells, NUM_FEATURES)
@@ -174,10 +182,22 @@ def text_features(texts: pa.Array) -> ordinal.SparseRows:
     for number, width in enumerate(_REPETITION_WIDTHS):
         distinct = np.diff(shingle_sets(hashes[words.codes], words.offsets, width).offsets)
         share[column == number] = (1 - distinct / np.maximum(counts - width + 1, 1))[counts > 0]
-    value = np.where(column < _FORM_FEATURES, _SHARE_SCALE * share, 1).astype(np.float32)
+    brevity = (_TYPICAL_WORDS + _SMOOTHING_WORDS) / (counts + _SMOOTHING_WORDS)
+    presence = np.sqrt(np.minimum(occurrences, _MAX_OCCURRENCES)) * (brevity**_LENGTH_EXPONENT)[row]
+    value = np.where(column < _FORM_FEATURES, _SHARE_SCALE * share, presence).astype(np.float32)
     return ordinal.SparseRows(len(texts), row, column.astype(np.int32), value)
 
 
+def _word_columns(hashes: np.ndarray) -> np.ndarray:
+    return (_FORM_FEATURES + hashes % (NUM_FEATURES - _FORM_FEATURES)).view(np.int64)
+
+
+def _stems(words: pa.Array, letters: int) -> np.ndarray:
+    """Hash the first letters of each word, apart from a whole word that is spelled the same."""
+    stems = pc.utf8_slice_codeunits(words, 0, letters).dictionary_encode()
+    return extend(hash_strings(stems.dictionary), letters)[stems.indices]
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     """Hash each word's use of capitals and digits, and any punctuation at its two ends."""
     data, offsets = bytes_of(words)

@@ -13,8 +13,9 @@ from reachwise.llm.url_filter import ALLOW, BLOCK, Listing, filter_urls, tokens_
 from reachwise.llm.url_rules import mine_rules
 from reachwise.scratch import stage
 
-# The grades of a document: junk, sound but toxic, and clean.
-JUNK, TOXIC, CLEAN = range(3)
+# The grades of a document. Each toxic word lowers a score further, so toxic has to be the lowest:
+# a grade in the middle would hold the weights of such words down.
+TOXIC, JUNK, CLEAN = range(3)
 
 SITE_LISTINGS = (
     Listing(BLOCK, "net", "/"),
@@ -35,7 +36,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Return the labels as one ``grade`` per ``doc_id``, which is null if they do not settle it."""
     sound, toxic = F.col("quality") == 1, F.col("toxic") == 1
-    grade = F.when(~sound, JUNK).when(sound & toxic, TOXIC).when(sound & ~toxic, CLEAN)
+    grade = F.when(toxic, TOXIC).when(~sound, JUNK).when(sound & ~toxic, CLEAN)
     return table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
 
 

@@ -71,7 +71,7 @@ def test_stages_survive_tasks_that_fail_halfway(spark, sample):
     assert ids(corpus_pipeline.drop_near_duplicates(spark, flaky, sample.folder)) == {0, 20}
 
 
-def test_the_sample_corpus_keeps_clean_originals_and_loses_junk(spark, sample):
+def test_the_sample_corpus_keeps_clean_originals_and_loses_junk_and_toxic_ones(spark, sample):
     packed = ids(corpus_pipeline.run(spark, sample.folder))
     grades = dict(queries.ratings(spark, sample.folder).collect())
     originals = {text: doc_id for doc_id, text in reversed(support.sample_documents(sample))}
@@ -82,3 +82,4 @@ def test_the_sample_corpus_keeps_clean_originals_and_loses_junk(spark, sample):
         return len(packed.intersection(rated)) / len(rated)
 
     assert share_kept(queries.CLEAN) > 0.9 and share_kept(queries.JUNK) < 0.05
+    assert share_kept(queries.TOXIC) < 0.05

@@ -49,7 +49,7 @@ def test_held_out_texts_get_their_grade(spark, five_grades):
     assert all(row.kept == (row.doc_id % 5 >= 3) for row in graded)
 
 
-def test_held_out_sample_documents_are_sorted_from_junk(spark, sample):
+def test_held_out_sample_documents_are_sorted_from_junk_and_toxic_ones(spark, sample):
     corpus = queries.table(spark, sample.folder, "documents")
     ratings, held_out = queries.ratings(spark, sample.folder), F.col("doc_id") % 4 == 0
     model = quality.train_quality_model(corpus, ratings.where(~held_out), queries.CLEAN)
@@ -57,6 +57,22 @@ def test_held_out_sample_documents_are_sorted_from_junk(spark, sample):
     by_grade = graded.where(held_out).groupBy("grade")
     kept = dict(by_grade.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[queries.CLEAN] >= 0.95 and kept[queries.JUNK] <= 0.1
+    assert kept[queries.TOXIC] <= 0.25
+
+
+def test_one_word_from_the_lowest_grade_rejects_a_text_under_any_ending(spark):
+    # The offending words are made up for the test.
+    def text(number, grade):
+        extra = [[f"grumbl{number}x{n}" for n in range(1 + number % 7)], ["###"] * 30, []][grade]
+        return " ".join([prose(number, 60), *extra])
+
+    grades = [(number, min(number % 6, 2)) for number in range(300)]
+    corpus = documents(spark, [(number, text(number, grade)) for number, grade in grades])
+    model = quality.train_quality_model(corpus, table(spark, RATINGS, grades), top_grade=2)
+    clean = [(words, prose("unseen", words)) for words in (20, 200, 2000)]
+    spoiled = [(-words, f"{unseen} Grumblers!") for words, unseen in clean]
+    selected = quality.select_documents(documents(spark, clean + spoiled), model, min_grade=2)
+    assert tuples(selected, "doc_id", "text") == clean
 
 
 def test_odd_rows_are_graded_and_selected_alike(spark, five_grades):
