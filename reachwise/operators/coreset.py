@@ -123,11 +123,16 @@ def weighted_coreset(
     sizes: int | Sequence[int],
     num_shards: int,
     by: Sequence[str] = (),
-    num_points: int | None = None,
+    max_shard_rows: int | None = None,
 ) -> DataFrame:
-    """Reduce every shard of every group by :func:`farthest_first`, and add ``position``."""
+    """Reduce every shard of every group by :func:`farthest_first`, and add ``position``.
+
+    Args:
+        max_shard_rows: A known bound on the size of the shards, which saves counting them.
+    """
     sharded = with_shard(points, num_shards)
-    return with_position(farthest_first(sharded, sizes, [*by, "shard"], max_group_rows=num_points))
+    picks = farthest_first(sharded, sizes, [*by, "shard"], max_group_rows=max_shard_rows)
+    return with_position(picks)
 
 
 def multilevel_coreset(points: DataFrame, size: int, num_shards: int, fan_in: int) -> DataFrame:

@@ -111,12 +111,12 @@ def shard_coresets(
     z: int,
     num_shards: int,
     by: Sequence[str] = (),
-    num_points: int | None = None,
+    max_shard_rows: int | None = None,
 ) -> DataFrame:
     """Reduce every shard to k+z+1 picks, each weighted by the number of points nearest to it."""
     check_budgets(k, z)
     unweighted = points.select(*by, "point_id", "coords")
-    return weighted_coreset(unweighted, k + z + 1, num_shards, by, num_points)
+    return weighted_coreset(unweighted, k + z + 1, num_shards, by, max_shard_rows)
 
 
 def search_coreset(coreset: DataFrame, max_picks: int | None, **options) -> DataFrame:

@@ -108,12 +108,13 @@ def run_direct(points: DataFrame, k: int, z: int, num_points: int | None = None)
 
 
 def run_two_round(
-    points: DataFrame, k: int, z: int, num_shards: int, num_points: int | None = None
+    points: DataFrame, k: int, z: int, num_shards: int, max_shard_rows: int | None = None
 ) -> ClusteringRun:
     """Build coresets, search on them and score the centers on all points, timing each phase."""
     watch = Stopwatch()
     with watch.phase("coreset"):
-        coreset = checkpoint(shard_coresets(points, k, z, num_shards, num_points=num_points))
+        picks = shard_coresets(points, k, z, num_shards, max_shard_rows=max_shard_rows)
+        coreset = checkpoint(picks)
     with watch.phase("search"):
         clustering = cluster_coreset(coreset, k, z, num_shards)
     with watch.phase("scoring"):
@@ -161,7 +162,9 @@ def run_two_round_job(
     watch = Stopwatch()
     with watch.phase("reading"):
         read = read_points(spark, path, output, dimension, strict)
-    run = run_two_round(read.points, k, z, num_shards, read.num_points)
+    # Ids are line numbers, so the lines are dealt to the shards in turn.
+    max_shard_rows = -(-(read.num_points + read.num_bad) // num_shards)
+    run = run_two_round(read.points, k, z, num_shards, max_shard_rows)
     run = ClusteringRun(run.centers, run.figures | watch.milliseconds)
     return _publish(run, TWO_ROUND_REPORT, path, output)
 

@@ -11,6 +11,7 @@ from reachwise import scratch
 from reachwise.frames import maybe_among
 from reachwise.kernels.blocks import first_points_and_positions
 from reachwise.operators import balls, coreset, kcenter, nearest, summaries, tiles
+from reachwise.plans.kcenter_jobs import run_two_round_job
 from reachwise.points import valid_points, with_unit_weight
 from reachwise.queries import clustering, coverage, retail
 from reachwise.settings import Limits, limits, task_count
@@ -18,6 +19,7 @@ from tests import brute_force as slow
 from tests.brute_force import lattice_points
 from tests.support import (
     assert_same_rows,
+    count_jobs,
     final_plan,
     point_frame,
     rows_of,
@@ -57,6 +59,23 @@ def test_coresets_take_one_shuffle(spark, sample):
     assert shuffles(final_plan(clustering.weighted_coreset(spark, sample.folder))) == 1
 
 
+def test_shards_of_point_files_are_bounded_without_counting_them(spark, tmp_path):
+    # The bad lines are made up so that all points fall into the first of the four shards.
+    lines = [f"{n % 17},{n % 23}" if n % 4 == 0 else "bad" for n in range(301)]
+    path, runs = tmp_path / "points.txt", []
+    path.write_text("\n".join(lines))
+
+    def jobs_with(task_rows):
+        job = spark, str(path), f"{tmp_path}/out-{task_rows}", 3, 2, 4, 2
+        with set_limits(spark, task_rows=task_rows):
+            return count_jobs(spark, lambda: runs.append(run_two_round_job(*job)))
+
+    assert jobs_with(1000) == jobs_with(76) < jobs_with(75)
+    assert len({tuple(sorted(run.table("n", "objective").collect())) for run in runs}) == 1
+    path.write_text("\n".join(f"{n % 17},{n % 23}" for n in range(301)))
+    assert jobs_with(1000) == jobs_with(76)
+
+
 def test_counting_in_two_phases_takes_two_shuffles(spark, sample):
     assert shuffles(final_plan(retail.popularity_two_phase(spark, sample.folder))) == 2
 
