@@ -25,6 +25,9 @@ _NOMINAL_SIZE = 1024
 # In a ring of up to this many blocks, every two blocks are adjacent.
 _COMPLETE_RING = 3
 
+# Where the rest is this many times the main component, meeting that first is a cheap try.
+_OUTNUMBERED = 4
+
 _MATRIX_CELLS = 2**22
 
 
@@ -72,8 +75,10 @@ def linked_components(members: DataFrame, threshold: Fraction, block_sets: int)
     """Return ``node`` and ``component`` for the sets that reach ``threshold`` with another.
 
     A small neighbourhood is compared in one go. A large one is dealt into blocks, and each block
-    first meets only the next, which joins a crowd of near copies in linear time. Sets that are then
-    outside the largest component meet every block, so no link is lost.
+    first meets only the next, which joins a crowd of near copies in linear time. If the largest
+    component is then a small minority, all other sets meet it next. That joins copies that resemble
+    their original but not each other, also in linear time. Sets that are still outside the largest
+    component meet every block, so no link is lost.
 
     Args:
         members: A stored table of ``node``, ``neighbourhood``, ``size`` and sorted ``elements``.
@@ -91,36 +96,52 @@ def linked_components(members: DataFrame, threshold: Fraction, block_sets: int)
     if unfinished.isEmpty():
         return components
     crowds = members.join(unfinished, "neighbourhood", "semi")
-    further = _remaining_links(crowds, components, threshold, block_sets)
-    if further is None:
+    linkable = stage(_linkable(crowds, threshold), "linkable")
+    standing, layout = _standing(linkable, components, block_sets)
+    lopsided = layout.where(F.col("outer") > _OUTNUMBERED * F.col("inner"))
+    if not lopsided.isEmpty():
+        further = _further_links(crowds, standing, lopsided, threshold, main_only=True)
+        components = connected_components(further.union(components))
+        standing, layout = _standing(linkable, components, block_sets)
+    if layout.isEmpty():
         return components
-    return connected_components(further.union(components.select("node", "component")))
+    further = _further_links(crowds, standing, layout, threshold, main_only=False)
+    return connected_components(further.union(components))
 
 
 def _room() -> Column:
     return F.ceil(F.col("size") / _NOMINAL_SIZE)
 
 
-def _remaining_links(
-    crowds: DataFrame, components: DataFrame, threshold: Fraction, block_sets: int
-) -> DataFrame | None:
-    """Compare the sets outside each crowd's main component with all sets, if there are any."""
-    standing = _linkable(crowds, threshold).join(components, "node", "left")
+def _standing(
+    linkable: DataFrame, components: DataFrame, block_sets: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return each set's ``component``, and the layout of the crowds that still have several.
+
+    A layout names the ``main`` component, its ``inner`` blocks and the ``outer`` ones of the rest.
+    """
+    standing = linkable.join(components, "node", "left")
     standing = stage(standing.withColumn("component", F.coalesce("component", "node")), "crowds")
     rooms = standing.groupBy("neighbourhood", "component").agg(F.sum(_room()).alias("room"))
     layout = rooms.groupBy("neighbourhood").agg(
-        F.max_by("component", "room").alias("main"),
+        F.max_by("component", F.struct("room", "component")).alias("main"),
         F.ceil(F.max("room") / block_sets).alias("inner"),
         F.ceil((F.sum("room") - F.max("room")) / block_sets).alias("outer"),
     )
+    return standing, lookup_table(layout.where(F.col("outer") > 0))
+
+
+def _further_links(
+    crowds: DataFrame, standing: DataFrame, layout: DataFrame, threshold: Fraction, main_only: bool
+) -> DataFrame:
+    """Compare the sets outside each main component with those inside, or with all sets."""
     inner, outer, spread = F.col("inner"), F.col("outer"), F.xxhash64("node")
-    layout = lookup_table(layout.where(outer > 0))
-    if layout.isEmpty():
-        return None
     # The blocks of the main component are numbered last, and meet only the blocks before them.
     in_main = F.col("component") == F.col("main")
     block = F.when(in_main, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
-    partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + inner) - 1)
+    partners = F.when(in_main, F.sequence(F.lit(0), outer - 1)).otherwise(
+        F.sequence(outer if main_only else F.lit(0), outer + inner - 1)
+    )
     meetings = F.transform(
         partners, lambda other: F.greatest(block, other) * outer + F.least(block, other)
     )

@@ -2,11 +2,13 @@
 
 import random
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reachwise.llm import queries
+from reachwise.llm import linking, queries
 from reachwise.llm.forest import Forest
 from reachwise.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from reachwise.llm.words import HashSets
@@ -61,6 +63,22 @@ def test_no_link_is_lost_in_a_crowd_of_many_blocks(spark):
     assert groups_of(found) == expected
 
 
+def test_copies_that_resemble_only_their_original_do_not_all_meet(spark):
+    """Two further texts hang on a single copy each, and two only on each other."""
+    base = prose("original", 200)
+    texts = [with_changed_words(base, n, 5) for n in range(600)] + [base]
+    texts += [with_changed_words(text, 1000 + n, 1) for n, text in enumerate(texts[:2])]
+    texts += [with_changed_words(with_changed_words(base, 2000, 8), n, 1) for n in (2001, 2002)]
+    rows = list(enumerate(texts))
+    with mock.patch.object(linking, "_links", wraps=linking._links) as links:
+        found = groups_of(near_duplicate_groups(documents(spark, rows), 3, 0.85, block_sets=12))
+    assert found == brute_force(rows, 3, 0.85)
+    assert {group for _, _, group in found} == {0, 603}
+    dealings = (call.args[:2] for call in links.call_args_list)
+    sent = sum(sets.agg(F.sum(F.size(meetings))).first()[0] for sets, meetings in dealings)
+    assert sent < 15 * len(rows)
+
+
 def test_neighbours_meet_even_if_every_row_has_its_own_range(spark):
     base = prose("pair", 300)
     corpus = documents(spark, [(1, base), (2, with_changed_words(base, 1, 1))])
