@@ -28,6 +28,9 @@ _BLOCK_ROWS = 2**17
 # The chance that the sketches of two sets at the threshold look too different to be compared.
 _SKETCH_MISS = 1e-7
 
+# The chance that two sets at the threshold share no node whose sets are all connected.
+_NODE_MISS = 1e-4
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -54,18 +57,28 @@ class Forest:
         offsets = np.arange(len(sets.offsets)) * self.trees
         return list_array(labels.ravel(), offsets), binary_array(sketches.ravel(), offsets)
 
+    def connected_depth(self, threshold: float) -> int:
+        """Return the longest prefix that sets of this similarity almost surely share in a tree."""
+        for depth in range(DIGITS, self.min_depth, -1):
+            if (1 - threshold**depth) ** self.trees <= _NODE_MISS:
+                return depth
+        return self.min_depth
+
     def candidates(self, signed: DataFrame, threshold: float) -> DataFrame:
         """Return edges that connect the sets to their neighbours in every tree.
 
-        Neighbours whose sketches rule out a similarity of ``threshold`` are left unconnected.
+        All sets below a node of :meth:`connected_depth` are connected, as a chain of adjacent rows,
+        so no number of less similar sets between two of them keeps them apart. Other neighbours are
+        left unconnected if their sketches rule out a similarity of ``threshold``.
 
         Args:
             signed: A stored table of ``node``, ``size``, ``labels`` and ``sketch``.
         """
         tolerance = _sketch_tolerance(self.trees * DIGITS, threshold)
+        depth = self.connected_depth(threshold)
 
         def scan_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return self._scan(batches, tolerance)
+            return self._scan(batches, tolerance, depth)
 
         def scan_rims(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rims = (unpack(rim) for batch in batches for rim in batch["rim"])
@@ -81,12 +94,14 @@ class Forest:
         across = rims.mapInArrow(scan_rims, f"{EDGES}, rim binary")
         return found.select("a", "b").union(across.select("a", "b")).dropna()
 
-    def _scan(self, batches: Iterable[pa.RecordBatch], tolerance: int) -> Iterator[pa.RecordBatch]:
+    def _scan(
+        self, batches: Iterable[pa.RecordBatch], tolerance: int, depth: int
+    ) -> Iterator[pa.RecordBatch]:
         """Yield the edges of a sorted range, and then its first and last rows as ``rim``."""
         head, tail = None, []
         for block in blocks_of(batches, _BLOCK_ROWS):
             rows = pa.concat_tables([*tail, block])
-            edges = self._neighbour_edges(rows, tolerance)
+            edges = self._neighbour_edges(rows, tolerance, depth)
             yield from with_columns(edges, rim=pa.nulls(len(edges), pa.binary())).to_batches()
             if head is None:
                 head, rows = rows[: self.neighbours], rows[self.neighbours :]
@@ -95,12 +110,14 @@ class Forest:
             no_node, rim = pa.nulls(1, pa.int64()), pack(pa.concat_tables([head, *tail]))
             yield pa.record_batch({"a": no_node, "b": no_node, "rim": [rim]})
 
-    def _neighbour_edges(self, rows: pa.Table, tolerance: int) -> pa.Table:
-        first, second = self.neighbour_pairs(rows["tree"].to_numpy(), rows["label"].to_numpy())
+    def _neighbour_edges(self, rows: pa.Table, tolerance: int, depth: int) -> pa.Table:
+        label = rows["label"].to_numpy().view(np.uint64)
+        first, second = self.neighbour_pairs(rows["tree"].to_numpy(), label)
+        same_prefix = (label[first] ^ label[second]) < 256 ** (DIGITS - depth)
         sketches = bytes_of(rows["sketch"].combine_chunks())[0].reshape(len(rows), -1)
         alike = np.bitwise_count(sketches[first] ^ sketches[second]).sum(axis=1) <= tolerance
-        nodes = rows["node"].to_numpy()
-        return spanning_edges(nodes[first[alike]], nodes[second[alike]])
+        nodes, connected = rows["node"].to_numpy(), same_prefix | alike
+        return spanning_edges(nodes[first[connected]], nodes[second[connected]])
 
     def neighbour_pairs(self, tree: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pair each of some sorted rows with the nearest rows of its region.

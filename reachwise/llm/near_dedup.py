@@ -36,7 +36,8 @@ def near_duplicate_groups(
 
     Equal sets are merged first. The forest then connects each set to its neighbours, and each
     connected neighbourhood is compared exactly. No link is false, and one is lost only if its two
-    ends are connected in none of the trees.
+    ends are connected in none of the trees. With the default forest and a threshold above 0.5, the
+    chance of that is at most about 1 in 10,000, however many other sets crowd around them.
 
     Returns:
         Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group) and

@@ -1,6 +1,7 @@
 """Near-duplicate groups against a comparison of every two documents."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from unittest import mock
 
@@ -12,6 +13,7 @@ from reachwise.llm import linking, queries
 from reachwise.llm.forest import Forest
 from reachwise.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from reachwise.llm.words import HashSets
+from reachwise.operators.components import connected_components
 from tests.llm import support
 from tests.llm.support import documents, in_order, odd_rows, prose, tuples, with_changed_words
 from tests.support import set_options
@@ -29,6 +31,20 @@ def brute_force(rows, width, threshold):
     return in_order((row[0], len(own), group) for row, own, group in zip(rows, sets, groups))
 
 
+def similar_pairs(sets, threshold):
+    """Compare every two of thousands of sets, as products of 0/1 matrices."""
+    holders = Counter(element for own in sets for element in own)
+    repeated = [element for element, count in holders.items() if count > 1]
+    holds = np.array([[element in own for element in repeated] for own in sets], float)
+    sizes, pairs = np.array([len(own) for own in sets]), []
+    for start in range(0, len(sets), 100):
+        shared = holds[start : start + 100] @ holds[start:].T
+        union = sizes[start : start + 100, None] + sizes[start:] - shared
+        similar = shared * threshold.denominator >= union * threshold.numerator
+        pairs += map(tuple, (np.argwhere(np.triu(similar, 1)) + start).tolist())
+    return pairs
+
+
 def groups_of(frame):
     return tuples(frame, "doc_id", "n_shingles", "component_id")
 
@@ -63,6 +79,32 @@ def test_no_link_is_lost_in_a_crowd_of_many_blocks(spark):
     assert groups_of(found) == expected
 
 
+def test_near_copies_are_found_among_thousands_of_looser_copies(spark):
+    """By size, all the looser copies sort between the original and its near copies."""
+    # Made up for the test: most copies are only about half like their original.
+    base = prose("buried", 120)
+    near = [f"{base} {prose(f'ending{n}', 18)}" for n in range(3)]
+    looser = [f"{with_changed_words(base, n, 16)} more" for n in range(12_000)]
+    rows = list(enumerate([base, *near, *looser]))
+    links = similar_pairs([shingles(text, 3) for _, text in rows], Fraction("0.85"))
+    assert links == [(0, 1), (0, 2), (0, 3)]
+    found = near_duplicate_groups(documents(spark, rows), 3, 0.85)
+    assert tuples(found.where("NOT kept"), "component_id", "doc_id") == in_order(links)
+
+
+@pytest.mark.parametrize("threshold, label_step", [(0.85, 0), (0.8, 600)])
+def test_all_sets_below_a_deep_node_are_connected(spark, threshold, label_step):
+    """Their sketches are unrelated, and a lower threshold asks for a shorter common prefix."""
+    rows = [
+        (n, 10, [(n // 100 << 16) + n % 100 * label_step] * 32, random.Random(n).randbytes(32))
+        for n in range(200)
+    ]
+    schema = "node bigint, size bigint, labels array<bigint>, sketch binary"
+    edges = Forest().candidates(support.table(spark, schema, rows, False), threshold)
+    groups = connected_components(edges).groupBy("component").agg(F.collect_set("node").alias("of"))
+    assert tuples(groups, F.sort_array("of")) == [([*range(100)],), ([*range(100, 200)],)]
+
+
 def test_copies_that_resemble_only_their_original_do_not_all_meet(spark):
     """Two further texts hang on a single copy each, and two only on each other."""
     base = prose("original", 200)
