@@ -56,15 +56,19 @@ class SpotSigs:
         skipped: Words that, like the anchors, are not content.
         chain_words: Content words per chain, or as many as are left at the end of a text.
         spot_distance: A chain takes every so manyth content word.
+        max_gap: In a stretch of more words than this without an anchor, every word starts a chain.
+            A long list thus counts wherever it stands, while a short menu does not.
     """
 
     anchors: frozenset[str] = ANCHORS
     skipped: frozenset[str] = FUNCTION_WORDS
     chain_words: int = 3
     spot_distance: int = 1
+    max_gap: int = 20
 
     def __post_init__(self):
         require_at_least(1, chain_words=self.chain_words, spot_distance=self.spot_distance)
+        require_at_least(0, max_gap=self.max_gap)
 
     def fingerprint(self, text: Column) -> Column:
         """Return the distinct 64-bit signatures of each whole text, in a fixed order.
@@ -84,9 +88,12 @@ class SpotSigs:
             return found.to_numpy(zero_copy_only=False)[words.codes]
 
         hashes, owner = hash_strings(stems)[words.codes], owners_of(words.offsets)
-        is_spot, is_content = among(self.anchors), ~among(self.anchors | self.skipped)
-        is_spot |= (np.diff(offsets_of(is_spot)[words.offsets]) == 0)[owner]
+        is_anchor, is_content = among(self.anchors), ~among(self.anchors | self.skipped)
+        is_spot = is_anchor | (np.diff(offsets_of(is_anchor)[words.offsets]) == 0)[owner]
         is_spot[words.offsets[words.offsets < len(hashes)]] = True
+        starts = np.flatnonzero(is_spot)
+        lengths = np.diff(starts, append=len(hashes))
+        is_spot |= np.repeat(lengths - is_anchor[starts] > self.max_gap, lengths)
 
         spots, content_before = np.flatnonzero(is_spot), offsets_of(is_content)
         content = np.append(hashes[is_content], np.uint64(0))

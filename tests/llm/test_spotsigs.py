@@ -2,6 +2,7 @@
 
 import string
 from fractions import Fraction
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ def chains(text, spots=SpotSigs()):
     words = [word.decode() for word in (text or "").encode().split()]
     words = [word.strip(string.punctuation).lower() or word for word in words]
     anchored, not_content = not spots.anchors.isdisjoint(words), spots.anchors | spots.skipped
+    stretches = [len(list(run)) for _, run in groupby(words, spots.anchors.__contains__)]
+    in_long_stretch = [length > spots.max_gap for length in stretches for _ in range(length)]
     found, ahead, step = set(), [], spots.spot_distance
     for at, word in reversed(list(enumerate(words))):
-        if at == 0 or word in spots.anchors or not anchored:
+        if at == 0 or word in spots.anchors or not anchored or in_long_stretch[at]:
             found.add((word, *ahead[step - 1 :: step]))
         if word not in not_content:
             ahead = [word, *ahead][: step * spots.chain_words]
@@ -38,6 +41,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, spots, at_least
     base = prose("base", 200)
     pairs = [(base, with_changed_words(base, n, 5 * n)) for n in range(20)]
     pairs += [(base, base[:200]), (base, base.upper()), ("x y z w", "x y z w v"), ("the", "the a")]
+    lists = [" ".join(f"item{n}" for n in range(spots.max_gap + extra)) for extra in (0, 1)]
+    pairs += [(f"{items} the {items}", f"a {items} is x") for items in lists]
     pairs += [(text, other) for _, text in odd_rows() for other in (text, base)]
     first, second = (spots.fingerprint(F.col(name)) for name in ("first", "second"))
     compared = support.table(spark, "first string, second string", pairs)
@@ -54,6 +59,18 @@ def test_menus_around_a_text_hardly_change_its_fingerprint():
     assert len(own & framed) / len(own | framed) > 0.85
 
 
+@pytest.mark.parametrize("layout", ["the {} {}", "{} the {}", "{} {} the", "This is a list\n{} {}"])
+def test_a_stray_anchor_does_not_hide_a_long_list(spark, layout):
+    # The lists are made up for the test, and differ in their second halves.
+    start, *ends = (" ".join(f"{name}{n}" for n in range(100)) for name in ("p", "q", "r"))
+    pair = [layout.format(start, f"one two three {end}") for end in ends]
+    first, second = (SpotSigs().fingerprint(F.col(name)) for name in ("first", "second"))
+    compared = support.table(spark, "first string, second string", [pair])
+    size, value = compared.select(F.size(first), likeness(first, second)).first()
+    assert value == pytest.approx(1 / 3, abs=0.02)
+    assert size > 200
+
+
 def test_sizes_that_can_be_similar_lie_in_adjacent_partitions(spark):
     size = F.col("id")
     step = length_partition(F.floor(size * 5 / 4), 0.8) - length_partition(size, 0.8)
