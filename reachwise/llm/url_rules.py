@@ -1,6 +1,7 @@
 """Association rules that predict unwanted URLs from combinations of their tokens."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -21,7 +22,6 @@ def mine_rules(
     min_support: float = 0.001,
     min_count: int = 5,
     min_confidence: float = 0.8,
-    max_tokens: int = 3,
     basket_tokens: int = 10,
 ) -> DataFrame:
     """Return the rules "a URL with all these ``tokens`` is unwanted", with their figures.
@@ -31,15 +31,15 @@ def mine_rules(
         min_support: The share of all examples that must have the tokens and be unwanted.
         min_count: The same as a number, which matters when there are few examples.
         min_confidence: The share of the examples with the tokens that must be unwanted.
-        max_tokens: The longest combination.
         basket_tokens: FP-growth lists every subset of a frequent basket, so a URL with more
-            frequent tokens than this proposes its short combinations directly. All proposals are
-            then counted on all examples, so this changes no result.
+            frequent tokens than this is searched one length at a time instead. All combinations are
+            counted on all examples, so this changes no result.
 
-    A rule is left out if a shorter one already covers it. Of tokens that occur in exactly the same
-    examples, only the first is used. A rule lists its tokens rarest first.
+    A rule may have any length, and is left out if a shorter one already covers it. Of tokens that
+    occur in exactly the same examples, only the first is used. A rule lists its tokens rarest
+    first.
     """
-    require_at_least(1, min_count=min_count, max_tokens=max_tokens, basket_tokens=basket_tokens)
+    require_at_least(1, min_count=min_count, basket_tokens=basket_tokens)
     if not (0 < min_support <= 1 and 0 < min_confidence <= 1):
         raise InputError("min_support and min_confidence must be in (0, 1]")
     numbered = examples.select("tokens", "unwanted", F.monotonically_increasing_id().alias("row"))
@@ -54,27 +54,19 @@ def mine_rules(
     rarest_first = F.sort_array(F.collect_list(F.struct("seen", "token")))["token"].alias("tokens")
     baskets = held.join(frequent, "token").groupBy("row", "unwanted").agg(rarest_first)
     baskets, is_small = stage(baskets, "url-baskets"), F.size("tokens") <= basket_tokens
-    proposed = _grow(baskets.where(is_small), needed, min_confidence).union(
-        _combinations(baskets.where(~is_small & F.col("unwanted")), max_tokens)
-    )
     candidates = (
-        proposed.where(F.size("items") <= max_tokens)
-        .select(F.sort_array("items").alias("items"))
-        .distinct()
+        _grow(baskets.where(is_small), needed, min_confidence)
         .select("items", F.explode("items").alias("token"))
         .join(frequent, "token")
         .groupBy("items")
         .agg(rarest_first)
         .drop("items")
     )
-    support = F.sum(F.when(F.col("unwanted"), F.col("count")))
-    counted = (
-        matching_rules(baskets.groupBy("tokens", "unwanted").count(), candidates)
-        .groupBy("rule.tokens")
-        .agg(support.alias("support"), (support / F.sum("count")).alias("confidence"))
-        .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
-    )
-    rules = stage(counted, "url-rules")
+    tallies = baskets.groupBy("tokens", "unwanted").count()
+    oversized = baskets.where(~is_small & F.col("unwanted")).select("tokens").distinct()
+    levels = _search_by_length(oversized, tallies, needed, min_confidence)
+    counted = union_all([_counted(candidates, tallies, needed), *levels]).drop("wanted")
+    rules = stage(counted.where(F.col("confidence") >= min_confidence).distinct(), "url-rules")
     covered = matching_rules(rules, rules).where(F.size("rule.tokens") < F.size("tokens"))
     return rules.join(covered.select("tokens"), "tokens", "anti")
 
@@ -109,13 +101,53 @@ def _grow(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
     return rules.select(F.col("antecedent").alias("items"))
 
 
-def _combinations(baskets: DataFrame, longest: int) -> DataFrame:
-    """Return every choice of up to ``longest`` ``items`` from each distinct basket."""
-    no_items = F.array().cast("array<string>").alias("items")
-    levels = [baskets.select("tokens", no_items).distinct()]
-    for _ in range(longest):
-        extended = levels[-1].select("*", F.posexplode("tokens").alias("index", "token"))
-        earlier = F.slice("tokens", F.lit(1), F.col("index")).alias("tokens")
-        items = F.array_append("items", F.col("token")).alias("items")
-        levels.append(extended.select(earlier, items))
-    return union_all(levels[1:]).select("items")
+def _counted(candidates: DataFrame, tallies: DataFrame, needed: int) -> DataFrame:
+    """Add ``support``, ``confidence`` and the count of ``wanted`` examples; drop the infrequent."""
+    support, seen = F.sum(F.when(F.col("unwanted"), F.col("count"))), F.sum("count")
+    figures = {"support": support, "confidence": support / seen, "wanted": seen - support}
+    return (
+        matching_rules(tallies, candidates)
+        .groupBy("rule")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .where(F.col("support") >= needed)
+        .select("rule.*", *figures)
+    )
+
+
+def _search_by_length(
+    baskets: DataFrame, tallies: DataFrame, needed: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Yield counted combinations of the baskets' tokens, among them all their shortest rules.
+
+    A combination grows while it is frequent but not confident, and each of its tokens excludes some
+    wanted example. Without a token that excludes none, a rule is shorter and no less confident.
+    """
+    tokens = baskets.select(F.explode("tokens").alias("token")).distinct()
+    candidates = tokens.select(F.array("token").alias("tokens"), F.lit(2**63 - 1).alias("to_beat"))
+    while not candidates.isEmpty():
+        level = stage(_counted(candidates, tallies, needed), "url-level")
+        yield level.drop("to_beat")
+        grows = (F.col("confidence") < min_confidence) & (F.col("wanted") < F.col("to_beat"))
+        candidates = stage(_extended(level.where(grows), baskets), "url-candidates")
+
+
+def _extended(growing: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Return the baskets' choices of ``tokens`` that are ``growing`` without any one of them.
+
+    ``to_beat`` is the fewest wanted examples that one of those shorter combinations has.
+    """
+    last = F.array_position("tokens", F.element_at("rule.tokens", -1))
+    later = F.slice("tokens", last.cast("int") + 1, F.size("tokens"))
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    return (
+        matching_rules(baskets, growing.select("tokens"))
+        .select("rule.tokens", F.explode(later).alias("token"))
+        .select(F.array_append("tokens", F.col("token")).alias("tokens"))
+        .distinct()
+        .withColumn("part", F.explode(parts))
+        .join(growing.select(F.col("tokens").alias("part"), "wanted"), "part")
+        .groupBy("tokens")
+        .agg(F.count("*").alias("parts"), F.min("wanted").alias("to_beat"))
+        .where(F.col("parts") == F.size("tokens"))
+        .drop("parts")
+    )

@@ -63,7 +63,7 @@ def test_rules_are_the_shortest_that_are_frequent_and_confident(spark, basket_to
     baskets = [frozenset(draw.sample("abcdefg", draw.randint(2, 5))) for _ in range(300)]
     rows = [(basket, draw.random() < len(basket & {*"abc"}) / 3) for basket in baskets]
     good = {}
-    for tokens in (frozenset(c) for size in (1, 2, 3) for c in combinations("abcdefg", size)):
+    for tokens in (frozenset(c) for size in range(1, 8) for c in combinations("abcdefg", size)):
         labels = [unwanted for basket, unwanted in rows if tokens <= basket]
         if sum(labels) >= 12 and sum(labels) / len(labels) >= 0.7:
             good[tokens] = sum(labels), sum(labels) / len(labels)
@@ -74,6 +74,19 @@ def test_rules_are_the_shortest_that_are_frequent_and_confident(spark, basket_to
     assert {frozenset(row.tokens): (row.support, row.confidence) for row in rules} == shortest != {}
 
 
+@pytest.mark.parametrize("length, basket_tokens", [(4, 10), (5, 4)])
+def test_a_rule_may_need_many_tokens(spark, length, basket_tokens):
+    """Only all the words together are unwanted, in ordinary and in oversized baskets."""
+    words = [f"w{number}" for number in range(length)]
+    paths = [words, *combinations(words, length - 1)]
+    rows = [("https://site.test/" + "/".join(path), len(path) == length) for path in paths] * 6
+    labelled = examples(spark, rows)
+    rules = mine_rules(labelled, basket_tokens=basket_tokens)
+    assert tuples(rules) == [([f"path:{word}" for word in words], 6, 1.0)]
+    judged = filter_urls(labelled, rules)
+    assert tuples(judged, "url", F.col("verdict") == "block") == in_order(rows)
+
+
 def test_a_frequent_url_of_very_many_tokens_is_mined_and_blocked(spark):
     spam = "https://spam.test/?" + "&".join(f"p{number}" for number in range(80))
     labelled = examples(spark, [(spam, True)] * 100 + [("https://news.test/", False)] * 200)
