@@ -9,8 +9,10 @@ import pyarrow.compute as pc
 
 def axes_of(block: pa.Table) -> np.ndarray:
     """Return the coordinates of a non-empty block, one contiguous row per axis."""
-    flat = pc.list_flatten(block["coords"]).to_numpy()
-    return np.ascontiguousarray(flat.reshape(block.num_rows, -1).T)
+    chunks = (chunk for chunk in block["coords"].chunks if len(chunk))
+    parts = [np.asarray(chunk.flatten()).reshape(len(chunk), -1).T for chunk in chunks]
+    axes = np.empty((len(parts[0]), block.num_rows), parts[0].dtype)
+    return np.concatenate(parts, axis=1, out=axes)
 
 
 def weights_of(block: pa.Table) -> np.ndarray:
@@ -36,13 +38,21 @@ def blocks_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table
 
 def group_rows(block: pa.Table, keys: Sequence[str]) -> list[np.ndarray]:
     """Return the ascending row numbers of each group of a block."""
-    if not keys:
+    if all(len(pc.unique(block[key])) == 1 for key in keys):
         return [np.arange(block.num_rows)]
     numbered = with_columns(block.select(keys), _row=np.arange(block.num_rows))
     groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
     return [members.values.to_numpy() for members in groups["_row_list"]]
 
 
+def ordered_group_rows(block: pa.Table, keys: Sequence[str], order: str) -> list[np.ndarray]:
+    """Return the row numbers of each group by ascending ``order``, without sorting the block."""
+    rows = pc.sort_indices(block[order]).to_numpy().view(np.int64)
+    if not keys:
+        return [rows]
+    return [rows[members] for members in group_rows(block.select(keys).take(rows), keys)]
+
+
 def sum_by_position(block: pa.Table, measures: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Return the axes of a block's distinct positions, and a row of summed measures for each."""
     position = {f"_axis{number}": axis for number, axis in enumerate(axes_of(block))}
@@ -69,6 +79,16 @@ def first_points_and_positions(block: pa.Table, keys: Sequence[str], count: int)
     return with_columns(block.filter(kept), coords=coords.cast(block["coords"].type))
 
 
+def take_few(block: pa.Table, rows: np.ndarray) -> pa.Table:
+    """Like ``block.take``, which would first copy all batches of the block into one."""
+    wanted, places = np.unique(rows, return_inverse=True)
+    batches = block.to_batches()
+    starts = np.cumsum([0, *(batch.num_rows for batch in batches[:-1])])
+    shares = np.split(wanted, np.searchsorted(wanted, starts[1:]))
+    taken = [batch.take(share - start) for batch, start, share in zip(batches, starts, shares)]
+    return pa.Table.from_batches(taken).take(places)
+
+
 def with_columns(block: pa.Table, **columns) -> pa.Table:
     """Return the block with columns replaced or appended."""
     return pa.table({**dict(zip(block.column_names, block.columns)), **columns})

@@ -1,14 +1,23 @@
 """Farthest-first traversal of one block of points (Gonzalez, 1985)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from reachwise.kernels.blocks import axes_of, group_rows, weights_of, with_columns
+from reachwise.kernels.blocks import (
+    axes_of,
+    group_rows,
+    ordered_group_rows,
+    take_few,
+    weights_of,
+    with_columns,
+)
 from reachwise.kernels.neighbours import distances_from
 
 _PRUNING_ROWS = 8192
+# Points that are compared with a new pick at once, which bounds the working memory of a step.
+_RUN_ROWS = 32_768
 
 
 class Traversal:
@@ -33,16 +42,22 @@ class Traversal:
 
     def attract(self, position: np.ndarray) -> None:
         """Make ``position`` the next owner, of all points nearer to it than to their own."""
+        safe_gaps = None
         if self._positions and len(self.gaps) > _PRUNING_ROWS:
             # A point can change hands only if it is at least half as far out as the new owner.
             apart = np.minimum(distances_from(np.array(self._positions).T, position), 1e150)
-            rows = np.flatnonzero(self.gaps >= (0.499 * apart - 1e-150).take(self.owners))
-            distances = distances_from(self.axes.take(rows, axis=1), position)
-        else:
-            rows, distances = np.arange(len(self.gaps)), distances_from(self.axes, position)
-        closer = distances < self.gaps[rows]
-        self.gaps[rows[closer]] = distances[closer]
-        self.owners[rows[closer]] = len(self._positions)
+            safe_gaps = 0.499 * apart - 1e-150
+        for start in range(0, len(self.gaps), _RUN_ROWS):
+            run = slice(start, start + _RUN_ROWS)
+            axes, gaps, owners = self.axes[:, run], self.gaps[run], self.owners[run]
+            if safe_gaps is None:
+                rows, distances = np.arange(len(gaps)), distances_from(axes, position)
+            else:
+                rows = np.flatnonzero(gaps >= safe_gaps.take(owners))
+                distances = distances_from([axis.take(rows) for axis in axes], position)
+            closer = distances < gaps[rows]
+            gaps[rows[closer]] = distances[closer]
+            owners[rows[closer]] = len(self._positions)
         self._positions.append(position)
 
     def pick(self, index: int) -> None:
@@ -77,15 +92,28 @@ class Traversal:
         }
 
 
-def picks_of(block: pa.Table, sizes: Sequence[int], by: Sequence[str] = ()) -> pa.Table:
-    """Traverse each group of a block in the order of its rows, stopping at ascending ``sizes``."""
-    axes, weights, parts = axes_of(block), weights_of(block), []
-    for rows in group_rows(block, by):
-        traversal = Traversal(axes.take(rows, axis=1))
+def _traverse_groups(
+    block: pa.Table, groups: Sequence[np.ndarray], sizes: Sequence[int]
+) -> Iterator[dict]:
+    """Yield the rows and loads of the picks for each group and size, from one copy of the axes."""
+    axes, weights, stop = axes_of(block), weights_of(block), 0
+    for values in (*axes, weights):
+        np.concatenate([values[rows] for rows in groups], out=values)
+    for rows in groups:
+        start, stop = stop, stop + len(rows)
+        traversal = Traversal(axes[:, start:stop])
         for size in sizes:
             traversal.extend(size)
             picks = {"row": rows[traversal.picks], "pick_distance": traversal.pick_distances.copy()}
-            parts.append(picks | traversal.loads(weights[rows], size))
+            yield picks | traversal.loads(weights[start:stop], size)
+
+
+def picks_of(
+    block: pa.Table, sizes: Sequence[int], by: Sequence[str] = (), order: str | None = None
+) -> pa.Table:
+    """Traverse each group of a block by ``order`` or by row, stopping at ascending ``sizes``."""
+    groups = ordered_group_rows(block, by, order) if order else group_rows(block, by)
+    parts = list(_traverse_groups(block, groups, sizes))
     columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
     columns["pick_distance"] = pa.array(columns["pick_distance"], mask=columns["center_rank"] == 0)
-    return with_columns(block.take(columns.pop("row")), **columns)
+    return with_columns(take_few(block, columns.pop("row")), **columns)

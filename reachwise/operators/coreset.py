@@ -99,7 +99,7 @@ def _traverse_small_groups(
     schema = schema_of(points, points.drop("weight").columns, _PICK_FIELDS)
 
     def traverse(bucket: pa.Table) -> pa.Table:
-        return picks_of(bucket.sort_by(order), sizes, by).select(schema.names)
+        return picks_of(bucket, sizes, by, order).select(schema.names)
 
     tasks, bucket = task_count(points.sparkSession), F.hash(*by)
     if num_buckets is not None:
