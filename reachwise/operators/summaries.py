@@ -40,7 +40,7 @@ def cell_summary(
     """
     require_at_least(1, capacity=capacity)
     spark, by = points.sparkSession, list(by)
-    block_rows = limits(spark, dimension_of(points)).task_rows
+    block_rows = limits(spark, dimension_of(points)).block_rows
     entries = points.select(
         *by, "point_id", "coords", F.col("weight").cast("long"), F.lit(FINEST_LEVEL).alias("level")
     )
@@ -54,22 +54,24 @@ def cell_summary(
         levels = np.full(len(first), level, np.int32)
         return with_columns(block.take(first), weight=weights, level=levels)
 
-    def merge_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches, block_rows):
-            for rows in group_rows(block, by):
-                yield from merge(block.take(rows)).to_batches()
-
-    def merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for block in blocks_of(batches, block_rows):
-            held = [merge(pa.concat_tables([*held, with_columns(block.select(schema.names))]))]
-        yield from held[0].to_batches()
+            # Only the cells of many groups can be this many; a later stage merges them further.
+            if sum(cells.num_rows for cells in held) > max(capacity, block_rows):
+                yield from pa.concat_tables(held).to_batches()
+                held = []
+            arrived = with_columns(block.select(schema.names))
+            block = pa.concat_tables([*held, arrived]).combine_chunks()
+            held = [merge(block.take(rows)) for rows in group_rows(block, by)]
+        for cells in held:
+            yield from cells.to_batches()
 
     def merge_parts(rows: DataFrame, num_parts: int) -> DataFrame:
         parted = rows.withColumn("_part", F.pmod(F.xxhash64("point_id"), F.lit(num_parts)))
-        return parted.groupBy(*by, "_part").applyInArrow(merge_group, schema)
+        return parted.groupBy(*by, "_part").applyInArrow(merge_blocks, schema)
 
-    merged = entries.mapInArrow(merge_in_place, schema)
+    merged = entries.mapInArrow(merge_blocks, schema)
     if (num_parts := task_count(spark) // _MERGE_FAN_IN) > 1:
         merged = merge_parts(merged, num_parts)
     return merge_parts(merged if earlier is None else merged.unionByName(earlier), 1)

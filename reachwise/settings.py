@@ -21,6 +21,7 @@ class Limits:
 
     Attributes:
         task_rows: Points that one task keeps in memory at a time.
+        block_rows: Rows taken at a time by work that can be done in parts; at most ``task_rows``.
         solver_rows: Points of one clustering problem that a single task may solve.
         broadcast_rows: Rows that may be sent to every executor.
         tile_rows: Points per tile in a distance join of two large tables.
@@ -28,6 +29,7 @@ class Limits:
     """
 
     task_rows: int = 1_000_000
+    block_rows: int = 65_536
     solver_rows: int = 20_000
     broadcast_rows: int = 1_000_000
     tile_rows: int = 16_384
@@ -43,6 +45,7 @@ def limits(spark: SparkSession, dimension: int = 1) -> Limits:
         if value < 1:
             raise ValueError(f"{PREFIX}{field.name} must be at least 1, got {value}")
         values[field.name] = max(1, value // width)
+    values["block_rows"] = min(values["block_rows"], values["task_rows"])
     return Limits(**values)
 
 

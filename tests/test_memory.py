@@ -5,11 +5,11 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
-from reachwise.operators import coreset, kcenter
-from reachwise.points import valid_points
+from reachwise.operators import coreset, kcenter, summaries
+from reachwise.points import valid_points, with_unit_weight
 from tests import brute_force as slow
 from tests.brute_force import Points
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, set_limits
 
 
 def scattered(spark, size, dimension):
@@ -46,3 +46,32 @@ def test_a_shard_is_traversed_in_one_copy_of_its_coordinates(spark):
     expected = slow.traverse(Points.of(points.toArrow()["coords"].to_pylist()), 8)
     assert [row["point_id"] for row in picks] == list(expected.ids)
     assert [row["weight"] for row in picks] == list(expected.weights)
+
+
+def blocks_within(module, name, most_rows):
+    """Fail inside a block whenever a kernel is given a table or axes of more rows than this."""
+    kernel = getattr(module, name)
+
+    def bounded(block, *arguments):
+        rows = block.num_rows if hasattr(block, "num_rows") else block.shape[1]
+        if rows > most_rows:
+            raise MemoryError(rows)
+        return kernel(block, *arguments)
+
+    return mock.patch.object(module, name, bounded)
+
+
+def test_a_grid_summary_takes_a_large_partition_in_small_blocks(spark):
+    points = with_unit_weight(scattered(spark, 200_000, 2))
+    cell = [F.floor(F.col("coords")[axis] / 512) for axis in range(2)]
+    cells = points.groupBy(*cell).agg(F.min("point_id"), F.count("*")).collect()
+    with blocks_within(summaries, "finest_cells", 70_000):
+        summary = summaries.cell_summary(points, 100).select("point_id", "weight").collect()
+    assert sorted(summary) == sorted(row[2:] for row in cells)
+
+
+def test_the_cells_of_many_groups_are_merged_across_blocks(spark):
+    points = with_unit_weight(scattered(spark, 3000, 2)).withColumn("team", F.col("point_id") % 9)
+    at_once = rows_of(summaries.cell_summary(points, 20, ["team"]))
+    with set_limits(spark, block_rows=100):
+        assert_same_rows(summaries.cell_summary(points, 20, ["team"]), at_once)
