@@ -37,7 +37,9 @@ def fetch_if_small(frame: DataFrame, limit: int) -> pa.Table | None:
     return None
 
 
-def lookup_table(frame: DataFrame, max_rows: int | None = None, row_width: int = 1) -> DataFrame:
+def lookup_table(
+    frame: DataFrame, max_rows: int | None = None, row_width: int = 1, hashed: bool = False
+) -> DataFrame:
     """Compute a table with few rows per key, for joining to a large one that may have hot keys.
 
     If it is small enough it is broadcast. Otherwise it is read back from storage, so that both
@@ -46,13 +48,15 @@ def lookup_table(frame: DataFrame, max_rows: int | None = None, row_width: int =
     Args:
         max_rows: A known bound on its size, which saves counting it.
         row_width: How many numbers a row holds, if it has arrays.
+        hashed: If it is shuffled, let each task hash its part, so the large table is not sorted.
     """
     limit = limits(frame.sparkSession, row_width).broadcast_rows
     if max_rows is None or max_rows <= limit:
         frame = checkpoint(frame)
         if max_rows is not None or frame.count() <= limit:
             return F.broadcast(frame)
-    return stage(frame, "lookup")
+    stored = stage(frame, "lookup")
+    return stored.hint("shuffle_hash") if hashed else stored
 
 
 def maybe_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

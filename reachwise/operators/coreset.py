@@ -62,8 +62,8 @@ def farthest_first(
         return picks.drop("_all")
     sizes = [sizes] if isinstance(sizes, int) else sorted(set(sizes))
     require_at_least(1, size=sizes[0])
-    limit = limits(points.sparkSession, dimension_of(points)).task_rows
-    limit = min(limit, block_rows or limit)
+    allowed = limits(points.sparkSession, dimension_of(points))
+    limit = min(allowed.task_rows, block_rows or allowed.task_rows)
     weight = ["weight"] if "weight" in points.columns else []
     points = points.select(*unique(*by, order, "point_id", "coords"), *weight)
     if max_group_rows is not None and max_group_rows <= limit:
@@ -79,9 +79,10 @@ def farthest_first(
         return _traverse_small_groups(points, sizes, by, order, num_buckets)
 
     large = lookup_table(groups.where(is_large), num_large)
-    block = F.pmod(F.xxhash64(order), F.ceil(2 * rows / limit)).alias("_block")
+    per_block = min(limit / 2, allowed.block_rows)
+    block = F.pmod(F.xxhash64(order), F.ceil(rows / per_block)).alias("_block")
     blocked = join_groups(points, large, by).select(*points.columns, block)
-    picks = traverse_large_groups(blocked, sizes, by, order, 2 * large_rows // limit)
+    picks = traverse_large_groups(blocked, sizes, by, order, int(large_rows / per_block))
     if small_rows:
         small = join_groups(points, large, by, "anti")
         picks = picks.unionByName(_traverse_small_groups(small, sizes, by, order, num_buckets))

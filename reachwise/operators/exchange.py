@@ -83,12 +83,15 @@ def _most_promising(
     positions = (np.reshape([row["coords"] for row in rest], (-1, dimension)).T for rest in rests)
     gaps = np.column_stack([distance_matrix(axes, at).min(1, initial=np.inf) for at in positions])
     shared = spark.sparkContext.broadcast((axes, gaps))
-    block_rows = limits(spark, dimension).task_rows
+    block_rows = limits(spark, dimension).block_rows
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        below = to_beat
         for block in blocks_of(batches, block_rows):
             ids = block["point_id"].to_numpy()
-            if found := best_exchange(axes_of(block), ids, *shared.value, z, to_beat):
+            if found := best_exchange(axes_of(block), ids, *shared.value, z, below):
+                # A later block matters only if it does at least as well.
+                below = np.nextafter(found.bound, np.inf)
                 figures = {name: [value] for name, value in found._asdict().items()}
                 yield from with_columns(block.take(figures.pop("row")), **figures).to_batches()
 

@@ -1,47 +1,68 @@
 """Offers from popularity: the best sellers of a market that a customer does not have yet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.errors import require_at_least
 from reachwise.frames import lookup_table
-from reachwise.operators.popularity import distinct_pairs
+from reachwise.operators.popularity import PAIR, distinct_pairs
 from reachwise.operators.ranking import first_rows, number_rows
 from reachwise.scratch import stage
+from reachwise.settings import limits, task_count
+
+_WORD_BITS = 64
 
 
 def recommend_popular(bought: DataFrame, count: int, by: str) -> DataFrame:
     """Offer each customer of each group its ``count`` most popular products that they lack.
 
     A product counts as bought wherever it was bought, even in the null group, which gets no offers.
-    A free rank among a customer's first ``count`` lies at most ``count`` below the top or below a
-    rank they have taken, so no customer is ever joined with a whole ranking.
+    Free ranks are read from a bitmap of the taken ones, which is only as long as a list can reach,
+    so no customer is ever joined with a whole ranking.
 
     Returns:
         The group, ``customer_id``, ``place`` (from 1), ``product_id`` and its ``popularity``.
     """
     require_at_least(1, count=count)
-    pairs, buyer = stage(distinct_pairs(bought, [by]), "pairs"), [by, "customer_id"]
-    known, owned = pairs.where(F.col(by).isNotNull()), distinct_pairs(pairs)
+    spark, buyer = bought.sparkSession, [by, "customer_id"]
+    pairs = stage(distinct_pairs(bought, [by]), "pairs")
+    # Stored pairs take so few bytes that a task sized by its bytes would hold too many of them.
+    tasks = max(task_count(spark), 2 * pairs.count() // limits(spark).task_rows)
+    known = pairs.where(F.col(by).isNotNull())
+    owned = distinct_pairs(pairs.repartition(tasks, *PAIR))
     popular = known.groupBy(by, "product_id").agg(F.count("*").alias("popularity"))
     ranked = number_rows(popular, [F.desc("popularity"), "product_id"], [by])
-    ranking = lookup_table(ranked.withColumnRenamed("place", "rank"))
+    ranking = lookup_table(ranked.withColumnRenamed("place", "rank"), hashed=True)
 
     # A list cannot reach deeper than its length plus everything that its customer has.
     depths = pairs.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
-    lists = lookup_table(known.select(*buyer).distinct().join(depths, "customer_id"))
+    lists = lookup_table(known.select(*buyer).distinct().join(depths, "customer_id"), hashed=True)
     taken = (
         owned.join(lists, "customer_id")
         .join(ranking, [by, "product_id"])
         .where(F.col("rank") <= F.col("depth"))
-        .select(*buyer, "rank")
-        .union(lists.select(*buyer, F.lit(0)))
-    )
-    free = (
-        taken.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy(*buyer, (F.col("rank") + F.col("step")).alias("rank"))
-        .agg(F.min("step").alias("step"))
-        .where(F.col("step") > 0)
     )
+    free = _free_ranks(lists, taken, buyer, count, tasks)
     offers = first_rows(free, count, "rank", by=buyer).join(ranking, [by, "rank"])
     return offers.select(*buyer, "place", "product_id", "popularity")
+
+
+def _free_ranks(
+    lists: DataFrame, taken: DataFrame, buyer: Sequence[str], count: int, tasks: int
+) -> DataFrame:
+    """Mark each list's taken ranks in a bitmap, and return the first free ones of every word."""
+    index, bits = F.col("rank") - 1, F.col("bits")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), (index % _WORD_BITS).cast("int"))
+    marks = taken.select(*buyer, F.floor(index / _WORD_BITS).alias("word"), mark.alias("bits"))
+    words = F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / _WORD_BITS))
+    unset = F.filter(F.lit(list(range(_WORD_BITS))), lambda bit: F.getbit(bits, bit) == 0)
+    return (
+        marks.union(lists.select(*buyer, F.explode(words), F.lit(0)))
+        .repartition(tasks, *buyer, "word")
+        .groupBy(*buyer, "word")
+        .agg(F.bit_or(bits).alias("bits"))
+        .withColumn("bit", F.explode(F.slice(unset, 1, min(count, _WORD_BITS))))
+        .select(*buyer, (F.col("word") * _WORD_BITS + F.col("bit") + 1).alias("rank"))
+    )

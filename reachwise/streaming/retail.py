@@ -25,7 +25,7 @@ def _upserts(changes: DataFrame, table: UpsertTable) -> DataStreamWriter:
 
 
 def _running_popularity(bought: DataFrame, *by: str) -> DataFrame:
-    keys, block_rows = [*by, *PAIR], limits(bought.sparkSession).task_rows
+    keys, block_rows = [*by, *PAIR], limits(bought.sparkSession).block_rows
 
     def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, block_rows):

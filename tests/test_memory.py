@@ -1,15 +1,26 @@
 """What a task holds at once stays small, however many rows it is given."""
 
+import re
 import tracemalloc
 from unittest import mock
 
 from pyspark.sql import functions as F
 
-from reachwise.operators import coreset, kcenter, summaries
+from reachwise.operators import (
+    coreset,
+    exchange,
+    kcenter,
+    large_groups,
+    recommendations,
+    summaries,
+)
 from reachwise.points import valid_points, with_unit_weight
+from reachwise.queries import clustering, ongoing
+from reachwise.settings import task_count
+from reachwise.streaming import retail
 from tests import brute_force as slow
 from tests.brute_force import Points
-from tests.support import assert_same_rows, rows_of, set_limits
+from tests.support import assert_same_rows, final_plan, rows_of, set_limits, set_options
 
 
 def scattered(spark, size, dimension):
@@ -75,3 +86,71 @@ def test_the_cells_of_many_groups_are_merged_across_blocks(spark):
     at_once = rows_of(summaries.cell_summary(points, 20, ["team"]))
     with set_limits(spark, block_rows=100):
         assert_same_rows(summaries.cell_summary(points, 20, ["team"]), at_once)
+
+
+def test_an_oversized_shard_is_cut_into_small_blocks(spark):
+    points = scattered(spark, 300_000, 7)
+    in_one_task = rows_of(coreset.weighted_coreset(points, 4, 1).drop("distance_sum"))
+    with set_limits(spark, task_rows=290_000), blocks_within(large_groups, "pack", 70_000):
+        assert_same_rows(coreset.weighted_coreset(points, 4, 1).drop("distance_sum"), in_one_task)
+
+
+def test_offers_neither_sort_nor_multiply_what_a_heavy_buyer_has(spark):
+    lacking = [64, 65, 128, 129, 4000]
+    names = spark.range(1, 5001).withColumn("product_id", F.format_string("%04d", "id"))
+    everything = names.withColumns({"country": F.lit("X"), "customer_id": F.lit(1)})
+    split = everything.withColumn("customer_id", F.col("id").isin(lacking).cast("int") + 2)
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with set_options(spark, no_broadcast), set_limits(spark, broadcast_rows=1, task_rows=500):
+        offers = recommendations.recommend_popular(everything.union(split), 5, "country")
+        plan, found = final_plan(offers), sorted(offers.collect())
+    assert found == [
+        ("X", customer, place, f"{number:04}", 2)
+        for customer, numbers in [(2, lacking), (3, range(1, 6))]
+        for place, number in enumerate(numbers, start=1)
+    ]
+    assert "SortMergeJoin" not in plan
+    assert re.search(rf"hashpartitioning\(.*word#\w+, {max(task_count(spark), 40)}\)", plan)
+
+
+def test_exchanges_are_tried_in_small_blocks(spark):
+    points = scattered(spark, 150_000, 2)
+    start = points.where("point_id = 0").withColumn("center_rank", F.lit(0))
+    as_it_lies = mock.patch.object(exchange, "spread_out", lambda points, _: points)
+    with as_it_lies, blocks_within(exchange, "best_exchange", 70_000):
+        result = exchange.swap_centers(points, start, k=1, z=3)
+    with set_limits(spark, block_rows=150_000):
+        at_once = exchange.swap_centers(points, start, k=1, z=3)
+    assert result.objective == at_once.objective < result.initial_objective
+    assert_same_rows(result.centers, rows_of(at_once.centers))
+
+
+def test_trimmed_means_start_from_shards_that_take_little_memory(spark, tmp_path):
+    in_one_shard = F.col("point_id") * clustering.SHARDS
+    points = scattered(spark, 200_000, 2).withColumn("point_id", in_one_shard)
+    points.write.parquet(f"{tmp_path}/pickups.parquet")
+    with traversal_within(bytes_per_point=70):
+        clusters = rows_of(clustering.trimmed_kmeans_baseline(spark, str(tmp_path)))
+    assert sum(row["num_members"] for row in clusters) == 200_000 - clustering.Z
+    assert sum(row["cost"] for row in clusters) <= clusters[0]["baseline_cost"]
+
+
+def test_a_stream_drops_copies_in_small_blocks_and_across_them(spark, tmp_path):
+    blocks_of, number = retail.blocks_of, F.col("id")
+
+    def bounded(batches, size):
+        for block in blocks_of(batches, size):
+            if block.num_rows > 70_000:
+                raise MemoryError(block.num_rows)
+            yield block
+
+    spark.range(150_000, numPartitions=1).select(
+        (number % 2).cast("string").alias("product_id"),
+        (number % 1000).alias("customer_id"),
+        F.lit(1).alias("quantity"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("invoice_ts"),
+        F.lit("2025-01-02").cast("date").alias("received_on"),
+    ).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    with mock.patch.object(retail, "blocks_of", bounded):
+        days = ongoing.stream_daily_popularity(spark, str(tmp_path))
+    assert sorted(days.drop("day").collect()) == [("0", 500), ("1", 500)]
