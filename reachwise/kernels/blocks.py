@@ -7,10 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def batch_axes(block: pa.Table) -> list[np.ndarray]:
+    """Return a view of the coordinates of each of a block's batches, one row per axis."""
+    chunks = (chunk for chunk in block["coords"].chunks if len(chunk))
+    return [np.asarray(chunk.flatten()).reshape(len(chunk), -1).T for chunk in chunks]
+
+
 def axes_of(block: pa.Table) -> np.ndarray:
     """Return the coordinates of a non-empty block, one contiguous row per axis."""
-    chunks = (chunk for chunk in block["coords"].chunks if len(chunk))
-    parts = [np.asarray(chunk.flatten()).reshape(len(chunk), -1).T for chunk in chunks]
+    parts = batch_axes(block)
     axes = np.empty((len(parts[0]), block.num_rows), parts[0].dtype)
     return np.concatenate(parts, axis=1, out=axes)
 

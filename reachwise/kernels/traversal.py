@@ -1,12 +1,15 @@
 """Farthest-first traversal of one block of points (Gonzalez, 1985)."""
 
+from bisect import bisect
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from reachwise.kernels.blocks import (
     axes_of,
+    batch_axes,
     group_rows,
     ordered_group_rows,
     take_few,
@@ -20,11 +23,27 @@ _PRUNING_ROWS = 8192
 _RUN_ROWS = 32_768
 
 
+def _runs_of(values: np.ndarray) -> list[np.ndarray]:
+    starts = range(0, values.shape[-1], _RUN_ROWS)
+    return [values[..., start : start + _RUN_ROWS] for start in starts]
+
+
+def _gather(axes: np.ndarray, rows: np.ndarray) -> Sequence[np.ndarray]:
+    """Return the axes of some points, reading in the direction in which they are stored."""
+    if axes.flags.f_contiguous:
+        return axes.T.take(rows, axis=0).T
+    return [axis.take(rows) for axis in axes]
+
+
 class Traversal:
     """Picks among the points of a block, and each point's nearest pick.
 
     The earlier point wins a tie for the next pick, and the earlier pick a tie for a point.
 
+    Args:
+        parts: The axes of the points, in one piece or in several. They are read where they lie.
+        order: The indices of all points from the earliest on, if they lie in another order.
+
     Attributes:
         picks: The index of each pick.
         pick_distances: How far each pick was from the earlier ones; infinite for the first.
@@ -32,12 +51,14 @@ class Traversal:
         owners: The rank of each point's nearest pick.
     """
 
-    def __init__(self, axes: np.ndarray):
-        self.axes = axes
+    def __init__(self, *parts: np.ndarray, order: np.ndarray | None = None):
+        self._runs = [run for part in parts for run in _runs_of(part)]
+        self._starts = [0, *accumulate(run.shape[1] for run in self._runs)]
+        self._order = np.arange(self._starts[-1]) if order is None else order
         self.picks: list[int] = []
         self.pick_distances: list[float] = []
-        self.gaps = np.full(axes.shape[1], np.inf)
-        self.owners = np.zeros(axes.shape[1], np.intp)
+        self.gaps = np.full(len(self._order), np.inf)
+        self.owners = np.zeros(len(self._order), np.intp)
         self._positions: list[np.ndarray] = []
 
     def attract(self, position: np.ndarray) -> None:
@@ -47,14 +68,13 @@ class Traversal:
             # A point can change hands only if it is at least half as far out as the new owner.
             apart = np.minimum(distances_from(np.array(self._positions).T, position), 1e150)
             safe_gaps = 0.499 * apart - 1e-150
-        for start in range(0, len(self.gaps), _RUN_ROWS):
-            run = slice(start, start + _RUN_ROWS)
-            axes, gaps, owners = self.axes[:, run], self.gaps[run], self.owners[run]
+        for axes, (start, stop) in zip(self._runs, pairwise(self._starts)):
+            gaps, owners = self.gaps[start:stop], self.owners[start:stop]
             if safe_gaps is None:
                 rows, distances = np.arange(len(gaps)), distances_from(axes, position)
             else:
                 rows = np.flatnonzero(gaps >= safe_gaps.take(owners))
-                distances = distances_from([axis.take(rows) for axis in axes], position)
+                distances = distances_from(_gather(axes, rows), position)
             closer = distances < gaps[rows]
             gaps[rows[closer]] = distances[closer]
             owners[rows[closer]] = len(self._positions)
@@ -63,7 +83,8 @@ class Traversal:
     def pick(self, index: int) -> None:
         """Make a given point the next pick."""
         self.pick_distances.append(self.gaps[index])
-        self.attract(self.axes[:, index])
+        run = bisect(self._starts, index) - 1
+        self.attract(self._runs[run][:, index - self._starts[run]])
         self.picks.append(index)
 
     def extend(self, size: int, beyond: float = 0.0) -> "Traversal":
@@ -72,13 +93,16 @@ class Traversal:
             farthest = int(self.gaps.argmax())
             if self.picks and self.gaps[farthest] <= beyond:
                 break
+            if np.count_nonzero(tied := self.gaps == self.gaps[farthest]) > 1:
+                farthest = int(self._order[tied[self._order].argmax()])
             self.pick(farthest)
         return self
 
     def fold(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-        """Combine non-negative ``values`` of the points by their owner."""
+        """Combine non-negative ``values`` of the points by their owner, from the earliest on."""
         result = np.zeros(len(self._positions), values.dtype)
-        combine.at(result, self.owners, values)
+        for rows in _runs_of(self._order):
+            combine.at(result, self.owners[rows], values[rows])
         return result
 
     def loads(self, weights: np.ndarray, size: int) -> dict[str, np.ndarray]:
@@ -92,20 +116,34 @@ class Traversal:
         }
 
 
-def _traverse_groups(
-    block: pa.Table, groups: Sequence[np.ndarray], sizes: Sequence[int]
-) -> Iterator[dict]:
-    """Yield the rows and loads of the picks for each group and size, from one copy of the axes."""
+def _traversals(
+    block: pa.Table, groups: Sequence[np.ndarray]
+) -> Iterator[tuple[Traversal, Sequence[int], np.ndarray]]:
+    """Yield a new traversal for each group, with the row and the weight of each of its points.
+
+    A single group is read where it lies. Several are gathered in one copy of the axes.
+    """
+    if len(groups) == 1:
+        in_place = Traversal(*batch_axes(block), order=groups[0])
+        yield in_place, range(block.num_rows), weights_of(block)
+        return
     axes, weights, stop = axes_of(block), weights_of(block), 0
     for values in (*axes, weights):
         np.concatenate([values[rows] for rows in groups], out=values)
     for rows in groups:
         start, stop = stop, stop + len(rows)
-        traversal = Traversal(axes[:, start:stop])
+        yield Traversal(axes[:, start:stop]), rows, weights[start:stop]
+
+
+def _traverse_groups(
+    block: pa.Table, groups: Sequence[np.ndarray], sizes: Sequence[int]
+) -> Iterator[dict]:
+    """Yield the rows and loads of the picks for each group and size."""
+    for traversal, rows, weights in _traversals(block, groups):
         for size in sizes:
-            traversal.extend(size)
-            picks = {"row": rows[traversal.picks], "pick_distance": traversal.pick_distances.copy()}
-            yield picks | traversal.loads(weights[start:stop], size)
+            picked = [rows[index] for index in traversal.extend(size).picks]
+            picks = {"row": picked, "pick_distance": traversal.pick_distances.copy()}
+            yield picks | traversal.loads(weights, size)
 
 
 def picks_of(

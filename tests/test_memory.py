@@ -4,6 +4,8 @@ import re
 import tracemalloc
 from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reachwise.operators import (
@@ -59,6 +61,27 @@ def test_a_shard_is_traversed_in_one_copy_of_its_coordinates(spark):
     assert [row["weight"] for row in picks] == list(expected.weights)
 
 
+def test_a_summary_reads_the_coordinates_of_a_shard_without_copying_them(spark, tmp_path):
+    in_one_shard = F.col("point_id") * clustering.SHARDS
+    points = scattered(spark, 100_000, 7).withColumn("point_id", in_one_shard)
+    points.write.parquet(f"{tmp_path}/sensor_points.parquet")
+    with traversal_within(bytes_per_point=7 * 8):
+        (summary,) = rows_of(clustering.kcenter_summary(spark, str(tmp_path)))
+    assert summary["n"] == 100_000
+
+
+def test_a_shard_in_shuffled_batches_breaks_ties_and_adds_up_in_order_of_id():
+    random = np.random.default_rng(0)
+    coords = random.integers(0, 5, (500, 3)).astype(float).tolist()
+    in_order = pa.table({"point_id": np.arange(500), "coords": coords})
+    shuffled = pa.Table.from_batches(in_order.take(random.permutation(500)).to_batches(37))
+    picks = coreset.picks_of(shuffled, [20], order="point_id")
+    expected = slow.traverse(Points.of(coords), 20)
+    assert picks["point_id"].to_pylist() == list(expected.ids)
+    assert picks["weight"].to_pylist() == list(expected.weights)
+    assert picks.equals(coreset.picks_of(in_order, [20]))
+
+
 def blocks_within(module, name, most_rows):
     """Fail inside a block whenever a kernel is given a table or axes of more rows than this."""
     kernel = getattr(module, name)
