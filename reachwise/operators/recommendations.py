@@ -27,9 +27,10 @@ def recommend_popular(bought: DataFrame, count: int, by: str) -> DataFrame:
     """
     require_at_least(1, count=count)
     spark, buyer = bought.sparkSession, [by, "customer_id"]
-    pairs = stage(distinct_pairs(bought, [by]), "pairs")
     # Stored pairs take so few bytes that a task sized by its bytes would hold too many of them.
-    tasks = max(task_count(spark), 2 * pairs.count() // limits(spark).task_rows)
+    # That goes for the tasks that read the purchases too, so repeats are dropped after the shuffle.
+    tasks = max(task_count(spark), 2 * bought.count() // limits(spark).task_rows)
+    pairs = stage(distinct_pairs(bought.repartition(tasks, *PAIR), [by]), "pairs")
     known = pairs.where(F.col(by).isNotNull())
     owned = distinct_pairs(pairs.repartition(tasks, *PAIR))
     popular = known.groupBy(by, "product_id").agg(F.count("*").alias("popularity"))

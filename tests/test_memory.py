@@ -136,6 +136,23 @@ def test_offers_neither_sort_nor_multiply_what_a_heavy_buyer_has(spark):
     assert re.search(rf"hashpartitioning\(.*word#\w+, {max(task_count(spark), 40)}\)", plan)
 
 
+def test_offers_find_the_pairs_of_a_large_partition_in_small_tasks(spark):
+    bought = spark.range(24_000, numPartitions=1).select(
+        F.lit("X").alias("country"),
+        (F.col("id") % 4000).alias("customer_id"),
+        (F.col("id") % 6).cast("string").alias("product_id"),
+    )
+    watched = mock.patch.object(recommendations, "stage", wraps=recommendations.stage)
+    with set_limits(spark, task_rows=1200), watched as stage:
+        offers = recommendations.recommend_popular(bought, 1, "country").collect()
+    assert sorted(offers) == [("X", buyer, 1, str(1 - buyer % 2), 2000) for buyer in range(4000)]
+    pairs = stage.call_args.args[0]
+    per_task = pairs.groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in per_task.collect()) <= 1200
+    before_the_shuffle = final_plan(pairs).rpartition("Exchange")[2]
+    assert "Aggregate" not in before_the_shuffle
+
+
 def test_exchanges_are_tried_in_small_blocks(spark):
     points = scattered(spark, 150_000, 2)
     start = points.where("point_id = 0").withColumn("center_rank", F.lit(0))
