@@ -4,10 +4,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reachwise.kernels.neighbours import ball_sums, distance_matrix, spatial_order
+from reachwise.kernels.neighbours import ball_sums, distance_matrix, nearest_gap, spatial_order
 
 # Each step tries this many of the exchanges that are left, and so rules out most of the others.
 _TRIALS = 32
+# Points whose exchanges are counted at once, which bounds the working memory for each slot.
+_BOX_ROWS = 2048
 
 
 class Exchange(NamedTuple):
@@ -24,11 +26,37 @@ def best_exchange(
 ) -> Exchange | None:
     """Return the point and slot with the lowest objective on the witnesses, if it is ``below``.
 
-    Ties go to the fewest missed witnesses, then to the lowest id and slot.
+    Ties go to the fewest missed witnesses, then to the lowest id and slot. The points are halved
+    into ever smaller boxes. Where a whole box misses over z witnesses in every slot, so does each
+    of its points, and they need not be counted one by one.
 
     Args:
         gaps: For each witness and slot, the distance to the centers that stay.
     """
+    found, pending = [], [np.arange(len(ids))]
+    while pending:
+        rows, radius = pending.pop(), np.nextafter(below, 0)
+        part = axes.take(rows, axis=1)
+        low, high = part.min(axis=1), part.max(axis=1)
+        out_of_reach = nearest_gap(witnesses, witnesses, low, high) > radius
+        if (gaps[out_of_reach] > radius).sum(axis=0).min() > z:
+            continue
+        if len(rows) > _BOX_ROWS:
+            widest = (high / 2 - low / 2).argmax()
+            lower = part[widest] < low[widest] / 2 + high[widest] / 2
+            halves = [rows[lower], rows[~lower]]
+            pending += halves if all(map(len, halves)) else np.array_split(rows, 2)
+        elif best := _best_in_box(part, ids[rows], witnesses, gaps, z, below):
+            found.append(best._replace(row=int(rows[best.row])))
+            # A later box matters only if it does at least as well.
+            below = np.nextafter(best.bound, np.inf)
+    return min(found, key=lambda best: (best.bound, best.missed, ids[best.row]), default=None)
+
+
+def _best_in_box(
+    axes: np.ndarray, ids: np.ndarray, witnesses: np.ndarray, gaps: np.ndarray, z: int, below: float
+) -> Exchange | None:
+    """Like :func:`best_exchange`, but count the missed witnesses of every point in every slot."""
 
     def missed(rows: np.ndarray, radius: float) -> np.ndarray:
         exposed = (gaps > radius).astype(float)

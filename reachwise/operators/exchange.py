@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from reachwise.errors import InputError
 from reachwise.frames import local_frame, schema_of, spread_out
@@ -54,6 +55,8 @@ def swap_centers(points: DataFrame, centers: DataFrame, k: int, z: int) -> Refin
 
     def score(rows: Sequence[dict]) -> float:
         assigned = nearest_center(points, table(rows), "center_rank")
+        if witnesses:
+            assigned = assigned.where(_may_be_worst(rows, list(witnesses.values()), z))
         worst = farthest_points(assigned, z, ["center_rank"]).collect()
         if len(worst) <= z:
             raise InputError(f"nothing to refine: there is no center, or at most z = {z} points")
@@ -73,6 +76,19 @@ def swap_centers(points: DataFrame, centers: DataFrame, k: int, z: int) -> Refin
                 chosen, history = exchanged, [*history, objective]
 
 
+def _may_be_worst(centers: Sequence[dict], witnesses: list, z: int) -> Column:
+    """Return the condition that at most z witnesses of a point's center lie farther out than it.
+
+    No other point can be among the z + 1 farthest of its center, so no other needs to be sorted.
+    """
+    positions = np.array([center["coords"] for center in centers]).T
+    distances = distance_matrix(np.array(witnesses).T, positions)
+    owners, gaps = distances.argmin(axis=1), distances.min(axis=1)
+    served = (np.sort(gaps[owners == rank]) for rank in range(len(centers)))
+    floors = np.array([own[-z - 1] if len(own) > z else 0.0 for own in served])
+    return F.col("distance") >= F.get(F.lit(floors), F.col("center_rank"))
+
+
 def _most_promising(
     points: DataFrame, rests: Sequence[Sequence[dict]], witnesses: list, z: int, to_beat: float
 ) -> Row | None:

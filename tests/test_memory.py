@@ -165,6 +165,38 @@ def test_exchanges_are_tried_in_small_blocks(spark):
     assert_same_rows(result.centers, rows_of(at_once.centers))
 
 
+def test_exchanges_are_not_counted_for_a_whole_block_and_all_slots_at_once():
+    random, size, slots, z = np.random.default_rng(0), 60_000, 20, 3
+    axes, ids = random.integers(0, 200, (2, size)).astype(float), random.permutation(size)
+    axes[:, :5000] = 100.0
+    witnesses, gaps = axes[:, -30:], random.integers(40, 200, (30, slots)).astype(float)
+    tracemalloc.start()
+    try:
+        best = exchange.best_exchange(axes, ids, witnesses, gaps, z, np.inf)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    reached, expected = np.sqrt(((axes[:, :, None] - witnesses[:, None]) ** 2).sum(axis=0)), []
+    for slot in range(slots):
+        served = np.minimum(reached, gaps[:, slot])
+        bounds = np.sort(served)[:, -z - 1]
+        missed = (served > bounds[:, None]).sum(axis=1)
+        row = np.lexsort([ids, missed, bounds])[0]
+        expected.append((bounds[row], missed[row], ids[row], slot))
+    assert (best.bound, best.missed, ids[best.row], best.slot) == min(expected)
+    assert peak < 8 * size * slots
+
+
+def test_an_exchange_is_scored_without_sorting_all_points(spark):
+    points = scattered(spark, 20_000, 2)
+    start = points.where("point_id = 0").withColumn("center_rank", F.lit(0))
+    with mock.patch.object(exchange, "farthest_points", wraps=exchange.farthest_points) as ranking:
+        result = exchange.swap_centers(points, start, k=1, z=3)
+    offsets = np.array(points.toArrow()["coords"].to_pylist()) - result.centers.first().coords
+    assert result.objective == np.sort(np.sqrt((offsets**2).sum(axis=1)))[-4]
+    assert ranking.call_args.args[0].count() < 1000
+
+
 def test_trimmed_means_start_from_shards_that_take_little_memory(spark, tmp_path):
     in_one_shard = F.col("point_id") * clustering.SHARDS
     points = scattered(spark, 200_000, 2).withColumn("point_id", in_one_shard)
