@@ -41,9 +41,13 @@ def blocks_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def _is_one_group(block: pa.Table, keys: Sequence[str]) -> bool:
+    return all(len(pc.unique(block[key])) == 1 for key in keys)
+
+
 def group_rows(block: pa.Table, keys: Sequence[str]) -> list[np.ndarray]:
     """Return the ascending row numbers of each group of a block."""
-    if all(len(pc.unique(block[key])) == 1 for key in keys):
+    if _is_one_group(block, keys):
         return [np.arange(block.num_rows)]
     numbered = with_columns(block.select(keys), _row=np.arange(block.num_rows))
     groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
@@ -53,7 +57,7 @@ def group_rows(block: pa.Table, keys: Sequence[str]) -> list[np.ndarray]:
 def ordered_group_rows(block: pa.Table, keys: Sequence[str], order: str) -> list[np.ndarray]:
     """Return the row numbers of each group by ascending ``order``, without sorting the block."""
     rows = pc.sort_indices(block[order]).to_numpy().view(np.int64)
-    if not keys:
+    if _is_one_group(block, keys):
         return [rows]
     return [rows[members] for members in group_rows(block.select(keys).take(rows), keys)]
 

@@ -1,5 +1,6 @@
 """Farthest-first traversal of one block of points (Gonzalez, 1985)."""
 
+import math
 from bisect import bisect
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
@@ -58,7 +59,7 @@ class Traversal:
         self.picks: list[int] = []
         self.pick_distances: list[float] = []
         self.gaps = np.full(len(self._order), np.inf)
-        self.owners = np.zeros(len(self._order), np.intp)
+        self.owners = np.zeros(len(self._order), np.int32)
         self._positions: list[np.ndarray] = []
 
     def attract(self, position: np.ndarray) -> None:
@@ -98,11 +99,11 @@ class Traversal:
             self.pick(farthest)
         return self
 
-    def fold(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-        """Combine non-negative ``values`` of the points by their owner, from the earliest on."""
-        result = np.zeros(len(self._positions), values.dtype)
+    def fold(self, combine: np.ufunc, *factors: np.ndarray) -> np.ndarray:
+        """Combine the points' products of non-negative ``factors`` by owner, earliest first."""
+        result = np.zeros(len(self._positions), np.result_type(*factors))
         for rows in _runs_of(self._order):
-            combine.at(result, self.owners[rows], values[rows])
+            combine.at(result, self.owners[rows], math.prod(values[rows] for values in factors))
         return result
 
     def loads(self, weights: np.ndarray, size: int) -> dict[str, np.ndarray]:
@@ -112,7 +113,7 @@ class Traversal:
             "center_rank": np.arange(len(self._positions), dtype=np.int32),
             "weight": self.fold(np.add, weights),
             "reach": self.fold(np.maximum, self.gaps),
-            "distance_sum": self.fold(np.add, self.gaps * weights),
+            "distance_sum": self.fold(np.add, self.gaps, weights),
         }
 
 
@@ -124,8 +125,9 @@ def _traversals(
     A single group is read where it lies. Several are gathered in one copy of the axes.
     """
     if len(groups) == 1:
-        in_place = Traversal(*batch_axes(block), order=groups[0])
-        yield in_place, range(block.num_rows), weights_of(block)
+        ones = np.broadcast_to(np.int64(1), block.num_rows)
+        weights = weights_of(block) if "weight" in block.column_names else ones
+        yield Traversal(*batch_axes(block), order=groups[0]), range(block.num_rows), weights
         return
     axes, weights, stop = axes_of(block), weights_of(block), 0
     for values in (*axes, weights):

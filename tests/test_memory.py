@@ -207,6 +207,13 @@ def test_trimmed_means_start_from_shards_that_take_little_memory(spark, tmp_path
     assert sum(row["cost"] for row in clusters) <= clusters[0]["baseline_cost"]
 
 
+def test_a_traversal_keeps_only_a_place_a_distance_and_an_owner_per_point(spark):
+    with traversal_within(bytes_per_point=28):
+        picks = rows_of(kcenter.shard_coresets(scattered(spark, 300_000, 2), 3, 4, num_shards=1))
+    assert len(picks) == 8
+    assert sum(row["weight"] for row in picks) == 300_000
+
+
 def test_a_stream_drops_copies_in_small_blocks_and_across_them(spark, tmp_path):
     blocks_of, number = retail.blocks_of, F.col("id")
 
