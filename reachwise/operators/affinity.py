basket_pair_popularity: count pairs in tasks sized by their pairs

Symptom: Tasks were sized by the baskets they read but held every product pair of those baskets, so large inputs spilled to disk.
Evidence: On 3 million invoice lines the pairing stage held 403 MB in one task and merged almost nothing; its 17.8 million rows then filled 302 MB in a task of the next stage.
Fix: Work out the number of pairs from the basket sizes, size the tasks by it, and shuffle the pairs once before counting them. Pairs of very common products are counted in parts by customer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1827 -> 934 s, shuffle 6.72 -> 4.71 GB, spill 2.27 -> 0.00 GB, read 0.33 -> 0.50 GB, longest task 77 -> 6 s, peak JVM execution memory of a task 885 -> 281 MB; at 6 GB of input CPU 7363 -> 4531 s, shuffle 42.11 -> 32.99 GB, spill 14.89 -> 0.00 GB, read 2.00 -> 3.00 GB, longest task 114 -> 8 s, peak JVM execution memory of a task 3322 -> 436 MB; with hot keys, at 1 GB of input CPU 853 -> 691 s, shuffle 3.89 -> 2.79 GB, spill 1.13 -> 0.00 GB, read 0.34 -> 0.51 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 885 -> 275 MB.

@@ -1,6 +1,6 @@
 """How the buyers of different products relate: shared baskets, overlap and joint reach."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.errors import require_at_least
@@ -21,31 +21,80 @@ def basket_pair_popularity(
     """Count the customers and baskets of each product pair that enough customers bought together.
 
     Baskets of every size count. Those with at most ``block_size`` lines are paired up in place.
-    Larger ones are never gathered in one row; see :func:`_add_large_baskets`.
+    Larger ones are never gathered in one row; see :func:`_add_large_baskets`. A basket has far
+    more pairs than lines, so tasks are sized by their pairs and not by the bytes that they read.
     """
     require_at_least(1, min_customers=min_customers, block_size=block_size)
     items = bought.where(F.col("transaction_id").isNotNull()).select(*BASKET, "product_id")
     sizes = items.groupBy(*BASKET).agg(F.count("*").alias("lines"))
-    large = sizes.where(F.col("lines") > block_size)
-    if large.isEmpty():
-        together = _pairs_in_small_baskets(items)
+    is_large = F.col("lines") > block_size
+    lines_and_pairs = F.when(~is_large, F.expr("lines * (lines + 1) div 2"))
+    num_baskets, num_large, num_rows = sizes.agg(
+        F.count("*"), F.count_if(is_large), F.zeroifnull(F.sum(lines_and_pairs))
+    ).first()
+    if num_large == 0:
+        together = _pairs_in_small_baskets(items, num_rows)
     else:
-        large = lookup_table(large)
-        together = _add_large_baskets(
-            _pairs_in_small_baskets(items.join(large, BASKET, "left_anti")),
+        large = lookup_table(sizes.where(is_large))
+        together, num_added = _add_large_baskets(
+            _pairs_in_small_baskets(items.join(large, BASKET, "left_anti"), num_rows),
             checkpoint(items.join(large, BASKET).distinct()),
             min_customers,
             block_size,
         )
+        num_rows += num_added
+
+    spark = bought.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A task that counts holds its pairs twice: with their customers, and with their totals.
+    tasks = max(_tasks_for(spark, 2 * num_rows), partitions)
+    share = max(num_rows // tasks, limits(spark).block_rows)
+    staples = _staples(items, share) if num_baskets > share else []
+    return _count_pairs(together, min_customers, staples, tasks)
+
+
+def _tasks_for(spark: SparkSession, num_rows: int) -> int:
+    return max(task_count(spark), -(-num_rows // limits(spark).task_rows))
+
+
+def _staples(items: DataFrame, share: int) -> list[str]:
+    """Return the commonest products with over ``share`` lines, whose pairs could swamp a task."""
+    common = items.groupBy("product_id").count().where(F.col("count") > share)
+    commonest = common.orderBy(F.desc("count")).take(limits(items.sparkSession).top_rows)
+    return [row.product_id for row in commonest]
+
+
+def _count_pairs(
+    together: DataFrame, min_customers: int, staples: list[str], tasks: int
+) -> DataFrame:
+    """Count each pair's customers and baskets, and keep the pairs that reach the minimum.
+
+    Pairs seldom repeat in the task that makes them, so they are shuffled once and only then
+    counted. A pair of two ``staples`` is counted in parts that share no customer and are added up.
+    """
+    customers, baskets = F.count_distinct("customer_id"), F.count("*")
+    counts = [customers.alias("popularity"), baskets.alias("num_baskets")]
+    is_popular = F.col("popularity") >= min_customers
+
+    def count_by(pairs: DataFrame, *keys: str) -> DataFrame:
+        return pairs.repartition(tasks, *keys).groupBy(*keys).agg(*counts)
+
+    if not staples:
+        return count_by(together, *PRODUCT_PAIR).where(is_popular)
+    is_split = F.col("product_a").isin(staples) & F.col("product_b").isin(staples)
+    part = F.when(is_split, F.pmod(F.xxhash64("customer_id"), tasks)).otherwise(0)
     return (
-        together.groupBy(*PRODUCT_PAIR)
-        .agg(F.count_distinct("customer_id").alias("popularity"), F.count("*").alias("num_baskets"))
-        .where(F.col("popularity") >= min_customers)
+        count_by(together.withColumn("part", part), *PRODUCT_PAIR, "part")
+        .where(is_popular | is_split)
+        .groupBy(*PRODUCT_PAIR)
+        .agg(*(F.sum(name).alias(name) for name in ("popularity", "num_baskets")))
+        .where(is_popular)
     )
 
 
-def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
-    """Return one row per basket and pair of its products."""
+def _pairs_in_small_baskets(items: DataFrame, num_rows: int) -> DataFrame:
+    """Return one row per basket and pair of its products, of which there are up to ``num_rows``."""
+    items = items.repartition(_tasks_for(items.sparkSession, num_rows), *BASKET)
     products = F.sort_array(F.collect_set("product_id"))
     baskets = items.groupBy(*BASKET).agg(products.alias("products"))
     earlier = F.slice("products", F.lit(1), F.col("position"))
@@ -56,27 +105,31 @@ def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
 
 def _add_large_baskets(
     together: DataFrame, items: DataFrame, min_customers: int, block_size: int
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Add the pairs of large baskets, leaving out only pairs that cannot reach the minimum.
 
     A pair bought by ``min_customers`` customers still shows up when all but one of them are
     ignored. So for each product, the customers whose baskets would cost most to pair up propose
     no pairs: their baskets are only looked up for pairs that others proposed. The remaining
     baskets are paired block by block, across tasks.
+
+    Returns:
+        All pairs, and about how many of them the large baskets proposed.
     """
     anchors = items.withColumnRenamed("product_id", "product_a")
     partners = items.withColumnRenamed("product_id", "product_b")
     buyer = ["product_a", "customer_id"]
     costs = anchors.groupBy(*buyer).agg(F.sum("lines").alias("cost"))
     costliest = first_rows(costs, min_customers - 1, "customer_id", "cost", by=["product_a"])
+    proposers = anchors.join(costliest, buyer, "left_anti")
+    num_pairs = (proposers.agg(F.sum("lines")).first()[0] or 0) // 2
 
     num_blocks = F.ceil(F.col("lines") / block_size)
     block = F.pmod(F.xxhash64("product_id"), num_blocks).alias("block")
     blocks = items.groupBy(*BASKET, block).agg(F.collect_list("product_id").alias("products"))
     paired = (
-        anchors.join(costliest, buyer, "left_anti")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), num_blocks - 1)))
-        .repartition(task_count(items.sparkSession), *BASKET, "block")
+        proposers.withColumn("block", F.explode(F.sequence(F.lit(0), num_blocks - 1)))
+        .repartition(_tasks_for(items.sparkSession, num_pairs), *BASKET, "block")
         .join(blocks, [*BASKET, "block"])
         .select("product_a", F.explode("products").alias("product_b"), "customer_id")
         .where(F.col("product_a") < F.col("product_b"))
@@ -88,7 +141,7 @@ def _add_large_baskets(
         .join(anchors.join(costliest, buyer, "left_semi"), "product_a")
         .join(partners, [*BASKET, "product_b"], "left_semi")
     )
-    return proposed.unionByName(confirmed.select(*proposed.columns))
+    return proposed.unionByName(confirmed.select(*proposed.columns)), num_pairs
 
 
 def top_product_overlap(bought: DataFrame, num_products: int, num_others: int) -> DataFrame:
