top_product_overlap: join only products that can reach a ranking

Symptom: Ranking ten products for each of five best sellers shuffled several times the size of the input.
Evidence: On 30 MB of invoice lines the 35 MB of product-customer pairs were read back several times, all of them were shuffled again by customer (33 MB), and the overlap counts of all products took 19 MB more.
Fix: Count popularity once and compare the best sellers first. An overlap cannot exceed the ratio of the two popularities, so of the other products only those with enough buyers to take or tie a place are joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 430 -> 304 s, shuffle 1.05 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.48 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 377 -> 210 MB; at 6 GB of input CPU 1568 -> 975 s, shuffle 7.31 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 2.83 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 990 -> 503 MB; with hot keys, at 1 GB of input CPU 325 -> 284 s, shuffle 0.83 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 411 -> 176 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.errors import require_at_least
-from reachwise.frames import local_frame, lookup_table
+from reachwise.frames import local_frame, lookup_table, maybe_among
 from reachwise.operators.popularity import distinct_pairs, popularity, top_products
 from reachwise.operators.ranking import first_rows
 from reachwise.points import as_coords
@@ -14,6 +14,9 @@ from reachwise.settings import limits, task_count
 BASKET = ["customer_id", "transaction_id"]
 PRODUCT_PAIR = ["product_a", "product_b"]
 
+# Not every best seller shares buyers with every top product, so more are tried than fill a ranking.
+_BEST_SELLERS_PER_PLACE = 3
+
 
 def basket_pair_popularity(
     bought: DataFrame, min_customers: int, block_size: int = 1024
@@ -147,26 +150,59 @@ def _add_large_baskets(
 def top_product_overlap(bought: DataFrame, num_products: int, num_others: int) -> DataFrame:
     """Rank, for each top product, the other products by the Jaccard overlap of their buyers.
 
-    Each product-customer pair meets at most ``num_products`` rows in the join.
+    A product's overlap with a top product is at most the ratio of their popularities. So the best
+    sellers are compared first, and then every product with enough buyers to displace one of them.
+    The result is that of comparing all products.
     """
-    pairs, popular = distinct_pairs(bought), popularity(bought)
-    leaders = top_products(popular, num_products).drop("place")
-    if num_products <= limits(bought.sparkSession).broadcast_rows:
+    require_at_least(0, num_products=num_products)
+    limit, popular = limits(bought.sparkSession), stage(popularity(bought), "popular")
+    num_best = _BEST_SELLERS_PER_PLACE * max(num_products, num_others)
+    best_sellers = checkpoint(top_products(popular, num_best).drop("place"))
+    leaders = top_products(best_sellers, num_products).drop("place")
+    if num_products <= limit.broadcast_rows:
         leaders = F.broadcast(leaders)
+    pairs = stage(distinct_pairs(maybe_among(bought, best_sellers, ["product_id"])), "pairs")
+    buyers = pairs.join(leaders, "product_id")
+
+    def rank(overlaps: DataFrame) -> DataFrame:
+        return first_rows(overlaps, num_others, "other_product_id", "jaccard", ["product_id"])
+
+    ranked = checkpoint(rank(_overlaps(buyers, pairs, best_sellers)))
+    has_a_chance = F.col("popularity") >= _buyers_for_a_place(ranked, num_products, num_others)
+    rivals = popular.where(has_a_chance).join(best_sellers, "product_id", "left_anti")
+    if not rivals.isEmpty():
+        lines = maybe_among(bought, rivals, ["product_id"])
+        # Top products with few buyers rule out hardly any product, but most customers.
+        if buyers.count() <= limit.block_rows:
+            lines = maybe_among(lines, buyers, ["customer_id"])
+        more = _overlaps(buyers, distinct_pairs(lines), rivals)
+        ranked = rank(ranked.drop("place").unionByName(more))
+    return ranked.select("product_id", "place", "other_product_id", "shared_buyers", "jaccard")
+
+
+def _overlaps(buyers: DataFrame, pairs: DataFrame, others: DataFrame) -> DataFrame:
+    """Compare the top products' ``buyers`` with those of ``others``, which are all in ``pairs``.
+
+    Each product-customer pair meets at most one row per top product in the join.
+    """
     as_other = {"product_id": "other_product_id", "popularity": "other_popularity"}
     either = F.col("popularity") + F.col("other_popularity") - F.col("shared_buyers")
-    overlaps = (
-        pairs.join(leaders, "product_id")
-        .join(pairs.withColumnsRenamed(as_other), "customer_id")
+    return (
+        buyers.join(pairs.withColumnsRenamed(as_other), "customer_id")
         .where(F.col("product_id") != F.col("other_product_id"))
         .groupBy("product_id", "popularity", "other_product_id")
         .agg(F.count("*").alias("shared_buyers"))
-        .join(popular.withColumnsRenamed(as_other), "other_product_id")
+        .join(others.withColumnsRenamed(as_other), "other_product_id")
         .withColumn("jaccard", F.col("shared_buyers") / either)
     )
-    return first_rows(overlaps, num_others, "other_product_id", "jaccard", ["product_id"]).select(
-        "product_id", "place", "other_product_id", "shared_buyers", "jaccard"
-    )
+
+
+def _buyers_for_a_place(ranked: DataFrame, num_products: int, num_others: int) -> int:
+    """Return a popularity below which a product cannot even tie for the last place of a ranking."""
+    needed = F.floor(F.col("jaccard") * F.col("popularity"))
+    last_places = ranked.where(F.col("place") == num_others)
+    num_full, least = last_places.agg(F.count("*"), F.zeroifnull(F.min(needed))).first()
+    return least if num_full == num_products else 0
 
 
 def customer_points(bought: DataFrame) -> DataFrame:

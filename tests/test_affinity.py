@@ -1,10 +1,13 @@
 """Products that are bought together: what the plans hold and move, and results on odd rows."""
 
+import random
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from reachwise.frames import local_frame
 from reachwise.operators import affinity, popularity
 from tests.support import final_plan, set_limits
 
@@ -63,3 +66,76 @@ def test_pairs_ignore_nulls_returns_and_repeated_lines(spark, block_rows):
         assert affinity.basket_pair_popularity(bought, 3).collect() == [("", "A", 3, 4)]
         assert affinity.basket_pair_popularity(bought, 4).collect() == []
         assert affinity.basket_pair_popularity(bought.limit(0), 3).collect() == []
+
+
+def purchases_of(spark, buyers):
+    rows = [{"product_id": name, "customer_id": buyer} for name in buyers for buyer in buyers[name]]
+    return local_frame(spark, rows, "product_id string, customer_id long")
+
+
+def all_overlaps_ranked(buyers, num_products, num_others):
+    """Return the rows of an overlap ranking, found by comparing the sets of all products."""
+    buyers, rows = {product: set(buyers[product]) for product in sorted(buyers)}, []
+    for product in sorted(buyers, key=lambda name: -len(buyers[name]))[:num_products]:
+        own = buyers[product]
+        overlaps = [
+            (other, len(own & theirs), len(own & theirs) / len(own | theirs))
+            for other, theirs in buyers.items()
+            if other != product and own & theirs
+        ]
+        overlaps.sort(key=lambda overlap: -overlap[2])
+        rows += [(product, place, *row) for place, row in enumerate(overlaps[:num_others], 1)]
+    return sorted(rows)
+
+
+def joined_pairs(spark, buyers, num_products, num_others):
+    """Check an overlap ranking and return the pairs that were joined by customer for it."""
+    found = []
+
+    def record(bought):
+        found.append(popularity.distinct_pairs(bought))
+        return found[-1]
+
+    with mock.patch.object(affinity, "distinct_pairs", record):
+        ranked = affinity.top_product_overlap(purchases_of(spark, buyers), num_products, num_others)
+    assert sorted(ranked.collect()) == all_overlaps_ranked(buyers, num_products, num_others)
+    return [pair for pairs in found for pair in pairs.collect()]
+
+
+def test_products_too_rare_for_a_place_are_not_joined(spark):
+    common = {f"common {n}": range(100 - n) for n in range(8)}
+    rare = {f"rare {n}": range(n, n + 5) for n in range(90)}
+    assert {pair.product_id for pair in joined_pairs(spark, common | rare, 2, 2)} <= set(common)
+
+
+def test_customers_without_a_top_product_are_not_joined_if_all_products_sell_alike(spark):
+    buyers = {f"{n:03}": (n % 100, 100 + n % 101) for n in range(300)}
+    assert len(joined_pairs(spark, buyers, 2, 2)) < 30
+
+
+def test_a_rare_product_wins_a_tie_for_the_last_place(spark):
+    # Each of the others has an overlap of a seventh, which is all that ten buyers can reach.
+    buyers = {"top": range(70), "A": range(10)} | dict.fromkeys("BCD", range(55, 105))
+    assert all_overlaps_ranked(buyers, 1, 1) == [("top", 1, "A", 10, 15 / 105)]
+    assert ("A", 0) in joined_pairs(spark, buyers, 1, 1)
+
+
+def test_any_product_can_fill_a_ranking_that_the_best_sellers_leave_short(spark):
+    buyers = {"apart": range(100, 160), "rare": [100]} | dict.fromkeys("ABCDEFG", range(50))
+    assert ("rare", 100) in joined_pairs(spark, buyers, 2, 2)
+
+
+def test_overlaps_of_random_buyers(spark, any_plan):
+    pick = random.Random(1).sample
+    buyers = {str(n): pick(range(n % 3 * 50, n % 3 * 50 + 70), 60 - n) for n in range(60)}
+    assert joined_pairs(spark, buyers, 3, 4)
+
+
+def test_overlaps_ignore_nulls_returns_and_repeated_lines(spark):
+    rows = [(None, buyer, product, 1) for buyer in (1, 1, None) for product in ("", "A", None)]
+    rows += [("T", 2, "A", 1), ("T", 2, "", 0), ("T", 1, "B", -1), ("T", 3, "alone", 1)]
+    bought = popularity.purchases(spark.createDataFrame(rows, LINE))
+    expected = [("", 1, "A", 1, 0.5), ("A", 1, "", 1, 0.5)]
+    assert sorted(affinity.top_product_overlap(bought, 5, 10).collect()) == expected
+    for arguments in [(bought.limit(0), 5, 10), (bought, 0, 10), (bought, 5, 0)]:
+        assert affinity.top_product_overlap(*arguments).collect() == []
