@@ -75,12 +75,24 @@ def maybe_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(words), passes, "semi")
 
 
-def spread_out(points: DataFrame, num_points: int) -> DataFrame:
-    """Deal points over all tasks for heavy work, unless they are so many that they already are."""
+def count_with_fullest(frame: DataFrame) -> tuple[int, int]:
+    """Count all rows and those of the fullest partition, in one scan."""
+    sizes = frame.groupBy(F.spark_partition_id()).count()
+    num_rows, fullest = sizes.agg(F.sum("count"), F.max("count")).first()
+    return num_rows or 0, fullest or 0
+
+
+def spread_out(points: DataFrame, num_points: int, fullest: int | None = None) -> DataFrame:
+    """Deal points over all tasks for heavy work, unless they already are.
+
+    They are if they are very many, or if their ``fullest`` partition is known to hold at most twice
+    a task's even share.
+    """
     spark = points.sparkSession
     tasks = task_count(spark)
     is_large = num_points > tasks * limits(spark).task_rows
-    return points if is_large else points.repartition(tasks, "point_id")
+    is_even = fullest is not None and fullest * tasks <= 2 * num_points
+    return points if is_large or is_even else points.repartition(tasks, "point_id")
 
 
 def schema_of(frame: DataFrame, columns: Sequence[str], added: str | None = None) -> StructType:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.errors import InputError, require_at_least
-from reachwise.frames import fetch_if_small, lookup_table, spread_out
+from reachwise.frames import count_with_fullest, fetch_if_small, lookup_table, spread_out
 from reachwise.kernels.blocks import axes_of, blocks_of, sum_by_position
 from reachwise.kernels.neighbours import ball_sums, spatial_order
 from reachwise.operators.grid import GRID_AXES, cell_diameter, join_within, snapped_axes
@@ -23,7 +23,7 @@ from reachwise.points import (
     with_unit_weight,
 )
 from reachwise.scratch import checkpoint
-from reachwise.settings import limits
+from reachwise.settings import limits, task_count
 
 # With this many points for each candidate, a broadcast costs less than shuffling the points.
 _POINTS_PER_CANDIDATE = 8
@@ -48,13 +48,18 @@ def ball_totals(
     points, names = points.select("point_id", "coords", *amounts), list(measures)
     limit = limits(points.sparkSession, dimension)
     few = fetch_if_small(candidates, min(limit.tile_rows, limit.broadcast_rows))
+    block_rows = limit.task_rows
     if few is None:
-        num_candidates, num_points = candidates.count(), points.count()
+        num_candidates = candidates.count()
+        num_points, fullest = count_with_fullest(points)
         if num_candidates <= min(limit.broadcast_rows, num_points // _POINTS_PER_CANDIDATE):
-            few, points = candidates.toArrow(), spread_out(points, num_points)
+            points = _merge_small_partitions(points, fullest, num_candidates)
+            few, points = candidates.toArrow(), spread_out(points, num_points, fullest)
+            # A task with several partitions, or with more than its share, takes them in turns.
+            block_rows = min(block_rows, fullest, -(-num_points // task_count(points.sparkSession)))
     if few is not None:
         nothing = candidates.select("point_id", *(F.lit(0).alias(name) for name in names))
-        parts = _sum_in_place(few, points, radius, names).unionByName(nothing)
+        parts = _sum_in_place(few, points, radius, names, block_rows).unionByName(nothing)
         return parts.groupBy("point_id").agg(*(F.sum(name).alias(name) for name in names))
 
     centers = tile_points(collapse_repeats(candidates, measures=()), num_candidates, dimension)
@@ -65,8 +70,18 @@ def ball_totals(
     return located.join(per_position, axis_names(dimension)).select("point_id", *names)
 
 
+def _merge_small_partitions(points: DataFrame, fullest: int, num_candidates: int) -> DataFrame:
+    """Give each task several points per candidate, as far as that leaves work for all cores.
+
+    A task shuffles a total for every candidate that it reaches, however few points it has read.
+    """
+    most_points = fullest * points.rdd.getNumPartitions()
+    tasks = -(-most_points // (_POINTS_PER_CANDIDATE * num_candidates))
+    return points.coalesce(max(tasks, task_count(points.sparkSession)))
+
+
 def _sum_in_place(
-    candidates: pa.Table, points: DataFrame, radius: float, names: list[str]
+    candidates: pa.Table, points: DataFrame, radius: float, names: list[str], block_rows: int
 ) -> DataFrame:
     """Return partial totals of broadcast candidates, one set for each block of points."""
     spark = points.sparkSession
@@ -74,7 +89,6 @@ def _sum_in_place(
         return points.drop("coords").limit(0)
     ordered = candidates.take(spatial_order(axes_of(candidates)))
     shared = spark.sparkContext.broadcast((ordered["point_id"].to_numpy(), axes_of(ordered)))
-    block_rows = limits(spark, dimension_of(points)).task_rows
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, centers = shared.value
@@ -85,7 +99,8 @@ def _sum_in_place(
             hit = sums.any(axis=1)
             yield pa.record_batch([ids[hit].astype(np.int64), *sums[hit].T], ["point_id", *names])
 
-    return points.mapInArrow(add_up, ", ".join(f"{name} bigint" for name in ["point_id", *names]))
+    schema = ", ".join(f"{name} bigint" for name in ["point_id", *names])
+    return points.drop("point_id").mapInArrow(add_up, schema)
 
 
 def ball_weights(candidates: DataFrame, points: DataFrame, radius: float) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reachwise.errors import InputError
 from reachwise.functions.geometry import euclidean_distance
 from reachwise.operators import balls, nearest, nets
+from reachwise.points import valid_points, with_unit_weight
 from tests import brute_force as slow
 from tests.brute_force import Points, lattice_points
 from tests.support import assert_same_rows, point_frame, rows_of, set_limits
@@ -128,6 +129,23 @@ def test_heaviest_ball_prefers_the_lowest_id(spark, any_plan, radius):
     assert_same_rows(result, [best])
 
 
+@pytest.mark.parametrize("tile_rows", [2, 100])
+def test_broadcast_balls_with_invalid_points_and_repeated_ids(spark, tile_rows):
+    def table(rows):
+        invalid = [(7, None), (8, []), (9, [0.0, None]), (10, [0.0, float("nan")])]
+        frame = spark.createDataFrame(rows + invalid, "point_id long, coords array<double>")
+        return with_unit_weight(valid_points(frame, 2))
+
+    candidates = table([(1, [0.0, 0.0]), (2, [5.0, 0.0]), (2, [5.0, 0.0]), (3, [9.0, 9.0])])
+    points = table([(1, [-0.0, 1.0])] * 30 + [(2, [5.0, 0.5])] * 20)
+    with set_limits(spark, tile_rows=tile_rows):
+        weights = balls.ball_weights(candidates, points, 1)
+        assert sorted(weights.collect()) == [(1, 30), (2, 40), (3, 0)]
+        assert balls.heaviest_ball(candidates, points, 1).collect() == [(2, 40)]
+        assert balls.heaviest_ball(candidates, table([]), 1).collect() == [(1, 0)]
+        assert balls.heaviest_ball(table([]), points, 1).collect() == []
+
+
 @pytest.mark.parametrize(("radius", "dimension"), [(0, 2), (0.5, 1), (1.25, 2), (1, 3), (2, 5)])
 def test_sparse_points(spark, any_plan, radius, dimension):
     points = lattice_points(10, 300, dimension)

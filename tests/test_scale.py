@@ -4,7 +4,7 @@ import re
 from unittest import mock
 
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import functions as F
 
 from reachwise import scratch
@@ -94,6 +94,36 @@ def test_a_self_join_of_one_partition_is_spread_over_all_tasks(spark, crowded):
     assert len(sizes) >= min(task_count(spark), 8) and max(sizes) < 2 * sum(sizes) / len(sizes)
 
 
+def plan_of_broadcast_balls(spark, partitions, filled):
+    """Check the weights of 20 balls over 960 points that lie in the first ``filled`` partitions."""
+    candidates, points = lattice_points(1, 20), lattice_points(2, 960)
+    numbered = point_frame(spark, points._replace(ids=range(points.size)))
+    placed = numbered.repartitionById(partitions, (F.col("point_id") % filled).cast("int"))
+    with set_limits(spark, tile_rows=4):
+        result = balls.ball_weights(point_frame(spark, candidates), scratch.checkpoint(placed), 1)
+    weights = slow.ball_weights(candidates.coords, points, 1)
+    assert sorted(result.collect()) == list(zip(candidates.ids, weights))
+    return final_plan(result)
+
+
+@pytest.fixture
+def four_cores():
+    with mock.patch.object(SparkContext, "defaultParallelism", 4):
+        yield
+
+
+def test_points_meet_broadcast_candidates_unshuffled_unless_they_lie_unevenly(spark, four_cores):
+    assert shuffles(plan_of_broadcast_balls(spark, partitions=4, filled=4)) == 1
+    assert shuffles(plan_of_broadcast_balls(spark, partitions=4, filled=1)) == 2
+
+
+def test_small_partitions_share_their_ball_totals_but_full_ones_stay_apart(spark, four_cores):
+    def most_tasks(filled):
+        return int(re.search(r"Coalesce (\d+)", plan_of_broadcast_balls(spark, 24, filled))[1])
+
+    assert most_tasks(filled=24) == 6 and most_tasks(filled=4) >= 24
+
+
 def test_a_small_batch_filters_stored_rows_without_losing_a_match(spark):
     stored, batch = spark.range(200_000), spark.range(0, 400_000, 100)
     passed = maybe_among(stored, batch, ["id"])
